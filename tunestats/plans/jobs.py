@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunestats.operators import activity, sketches
-from tunestats.plans import reports
-from tunestats.sources.tables import read_table
+from tunestats.operators import activity, dimensions, quality, sketches
+from tunestats.plans import etl, maintenance, reports
+from tunestats.schemas import DIMENSIONS
+from tunestats.sources import landing, tables
+from tunestats.sources import log as log_source
+from tunestats.sources.tables import new_run_dir, read_table
 
 
 def _listens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +152,214 @@ def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_listeners_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_listeners_on_date(_listens(spark, data_dir))
+
+
+# Received log.
+
+
+def _log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listen_log")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "listen_lines")
+
+
+def flatten_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_source.flatten_log(_log(spark, data_dir))
+
+
+def fact_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_source.fact_from_log(_log(spark, data_dir))
+
+
+def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.dim_users(_log(spark, data_dir))
+
+
+def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.dim_artists(log_source.flatten_log(_log(spark, data_dir)))
+
+
+def dim_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.dim_albums(log_source.flatten_log(_log(spark, data_dir)))
+
+
+def dim_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.dim_tracks(log_source.flatten_log(_log(spark, data_dir)))
+
+
+def artist_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.artist_albums(log_source.flatten_log(_log(spark, data_dir)))
+
+
+def artist_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.artist_spelling_variants(log_source.flatten_log(_log(spark, data_dir)))
+
+
+def validate_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_raw_log(_log(spark, data_dir))
+
+
+def dedupe_log_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_log_resubmissions(_log(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrivals(_log(spark, data_dir))
+
+
+def dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.dedupe_listens(_listens(spark, data_dir))
+
+
+# Landing lines.
+
+
+def scan_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.scan_ndjson(_lines(spark, data_dir))
+
+
+def validate_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.validate_ndjson(_lines(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write quarantined lines and good listens, return the per-line status."""
+    run = new_run_dir(spark, "quarantine_bad_lines")
+    staged = etl.stage_landing(_lines(spark, data_dir), f"{run}/staging")
+    etl.staged_quarantine(staged).write.parquet(f"{run}/quarantine")
+    etl.staged_listens(staged).write.parquet(f"{run}/listens")
+    return landing.quarantine_status(_lines(spark, data_dir))
+
+
+def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "etl_star_schema")
+    return etl.load_landing_star_schema(
+        _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
+    ).fact
+
+
+def etl_album_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "etl_album_model")
+    return etl.load_landing_album_model(
+        _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
+    ).fact
+
+
+def etl_star_schema_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "etl_star_schema_quarantine")
+    return etl.load_landing_with_quarantine(
+        _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
+    ).fact
+
+
+def etl_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "etl_from_log")
+    return etl.load_log_star_schema(_log(spark, data_dir), f"{run}/tables", f"{run}/staging").fact
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log, then run the load again as a restart would: nothing doubles."""
+    run = new_run_dir(spark, "resume_interrupted_load")
+    log = _log(spark, data_dir)
+    etl.resume_log_star_schema(log, f"{run}/tables", f"{run}/staging-1")
+    return etl.resume_log_star_schema(log, f"{run}/tables", f"{run}/staging-2").fact
+
+
+# Stored tables and their upkeep.
+
+
+def write_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact once; a second call finds it complete and does nothing."""
+    target = f"{new_run_dir(spark, 'write_if_absent')}/listens"
+    listens = _listens(spark, data_dir)
+    tables.write_if_absent(listens, target)
+    tables.write_if_absent(listens, target)
+    return spark.read.parquet(target)
+
+
+def write_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = f"{new_run_dir(spark, 'write_new_table')}/listens"
+    tables.write_new_table(_listens(spark, data_dir), target)
+    return spark.read.parquet(target)
+
+
+def write_fact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact by date twice; the rerun replaces the same partitions."""
+    target = f"{new_run_dir(spark, 'write_fact_by_date')}/listens"
+    listens = _listens(spark, data_dir)
+    maintenance.write_fact_by_date(listens, target)
+    return maintenance.write_fact_by_date(listens, target)
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{new_run_dir(spark, 'run_reports')}/reports"
+    return reports.run_reports(_listens(spark, data_dir), output_dir=out)
+
+
+# Example caller statement for ``sql_over_model``: heaviest listeners on
+# their busiest albums, with the minimum play count bound as a parameter.
+MODEL_EXAMPLE_SQL = """
+SELECT l.user_name, a.album_msid, count(*) AS plays
+FROM listens l JOIN albums a ON l.album_msid = a.album_msid
+GROUP BY l.user_name, a.album_msid
+HAVING count(*) >= :min_plays
+"""
+
+
+def sql_over_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Caller SQL with a bound parameter over the fact and the log's dimensions."""
+    flat = log_source.flatten_log(_log(spark, data_dir))
+    model = {
+        "listens": _listens(spark, data_dir),
+        "users": dimensions.dim_users(flat),
+        "artists": dimensions.dim_artists(flat),
+        "albums": dimensions.dim_albums(flat),
+        "tracks": dimensions.dim_tracks(flat),
+    }
+    return maintenance.sql_over_model(spark, model, MODEL_EXAMPLE_SQL, {"min_plays": 5})
+
+
+def _landing_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    classified = landing.classify_lines(_lines(spark, data_dir))
+    return landing.flat_listens(classified, keep=("file_name", "line_no"))
+
+
+def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed pairs into the four dimensions built from the log.
+
+    The dimensions are stored as versioned tables; the artist merge is
+    returned with ``is_new``.
+    """
+    run = new_run_dir(spark, "merge_dimensions")
+    old_flat = log_source.flatten_log(_log(spark, data_dir))
+    new_flat = _landing_listens(spark, data_dir)
+    result = None
+    for name, columns in DIMENSIONS.items():
+        dim_dir = f"{run}/{name}"
+        tables.write_version(dimensions.dimension(old_flat, columns), dim_dir)
+        merged = maintenance.merge_into_stored_dimension(dim_dir, new_flat, columns)
+        if name == "artists":
+            result = merged
+    return result
+
+
+def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    flat = log_source.flatten_log(_log(spark, data_dir))
+    return dimensions.orphan_key_audit(
+        _landing_listens(spark, data_dir),
+        dimensions.dim_albums(flat),
+        dimensions.dim_artists(flat),
+        dimensions.dim_tracks(flat),
+    )
+
+
+def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge landed listens into the log's fact by identity, new values winning."""
+    log = _log(spark, data_dir)
+    old = log_source.flatten_metadata(
+        log.select("listened_at", "recording_msid", "user_name", "track_metadata", "inserted_at")
+    )
+    new = _landing_listens(spark, data_dir)
+    return maintenance.upsert_listens(old, new, ["inserted_at"], ["file_name", "line_no", "_pos"])
