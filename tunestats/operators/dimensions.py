@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestats.schemas import ALBUM_MODEL_DIMENSIONS, DIMENSIONS
+from tunestats.sources.log import FLATTEN_LOG_SQL
 
 
 def dimension(flat: DataFrame, columns: list[str]) -> DataFrame:
@@ -120,3 +121,13 @@ def orphan_key_audit(
 def dimension_sql(columns: list[str], flat_sql: str) -> str:
     """DuckDB statement of a dimension over a flattening statement."""
     return f"SELECT DISTINCT {', '.join(columns)} FROM ({flat_sql})"
+
+
+# DuckDB statements of the dimensions of the received log (views named
+# ``listen_log``), built on the log's flattening statement.
+DIM_USERS_SQL = "SELECT DISTINCT user_name FROM listen_log"
+DIM_ARTISTS_SQL = dimension_sql(DIMENSIONS["artists"], FLATTEN_LOG_SQL)
+DIM_ALBUMS_SQL = dimension_sql(DIMENSIONS["albums"], FLATTEN_LOG_SQL)
+DIM_TRACKS_SQL = dimension_sql(DIMENSIONS["tracks"], FLATTEN_LOG_SQL)
+ARTIST_ALBUMS_SQL = dimension_sql(ALBUM_MODEL_DIMENSIONS["artists"], FLATTEN_LOG_SQL)
+ARTIST_SPELLING_VARIANTS_SQL = artist_spelling_variants_sql(FLATTEN_LOG_SQL)

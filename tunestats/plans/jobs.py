@@ -18,6 +18,7 @@ from tunestats.schemas import DIMENSIONS
 from tunestats.sources import landing, tables
 from tunestats.sources import log as log_source
 from tunestats.sources.tables import new_run_dir, read_table
+from tunestats.streaming import log_stream
 
 
 def _listens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,3 +364,98 @@ def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     new = _landing_listens(spark, data_dir)
     return maintenance.upsert_listens(old, new, ["inserted_at"], ["file_name", "line_no", "_pos"])
+
+
+# Streams over the received log.  The log table is read as a file stream
+# (at scale, a folder where log files keep arriving); each job runs until
+# everything available is processed, then reads its result back.
+
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_stream.read_log_stream(spark, data_dir, pattern="listen_log.parquet")
+
+
+def stream_flatten_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the log into the fact; a restart on the same checkpoint adds nothing."""
+    run = new_run_dir(spark, "stream_flatten_log")
+    for _ in range(2):
+        log_stream.run_to_end(
+            log_stream.flatten_log_to_fact(_log_stream(spark, data_dir), f"{run}/fact", f"{run}/ck")
+        )
+    return spark.read.parquet(f"{run}/fact")
+
+
+def stream_listens_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_listens_per_user")
+    log_stream.run_to_end(
+        log_stream.listens_per_user_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
+    )
+    return log_stream.listens_per_user_state(spark, f"{run}/state")
+
+
+def stream_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_daily_listeners")
+    log_stream.run_to_end(
+        log_stream.user_days_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
+    )
+    return log_stream.daily_listeners_state(spark, f"{run}/state")
+
+
+def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_daily_active_users")
+    log_stream.run_to_end(
+        log_stream.user_days_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
+    )
+    return log_stream.daily_active_users_state(spark, f"{run}/state")
+
+
+def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_hourly_plays")
+    log_stream.run_to_end(
+        log_stream.hourly_plays_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
+    )
+    return log_stream.hourly_plays_state(spark, f"{run}/state")
+
+
+def stream_hourly_plays_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_hourly_plays_watermarked")
+    log_stream.run_to_end(
+        log_stream.hourly_plays_watermarked(_log_stream(spark, data_dir), f"{run}/out", f"{run}/ck")
+    )
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_dedupe_listens")
+    log_stream.run_to_end(
+        log_stream.dedupe_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
+    )
+    return log_stream.dedupe_state(spark, f"{run}/state")
+
+
+def stream_first_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_first_song")
+    log_stream.run_to_end(
+        log_stream.first_song_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
+    )
+    return log_stream.first_song_state(spark, f"{run}/state")
+
+
+def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge album pairs batch by batch; a restart replays nothing twice."""
+    run = new_run_dir(spark, "stream_dimension_upsert")
+    for _ in range(2):
+        log_stream.run_to_end(
+            log_stream.album_dimension_upsert(
+                _log_stream(spark, data_dir), f"{run}/albums", f"{run}/ck"
+            )
+        )
+    return tables.read_versioned(spark, f"{run}/albums")
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_late_arrivals")
+    log_stream.run_to_end(
+        log_stream.late_arrivals_stream(_log_stream(spark, data_dir), f"{run}/out", f"{run}/ck")
+    )
+    return spark.read.parquet(f"{run}/out")

@@ -37,6 +37,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# DuckDB statement of a stored copy of the fact: every row as it was given.
+STORED_FACT_SQL = "SELECT * FROM listens"
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staging data and job outputs.
 
