@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tunestats.functions.time import epoch_day, listen_date, whole_seconds_between
@@ -34,6 +35,16 @@ from tunestats.sources.log import flatten_log, flatten_metadata
 
 BATCH_COLUMN = "_batch"
 
+# Fixed schema of Spark's binary file source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 
 def read_log_stream(
     spark: SparkSession,
@@ -299,7 +310,11 @@ def read_landing_stream(
     file is read as one record, so files are expected to be collector
     uploads of bounded size (well under the 2 GB record limit).
     """
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("recursiveFileLookup", "true")
+    )
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -361,3 +376,50 @@ def loaded_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(out_dir).where(F.col(LOADED_KIND) == F.lit("quarantine")).select(
         "file_name", "line_no", "line", "reason"
     )
+
+
+# DuckDB statements of the final state of each log stream, over a view named
+# ``listen_log`` holding every row that arrived.
+_LOG_DATE = "(DATE '1970-01-01' + CAST(floor(listened_at / 86400) AS INTEGER))"
+
+STREAM_LISTENS_PER_USER_SQL = """
+SELECT user_name, count(*) AS number_of_listens FROM listen_log GROUP BY user_name
+"""
+
+STREAM_DAILY_LISTENERS_SQL = f"""
+SELECT {_LOG_DATE} AS listen_date, count(DISTINCT user_name) AS listeners
+FROM listen_log WHERE user_name IS NOT NULL AND listened_at IS NOT NULL GROUP BY 1
+"""
+
+STREAM_DAILY_ACTIVE_USERS_SQL = f"""
+WITH days AS (SELECT DISTINCT user_name, {_LOG_DATE} AS d FROM listen_log WHERE user_name IS NOT NULL),
+q AS (SELECT user_name FROM days GROUP BY user_name HAVING count(d) >= 7),
+daily AS (SELECT d AS date, count(*) AS number_active_users FROM days
+          WHERE user_name IN (SELECT user_name FROM q) GROUP BY d),
+total AS (SELECT count(DISTINCT user_name) AS t FROM listen_log)
+SELECT date, number_active_users, number_active_users * 100.0 / t AS percentage_active_users
+FROM daily, total ORDER BY date ASC NULLS LAST
+"""
+
+STREAM_HOURLY_PLAYS_SQL = """
+SELECT make_timestamp(h * 3600 * 1000000) AS window_start,
+       make_timestamp((h + 1) * 3600 * 1000000) AS window_end,
+       count(*) AS plays, count(DISTINCT user_name) AS listeners
+FROM (SELECT *, CAST(floor(listened_at / 3600) AS BIGINT) AS h FROM listen_log
+      WHERE listened_at IS NOT NULL)
+GROUP BY h
+"""
+
+STREAM_DEDUPE_LISTENS_SQL = """
+SELECT user_name, listened_at, recording_msid, min(inserted_at) AS first_inserted_at
+FROM listen_log GROUP BY ALL
+"""
+
+STREAM_FIRST_SONG_SQL = """
+SELECT user_name, first_song FROM (
+  SELECT user_name,
+         CASE WHEN json_valid(track_metadata) THEN track_metadata::JSON->>'track_name' END AS first_song,
+         row_number() OVER (PARTITION BY user_name ORDER BY listened_at ASC NULLS LAST,
+             CASE WHEN json_valid(track_metadata) THEN track_metadata::JSON->>'track_name' END ASC NULLS LAST) AS rn
+  FROM listen_log) WHERE rn = 1
+"""
