@@ -52,8 +52,11 @@ def read_log_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The received log as a stream of Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(LISTEN_LOG)
+    """The received log as a stream of Parquet files arriving under ``folder``.
+
+    Files may arrive in sub-folders (for example one per arrival date).
+    """
+    reader = spark.readStream.schema(LISTEN_LOG).option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
