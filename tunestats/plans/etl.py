@@ -108,6 +108,23 @@ def staged_quarantine(staged: DataFrame) -> DataFrame:
     )
 
 
+def staged_status(staged: DataFrame) -> DataFrame:
+    """Per non-blank line: 'ok' with its listen count, or 'quarantined' with 0.
+
+    Read from the staged rows (one row per line has position 0 or none), so
+    the lines are not parsed again.
+    """
+    first_row = F.coalesce(F.col("_pos"), F.lit(0)) == F.lit(0)
+    return staged.where(first_row).select(
+        "file_name",
+        "line_no",
+        F.when(F.col("status") == F.lit(OK), F.lit(OK)).otherwise(F.lit("quarantined")).alias(
+            "status"
+        ),
+        "listen_count",
+    )
+
+
 def line_counts(staged: DataFrame) -> dict[str, int]:
     """Numbers of loaded and quarantined lines (one small aggregate)."""
     first_row_of_ok_line = (F.col("status") == F.lit(OK)) & (

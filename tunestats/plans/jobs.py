@@ -231,7 +231,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = etl.stage_landing(_lines(spark, data_dir), f"{run}/staging")
     etl.staged_quarantine(staged).write.parquet(f"{run}/quarantine")
     etl.staged_listens(staged).write.parquet(f"{run}/listens")
-    return landing.quarantine_status(_lines(spark, data_dir))
+    return etl.staged_status(staged)
 
 
 def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
