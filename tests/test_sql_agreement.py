@@ -10,7 +10,7 @@ import pytest
 
 from conftest import duck_rows, rows_of
 from tunestats.operators import activity, dimensions, quality
-from tunestats.plans import jobs, reports
+from tunestats.plans import jobs, maintenance, reports
 from tunestats.sources import landing
 from tunestats.sources import log as log_source
 from tunestats.sources import tables
@@ -65,6 +65,13 @@ CASES = [
     ("stream_dimension_upsert", dimensions.DIM_ALBUMS_SQL),
     ("stream_late_arrivals", quality.LATE_ARRIVALS_SQL),
     ("stream_daily_active_users", log_stream.STREAM_DAILY_ACTIVE_USERS_SQL),
+    ("validate_raw_log", quality.VALIDATE_RAW_LOG_SQL),
+    ("orphan_key_audit", dimensions.ORPHAN_KEY_AUDIT_SQL),
+    ("merge_dimensions", dimensions.MERGE_ARTISTS_SQL),
+    ("upsert_listens", maintenance.UPSERT_LISTENS_SQL),
+    ("write_fact_by_date", maintenance.FACT_BY_DATE_SQL),
+    ("run_reports", reports.RUN_REPORTS_SQL),
+    ("concat_results", activity.CONCAT_RESULTS_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]

@@ -234,33 +234,40 @@ def listen_sequence(listens: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     row number inside a (user, bucket) window is added to it.  The bucket is a
     monotone function of the time, so the order is the same as one window
     over the user; NULL times form their own bucket, sorted last.
+
+    The window and the offset join use the same non-NULL keys (a user key
+    that keeps NULL apart from every name, and a bucket with NULL mapped
+    past every real bucket), so the join reuses the window's partitioning
+    and only the small offset table is shuffled for it.
     """
-    bucket = F.floor(F.col("listened_at") / F.lit(bucket_seconds))
-    keyed = listens.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy("user_name", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    user_key = F.when(F.col("user_name").isNull(), F.lit("0")).otherwise(
+        F.concat(F.lit("1"), F.col("user_name"))
+    )
+    bucket = F.coalesce(
+        F.floor(F.col("listened_at") / F.lit(bucket_seconds)).cast("long"),
+        F.lit(NULL_BUCKET),
+    )
+    keyed = listens.withColumn("_u", user_key).withColumn("_b", bucket)
+    sizes = keyed.groupBy("_u", "_b").agg(F.count(F.lit(1)).alias("_size"))
     before = (
-        Window.partitionBy("user_name")
-        .orderBy(F.asc_nulls_last("_bucket"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_u").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = sizes.select(
-        F.col("user_name").alias("_o_user"),
-        F.col("_bucket").alias("_o_bucket"),
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        "_u", "_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
     )
-    in_bucket = Window.partitionBy("user_name", "_bucket").orderBy(
+    in_bucket = Window.partitionBy("_u", "_b").orderBy(
         F.asc_nulls_last("listened_at"), F.asc_nulls_last("track_name")
     )
     numbered = keyed.withColumn("_pos", F.row_number().over(in_bucket))
-    # NULL user and NULL time are values here, so the join is null-safe.
-    same_bucket = numbered["user_name"].eqNullSafe(offsets["_o_user"]) & numbered[
-        "_bucket"
-    ].eqNullSafe(offsets["_o_bucket"])
-    return numbered.join(offsets, same_bucket, "inner").select(
+    return numbered.join(offsets, ["_u", "_b"], "inner").select(
         *LISTEN_COLUMNS, (F.col("_offset") + F.col("_pos")).cast("long").alias("seq")
     )
 
 
+# Bucket of a NULL time: beyond floor(t / bucket_seconds) for any bigint t.
+NULL_BUCKET = 2**62
+
+
 LISTEN_SEQUENCE_SQL = """
 SELECT recording_msid, listened_at, user_name, album_msid, artist_msid, track_name,
        row_number() OVER (PARTITION BY user_name
@@ -269,6 +276,12 @@ FROM listens
 """
 
 
+CONCAT_RESULTS_SQL = f"""
+SELECT 'listens_per_user' AS source, * FROM ({LISTENS_PER_USER_SQL})
+UNION ALL BY NAME SELECT 'listens_per_user_day' AS source, * FROM ({LISTENS_PER_USER_DAY_SQL})
+"""
+
+
 def concat_results(*labelled: tuple[str, DataFrame], label: str = "source") -> DataFrame:
     """Stack result sets by column name; missing columns become NULL.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestats.schemas import ALBUM_MODEL_DIMENSIONS, DIMENSIONS
+from tunestats.sources.landing import LANDING_FLAT_SQL
 from tunestats.sources.log import FLATTEN_LOG_SQL
 
 
@@ -131,3 +132,32 @@ DIM_ALBUMS_SQL = dimension_sql(DIMENSIONS["albums"], FLATTEN_LOG_SQL)
 DIM_TRACKS_SQL = dimension_sql(DIMENSIONS["tracks"], FLATTEN_LOG_SQL)
 ARTIST_ALBUMS_SQL = dimension_sql(ALBUM_MODEL_DIMENSIONS["artists"], FLATTEN_LOG_SQL)
 ARTIST_SPELLING_VARIANTS_SQL = artist_spelling_variants_sql(FLATTEN_LOG_SQL)
+
+# Orphan keys of the landed listens against the log's dimensions, and the
+# artist merge of the two, over views ``listen_log`` and ``listen_lines``.
+ORPHAN_KEY_AUDIT_SQL = f"""
+WITH old AS ({FLATTEN_LOG_SQL}), new AS ({LANDING_FLAT_SQL}),
+albums AS (SELECT n.album_msid FROM new n WHERE n.album_msid IS NOT NULL
+           AND n.album_msid NOT IN (SELECT album_msid FROM old WHERE album_msid IS NOT NULL)),
+artists AS (SELECT n.artist_msid FROM new n WHERE n.artist_msid IS NOT NULL
+            AND n.artist_msid NOT IN (SELECT artist_msid FROM old WHERE artist_msid IS NOT NULL)),
+tracks AS (SELECT n.track_name, n.album_msid FROM new n
+           WHERE n.track_name IS NOT NULL AND n.album_msid IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM old o WHERE o.track_name = n.track_name
+                           AND o.album_msid = n.album_msid))
+SELECT 'album' AS key_kind, (SELECT count(*) FROM albums) AS orphan_rows,
+       (SELECT count(DISTINCT album_msid) FROM albums) AS orphan_keys
+UNION ALL SELECT 'artist', (SELECT count(*) FROM artists), (SELECT count(DISTINCT artist_msid) FROM artists)
+UNION ALL SELECT 'track', (SELECT count(*) FROM tracks),
+       (SELECT count(*) FROM (SELECT DISTINCT track_name, album_msid FROM tracks))
+"""
+
+MERGE_ARTISTS_SQL = f"""
+WITH old AS (SELECT DISTINCT artist_name, artist_msid FROM ({FLATTEN_LOG_SQL})),
+new AS (SELECT DISTINCT artist_name, artist_msid FROM ({LANDING_FLAT_SQL}))
+SELECT artist_name, artist_msid, false AS is_new FROM old
+UNION ALL
+SELECT n.artist_name, n.artist_msid, true FROM new n
+WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.artist_name IS NOT DISTINCT FROM n.artist_name
+                  AND o.artist_msid IS NOT DISTINCT FROM n.artist_msid)
+"""

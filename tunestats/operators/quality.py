@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunestats.functions.json import metadata_is_object
 from tunestats.functions.time import epoch_day, whole_seconds_between
 from tunestats.schemas import IDENTITY_COLUMNS
-from tunestats.sources.log import flatten_metadata
+from tunestats.sources.log import FLATTEN_LOG_SQL, flatten_metadata
 
 # The rules of ``validate_raw_log``, in report order.
 LOG_RULES = (
@@ -115,3 +115,22 @@ SELECT user_name, listened_at, recording_msid, min(inserted_at) AS first_inserte
        count(*) AS copies, arg_min(track_metadata, inserted_at) AS track_metadata
 FROM listen_log GROUP BY ALL
 """
+
+VALIDATE_RAW_LOG_SQL = f"""
+WITH f AS (
+  SELECT l.*, fl.album_msid, fl.artist_msid,
+         CASE WHEN json_valid(l.track_metadata) THEN json_type(l.track_metadata::JSON) = 'OBJECT'
+              ELSE false END AS is_object,
+         epoch_us(l.inserted_at) - l.listened_at * 1000000 AS gap
+  FROM (SELECT *, row_number() OVER () AS rid FROM listen_log) l
+  JOIN (SELECT *, row_number() OVER () AS rid FROM ({FLATTEN_LOG_SQL})) fl USING (rid)
+)
+SELECT 'null_user' AS rule_name, count(*) FILTER (WHERE user_name IS NULL) AS violations FROM f
+UNION ALL SELECT 'null_time', count(*) FILTER (WHERE listened_at IS NULL) FROM f
+UNION ALL SELECT 'null_recording', count(*) FILTER (WHERE recording_msid IS NULL) FROM f
+UNION ALL SELECT 'bad_metadata', count(*) FILTER (WHERE NOT is_object) FROM f
+UNION ALL SELECT 'missing_ids', count(*) FILTER (WHERE is_object AND (album_msid IS NULL OR artist_msid IS NULL)) FROM f
+UNION ALL SELECT 'arrived_before_play', count(*) FILTER (WHERE gap < 0) FROM f
+UNION ALL SELECT 'late_arrival', count(*) FILTER (WHERE gap > CAST(86400 AS BIGINT) * 1000000) FROM f
+UNION ALL SELECT 'exact_repeat', (SELECT count(*) FROM listen_log) - (SELECT count(*) FROM (SELECT DISTINCT * FROM listen_log))
+"""

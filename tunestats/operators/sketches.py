@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestats.functions.time import listen_date, on_day
-from tunestats.operators.activity import user_active_days
+from tunestats.operators.activity import _qualified_days
 
 # Target relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
@@ -66,23 +66,15 @@ def approx_daily_active_users(
 ) -> DataFrame:
     """Daily active users with sketched counts; qualification stays exact.
 
-    Qualification needs exact distinct days per user, computed on user-days.
-    The per-date count of qualified users and the total are HyperLogLog++
-    estimates, so no per-date user set is built.  The qualified-user list is
-    joined by a shuffle join; Spark's adaptive execution turns it into a
-    broadcast only when it is measured to be small.
+    Qualification needs exact distinct days per user, so the qualified
+    user-days are built exactly (map-side combined, one row per user per
+    day).  The per-date count of qualified users is a HyperLogLog++ estimate
+    over those rows, and the total is a HyperLogLog++ estimate over all
+    listens (one fixed-size sketch per task, no shuffle of user names).
     """
-    qualified = (
-        user_active_days(listens.where(F.col("user_name").isNotNull()))
-        .groupBy("user_name")
-        .agg(F.count("listen_date").alias("_days"))
-        .where(F.col("_days") >= F.lit(min_days))
-        .select("user_name")
-    )
     daily = (
-        listens.select("user_name", listen_date().alias("date"))
-        .join(qualified, "user_name", "left_semi")
-        .groupBy("date")
+        _qualified_days(listens, min_days)
+        .groupBy(F.col("listen_date").alias("date"))
         .agg(F.approx_count_distinct("user_name", rsd).cast("long").alias("number_active_users"))
     )
     total = approx_total_users(listens, rsd).select(F.col("total_users_estimate").alias("_total"))

@@ -11,10 +11,11 @@ fresh folder under the session's shared work folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunestats.operators import activity, dimensions, quality, sketches
 from tunestats.plans import etl, maintenance, reports
-from tunestats.schemas import DIMENSIONS
+from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS
 from tunestats.sources import landing, tables
 from tunestats.sources import log as log_source
 from tunestats.sources.tables import new_run_dir, read_table
@@ -322,9 +323,19 @@ def sql_over_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.sql_over_model(spark, model, MODEL_EXAMPLE_SQL, {"min_plays": 5})
 
 
-def _landing_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = landing.classify_lines(_lines(spark, data_dir))
-    return landing.flat_listens(classified, keep=("file_name", "line_no"))
+def _staged_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """The log and the landing lines, each parsed once and staged under ``run``.
+
+    Returns the flattened log and the flattened landing listens (with file,
+    line and position), both read back from staged Parquet so that every
+    output built from them reuses one parse.
+    """
+    old_flat = tables.stage(log_source.flatten_log(_log(spark, data_dir)), f"{run}/staging/log")
+    staged = etl.stage_landing(_lines(spark, data_dir), f"{run}/staging")
+    new_flat = staged.where(
+        (F.col("status") == F.lit(landing.OK)) & F.col("_pos").isNotNull()
+    ).select("file_name", "line_no", "_pos", *FLAT_COLUMNS)
+    return old_flat, new_flat
 
 
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,8 +345,7 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     returned with ``is_new``.
     """
     run = new_run_dir(spark, "merge_dimensions")
-    old_flat = log_source.flatten_log(_log(spark, data_dir))
-    new_flat = _landing_listens(spark, data_dir)
+    old_flat, new_flat = _staged_inputs(spark, data_dir, run)
     result = None
     for name, columns in DIMENSIONS.items():
         dim_dir = f"{run}/{name}"
@@ -347,22 +357,25 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat = log_source.flatten_log(_log(spark, data_dir))
+    old_flat, new_flat = _staged_inputs(spark, data_dir, new_run_dir(spark, "orphan_key_audit"))
     return dimensions.orphan_key_audit(
-        _landing_listens(spark, data_dir),
-        dimensions.dim_albums(flat),
-        dimensions.dim_artists(flat),
-        dimensions.dim_tracks(flat),
+        new_flat,
+        dimensions.dim_albums(old_flat),
+        dimensions.dim_artists(old_flat),
+        dimensions.dim_tracks(old_flat),
     )
 
 
 def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed listens into the log's fact by identity, new values winning."""
-    log = _log(spark, data_dir)
     old = log_source.flatten_metadata(
-        log.select("listened_at", "recording_msid", "user_name", "track_metadata", "inserted_at")
+        _log(spark, data_dir).select(
+            "listened_at", "recording_msid", "user_name", "track_metadata", "inserted_at"
+        )
+    )
+    new = landing.flat_listens(
+        landing.classify_lines(_lines(spark, data_dir)), keep=("file_name", "line_no")
     )
-    new = _landing_listens(spark, data_dir)
     return maintenance.upsert_listens(old, new, ["inserted_at"], ["file_name", "line_no", "_pos"])
 
 

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestats.functions.time import listen_date
+from tunestats.operators.activity import DUCKDB_DATE
 from tunestats.operators.dimensions import merge_dimension
+from tunestats.sources.landing import LANDING_FLAT_SQL
+from tunestats.sources.log import FLATTEN_LOG_SQL
 from tunestats.schemas import IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTENS
 from tunestats.sources.tables import current_version, read_versioned, write_version
 
@@ -127,3 +130,26 @@ def sql_over_model(
     """
     register_model(spark, tables)
     return spark.sql(sql, args=args or {})
+
+
+# DuckDB statements over views ``listens``, ``listen_log`` and ``listen_lines``.
+FACT_BY_DATE_SQL = f"SELECT *, {DUCKDB_DATE} AS listen_date FROM listens"
+
+UPSERT_LISTENS_SQL = f"""
+WITH old AS (
+  SELECT l.recording_msid, l.listened_at, l.user_name, f.album_msid, f.artist_msid, f.track_name,
+         0 AS side, l.inserted_at, NULL::VARCHAR AS fn, NULL::BIGINT AS ln, NULL::BIGINT AS pos
+  FROM (SELECT *, row_number() OVER () AS rid FROM listen_log) l
+  JOIN (SELECT *, row_number() OVER () AS rid FROM ({FLATTEN_LOG_SQL})) f USING (rid)),
+new AS (
+  SELECT recording_msid, listened_at, user_name, album_msid, artist_msid, track_name,
+         1 AS side, NULL::TIMESTAMPTZ AS inserted_at, file_name AS fn, line_no AS ln, pos
+  FROM ({LANDING_FLAT_SQL})),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_name, listened_at, recording_msid
+                               ORDER BY side DESC, inserted_at DESC NULLS LAST,
+                                        fn DESC NULLS LAST, ln DESC NULLS LAST, pos DESC NULLS LAST) AS rn
+  FROM (SELECT * FROM old UNION ALL SELECT * FROM new))
+SELECT recording_msid, listened_at, user_name, album_msid, artist_msid, track_name
+FROM ranked WHERE rn = 1
+"""

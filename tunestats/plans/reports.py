@@ -334,3 +334,12 @@ def run_reports(
             stored[name] = spark.read.parquet(path)
         reports = stored
     return concat_results(*reports.items(), label="report")
+
+
+RUN_REPORTS_SQL = f"""
+SELECT 'top_users' AS report, * FROM ({top_users_sql()})
+UNION ALL BY NAME SELECT 'listeners_on_date' AS report, * FROM ({listeners_on_date_sql()})
+UNION ALL BY NAME SELECT 'first_song' AS report, * FROM ({FIRST_SONG_SQL})
+UNION ALL BY NAME SELECT 'top_days_per_user' AS report, * FROM ({top_days_per_user_sql()})
+UNION ALL BY NAME SELECT 'daily_active_users' AS report, * FROM ({daily_active_users_sql()})
+"""
