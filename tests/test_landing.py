@@ -128,3 +128,16 @@ def test_read_landing_lines_numbers_lines_across_splits(spark, tmp_path):
         for i, text in enumerate(content)
     }
     assert rows == expected
+
+
+def test_read_ndjson_from_files(spark, tmp_path):
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.json").write_text('{"listened_at":"7","user_name":5}\n\n[{"listened_at":8}]\n')
+    rows = sorted(map(tuple, landing.read_ndjson(spark, str(good)).collect()), key=str)
+    assert rows == [(7, None, "5", None), (8, None, None, None)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "b.json").write_text('{"listened_at":1}\n{"listened_at":2.5}\n')
+    with pytest.raises(Exception, match="b.json:2"):
+        landing.read_ndjson(spark, str(bad)).collect()

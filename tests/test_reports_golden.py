@@ -140,3 +140,11 @@ def test_listen_sequence_crosses_buckets(listens):
     assert eve == [(1, "E"), (2, "N")]
     cy = sorted(r.seq for r in got if r.user_name == "cy")
     assert cy == list(range(1, 11))
+
+
+def test_join_qualified_users_is_a_semi_join(spark, listens):
+    days = activity.user_active_days(listens)
+    users = spark.createDataFrame([("ann",), ("ann",), (None,)], "user_name string")
+    got = activity.join_qualified_users(days, users).collect()
+    assert len(got) == 7 and {r.user_name for r in got} == {"ann"}
+    assert activity.join_qualified_users(days, users).columns == days.columns

@@ -81,7 +81,14 @@ def metadata_struct(track_metadata: str | Column) -> Column:
 
 
 def metadata_is_object(track_metadata: str | Column) -> Column:
-    """True when the metadata text is a JSON object."""
-    c = _col(track_metadata)
-    parsed = F.from_json(c, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
-    return c.isNotNull() & c.rlike(r"^\s*\{") & parsed.isNotNull()
+    """True when the metadata text is a JSON object (one parse)."""
+    return parsed_is_object(metadata_struct(track_metadata))
+
+
+def parsed_is_object(meta: Column) -> Column:
+    """True when a parsed metadata struct came from a JSON object.
+
+    The reader leaves the struct NULL for a JSON null and fills
+    ``_corrupt_record`` for invalid JSON and for non-object values.
+    """
+    return meta.isNotNull() & meta["_corrupt_record"].isNull()

@@ -144,6 +144,15 @@ GROUP BY user_name HAVING count(DISTINCT {DUCKDB_DATE}) >= {int(min_days)}
 """
 
 
+def join_qualified_users(user_days: DataFrame, users: DataFrame) -> DataFrame:
+    """Keep the user-days of the given users (a semi join: no column is added).
+
+    NULL users never match.  The planner shuffles both sides by user, or
+    broadcasts ``users`` when it is measured small.
+    """
+    return user_days.join(users.select("user_name"), "user_name", "left_semi")
+
+
 def qualified_user_days(listens: DataFrame, min_days: int = 7) -> DataFrame:
     """The active days (NULL date included) of qualified users only."""
     return _qualified_days(listens, min_days)

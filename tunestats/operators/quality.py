@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestats.functions.json import metadata_is_object
 from tunestats.functions.time import epoch_day, whole_seconds_between
 from tunestats.schemas import IDENTITY_COLUMNS
 from tunestats.sources.log import FLATTEN_LOG_SQL, flatten_metadata
@@ -33,11 +32,12 @@ def _micros_after_play(log_inserted: str = "inserted_at") -> F.Column:
 def validate_raw_log(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Rows breaking each rule of the received log, one row per rule.
 
-    The row-level rules are conditional counts in one aggregate; exact
-    repeats come from a group-by over all columns (rows beyond the first in
-    each group).  Both are combined map-side.
+    The row-level rules are conditional counts in one aggregate over one
+    parse of the metadata; exact repeats come from a group-by over all
+    columns (rows beyond the first in each group).  Both are combined
+    map-side.
     """
-    flat = flatten_metadata(log.withColumn("_is_object", metadata_is_object("track_metadata")))
+    flat = flatten_metadata(log, object_flag="_is_object")
     gap = _micros_after_play()
 
     def count_if(cond: F.Column) -> F.Column:

@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestats.functions import percent_of_total
 from tunestats.functions.time import listen_date, on_day
-from tunestats.operators.activity import _qualified_days
+from tunestats.operators.activity import qualified_user_days
 
 # Target relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
@@ -73,7 +74,7 @@ def approx_daily_active_users(
     listens (one fixed-size sketch per task, no shuffle of user names).
     """
     daily = (
-        _qualified_days(listens, min_days)
+        qualified_user_days(listens, min_days)
         .groupBy(F.col("listen_date").alias("date"))
         .agg(F.approx_count_distinct("user_name", rsd).cast("long").alias("number_active_users"))
     )
@@ -83,9 +84,7 @@ def approx_daily_active_users(
         .select(
             "date",
             "number_active_users",
-            (F.col("number_active_users") * F.lit(100.0) / F.col("_total")).alias(
-                "percentage_active_users"
-            ),
+            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
         )
         .orderBy(F.asc_nulls_last("date"))
     )

@@ -37,6 +37,7 @@ from tunestats.sources.tables import (
     IncompleteTargetError,
     TargetExistsError,
     read_versioned,
+    run_concurrently,
     stage,
     target_state,
     versioned_state,
@@ -169,8 +170,10 @@ def _store_if_absent(outputs: dict[str, DataFrame], target_dir: str) -> tuple[di
     incomplete = [n for n, p in paths.items() if target_state(spark, p) == "incomplete"]
     if incomplete:
         raise IncompleteTargetError(f"targets left incomplete by an earlier run: {incomplete}")
-    written = [name for name, df in outputs.items() if write_if_absent(df, paths[name])]
-    return paths, written
+    done = run_concurrently(
+        {name: (lambda df=df, path=paths[name]: write_if_absent(df, path)) for name, df in outputs.items()}
+    )
+    return paths, [name for name in outputs if done[name]]
 
 
 def _store_new(outputs: dict[str, DataFrame], target_dir: str) -> tuple[dict, list]:
@@ -179,8 +182,9 @@ def _store_new(outputs: dict[str, DataFrame], target_dir: str) -> tuple[dict, li
     existing = [n for n, p in paths.items() if target_state(spark, p) != "absent"]
     if existing:
         raise TargetExistsError(f"targets already exist: {existing}")
-    for name, df in outputs.items():
-        write_new_table(df, paths[name])
+    run_concurrently(
+        {name: (lambda df=df, path=paths[name]: write_new_table(df, path)) for name, df in outputs.items()}
+    )
     return paths, list(outputs)
 
 
@@ -247,8 +251,9 @@ def resume_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) ->
     if todo:
         flat = stage(flatten_log(log), f"{staging_dir.rstrip('/')}/flat")
         outputs = star_schema_outputs(flat)
-        for name in todo:
-            write_version(outputs[name], paths[name])
+        run_concurrently(
+            {name: (lambda df=outputs[name], path=paths[name]: write_version(df, path)) for name in todo}
+        )
     return LoadResult(read_versioned(spark, paths["listens"]), paths, todo, states=states)
 
 

@@ -230,8 +230,12 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write quarantined lines and good listens, return the per-line status."""
     run = new_run_dir(spark, "quarantine_bad_lines")
     staged = etl.stage_landing(_lines(spark, data_dir), f"{run}/staging")
-    etl.staged_quarantine(staged).write.parquet(f"{run}/quarantine")
-    etl.staged_listens(staged).write.parquet(f"{run}/listens")
+    tables.run_concurrently(
+        {
+            "quarantine": lambda: etl.staged_quarantine(staged).write.parquet(f"{run}/quarantine"),
+            "listens": lambda: etl.staged_listens(staged).write.parquet(f"{run}/listens"),
+        }
+    )
     return etl.staged_status(staged)
 
 

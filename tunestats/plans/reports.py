@@ -12,16 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestats.functions import percent_of_total
 from tunestats.functions.time import listen_date, on_day
 from tunestats.operators.activity import (
     DUCKDB_DATE,
     LISTENS_PER_USER_DAY_SQL,
-    _qualified_days,
     concat_results,
     listens_per_user,
     listens_per_user_day,
+    qualified_user_days,
     user_active_days,
 )
+from tunestats.sources.tables import run_concurrently
 
 
 def top_users(listens: DataFrame, k: int = 10) -> DataFrame:
@@ -115,7 +117,7 @@ def daily_active_users(listens: DataFrame, min_days: int = 7) -> DataFrame:
     those, a count per date, and a one-row total attached by a broadcast
     cross join.  The user-day exchange is shared by both branches.
     """
-    qualified_days = _qualified_days(listens, min_days)
+    qualified_days = qualified_user_days(listens, min_days)
     daily = qualified_days.groupBy(F.col("listen_date").alias("date")).agg(
         F.count(F.lit(1)).alias("number_active_users")
     )
@@ -128,9 +130,7 @@ def daily_active_users(listens: DataFrame, min_days: int = 7) -> DataFrame:
         .select(
             "date",
             "number_active_users",
-            (F.col("number_active_users") * F.lit(100.0) / F.col("_total")).alias(
-                "percentage_active_users"
-            ),
+            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
         )
         .orderBy(F.asc_nulls_last("date"))
     )
@@ -320,19 +320,22 @@ def run_reports(
 ) -> DataFrame:
     """Run the five reports, write each to its own output, and stack them.
 
-    With ``output_dir`` each report is stored at ``<output_dir>/<name>`` and
-    the stacked result is read back from those outputs, so each report is
-    computed once.  Without it the stacked result is returned lazily.
+    With ``output_dir`` each report is stored at ``<output_dir>/<name>`` (the
+    five writes run as concurrent Spark jobs) and the stacked result is read
+    back from those outputs, so each report is computed once.  Without it the
+    stacked result is returned lazily.
     """
     reports = standard_reports(listens, day, top_k, days_k, min_days)
     if output_dir is not None:
         spark = listens.sparkSession
-        stored = {}
-        for name, df in reports.items():
-            path = f"{output_dir.rstrip('/')}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            stored[name] = spark.read.parquet(path)
-        reports = stored
+        paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in reports}
+        run_concurrently(
+            {
+                name: (lambda df=df, path=paths[name]: df.write.mode("errorifexists").parquet(path))
+                for name, df in reports.items()
+            }
+        )
+        reports = {name: spark.read.parquet(path) for name, path in paths.items()}
     return concat_results(*reports.items(), label="report")
 
 

@@ -72,13 +72,16 @@ RAW_LISTEN = T.StructType(
 )
 
 # The fields read from ``track_metadata``; ``additional_info`` stays text so
-# that a non-object value there nulls only the two ids, not the names.
+# that a non-object value there nulls only the two ids, not the names.  The
+# reader fills ``_corrupt_record`` with the text when the document is not a
+# JSON object, so one parse also tells whether the metadata is an object.
 TRACK_METADATA = T.StructType(
     [
         T.StructField("artist_name", _S),
         T.StructField("track_name", _S),
         T.StructField("release_name", _S),
         T.StructField("additional_info", _S),
+        T.StructField("_corrupt_record", _S),
     ]
 )
 

@@ -174,6 +174,16 @@ def scan_ndjson(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_ndjson(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """Read landing files under ``path`` with the declared raw schema, failing fast.
+
+    The file form of ``scan_ndjson``: lines are read in parallel with their
+    numbers (``read_landing_lines``), and the first malformed line fails the
+    job with its file and line number.
+    """
+    return scan_ndjson(read_landing_lines(spark, path, base))
+
+
 def validate_ndjson(lines: DataFrame) -> DataFrame:
     """Every malformed line with its location, text and a reason."""
     return (

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestats.functions.json import JSON_OPTIONS, metadata_struct
+from tunestats.functions.json import JSON_OPTIONS, metadata_struct, parsed_is_object
 from tunestats.schemas import ADDITIONAL_INFO, FLAT_COLUMNS, LISTEN_COLUMNS
 
 
-def flatten_metadata(df: DataFrame, metadata_col: str = "track_metadata") -> DataFrame:
+def flatten_metadata(
+    df: DataFrame, metadata_col: str = "track_metadata", object_flag: str | None = None
+) -> DataFrame:
     """Replace a metadata JSON column by the five dimension fields.
 
     The metadata document is parsed once per row into a struct, and the
     nested ``additional_info`` text once more, so each row costs one parse
-    of each level whatever number of fields is read.
+    of each level whatever number of fields is read.  With ``object_flag``
+    a boolean column of that name tells whether the document was a JSON
+    object, from the same parse.
     """
     keep = [c for c in df.columns if c != metadata_col]
     parsed = df.select(*keep, metadata_struct(metadata_col).alias("_meta"))
@@ -23,8 +27,10 @@ def flatten_metadata(df: DataFrame, metadata_col: str = "track_metadata") -> Dat
         "_meta",
         F.from_json(F.col("_meta.additional_info"), ADDITIONAL_INFO, JSON_OPTIONS).alias("_info"),
     )
+    flag = [parsed_is_object(F.col("_meta")).alias(object_flag)] if object_flag else []
     return with_info.select(
         *keep,
+        *flag,
         F.col("_info.release_msid").alias("album_msid"),
         F.col("_info.artist_msid").alias("artist_msid"),
         F.col("_meta.artist_name").alias("artist_name"),

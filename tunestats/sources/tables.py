@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,6 +117,20 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
+def run_concurrently(actions: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions at the same time, one thread each.
+
+    Spark schedules jobs from several threads side by side, so independent
+    writes (for example a fact and its dimensions) overlap instead of queuing.
+    The first failure is raised after all actions have finished.
+    """
+    if len(actions) <= 1:
+        return {name: action() for name, action in actions.items()}
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to a shared staging folder and read it back.
 

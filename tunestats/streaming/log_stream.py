@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tunestats.functions import percent_of_total
 from tunestats.functions.time import epoch_day, listen_date, whole_seconds_between
-from tunestats.operators.activity import _qualified_days
+from tunestats.operators.activity import qualified_user_days
 from tunestats.plans.maintenance import merge_into_stored_dimension
 from tunestats.schemas import DIMENSIONS, IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTEN_LOG
 from tunestats.sources.landing import MALFORMED, OK, classify_lines
@@ -206,7 +207,7 @@ def daily_active_users_state(
         "user_name",
         (F.unix_date(F.col("listen_date")).cast("long") * F.lit(86400)).alias("listened_at"),
     )
-    daily = _qualified_days(as_listens, min_days).groupBy(F.col("listen_date").alias("date")).agg(
+    daily = qualified_user_days(as_listens, min_days).groupBy(F.col("listen_date").alias("date")).agg(
         F.count(F.lit(1)).alias("number_active_users")
     )
     total = days.where(F.col("user_name").isNotNull()).agg(
@@ -217,9 +218,7 @@ def daily_active_users_state(
         .select(
             "date",
             "number_active_users",
-            (F.col("number_active_users") * F.lit(100.0) / F.col("_total")).alias(
-                "percentage_active_users"
-            ),
+            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
         )
         .orderBy(F.asc_nulls_last("date"))
     )
