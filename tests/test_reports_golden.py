@@ -131,15 +131,32 @@ def test_results_do_not_depend_on_partitioning(listens):
         assert a == b
 
 
-def test_listen_sequence_crosses_buckets(listens):
-    # One-second buckets force every listen of a user into its own bucket.
-    got = activity.listen_sequence(listens, bucket_seconds=1).collect()
-    dee = sorted((r.seq, r.track_name) for r in got if r.user_name == "dee")
-    assert dee == [(1, "D"), (2, "Z"), (3, "A")]
-    eve = sorted((r.seq, r.track_name) for r in got if r.user_name == "eve")
-    assert eve == [(1, "E"), (2, "N")]
-    cy = sorted(r.seq for r in got if r.user_name == "cy")
-    assert cy == list(range(1, 11))
+def test_listen_sequence_with_hot_copies_across_partitions(spark):
+    # Invented skewed input: one exact repeat holds a third of the rows, one
+    # account most of the rest, plus NULL users, times and titles.
+    hot = [("r", 100, "hot", None, None, "T")] * 600
+    busy = [("r", t, "busy", None, None, f"T{t % 3}") for t in range(900)]
+    odd = [("r", None, None, None, None, None)] * 5 + [("r", 5, None, None, None, "A")]
+    odd += [("r", None, "hot", None, None, "Z"), ("r", 100, "hot", None, None, None)]
+    df = spark.createDataFrame(hot + busy + odd, LISTENS).repartition(5)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        got = activity.listen_sequence(df).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert len(got) == len(hot + busy + odd)
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_name, []).append(r)
+    for user, rows in by_user.items():
+        rows.sort(key=lambda r: r.seq)
+        assert [r.seq for r in rows] == list(range(1, len(rows) + 1)), user
+        keys = [(r.listened_at is None, r.listened_at or 0, r.track_name is None, r.track_name or "")
+                for r in rows]
+        assert keys == sorted(keys), user
+    hot_rows = sorted(by_user["hot"], key=lambda r: r.seq)
+    assert hot_rows[-2].track_name is None and hot_rows[-1].listened_at is None
 
 
 def test_join_qualified_users_is_a_semi_join(spark, listens):

@@ -7,8 +7,9 @@ text is compared exactly, and dates are UTC days of ``listened_at``.
 Skew: one account may hold a large share of all listens.  Aggregations here
 all run with a map-side partial aggregate, so a hot user costs one row per
 task before the shuffle.  Windows partitioned by user run only on user-days
-(at most one row per user per day), except ``listen_sequence``, which splits
-each user's listens into time buckets so no user lands whole in one task.
+(at most one row per user per day), except ``listen_sequence``, which
+numbers rows over a range-partitioned global sort so no key lands whole in
+one task.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over a view
 named ``listens``; tests compare the two.
@@ -18,8 +19,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestats.functions.time import epoch_day, listen_date, listen_timestamp, on_day
 from tunestats.schemas import LISTEN_COLUMNS
@@ -233,48 +238,97 @@ FROM listens WHERE {DUCKDB_DATE} = DATE '{day}'
 """
 
 
-def listen_sequence(listens: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def listen_sequence(listens: DataFrame, seed: int = 17) -> DataFrame:
     """Number each user's listens 1, 2, ... by time, then title, NULLs last.
 
-    A single window over a user would put that user's whole history in one
-    task.  Instead each user's listens are cut into time buckets of
-    ``bucket_seconds``: a small table of per-bucket counts gives each
-    bucket's starting offset (a running sum over the user's buckets), and the
-    row number inside a (user, bucket) window is added to it.  The bucket is a
-    monotone function of the time, so the order is the same as one window
-    over the user; NULL times form their own bucket, sorted last.
-
-    The window and the offset join use the same non-NULL keys (a user key
-    that keeps NULL apart from every name, and a bucket with NULL mapped
-    past every real bucket), so the join reuses the window's partitioning
-    and only the small offset table is shuffled for it.
+    A window over each user would put an account's whole history in one
+    task, and any grouping key (user, hour, even an exact repeat of one row)
+    may hold a large share of all rows.  So the numbering is a distributed
+    prefix count over a global sort instead:
+
+    1. rows are range-partitioned and sorted by (user, time, title, random
+       tie-break); the range partitioner samples the full key, so no key
+       value, however frequent, forces its rows into one task, and tied rows
+       (whose order is open) are spread by the random tie-break;
+    2. inside each sorted partition, rows are numbered per user with
+       vectorised Arrow code;
+    3. only a partition's first user can continue from earlier partitions;
+       a table with one row per partition gives that user's carry-in count,
+       and is broadcast (its size is bounded by the partition count, not by
+       the data).
+
+    With a checkpoint folder set on the session, the numbered rows are
+    checkpointed so the carry-in table and the final rows read the same
+    partitions; otherwise both reuse one execution of the sort.
     """
+    spark = listens.sparkSession
     user_key = F.when(F.col("user_name").isNull(), F.lit("0")).otherwise(
         F.concat(F.lit("1"), F.col("user_name"))
     )
-    bucket = F.coalesce(
-        F.floor(F.col("listened_at") / F.lit(bucket_seconds)).cast("long"),
-        F.lit(NULL_BUCKET),
+    order = [
+        F.col("_u").asc(),
+        F.col("listened_at").asc_nulls_last(),
+        F.col("track_name").asc_nulls_last(),
+        F.col("_r").asc(),
+    ]
+    keyed = listens.select(*LISTEN_COLUMNS, user_key.alias("_u"), F.rand(seed).alias("_r"))
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    local_schema = T.StructType(
+        [*ordered.schema.fields, T.StructField("_pid", T.IntegerType()),
+         T.StructField("_local", T.LongType())]
     )
-    keyed = listens.withColumn("_u", user_key).withColumn("_b", bucket)
-    sizes = keyed.groupBy("_u", "_b").agg(F.count(F.lit(1)).alias("_size"))
-    before = (
-        Window.partitionBy("_u").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+
+    def number_runs(batches):
+        # Numbers rows 1, 2, ... within runs of equal _u in one sorted
+        # partition; a run may cross Arrow batches, so the count carries over.
+        # Defined here so that it ships with the job: workers need only numpy
+        # and pyarrow, not this package.
+        last_user, carried = None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                yield batch.append_column("_local", pa.array([], pa.int64()))
+                continue
+            users = batch.column("_u")
+            change = np.ones(n, dtype=bool)
+            if n > 1:
+                change[1:] = pc.not_equal(users.slice(1), users.slice(0, n - 1)).to_numpy(
+                    zero_copy_only=False
+                )
+            pos = np.arange(n, dtype=np.int64)
+            start = np.maximum.accumulate(np.where(change, pos, 0))
+            local = pos - start + 1
+            if last_user is not None and users[0].as_py() == last_user:
+                local[start == 0] += carried
+            last_user, carried = users[n - 1].as_py(), int(local[-1])
+            yield batch.append_column("_local", pa.array(local, pa.int64()))
+
+    local = ordered.withColumn("_pid", F.spark_partition_id()).mapInArrow(
+        number_runs, local_schema
     )
-    offsets = sizes.select(
-        "_u", "_b", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")
+    if spark.sparkContext.getCheckpointDir():
+        local = local.checkpoint(eager=True)
+    ends = local.groupBy("_pid").agg(
+        F.min("_u").alias("_first"), F.max(F.struct("_u", "_local")).alias("_last")
     )
-    in_bucket = Window.partitionBy("_u", "_b").orderBy(
-        F.asc_nulls_last("listened_at"), F.asc_nulls_last("track_name")
+    earlier = ends.select(
+        F.col("_pid").alias("_q"),
+        F.col("_last._u").alias("_last_u"),
+        F.col("_last._local").alias("_last_n"),
     )
-    numbered = keyed.withColumn("_pos", F.row_number().over(in_bucket))
-    return numbered.join(offsets, ["_u", "_b"], "inner").select(
-        *LISTEN_COLUMNS, (F.col("_offset") + F.col("_pos")).cast("long").alias("seq")
+    carry = (
+        ends.join(
+            earlier,
+            (earlier["_last_u"] == ends["_first"]) & (earlier["_q"] < ends["_pid"]),
+            "left",
+        )
+        .groupBy("_pid", "_first")
+        .agg(F.coalesce(F.sum("_last_n"), F.lit(0)).alias("_carry"))
+    )
+    carried = F.when(F.col("_u") == F.col("_first"), F.col("_carry")).otherwise(F.lit(0))
+    return local.join(F.broadcast(carry), "_pid").select(
+        *LISTEN_COLUMNS, (F.col("_local") + carried).cast("long").alias("seq")
     )
-
-
-# Bucket of a NULL time: beyond floor(t / bucket_seconds) for any bigint t.
-NULL_BUCKET = 2**62
 
 
 LISTEN_SEQUENCE_SQL = """

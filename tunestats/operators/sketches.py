@@ -90,29 +90,6 @@ def approx_daily_active_users(
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Reduce one task's keys to at most ``counters`` lower-bound counts.
-
-    Batches of keys are counted, added to the running summary, and whenever
-    the summary holds more than ``counters`` keys the (counters+1)-th largest
-    count is subtracted from all and non-positive keys are dropped (the
-    mergeable form of the Misra-Gries summary).  NULL keys are a key too.
-    """
-    # Keys are encoded as "0" for NULL and "1" + name otherwise, so NULL is a
-    # key of its own that no name can collide with.
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        raw = batch["key"]
-        keys = ("1" + raw.astype(object).fillna("")).where(raw.notna(), "0")
-        summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    encoded = pd.Series(summary.index, dtype=object)
-    names = encoded.str.slice(1).where(encoded != "0", None)
-    yield pd.DataFrame({"key": names.values, "count": summary.values.astype("int64")})
-
-
 def approx_top_users(listens: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
     """The ``k`` heaviest users by a merged Misra-Gries summary.
 
@@ -120,8 +97,29 @@ def approx_top_users(listens: DataFrame, k: int = 10, counters: int = 2000) -> D
     user after a shuffle and the top ``k`` taken.  Estimates never exceed the
     true count and undercount by at most N / (counters + 1).
     """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One task's Misra-Gries summary.  Batches of keys are counted and
+        # added to the running summary; whenever it holds more than
+        # ``counters`` keys, the (counters+1)-th largest count is subtracted
+        # from all and non-positive keys are dropped (the mergeable form).
+        # Keys are encoded as "0" for NULL and "1" + name otherwise, so NULL
+        # is a key of its own that no name can collide with.  Defined here so
+        # that it ships with the job: workers need only pandas.
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            raw = batch["key"]
+            keys = ("1" + raw.astype(object).fillna("")).where(raw.notna(), "0")
+            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        encoded = pd.Series(summary.index, dtype=object)
+        names = encoded.str.slice(1).where(encoded != "0", None)
+        yield pd.DataFrame({"key": names.values, "count": summary.values.astype("int64")})
+
     partial = listens.select(F.col("user_name").alias("key")).mapInPandas(
-        lambda it: _misra_gries(it, counters), "key string, count long"
+        summarize, "key string, count long"
     )
     return (
         partial.groupBy("key")
