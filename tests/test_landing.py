@@ -4,6 +4,7 @@ import pytest
 
 from tunestats.plans import etl
 from tunestats.sources import landing
+from tunestats.schemas import LANDING_LINES
 from tunestats.sources.landing import MalformedInputError
 
 META = (
@@ -35,7 +36,7 @@ MALFORMED = {7, 8, 9, 10, 11, 12, 13}
 @pytest.fixture(scope="module")
 def lines(spark):
     rows = [("landing/f.json", n, text) for n, text in LINES.items()]
-    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    return spark.createDataFrame(rows, LANDING_LINES)
 
 
 def test_line_status(lines):
@@ -141,3 +142,10 @@ def test_read_ndjson_from_files(spark, tmp_path):
     (bad / "b.json").write_text('{"listened_at":1}\n{"listened_at":2.5}\n')
     with pytest.raises(Exception, match="b.json:2"):
         landing.read_ndjson(spark, str(bad)).collect()
+
+
+def test_quarantine_status_lazy_and_staged_agree(lines, tmp_path):
+    lazy = sorted(map(tuple, landing.quarantine_status(lines).collect()))
+    staged = etl.stage_landing(lines, str(tmp_path / "staging"))
+    assert sorted(map(tuple, etl.staged_status(staged).collect())) == lazy
+    assert dict((r[1], r[2]) for r in lazy)[12] == "quarantined"

@@ -78,6 +78,9 @@ def test_resume_rebuilds_incomplete_and_keeps_complete(spark, tmp_path):
 def test_log_load_parses_once_and_stores_dimensions(spark, tmp_path):
     result = etl.load_log_star_schema(_log(spark), str(tmp_path / "t"), str(tmp_path / "s"))
     assert result.fact.count() == 4
+    model = etl.read_model(spark, str(tmp_path / "t"))
+    assert sorted(model) == ["albums", "artists", "listens", "tracks", "users"]
+    assert model["users"].count() == 3
     artists = spark.read.parquet(result.tables["artists"]).collect()
     assert sorted(map(tuple, artists), key=str) == sorted([("A", "a1"), (None, None)], key=str)
     again = etl.load_log_star_schema(_log(spark), str(tmp_path / "t"), str(tmp_path / "s2"))
@@ -127,3 +130,16 @@ def test_merge_dimension_flags_new_rows_and_replays_cleanly(spark, tmp_path):
     maintenance.merge_into_stored_dimension(dim_dir, new, cols)
     assert tables.list_children(spark, dim_dir) == versions
     assert tables.read_versioned(spark, dim_dir).count() == 3
+
+
+def test_upsert_into_stored_fact_twice_is_stable(spark, tmp_path):
+    fact_dir = str(tmp_path / "fact")
+    updates = spark.createDataFrame(
+        [("r1", 1, "ann", "a", "x", "T", "f", 1), ("r2", 2, None, "b", "y", "T", "f", 2)],
+        "recording_msid string, listened_at long, user_name string, album_msid string, "
+        "artist_msid string, track_name string, file_name string, line_no long",
+    )
+    first = maintenance.upsert_into_stored_fact(fact_dir, updates, ["file_name", "line_no"])
+    again = maintenance.upsert_into_stored_fact(fact_dir, updates, ["file_name", "line_no"])
+    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+    assert again.count() == 2

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestats.schemas import ADDITIONAL_INFO, RAW_LISTEN, TRACK_METADATA
+from tunestats.schemas import RAW_LISTEN, TRACK_METADATA
 
 # Options for every JSON parse in the package.  PERMISSIVE turns an invalid
 # document into NULL instead of failing the task; validation decides later
@@ -56,35 +56,12 @@ def valid_listen_time(text: Column) -> Column:
     return text.isNull() | (text.rlike(INTEGER_TEXT) & text.try_cast("long").isNotNull())
 
 
-def metadata_fields(track_metadata: str | Column) -> dict[str, Column]:
-    """Expressions lifting the five dimension fields out of metadata JSON text.
-
-    NULL, invalid or non-object JSON, a missing key, JSON null or a parent
-    that is not an object all give NULL; a number gives its text; escaped and
-    raw Unicode decode to the same string.
-    """
-    meta = F.from_json(_col(track_metadata), TRACK_METADATA, JSON_OPTIONS)
-    info = F.from_json(meta["additional_info"], ADDITIONAL_INFO, JSON_OPTIONS)
-    return {
-        "album_msid": info["release_msid"],
-        "artist_msid": info["artist_msid"],
-        "artist_name": meta["artist_name"],
-        "track_name": meta["track_name"],
-        "album_name": meta["release_name"],
-    }
-
-
 def metadata_struct(track_metadata: str | Column) -> Column:
     """Parsed metadata as one struct column (parse once, read many fields)."""
     meta = F.from_json(_col(track_metadata), TRACK_METADATA, JSON_OPTIONS)
     return meta
 
 
-def metadata_is_object(track_metadata: str | Column) -> Column:
-    """True when the metadata text is a JSON object (one parse)."""
-    return parsed_is_object(metadata_struct(track_metadata))
-
-
 def parsed_is_object(meta: Column) -> Column:
     """True when a parsed metadata struct came from a JSON object.
 

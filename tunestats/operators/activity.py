@@ -26,17 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestats.functions.time import epoch_day, listen_date, listen_timestamp, on_day
+from tunestats.functions.time import listen_date, listen_timestamp, on_day
 from tunestats.schemas import LISTEN_COLUMNS
 
 # DuckDB form of the UTC date of listened_at, shared by the SQL statements below.
 DUCKDB_DATE = "(DATE '1970-01-01' + CAST(floor(listened_at / 86400) AS INTEGER))"
 
 
-def with_listen_date(listens: DataFrame, name: str = "listen_date") -> DataFrame:
-    return listens.withColumn(name, listen_date("listened_at"))
-
-
 def listen_dates(listens: DataFrame) -> DataFrame:
     """Every listen with its UTC instant and calendar date attached."""
     return listens.select(
@@ -357,8 +353,3 @@ def concat_results(*labelled: tuple[str, DataFrame], label: str = "source") -> D
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def day_of(seconds_col: str = "listened_at"):
-    """Integer epoch day of a column (exposed for callers building their own keys)."""
-    return epoch_day(seconds_col)

@@ -371,7 +371,11 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge landed listens into the log's fact by identity, new values winning."""
+    """Merge landed listens into the log's fact by identity, new values winning.
+
+    The merged fact is stored as a version of a versioned table (later
+    batches go through ``maintenance.upsert_into_stored_fact``) and read back.
+    """
     old = log_source.flatten_metadata(
         _log(spark, data_dir).select(
             "listened_at", "recording_msid", "user_name", "track_metadata", "inserted_at"
@@ -380,7 +384,9 @@ def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     new = landing.flat_listens(
         landing.classify_lines(_lines(spark, data_dir)), keep=("file_name", "line_no")
     )
-    return maintenance.upsert_listens(old, new, ["inserted_at"], ["file_name", "line_no", "_pos"])
+    merged = maintenance.upsert_listens(old, new, ["inserted_at"], ["file_name", "line_no", "_pos"])
+    fact_dir = f"{new_run_dir(spark, 'upsert_listens')}/listens"
+    return spark.read.parquet(tables.write_version(merged, fact_dir))
 
 
 # Streams over the received log.  The log table is read as a file stream

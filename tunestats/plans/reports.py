@@ -283,16 +283,6 @@ GROUP BY window_end
 """
 
 
-# Report names in the order ``run_reports`` stacks them.
-STANDARD_REPORTS = (
-    "top_users",
-    "listeners_on_date",
-    "first_song",
-    "top_days_per_user",
-    "daily_active_users",
-)
-
-
 def standard_reports(
     listens: DataFrame,
     day: str | dt.date = "2019-03-01",
