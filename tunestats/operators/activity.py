@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from tunestats.functions.time import listen_date, listen_timestamp, on_day
 from tunestats.schemas import LISTEN_COLUMNS
+from tunestats.sources.tables import new_run_dir, stage
 
 # DuckDB form of the UTC date of listened_at, shared by the SQL statements below.
 DUCKDB_DATE = "(DATE '1970-01-01' + CAST(floor(listened_at / 86400) AS INTEGER))"
@@ -253,9 +254,9 @@ def listen_sequence(listens: DataFrame, seed: int = 17) -> DataFrame:
        and is broadcast (its size is bounded by the partition count, not by
        the data).
 
-    With a checkpoint folder set on the session, the numbered rows are
-    checkpointed so the carry-in table and the final rows read the same
-    partitions; otherwise both reuse one execution of the sort.
+    The numbered rows are checkpointed (or, without a checkpoint folder,
+    staged under the shared work folder), so the sort runs once and the
+    carry-in table and the final rows read the same partitions.
     """
     spark = listens.sparkSession
     user_key = F.when(F.col("user_name").isNull(), F.lit("0")).otherwise(
@@ -302,8 +303,13 @@ def listen_sequence(listens: DataFrame, seed: int = 17) -> DataFrame:
     local = ordered.withColumn("_pid", F.spark_partition_id()).mapInArrow(
         number_runs, local_schema
     )
+    # The numbered rows are read twice below (carry-in table, final rows);
+    # pinning them once keeps both reads on the same partitions and runs
+    # the sort once.
     if spark.sparkContext.getCheckpointDir():
         local = local.checkpoint(eager=True)
+    else:
+        local = stage(local, f"{new_run_dir(spark, 'listen_sequence')}/numbered")
     ends = local.groupBy("_pid").agg(
         F.min("_u").alias("_first"), F.max(F.struct("_u", "_local")).alias("_last")
     )

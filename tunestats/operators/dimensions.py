@@ -94,22 +94,21 @@ def orphan_key_audit(
 
     Always three rows (album, artist, track).  Rows with a NULL key part are
     skipped; ``orphan_rows`` counts fact rows, ``orphan_keys`` distinct keys.
-    Each check is a left anti join of the fact against the dimension's
-    distinct keys; the planner broadcasts a dimension only when it is
-    measured small.
+    The fact is first reduced to (key, row count), combined map-side, so a
+    key holding a large share of the rows is one row in the shuffle; the
+    distinct keys are then anti-joined against the dimension's distinct keys
+    and the counts summed.
     """
 
     def audit(kind: str, keys: list[str], dim: DataFrame) -> DataFrame:
-        present = fact.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-        known = dim.select(*keys).where(
-            reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        ).distinct()
-        missing = present.select(*keys).join(known, keys, "left_anti")
-        key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+        counted = fact.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        known = dim.select(*keys).where(present).distinct()
+        missing = counted.join(known, keys, "left_anti")
         return missing.agg(
             F.lit(kind).alias("key_kind"),
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.count_distinct(key).alias("orphan_keys"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count(F.lit(1)).alias("orphan_keys"),
         )
 
     return (
