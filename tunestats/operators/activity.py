@@ -254,9 +254,9 @@ def listen_sequence(listens: DataFrame, seed: int = 17) -> DataFrame:
        and is broadcast (its size is bounded by the partition count, not by
        the data).
 
-    The numbered rows are checkpointed (or, without a checkpoint folder,
-    staged under the shared work folder), so the sort runs once and the
-    carry-in table and the final rows read the same partitions.
+    The numbered rows are staged once under the session's shared work
+    folder (``spark.checkpoint.dir`` when set), so the sort runs once and
+    the carry-in table and the final rows read the same rows.
     """
     spark = listens.sparkSession
     user_key = F.when(F.col("user_name").isNull(), F.lit("0")).otherwise(
@@ -303,13 +303,10 @@ def listen_sequence(listens: DataFrame, seed: int = 17) -> DataFrame:
     local = ordered.withColumn("_pid", F.spark_partition_id()).mapInArrow(
         number_runs, local_schema
     )
-    # The numbered rows are read twice below (carry-in table, final rows);
-    # pinning them once keeps both reads on the same partitions and runs
-    # the sort once.
-    if spark.sparkContext.getCheckpointDir():
-        local = local.checkpoint(eager=True)
-    else:
-        local = stage(local, f"{new_run_dir(spark, 'listen_sequence')}/numbered")
+    # The numbered rows are read twice below (carry-in table, final rows).
+    # Writing them once to the shared work folder runs the sort once, cuts
+    # the lineage, and fixes each row's partition id and position as data.
+    local = stage(local, f"{new_run_dir(spark, 'listen_sequence')}/numbered")
     ends = local.groupBy("_pid").agg(
         F.min("_u").alias("_first"), F.max(F.struct("_u", "_local")).alias("_last")
     )

@@ -350,14 +350,16 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "merge_dimensions")
     old_flat, new_flat = _staged_inputs(spark, data_dir, run)
-    result = None
-    for name, columns in DIMENSIONS.items():
+
+    def build_and_merge(name: str, columns: list[str]) -> DataFrame:
         dim_dir = f"{run}/{name}"
         tables.write_version(dimensions.dimension(old_flat, columns), dim_dir)
-        merged = maintenance.merge_into_stored_dimension(dim_dir, new_flat, columns)
-        if name == "artists":
-            result = merged
-    return result
+        return maintenance.merge_into_stored_dimension(dim_dir, new_flat, columns)
+
+    merged = tables.run_concurrently(
+        {name: (lambda n=name, c=columns: build_and_merge(n, c)) for name, columns in DIMENSIONS.items()}
+    )
+    return merged["artists"]
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
