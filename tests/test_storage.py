@@ -121,25 +121,32 @@ def test_merge_dimension_flags_new_rows_and_replays_cleanly(spark, tmp_path):
     dim_dir = str(tmp_path / "albums")
     cols = ["album_name", "album_msid"]
     old = spark.createDataFrame([("A", "1"), (None, None)], "album_name string, album_msid string")
-    tables.write_version(old, dim_dir)
+    old.write.parquet(dim_dir)
     new = spark.createDataFrame([("A", "1"), ("B", "2"), (None, None)], old.schema)
     merged = maintenance.merge_into_stored_dimension(dim_dir, new, cols)
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(
         [("A", "1", False), (None, None, False), ("B", "2", True)], key=str)
-    versions = tables.list_children(spark, dim_dir)
-    maintenance.merge_into_stored_dimension(dim_dir, new, cols)
-    assert tables.list_children(spark, dim_dir) == versions
-    assert tables.read_versioned(spark, dim_dir).count() == 3
+    files = sorted(spark.read.parquet(dim_dir).inputFiles())
+    replay = maintenance.merge_into_stored_dimension(dim_dir, new, cols)
+    assert replay.where("is_new").count() == 0
+    assert spark.read.parquet(dim_dir).count() == 3
+    assert len(spark.read.parquet(dim_dir).inputFiles()) >= len(files)
 
 
-def test_upsert_into_stored_fact_twice_is_stable(spark, tmp_path):
+def test_upsert_into_fact_by_date_rewrites_only_touched_dates(spark, tmp_path):
     fact_dir = str(tmp_path / "fact")
-    updates = spark.createDataFrame(
-        [("r1", 1, "ann", "a", "x", "T", "f", 1), ("r2", 2, None, "b", "y", "T", "f", 2)],
-        "recording_msid string, listened_at long, user_name string, album_msid string, "
-        "artist_msid string, track_name string, file_name string, line_no long",
-    )
-    first = maintenance.upsert_into_stored_fact(fact_dir, updates, ["file_name", "line_no"])
-    again = maintenance.upsert_into_stored_fact(fact_dir, updates, ["file_name", "line_no"])
-    assert sorted(map(tuple, first.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
-    assert again.count() == 2
+    schema = ("recording_msid string, listened_at long, user_name string, album_msid string, "
+              "artist_msid string, track_name string, file_name string, line_no long")
+    day1, day2 = 1551441600, 1551528000
+    first = spark.createDataFrame(
+        [("r1", day1, "ann", "a", "x", "T", "f", 1), ("r2", day2, None, "b", "y", "T", "f", 2),
+         ("r3", None, "cy", "c", "z", "T", "f", 3)], schema)
+    maintenance.upsert_into_fact_by_date(fact_dir, first, ["file_name", "line_no"], str(tmp_path / "s1"))
+    untouched = {f for f in spark.read.parquet(fact_dir).inputFiles() if "2019-03-01" in f}
+    second = spark.createDataFrame(
+        [("r2", day2, None, "b-new", "y", "T", "g", 1), ("r4", day2, "dee", "d", "w", "T", "g", 2)], schema)
+    stored = maintenance.upsert_into_fact_by_date(
+        fact_dir, second, ["file_name", "line_no"], str(tmp_path / "s2"))
+    got = {(r.user_name, r.recording_msid): r.album_msid for r in stored.collect()}
+    assert got == {("ann", "r1"): "a", (None, "r2"): "b-new", ("cy", "r3"): "c", ("dee", "r4"): "d"}
+    assert {f for f in spark.read.parquet(fact_dir).inputFiles() if "2019-03-01" in f} == untouched

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tunestats.operators import activity, dimensions, quality, sketches
 from tunestats.plans import etl, maintenance, reports
-from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS
+from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS, LISTEN_COLUMNS
 from tunestats.sources import landing, tables
 from tunestats.sources import log as log_source
 from tunestats.sources.tables import new_run_dir, read_table
@@ -345,15 +345,15 @@ def _staged_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFr
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed pairs into the four dimensions built from the log.
 
-    The dimensions are stored as versioned tables; the artist merge is
-    returned with ``is_new``.
+    Each dimension is stored from the log, then the unseen landed rows are
+    appended; the artist merge is returned with ``is_new``.
     """
     run = new_run_dir(spark, "merge_dimensions")
     old_flat, new_flat = _staged_inputs(spark, data_dir, run)
 
     def build_and_merge(name: str, columns: list[str]) -> DataFrame:
         dim_dir = f"{run}/{name}"
-        tables.write_version(dimensions.dimension(old_flat, columns), dim_dir)
+        tables.write_new_table(dimensions.dimension(old_flat, columns), dim_dir)
         return maintenance.merge_into_stored_dimension(dim_dir, new_flat, columns)
 
     merged = tables.run_concurrently(
@@ -375,8 +375,9 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge landed listens into the log's fact by identity, new values winning.
 
-    The merged fact is stored as a version of a versioned table (later
-    batches go through ``maintenance.upsert_into_stored_fact``) and read back.
+    The log's listens are stored first (one row per identity, the last
+    arrival winning) in a fact partitioned by date; the landed listens are
+    then merged in, rewriting only the dates they touch.
     """
     old = log_source.flatten_metadata(
         _log(spark, data_dir).select(
@@ -386,9 +387,15 @@ def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     new = landing.flat_listens(
         landing.classify_lines(_lines(spark, data_dir)), keep=("file_name", "line_no")
     )
-    merged = maintenance.upsert_listens(old, new, ["inserted_at"], ["file_name", "line_no", "_pos"])
-    fact_dir = f"{new_run_dir(spark, 'upsert_listens')}/listens"
-    return spark.read.parquet(tables.write_version(merged, fact_dir))
+    run = new_run_dir(spark, "upsert_listens")
+    fact_dir = f"{run}/listens"
+    stored = maintenance.upsert_into_fact_by_date(
+        fact_dir, old, ["inserted_at"], f"{run}/staging-log"
+    )
+    stored = maintenance.upsert_into_fact_by_date(
+        fact_dir, new, ["file_name", "line_no", "_pos"], f"{run}/staging-landing"
+    )
+    return stored.select(*LISTEN_COLUMNS)
 
 
 # Streams over the received log.  The log table is read as a file stream
@@ -475,7 +482,7 @@ def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                 _log_stream(spark, data_dir), f"{run}/albums", f"{run}/ck"
             )
         )
-    return tables.read_versioned(spark, f"{run}/albums")
+    return spark.read.parquet(f"{run}/albums")
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

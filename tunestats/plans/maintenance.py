@@ -12,7 +12,7 @@ from tunestats.operators.dimensions import merge_dimension
 from tunestats.sources.landing import LANDING_FLAT_SQL
 from tunestats.sources.log import FLATTEN_LOG_SQL
 from tunestats.schemas import IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTENS
-from tunestats.sources.tables import current_version, read_versioned, write_version
+from tunestats.sources.tables import path_exists, stage
 
 FACT_BY_DATE = T.StructType([*LISTENS.fields, T.StructField("listen_date", T.DateType())])
 
@@ -77,40 +77,57 @@ def upsert_listens(
     )
 
 
-def upsert_into_stored_fact(
-    fact_dir: str, updates: DataFrame, updates_order: list[str]
+def upsert_into_fact_by_date(
+    fact_dir: str, updates: DataFrame, updates_order: list[str], staging_dir: str
 ) -> DataFrame:
-    """Merge ``updates`` into a versioned stored fact and write a new version.
-
-    The stored rows are already one per identity; the merged result is
-    written as a new version, so readers switch to it only once complete.
+    """Merge ``updates`` into a date-partitioned stored fact, rewriting only touched dates.
+
+    Stored rows are one per identity.  Only the date partitions that the
+    updates touch are read (partition pruning on their dates, a list bounded
+    by the calendar), merged with the updates by identity (new values win,
+    the last update by ``updates_order`` wins among updates), staged, and
+    written back with dynamic partition overwrite; every other date stays as
+    it was.  Returns the stored fact read back.
     """
     spark = updates.sparkSession
-    if current_version(spark, fact_dir) is None:
-        old = spark.createDataFrame([], LISTENS).withColumn("_none", F.lit(0))
+    dated = updates.withColumn("listen_date", listen_date())
+    if path_exists(spark, fact_dir):
+        dates = [r[0] for r in dated.select("listen_date").distinct().collect()]
+        known = [d for d in dates if d is not None]
+        touched = F.col("listen_date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            touched = touched | F.col("listen_date").isNull()
+        existing = read_fact_by_date(spark, fact_dir).where(touched).select(*LISTEN_COLUMNS)
     else:
-        old = read_versioned(spark, fact_dir).withColumn("_none", F.lit(0))
-    merged = upsert_listens(old, updates, ["_none"], updates_order)
-    return spark.read.parquet(write_version(merged, fact_dir))
+        existing = spark.createDataFrame([], LISTENS)
+    merged = upsert_listens(
+        existing.withColumn("_none", F.lit(0)), updates, ["_none"], updates_order
+    )
+    staged = stage(merged, f"{staging_dir.rstrip('/')}/merged")
+    return write_fact_by_date(staged, fact_dir)
 
 
 def merge_into_stored_dimension(
     dim_dir: str, new_rows: DataFrame, columns: list[str]
 ) -> DataFrame:
-    """Add unseen rows to a versioned dimension; returns rows with ``is_new``.
+    """Append unseen rows to a stored dimension; returns all rows with ``is_new``.
 
-    When nothing is new no version is written, so replaying a batch changes
-    nothing.
+    Only rows not already stored are appended, so the work per merge grows
+    with the new rows, not with the dimension, and replaying a batch (after
+    a crash, even one that left part of an append behind) appends only what
+    is still missing: nothing is stored twice.  The result compares against
+    the files present before the append, so it is stable once returned.
     """
     spark = new_rows.sparkSession
-    has_current = current_version(spark, dim_dir) is not None
-    if has_current:
-        old = read_versioned(spark, dim_dir)
+    if path_exists(spark, dim_dir):
+        files = spark.read.parquet(dim_dir).inputFiles()
+        old = spark.read.parquet(*files) if files else None
     else:
+        old = None
+    if old is None:
         old = spark.createDataFrame([], new_rows.select(*columns).schema)
     merged = merge_dimension(old, new_rows, columns)
-    if not has_current or merged.where("is_new").limit(1).count() > 0:
-        write_version(merged.select(*columns), dim_dir)
+    merged.where(F.col("is_new")).select(*columns).write.mode("append").parquet(dim_dir)
     return merged
 
 

@@ -288,7 +288,8 @@ def first_song_state(spark: SparkSession, state_dir: str) -> DataFrame:
 def album_dimension_upsert(stream: DataFrame, albums_dir: str, checkpoint: str, trigger=None):
     """Merge each batch's distinct album pairs into the stored albums table.
 
-    A replayed batch finds its pairs already stored and writes nothing.
+    Only unseen pairs are appended; a replayed batch finds its pairs already
+    stored and appends nothing.
     """
     columns = DIMENSIONS["albums"]
 
