@@ -149,3 +149,18 @@ def test_quarantine_status_lazy_and_staged_agree(lines, tmp_path):
     staged = etl.stage_landing(lines, str(tmp_path / "staging"))
     assert sorted(map(tuple, etl.staged_status(staged).collect())) == lazy
     assert dict((r[1], r[2]) for r in lazy)[12] == "quarantined"
+
+
+def test_fail_fast_loads_on_clean_lines(spark, lines, tmp_path):
+    clean = lines.where(~lines.line_no.isin(list(MALFORMED)))
+    star = etl.load_landing_star_schema(clean, str(tmp_path / "star"), str(tmp_path / "s1"))
+    assert star.fact.count() == 6 and sorted(star.written) == [
+        "albums", "artists", "listens", "tracks", "users"]
+    assert star.fact.columns == ["recording_msid", "listened_at", "user_name", "album_msid",
+                                 "artist_msid", "track_name"]
+    album = etl.load_landing_album_model(clean, str(tmp_path / "album"), str(tmp_path / "s2"))
+    assert "artist_msid" not in album.fact.columns and album.fact.count() == 6
+    artists = spark.read.parquet(album.tables["artists"])
+    assert artists.columns == ["artist_name", "album_msid"]
+    with pytest.raises(etl.TargetExistsError):
+        etl.load_landing_album_model(clean, str(tmp_path / "album"), str(tmp_path / "s3"))

@@ -150,3 +150,19 @@ def test_upsert_into_fact_by_date_rewrites_only_touched_dates(spark, tmp_path):
     got = {(r.user_name, r.recording_msid): r.album_msid for r in stored.collect()}
     assert got == {("ann", "r1"): "a", (None, "r2"): "b-new", ("cy", "r3"): "c", ("dee", "r4"): "d"}
     assert {f for f in spark.read.parquet(fact_dir).inputFiles() if "2019-03-01" in f} == untouched
+
+
+def test_sql_over_model_binds_parameters(spark):
+    listens = _fact(spark, ROWS)
+    got = maintenance.sql_over_model(
+        spark, {"listens": listens},
+        "SELECT user_name, count(*) AS n FROM listens WHERE listened_at >= :since GROUP BY user_name",
+        {"since": 1551441600},
+    )
+    assert sorted(map(tuple, got.collect()), key=str) == [("ann", 2), ("bob", 1)]
+    injected = maintenance.sql_over_model(
+        spark, {"listens": listens},
+        "SELECT count(*) AS n FROM listens WHERE user_name = :name",
+        {"name": "ann' OR '1'='1"},
+    )
+    assert injected.first()["n"] == 0

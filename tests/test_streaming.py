@@ -112,3 +112,22 @@ def test_incremental_landing_load_resumes_without_repeats(spark, tmp_path):
         assert loaded.count() == [1, 3][step]
     quarantine = log_stream.loaded_quarantine(spark, out).collect()
     assert [(r.line_no, r.line) for r in quarantine] == [(3, '{"listened_at":"x"}')]
+
+
+def test_watermark_drops_rows_later_than_the_delay(spark, tmp_path):
+    # Invented log rows: the second file plays two hours before the first
+    # file's latest play, beyond a one-hour watermark, so it is dropped.
+    folder = str(tmp_path / "log")
+    at = dt.datetime(2019, 3, 10, tzinfo=dt.timezone.utc)
+    base = 1551441600
+    first = [(base + 5 * 3600 + i, f"r{i}", "ann", "{}", at) for i in range(3)]
+    first += [(base + 9 * 3600, "late-maker", "bob", "{}", at)]
+    second = [(base + 5 * 3600 + 10, "too-late", "cy", "{}", at)]
+    spark.createDataFrame(first, LISTEN_LOG).coalesce(1).write.parquet(f"{folder}/a")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    log_stream.run_to_end(log_stream.hourly_plays_watermarked(_stream(spark, folder), out, ck))
+    spark.createDataFrame(second, LISTEN_LOG).coalesce(1).write.parquet(f"{folder}/b")
+    log_stream.run_to_end(log_stream.hourly_plays_watermarked(_stream(spark, folder), out, ck))
+    rows = {r.window_start: (r.plays, r.listeners) for r in spark.read.parquet(out).collect()}
+    # Only the closed 17:00 UTC hour is written; the 21:00 hour is still open.
+    assert rows == {dt.datetime(2019, 3, 1, 17, 0): (3, 1)}
