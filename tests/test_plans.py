@@ -49,3 +49,19 @@ def test_daily_active_users_attaches_total_by_broadcast(listens):
 def test_expressions_stay_in_generated_code(listens):
     plan = _plan(reports.daily_listeners(listens))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_json_is_parsed_once_per_row_even_under_filters(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from tunestats.sources import landing
+    from tunestats.sources import log as log_source
+
+    lines = spark.read.parquet(f"{sf_small}/listen_lines.parquet")
+    log = spark.read.parquet(f"{sf_small}/listen_log.parquet")
+    validated = landing.validate_ndjson(lines)
+    assert _plan(validated).count("from_json(ArrayType") <= 2
+    physical = validated._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("from_json") == 1
+    filtered = log_source.flatten_log(log).where(F.col("artist_msid").isNotNull())
+    assert filtered._jdf.queryExecution().executedPlan().toString().count("from_json") == 2

@@ -9,7 +9,7 @@ leaf is read as text so that our own expressions decide what a valid
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add a parsed value as column ``name``, computed exactly once per row.
+
+    Catalyst pushes filters down through projections by substituting the
+    projected expression into the predicate, so a filter on anything
+    derived from a parsed column would repeat the parse once per reference.
+    Produced as the output of a one-element ``explode``, the value is a
+    generator output: filters stay above it and the parse runs once.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_listen_array(line: str | Column) -> Column:
     """Parse a landing line into an array of raw listen structs.
 

@@ -23,7 +23,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunestats.functions.json import BLANK, BRACKETED, parse_listen_array, valid_listen_time
+from tunestats.functions.json import (
+    BLANK,
+    BRACKETED,
+    parse_listen_array,
+    valid_listen_time,
+    with_parsed,
+)
 from tunestats.sources.log import flatten_metadata
 from tunestats.schemas import FLAT_COLUMNS
 
@@ -84,10 +90,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Adds ``status`` ('blank', 'ok' or 'malformed'), ``reason`` (NULL unless
     malformed), ``listens`` (the parsed array, NULL unless ok) and
     ``listen_count``.  The reason's extra validity check runs only on lines
-    already found malformed.
+    already found malformed, and the parse runs once per line however the
+    result is filtered afterwards.
     """
-    arr = parse_listen_array(F.col("line"))
-    parsed = lines.withColumn("_arr", arr)
+    parsed = with_parsed(lines, parse_listen_array(F.col("line")), "_arr")
     a = F.col("_arr")
     blank = F.col("line").rlike(BLANK)
     bracketed = F.col("line").rlike(BRACKETED)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestats.functions.json import JSON_OPTIONS, metadata_struct, parsed_is_object
+from tunestats.functions.json import JSON_OPTIONS, metadata_struct, parsed_is_object, with_parsed
 from tunestats.schemas import ADDITIONAL_INFO, FLAT_COLUMNS, LISTEN_COLUMNS
 
 
@@ -16,16 +16,16 @@ def flatten_metadata(
 
     The metadata document is parsed once per row into a struct, and the
     nested ``additional_info`` text once more, so each row costs one parse
-    of each level whatever number of fields is read.  With ``object_flag``
+    of each level whatever number of fields is read or filtered on.  With ``object_flag``
     a boolean column of that name tells whether the document was a JSON
     object, from the same parse.
     """
     keep = [c for c in df.columns if c != metadata_col]
-    parsed = df.select(*keep, metadata_struct(metadata_col).alias("_meta"))
-    with_info = parsed.select(
-        *keep,
-        "_meta",
-        F.from_json(F.col("_meta.additional_info"), ADDITIONAL_INFO, JSON_OPTIONS).alias("_info"),
+    parsed = with_parsed(df.select(*keep, metadata_col), metadata_struct(metadata_col), "_meta")
+    with_info = with_parsed(
+        parsed.drop(metadata_col),
+        F.from_json(F.col("_meta.additional_info"), ADDITIONAL_INFO, JSON_OPTIONS),
+        "_info",
     )
     flag = [parsed_is_object(F.col("_meta")).alias(object_flag)] if object_flag else []
     return with_info.select(
