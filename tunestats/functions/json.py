@@ -30,10 +30,8 @@ JSON_OPTIONS = {
 # number such as 1.5 or 1e3 reaches us as "1.5" or "1000.0" and fails here.
 INTEGER_TEXT = r"^-?[0-9]+$"
 
-# A line that holds a JSON object or array starts with "{" or "[" and ends
-# with "}" or "]", apart from white space.  This rejects trailing text that
-# the JSON reader would otherwise ignore.
-BRACKETED = r"^\s*[\[{][\s\S]*[\]}]\s*$"
+# JSON's white space characters: space, tab, line feed, carriage return.
+JSON_WHITESPACE = " \t\n\r"
 
 BLANK = r"^\s*$"
 
@@ -54,6 +52,18 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
+def is_bracketed(line: str | Column) -> Column:
+    """The text, without surrounding JSON white space, starts with "{" or "["
+    and ends with "}" or "]".
+
+    The JSON reader stops after the first complete value and ignores what
+    follows; this check rejects such trailing text.  Plain string functions,
+    no regular expression: it runs on every line.
+    """
+    trimmed = F.btrim(_col(line), F.lit(JSON_WHITESPACE))
+    return F.left(trimmed, F.lit(1)).isin("{", "[") & F.right(trimmed, F.lit(1)).isin("}", "]")
+
+
 def parse_listen_array(line: str | Column) -> Column:
     """Parse a landing line into an array of raw listen structs.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tunestats.functions.json import (
     BLANK,
-    BRACKETED,
+    is_bracketed,
     parse_listen_array,
     valid_listen_time,
     with_parsed,
@@ -96,7 +96,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parsed = with_parsed(lines, parse_listen_array(F.col("line")), "_arr")
     a = F.col("_arr")
     blank = F.col("line").rlike(BLANK)
-    bracketed = F.col("line").rlike(BRACKETED)
+    bracketed = is_bracketed(F.col("line"))
     null_element = F.exists(a, lambda x: x.isNull())
     bad_time = ~F.forall(a, lambda x: valid_listen_time(x["listened_at"]))
     reason = (
