@@ -97,15 +97,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     a = F.col("_arr")
     blank = F.col("line").rlike(BLANK)
     bracketed = is_bracketed(F.col("line"))
-    null_element = F.exists(a, lambda x: x.isNull())
-    bad_time = ~F.forall(a, lambda x: valid_listen_time(x["listened_at"]))
+    # One pass over the listens of a well-formed line; the finer reason is
+    # worked out only for lines that fail it.
+    all_valid = F.forall(a, lambda x: x.isNotNull() & valid_listen_time(x["listened_at"]))
     reason = (
         F.when(blank, F.lit(None))
         .when(a.isNull() | ~bracketed,
               F.when(F.try_parse_json(F.col("line")).isNull(), F.lit("invalid JSON"))
               .otherwise(F.lit("not a JSON object or array of objects")))
-        .when(null_element, F.lit("array element is not an object"))
-        .when(bad_time, F.lit("listened_at is not an integer, integer string or null"))
+        .when(all_valid, F.lit(None))
+        .when(F.exists(a, lambda x: x.isNull()), F.lit("array element is not an object"))
+        .otherwise(F.lit("listened_at is not an integer, integer string or null"))
     )
     labelled = parsed.withColumn("reason", reason)
     status = (
