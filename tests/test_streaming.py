@@ -131,3 +131,15 @@ def test_watermark_drops_rows_later_than_the_delay(spark, tmp_path):
     rows = {r.window_start: (r.plays, r.listeners) for r in spark.read.parquet(out).collect()}
     # Only the closed 17:00 UTC hour is written; the 21:00 hour is still open.
     assert rows == {dt.datetime(2019, 3, 1, 17, 0): (3, 1)}
+
+
+def test_running_counts_continue_from_checkpointed_state(spark, tmp_path):
+    folder, state, ck = str(tmp_path / "log"), str(tmp_path / "state"), str(tmp_path / "ck")
+    rows = _rows()
+    df = spark.createDataFrame(rows, LISTEN_LOG)
+    df.where("pmod(hash(recording_msid), 2) = 0").coalesce(1).write.parquet(f"{folder}/a")
+    log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
+    df.where("pmod(hash(recording_msid), 2) = 1").coalesce(1).write.parquet(f"{folder}/b")
+    log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
+    expected = df.groupBy("user_name").count()
+    assert _sorted(log_stream.listens_per_user_state(spark, state)) == _sorted(expected)

@@ -418,10 +418,14 @@ def stream_flatten_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_listens_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running counts per user; a restart on the same checkpoint keeps the state."""
     run = new_run_dir(spark, "stream_listens_per_user")
-    log_stream.run_to_end(
-        log_stream.listens_per_user_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
-    )
+    for _ in range(2):
+        log_stream.run_to_end(
+            log_stream.listens_per_user_stream(
+                _log_stream(spark, data_dir), f"{run}/state", f"{run}/ck"
+            )
+        )
     return log_stream.listens_per_user_state(spark, f"{run}/state")
 
 
