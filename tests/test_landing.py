@@ -164,3 +164,22 @@ def test_fail_fast_loads_on_clean_lines(spark, lines, tmp_path):
     assert artists.columns == ["artist_name", "album_msid"]
     with pytest.raises(etl.TargetExistsError):
         etl.load_landing_album_model(clean, str(tmp_path / "album"), str(tmp_path / "s3"))
+
+
+def test_landing_files_round_trip_exactly(spark, sf_small, tmp_path):
+    table = spark.read.parquet(f"{sf_small}/listen_lines.parquet")
+    files = {}
+    for r in table.collect():
+        files.setdefault(r.file_name, {})[r.line_no] = r.line
+    for name, by_no in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(by_no[i] for i in range(1, max(by_no) + 1)) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        back = landing.read_landing_lines(spark, str(tmp_path / "landing"), base=f"file:{tmp_path}")
+        got = sorted(map(tuple, back.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(map(tuple, table.collect()))
