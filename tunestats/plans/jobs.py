@@ -30,58 +30,72 @@ def _listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listens_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listen count for every user, NULL user as one group."""
     return activity.listens_per_user(_listens(spark, data_dir))
 
 
 def listens_per_user_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listen count for every user and UTC date."""
     return activity.listens_per_user_day(_listens(spark, data_dir))
 
 
 def user_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user, date) pairs: the days each user listened."""
     return activity.user_active_days(_listens(spark, data_dir))
 
 
 def total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-NULL users in the fact."""
     return activity.total_users(_listens(spark, data_dir))
 
 
 def active_days_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct active dates per user."""
     return activity.active_days_per_user(_listens(spark, data_dir))
 
 
 def users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct qualified users (at least 7 active days) per date."""
     return activity.users_per_day(_listens(spark, data_dir))
 
 
 def users_with_min_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active on at least 7 distinct dates."""
     return activity.users_with_min_days(_listens(spark, data_dir))
 
 
 def qualified_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active days of users with at least 7 active days."""
     return activity.qualified_user_days(_listens(spark, data_dir))
 
 
 def listen_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listen numbered within its user by time, then title."""
     return activity.listen_sequence(_listens(spark, data_dir))
 
 
 def rank_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's days ranked by listen count, ties sharing a rank."""
     return activity.rank_user_days(_listens(spark, data_dir))
 
 
 def moving_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct dates among each user-day and its six preceding ones."""
     return activity.moving_active_days(_listens(spark, data_dir))
 
 
 def filter_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listens on one UTC day (default 2019-03-01)."""
     return activity.filter_on_date(_listens(spark, data_dir))
 
 
 def listen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listen with its UTC timestamp and date."""
     return activity.listen_dates(_listens(spark, data_dir))
 
 
 def concat_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user and per-user-day counts stacked by column name."""
     listens = _listens(spark, data_dir)
     return activity.concat_results(
         ("listens_per_user", activity.listens_per_user(listens)),
@@ -90,42 +104,52 @@ def concat_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most listens."""
     return reports.top_users(_listens(spark, data_dir))
 
 
 def listeners_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners on one UTC day (default 2019-03-01)."""
     return reports.listeners_on_date(_listens(spark, data_dir))
 
 
 def first_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's earliest track."""
     return reports.first_song(_listens(spark, data_dir))
 
 
 def top_days_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's busiest days (rank at most 3, ties kept)."""
     return reports.top_days_per_user(_listens(spark, data_dir))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, qualified users who listened and their share of all users."""
     return reports.daily_active_users(_listens(spark, data_dir))
 
 
 def daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners per date."""
     return reports.daily_listeners(_listens(spark, data_dir))
 
 
 def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played recordings with plays and distinct listeners."""
     return reports.top_tracks(_listens(spark, data_dir))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most played artists with plays and distinct listeners."""
     return reports.top_artists(_listens(spark, data_dir))
 
 
 def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: listens, active days, first and last time, recordings."""
     return reports.user_engagement_summary(_listens(spark, data_dir))
 
 
 def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing seven-day active users per date."""
     return reports.rolling_active_users(_listens(spark, data_dir), days=7)
 
 
@@ -133,26 +157,32 @@ def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_total_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users (HyperLogLog++)."""
     return sketches.approx_total_users(_listens(spark, data_dir))
 
 
 def approx_listeners_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners per date."""
     return sketches.approx_listeners_per_day(_listens(spark, data_dir))
 
 
 def approx_active_days_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active dates per user."""
     return sketches.approx_active_days_per_user(_listens(spark, data_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users with estimated counts, exact qualification."""
     return sketches.approx_daily_active_users(_listens(spark, data_dir))
 
 
 def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten heaviest users from merged Misra-Gries summaries."""
     return sketches.approx_top_users(_listens(spark, data_dir))
 
 
 def approx_listeners_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct listeners on one UTC day."""
     return sketches.approx_listeners_on_date(_listens(spark, data_dir))
 
 
@@ -168,50 +198,62 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received log with names and ids lifted out of the metadata JSON."""
     return log_source.flatten_log(_log(spark, data_dir))
 
 
 def fact_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received log projected onto the six fact columns."""
     return log_source.fact_from_log(_log(spark, data_dir))
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users of the received log."""
     return dimensions.dim_users(_log(spark, data_dir))
 
 
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (artist name, artist id) pairs of the received log."""
     return dimensions.dim_artists(log_source.flatten_log(_log(spark, data_dir)))
 
 
 def dim_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (album name, album id) pairs of the received log."""
     return dimensions.dim_albums(log_source.flatten_log(_log(spark, data_dir)))
 
 
 def dim_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (track name, album id) pairs of the received log."""
     return dimensions.dim_tracks(log_source.flatten_log(_log(spark, data_dir)))
 
 
 def artist_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (artist name, album id) pairs: the album-centred artists table."""
     return dimensions.artist_albums(log_source.flatten_log(_log(spark, data_dir)))
 
 
 def artist_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids seen under several names, with listen counts."""
     return dimensions.artist_spelling_variants(log_source.flatten_log(_log(spark, data_dir)))
 
 
 def validate_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the received log breaking each data-quality rule."""
     return quality.validate_raw_log(_log(spark, data_dir))
 
 
 def dedupe_log_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listen identity with its first arrival and copies."""
     return quality.dedupe_log_resubmissions(_log(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows that arrived more than a day after the play."""
     return quality.late_arrivals(_log(spark, data_dir))
 
 
 def dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact without exact repeats."""
     return quality.dedupe_listens(_listens(spark, data_dir))
 
 
@@ -219,10 +261,12 @@ def dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines read with the declared raw schema; fails on a malformed line."""
     return landing.scan_ndjson(_lines(spark, data_dir))
 
 
 def validate_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every malformed landing line with a reason."""
     return landing.validate_ndjson(_lines(spark, data_dir))
 
 
@@ -240,6 +284,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines into the fact and four dimensions; fails on a malformed line."""
     run = new_run_dir(spark, "etl_star_schema")
     return etl.load_landing_star_schema(
         _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
@@ -247,6 +292,7 @@ def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_album_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines into the album-centred model; fails on a malformed line."""
     run = new_run_dir(spark, "etl_album_model")
     return etl.load_landing_album_model(
         _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
@@ -254,6 +300,7 @@ def etl_album_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_star_schema_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing lines into the star schema, malformed lines quarantined."""
     run = new_run_dir(spark, "etl_star_schema_quarantine")
     return etl.load_landing_with_quarantine(
         _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
@@ -261,6 +308,7 @@ def etl_star_schema_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received log into the fact and four dimensions."""
     run = new_run_dir(spark, "etl_from_log")
     return etl.load_log_star_schema(_log(spark, data_dir), f"{run}/tables", f"{run}/staging").fact
 
@@ -286,6 +334,7 @@ def write_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_new_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact as a new table and read it back."""
     target = f"{new_run_dir(spark, 'write_new_table')}/listens"
     tables.write_new_table(_listens(spark, data_dir), target)
     return spark.read.parquet(target)
@@ -300,6 +349,7 @@ def write_fact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five standard reports, each stored, stacked into one result."""
     out = f"{new_run_dir(spark, 'run_reports')}/reports"
     return reports.run_reports(_listens(spark, data_dir), output_dir=out)
 
@@ -363,6 +413,7 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed fact rows whose keys are missing from the log's dimensions."""
     old_flat, new_flat = _staged_inputs(spark, data_dir, new_run_dir(spark, "orphan_key_audit"))
     return dimensions.orphan_key_audit(
         new_flat,
@@ -430,6 +481,7 @@ def stream_listens_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct listeners per play date over the log read as a stream."""
     run = new_run_dir(spark, "stream_daily_listeners")
     log_stream.run_to_end(
         log_stream.user_days_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
@@ -438,6 +490,7 @@ def stream_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily active users kept current over the log read as a stream."""
     run = new_run_dir(spark, "stream_daily_active_users")
     log_stream.run_to_end(
         log_stream.user_days_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
@@ -446,6 +499,7 @@ def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per play hour over the log stream, late rows included."""
     run = new_run_dir(spark, "stream_hourly_plays")
     log_stream.run_to_end(
         log_stream.hourly_plays_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
@@ -454,6 +508,7 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_plays_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and listeners per play hour, rows later than one hour dropped."""
     run = new_run_dir(spark, "stream_hourly_plays_watermarked")
     log_stream.run_to_end(
         log_stream.hourly_plays_watermarked(_log_stream(spark, data_dir), f"{run}/out", f"{run}/ck")
@@ -462,6 +517,7 @@ def stream_hourly_plays_watermarked(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First arrival per listen identity over the log stream."""
     run = new_run_dir(spark, "stream_dedupe_listens")
     log_stream.run_to_end(
         log_stream.dedupe_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
@@ -470,6 +526,7 @@ def stream_dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's earliest track kept current over the log stream."""
     run = new_run_dir(spark, "stream_first_song")
     log_stream.run_to_end(
         log_stream.first_song_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
@@ -490,6 +547,7 @@ def stream_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows arriving more than a day after play, flagged as they stream in."""
     run = new_run_dir(spark, "stream_late_arrivals")
     log_stream.run_to_end(
         log_stream.late_arrivals_stream(_log_stream(spark, data_dir), f"{run}/out", f"{run}/ck")
