@@ -143,3 +143,17 @@ def test_running_counts_continue_from_checkpointed_state(spark, tmp_path):
     log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
     expected = df.groupBy("user_name").count()
     assert _sorted(log_stream.listens_per_user_state(spark, state)) == _sorted(expected)
+
+
+def test_compacted_changelog_reads_snapshot_plus_tail(spark, tmp_path):
+    folder, state, ck = str(tmp_path / "log"), str(tmp_path / "state"), str(tmp_path / "ck")
+    df = spark.createDataFrame(_rows(), LISTEN_LOG)
+    df.where("pmod(hash(recording_msid), 2) = 0").coalesce(1).write.parquet(f"{folder}/a")
+    log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
+    before = _sorted(log_stream.listens_per_user_state(spark, state))
+    log_stream.compact_changelog(spark, state, ["user_name"])
+    assert _sorted(log_stream.listens_per_user_state(spark, state)) == before
+    df.where("pmod(hash(recording_msid), 2) = 1").coalesce(1).write.parquet(f"{folder}/b")
+    log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
+    assert _sorted(log_stream.listens_per_user_state(spark, state)) == _sorted(
+        df.groupBy("user_name").count())

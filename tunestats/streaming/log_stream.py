@@ -13,10 +13,12 @@ Two kinds of sink are used:
   incremental landing loads) go to Spark's Parquet file sink, which records
   committed files in its own log, so a replayed batch never duplicates rows;
 - running aggregates run in update mode, keeping their state in the
-  checkpoint, and append each batch's changed rows, tagged with the batch
+  checkpoint, and append each batch's changed rows, partitioned by batch
   id, to a changelog folder.  The current state is the latest row per key
   (``changelog_state``); a batch replayed after a crash appends rows equal
   to the ones it already wrote, which the per-key reduction absorbs.
+  ``compact_changelog`` writes the state as a snapshot so that later reads
+  skip the older batches.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ from tunestats.plans.maintenance import merge_into_stored_dimension
 from tunestats.schemas import DIMENSIONS, IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTEN_LOG
 from tunestats.sources.landing import MALFORMED, OK, classify_lines
 from tunestats.sources.log import flatten_log, flatten_metadata
+from tunestats.sources.tables import current_version, write_version
 
 BATCH_COLUMN = "_batch"
 
@@ -86,19 +89,63 @@ def _append_files(df: DataFrame, path: str, checkpoint: str, trigger, partition_
 
 def _changelog(df: DataFrame, path: str, checkpoint: str, trigger) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("append").parquet(path)
+        (
+            batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .write.mode("append")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(f"{path}/{CHANGELOG}")
+        )
 
     return _start(df.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, trigger)
 
 
+# Layout of a changelog folder: ``log`` holds each batch's changed rows,
+# partitioned by batch id; ``snapshots`` holds versions of the whole state
+# written by ``compact_changelog``, each tagged with the last batch it covers.
+CHANGELOG = "log"
+SNAPSHOTS = "snapshots"
+
+
+def _reduce_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_v")
+    )
+    return latest.select(
+        *keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH_COLUMN}").alias(BATCH_COLUMN)
+    )
+
+
+def _state_with_batch(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Latest row per key, with the batch that wrote it.
+
+    Reads the newest snapshot, if any, plus only the log partitions after
+    the batch it covers (partition pruning on the batch id).
+    """
+    snapshot = current_version(spark, f"{path}/{SNAPSHOTS}")
+    log = spark.read.parquet(f"{path}/{CHANGELOG}")
+    if snapshot is None:
+        return _reduce_latest(log, keys)
+    base = spark.read.parquet(snapshot)
+    covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
+    tail = log.where(F.col(BATCH_COLUMN) > F.lit(covered if covered is not None else -1))
+    return _reduce_latest(base.unionByName(tail), keys)
+
+
 def changelog_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Latest row per key of a changelog folder (NULL keys are values)."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _state_with_batch(spark, path, keys).drop(BATCH_COLUMN)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> str:
+    """Write the current state as a new snapshot version and return its path.
+
+    Later reads start from the snapshot and read only newer log partitions,
+    so reading the state costs the state plus the recent batches, however
+    long the stream has run.  Older log partitions are no longer read and can
+    be expired by the table's owner.
+    """
+    return write_version(_state_with_batch(spark, path, keys), f"{path}/{SNAPSHOTS}")
 
 
 # Append-only jobs.
