@@ -1,8 +1,9 @@
 """Command line: run one job over a dataset folder and store its result.
 
-    spark-submit --py-files tunestats.zip -m tunestats list
-    spark-submit ... -m tunestats run daily_active_users --data /data/music --out /out/dau
+    python -m tunestats list
     python -m tunestats run top_users --data /data/music --show 20
+    spark-submit --py-files tunestats.zip tunestats/__main__.py \
+        run daily_active_users --data /data/music --out /out/dau
 
 The session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); this module is the only place that creates one.
