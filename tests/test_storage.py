@@ -166,3 +166,10 @@ def test_sql_over_model_binds_parameters(spark):
         {"name": "ann' OR '1'='1"},
     )
     assert injected.first()["n"] == 0
+
+
+def test_rerun_with_same_staging_folder(spark, tmp_path):
+    staging = str(tmp_path / "staging")
+    first = etl.load_log_star_schema(_log(spark), str(tmp_path / "t1"), staging)
+    again = etl.load_log_star_schema(_log(spark), str(tmp_path / "t2"), staging)
+    assert first.fact.count() == again.fact.count() == 4

@@ -18,6 +18,7 @@ Target semantics:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -58,6 +59,11 @@ class LoadResult:
     states: dict[str, str] = field(default_factory=dict)
 
 
+def _staging_path(staging_dir: str, kind: str) -> str:
+    """A fresh staging folder per call, so a rerun never meets a half-written copy."""
+    return f"{staging_dir.rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
 def _table_paths(target_dir: str, names) -> dict[str, str]:
     return {name: f"{target_dir.rstrip('/')}/{name}" for name in names}
 
@@ -92,7 +98,7 @@ def stage_landing(lines: DataFrame, staging_dir: str) -> DataFrame:
         F.col("_l.user_name").alias("user_name"),
         F.col("_l.track_metadata").alias("track_metadata"),
     )
-    return stage(flatten_metadata(raw), f"{staging_dir.rstrip('/')}/landing")
+    return stage(flatten_metadata(raw), _staging_path(staging_dir, "landing"))
 
 
 def staged_listens(staged: DataFrame) -> DataFrame:
@@ -231,7 +237,7 @@ def load_landing_with_quarantine(
 
 def load_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) -> LoadResult:
     """The received log to the star schema, parsing the metadata once."""
-    flat = stage(flatten_log(log), f"{staging_dir.rstrip('/')}/flat")
+    flat = stage(flatten_log(log), _staging_path(staging_dir, "flat"))
     paths, written = _store_if_absent(star_schema_outputs(flat), target_dir)
     return LoadResult(log.sparkSession.read.parquet(paths["listens"]), paths, written)
 
@@ -249,7 +255,7 @@ def resume_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) ->
     states = {name: versioned_state(spark, path) for name, path in paths.items()}
     todo = [name for name, state in states.items() if state != "complete"]
     if todo:
-        flat = stage(flatten_log(log), f"{staging_dir.rstrip('/')}/flat")
+        flat = stage(flatten_log(log), _staging_path(staging_dir, "flat"))
         outputs = star_schema_outputs(flat)
         run_concurrently(
             {name: (lambda df=outputs[name], path=paths[name]: write_version(df, path)) for name in todo}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +105,7 @@ def upsert_into_fact_by_date(
     merged = upsert_listens(
         existing.withColumn("_none", F.lit(0)), updates, ["_none"], updates_order
     )
-    staged = stage(merged, f"{staging_dir.rstrip('/')}/merged")
+    staged = stage(merged, f"{staging_dir.rstrip('/')}/merged-{uuid.uuid4().hex}")
     return write_fact_by_date(staged, fact_dir)
 
 
