@@ -40,7 +40,7 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+def with_parsed(df: DataFrame, parsed: Column, name: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """Add a parsed value as column ``name``, computed exactly once per row.
 
     Catalyst pushes filters down through projections by substituting the
@@ -48,8 +48,11 @@ def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
     derived from a parsed column would repeat the parse once per reference.
     Produced as the output of a one-element ``explode``, the value is a
     generator output: filters stay above it and the parse runs once.
+    Columns in ``drop`` (such as the parsed text) are left out in the same
+    step, so they are not carried through the generator.
     """
-    return df.select("*", F.explode(F.array(parsed)).alias(name))
+    kept = [c for c in df.columns if c not in drop]
+    return df.select(*kept, F.explode(F.array(parsed)).alias(name))
 
 
 def is_bracketed(line: str | Column) -> Column:

@@ -21,11 +21,9 @@ def flatten_metadata(
     object, from the same parse.
     """
     keep = [c for c in df.columns if c != metadata_col]
-    parsed = with_parsed(df.select(*keep, metadata_col), metadata_struct(metadata_col), "_meta")
+    parsed = with_parsed(df, metadata_struct(metadata_col), "_meta", drop=(metadata_col,))
     with_info = with_parsed(
-        parsed.drop(metadata_col),
-        F.from_json(F.col("_meta.additional_info"), ADDITIONAL_INFO, JSON_OPTIONS),
-        "_info",
+        parsed, F.from_json(F.col("_meta.additional_info"), ADDITIONAL_INFO, JSON_OPTIONS), "_info"
     )
     flag = [parsed_is_object(F.col("_meta")).alias(object_flag)] if object_flag else []
     return with_info.select(
