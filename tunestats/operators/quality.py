@@ -30,37 +30,35 @@ def _micros_after_play(log_inserted: str = "inserted_at") -> F.Column:
 
 
 def validate_raw_log(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
-    """Rows breaking each rule of the received log, one row per rule.
+    """Rows of the received log breaking each rule, one row per rule.
 
-    The row-level rules are conditional counts in one aggregate over one
-    parse of the metadata; exact repeats come from a group-by over all
-    columns (rows beyond the first in each group).  Both are combined
-    map-side.
+    One pass: the log is grouped by all its columns (combined map-side), so
+    each distinct row comes with its number of copies; every rule is then a
+    copy-weighted conditional sum over the distinct rows, and exact repeats
+    are the copies beyond the first.  The metadata is parsed once per
+    distinct row.
     """
-    flat = flatten_metadata(log, object_flag="_is_object")
+    distinct = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    flat = flatten_metadata(distinct, object_flag="_is_object")
     gap = _micros_after_play()
+    copies = F.col("_copies")
 
-    def count_if(cond: F.Column) -> F.Column:
-        return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    def weighted(cond: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(cond, copies).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
     rules = flat.agg(
-        count_if(F.col("user_name").isNull()).alias("null_user"),
-        count_if(F.col("listened_at").isNull()).alias("null_time"),
-        count_if(F.col("recording_msid").isNull()).alias("null_recording"),
-        count_if(~F.col("_is_object")).alias("bad_metadata"),
-        count_if(
+        weighted(F.col("user_name").isNull()).alias("null_user"),
+        weighted(F.col("listened_at").isNull()).alias("null_time"),
+        weighted(F.col("recording_msid").isNull()).alias("null_recording"),
+        weighted(~F.col("_is_object")).alias("bad_metadata"),
+        weighted(
             F.col("_is_object") & (F.col("album_msid").isNull() | F.col("artist_msid").isNull())
         ).alias("missing_ids"),
-        count_if(gap < F.lit(0)).alias("arrived_before_play"),
-        count_if(gap > F.lit(late_seconds * 1_000_000)).alias("late_arrival"),
+        weighted(gap < F.lit(0)).alias("arrived_before_play"),
+        weighted(gap > F.lit(late_seconds * 1_000_000)).alias("late_arrival"),
+        F.coalesce(F.sum(copies - F.lit(1)), F.lit(0)).cast("long").alias("exact_repeat"),
     )
-    repeats = (
-        log.groupBy(*log.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - F.lit(1)), F.lit(0)).cast("long").alias("exact_repeat"))
-    )
-    wide = rules.crossJoin(repeats)
-    return wide.unpivot([], list(LOG_RULES), "rule_name", "violations")
+    return rules.unpivot([], list(LOG_RULES), "rule_name", "violations")
 
 
 def late_arrivals(log: DataFrame, max_delay_seconds: int = LATE_SECONDS) -> DataFrame:
