@@ -354,12 +354,15 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_reports(_listens(spark, data_dir), output_dir=out)
 
 
-# Example caller statement for ``sql_over_model``: heaviest listeners on
-# their busiest albums, with the minimum play count bound as a parameter.
+# Example caller statement for ``sql_over_model``: plays per user and album
+# for albums known to the album dimension, at least a bound number of plays.
+# The dimension is used as a filter (IN), not joined: one album id can have
+# several spellings there, and a join would count its plays once per spelling.
 MODEL_EXAMPLE_SQL = """
-SELECT l.user_name, a.album_msid, count(*) AS plays
-FROM listens l JOIN albums a ON l.album_msid = a.album_msid
-GROUP BY l.user_name, a.album_msid
+SELECT user_name, album_msid, count(*) AS plays
+FROM listens
+WHERE album_msid IN (SELECT album_msid FROM albums)
+GROUP BY user_name, album_msid
 HAVING count(*) >= :min_plays
 """
 
