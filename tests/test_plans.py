@@ -65,3 +65,47 @@ def test_json_is_parsed_once_per_row_even_under_filters(spark, sf_small):
     assert physical.count("from_json") == 1
     filtered = log_source.flatten_log(log).where(F.col("artist_msid").isNotNull())
     assert filtered._jdf.queryExecution().executedPlan().toString().count("from_json") == 2
+
+
+USER_KEYED = [
+    activity.listens_per_user, activity.active_days_per_user, activity.users_with_min_days,
+    activity.rank_user_days, activity.moving_active_days, activity.users_per_day,
+    reports.top_users, reports.first_song, reports.top_days_per_user,
+    reports.daily_active_users, reports.user_engagement_summary, reports.daily_listeners,
+]
+
+
+def _user_shuffles_are_aggregated(df) -> int:
+    """Count user-keyed exchanges; fail if one moves raw rows."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    checked = 0
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning(user_name" not in line:
+            continue
+        # Walk down the single-child chain below the exchange: sorts, filters,
+        # projections and partial window limits may sit in between, but an
+        # aggregate must come before the scan.
+        for below in lines[i + 1:]:
+            node = below.strip().lstrip("+-: ").split(" ")[0].split("(")[0]
+            if node in ("HashAggregate", "SortAggregate", "ObjectHashAggregate"):
+                break
+            assert node in ("Sort", "Filter", "Project", "WindowGroupLimit", "Window"), (line, below)
+        checked += 1
+    return checked
+
+
+@pytest.mark.parametrize("build", USER_KEYED, ids=lambda f: f.__name__)
+def test_no_raw_listens_are_shuffled_by_user(listens, build):
+    # Every exchange keyed on the user must be fed by an aggregate, so one
+    # account's listens are combined per task before they move.
+    assert _user_shuffles_are_aggregated(build(listens)) >= 1
+
+
+def test_raw_user_window_is_caught(listens):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = listens.withColumn("n", F.row_number().over(
+        Window.partitionBy("user_name").orderBy("listened_at")))
+    with pytest.raises(AssertionError):
+        _user_shuffles_are_aggregated(raw)
