@@ -1,0 +1 @@
+"""Operators over listens: activity counts and windows, dimensions, data quality, sketches."""

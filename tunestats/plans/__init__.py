@@ -1,0 +1 @@
+"""Composed plans: reports, loads, upkeep of stored tables, and ready-to-run jobs."""

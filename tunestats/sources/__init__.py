@@ -1,0 +1 @@
+"""Inputs and stored tables: landing files, the received log, Parquet tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the arriving log and landing files."""
