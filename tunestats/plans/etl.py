@@ -177,7 +177,10 @@ def _store_if_absent(outputs: dict[str, DataFrame], target_dir: str) -> tuple[di
     if incomplete:
         raise IncompleteTargetError(f"targets left incomplete by an earlier run: {incomplete}")
     done = run_concurrently(
-        {name: (lambda df=df, path=paths[name]: write_if_absent(df, path)) for name, df in outputs.items()}
+        {
+            name: (lambda df=df, path=paths[name]: write_if_absent(df, path))
+            for name, df in outputs.items()
+        }
     )
     return paths, [name for name in outputs if done[name]]
 
@@ -189,7 +192,10 @@ def _store_new(outputs: dict[str, DataFrame], target_dir: str) -> tuple[dict, li
     if existing:
         raise TargetExistsError(f"targets already exist: {existing}")
     run_concurrently(
-        {name: (lambda df=df, path=paths[name]: write_new_table(df, path)) for name, df in outputs.items()}
+        {
+            name: (lambda df=df, path=paths[name]: write_new_table(df, path))
+            for name, df in outputs.items()
+        }
     )
     return paths, list(outputs)
 

@@ -410,7 +410,10 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         return maintenance.merge_into_stored_dimension(dim_dir, new_flat, columns)
 
     merged = tables.run_concurrently(
-        {name: (lambda n=name, c=columns: build_and_merge(n, c)) for name, columns in DIMENSIONS.items()}
+        {
+            name: (lambda n=name, c=columns: build_and_merge(n, c))
+            for name, columns in DIMENSIONS.items()
+        }
     )
     return merged["artists"]
 

@@ -112,7 +112,9 @@ def _reduce_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_v")
     )
     return latest.select(
-        *keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col(f"_v.{BATCH_COLUMN}").alias(BATCH_COLUMN)
+        *keys,
+        *[F.col(f"_v.{c}").alias(c) for c in values],
+        F.col(f"_v.{BATCH_COLUMN}").alias(BATCH_COLUMN),
     )
 
 
