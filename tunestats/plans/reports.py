@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestats.functions import percent_of_total
@@ -63,13 +63,15 @@ def first_song(listens: DataFrame) -> DataFrame:
     combined map-side, so even an account holding a third of all listens
     sends one row per task through the shuffle.
     """
-    key = F.struct(
-        F.col("listened_at").isNull().alias("t_null"),
-        F.col("listened_at").alias("t"),
-        F.col("track_name").isNull().alias("n_null"),
-        F.col("track_name").alias("n"),
+    return listens.groupBy("user_name").agg(F.min(first_song_key())["n"].alias("first_song"))
+
+
+def first_song_key(time_col: str = "listened_at", title_col: str = "track_name") -> Column:
+    """Sortable key of a listen for the first song: time, then title, NULLs last."""
+    t, n = F.col(time_col), F.col(title_col)
+    return F.struct(
+        t.isNull().alias("t_null"), t.alias("t"), n.isNull().alias("n_null"), n.alias("n")
     )
-    return listens.groupBy("user_name").agg(F.min(key)["n"].alias("first_song"))
 
 
 FIRST_SONG_SQL = """

@@ -23,15 +23,15 @@ Two kinds of sink are used:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tunestats.functions import percent_of_total
-from tunestats.functions.time import epoch_day, listen_date, whole_seconds_between
-from tunestats.operators.activity import qualified_user_days
+from tunestats.functions.time import listen_date
+from tunestats.operators.quality import late_arrivals
 from tunestats.plans.maintenance import merge_into_stored_dimension
+from tunestats.plans.reports import daily_active_users, first_song_key
 from tunestats.schemas import DIMENSIONS, IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTEN_LOG
 from tunestats.sources.landing import MALFORMED, OK, classify_lines
 from tunestats.sources.log import flatten_log, flatten_metadata
@@ -161,21 +161,11 @@ def flatten_log_to_fact(stream: DataFrame, fact_dir: str, checkpoint: str, trigg
 def late_arrivals_stream(
     stream: DataFrame, out_dir: str, checkpoint: str, max_delay_seconds: int = 86400, trigger=None
 ):
-    """Flag arriving rows that reached the service more than a delay after play."""
-    gap = F.unix_micros(F.col("inserted_at")) - F.col("listened_at") * F.lit(1_000_000)
-    late = stream.where(
-        F.col("listened_at").isNotNull() & (gap > F.lit(max_delay_seconds * 1_000_000))
-    ).select(
-        "user_name",
-        "recording_msid",
-        "listened_at",
-        "inserted_at",
-        whole_seconds_between(F.col("inserted_at"), F.col("listened_at")).alias("delay_seconds"),
-        F.date_from_unix_date(epoch_day(F.unix_seconds(F.col("inserted_at")))).alias(
-            "arrival_date"
-        ),
-    )
-    return _append_files(late, out_dir, checkpoint, trigger)
+    """Flag arriving rows that reached the service more than a delay after play.
+
+    The same row-level transformation as the batch report, applied per batch.
+    """
+    return _append_files(late_arrivals(stream, max_delay_seconds), out_dir, checkpoint, trigger)
 
 
 def hourly_plays_watermarked(
@@ -246,31 +236,17 @@ def daily_listeners_state(spark: SparkSession, state_dir: str) -> DataFrame:
 def daily_active_users_state(
     spark: SparkSession, state_dir: str, min_days: int = 7
 ) -> DataFrame:
-    """Daily active users over the current user-day state (see the batch report)."""
-    days = changelog_state(spark, state_dir, ["listen_date", "user_name"]).select(
-        "user_name", "listen_date"
-    )
-    # The user-day state stands in for listens: one row per user-day with a
-    # time on that day keeps every date and every user.
+    """Daily active users over the current user-day state (the batch report).
+
+    One row per user-day, with a time on that day, keeps every date and every
+    user, which is all the report reads.
+    """
+    days = changelog_state(spark, state_dir, ["listen_date", "user_name"])
     as_listens = days.select(
         "user_name",
         (F.unix_date(F.col("listen_date")).cast("long") * F.lit(86400)).alias("listened_at"),
     )
-    daily = qualified_user_days(as_listens, min_days).groupBy(F.col("listen_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("number_active_users")
-    )
-    total = days.where(F.col("user_name").isNotNull()).agg(
-        F.count_distinct("user_name").alias("_total")
-    )
-    return (
-        daily.crossJoin(F.broadcast(total))
-        .select(
-            "date",
-            "number_active_users",
-            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
-        )
-        .orderBy(F.asc_nulls_last("date"))
-    )
+    return daily_active_users(as_listens, min_days)
 
 
 def hourly_plays_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
@@ -309,18 +285,11 @@ def dedupe_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return changelog_state(spark, state_dir, IDENTITY_COLUMNS)
 
 
-def _first_key(time_col: Column, title_col: Column) -> Column:
-    return F.struct(
-        time_col.isNull().alias("t_null"), time_col.alias("t"),
-        title_col.isNull().alias("n_null"), title_col.alias("n"),
-    )
-
-
 def first_song_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
     """Each user's earliest track, kept current as (possibly late) rows arrive."""
     flat = flatten_log(stream)
     firsts = flat.groupBy("user_name").agg(
-        F.min(_first_key(F.col("listened_at"), F.col("track_name"))).alias("_first")
+        F.min(first_song_key()).alias("_first")
     )
     return _changelog(firsts, state_dir, checkpoint, trigger)
 
