@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tunestats.functions import percent_of_total
 from tunestats.functions.time import listen_date, listen_timestamp, on_day
 from tunestats.schemas import LISTEN_COLUMNS
 from tunestats.sources.tables import new_run_dir, stage
@@ -146,6 +147,24 @@ GROUP BY user_name HAVING count(DISTINCT {DUCKDB_DATE}) >= {int(min_days)}
 """
 
 
+def with_share_of_total(daily: DataFrame, total: DataFrame) -> DataFrame:
+    """Attach ``percentage_active_users`` from a one-row total; order by date, NULL last.
+
+    The total is one row, so it is attached by a broadcast cross join (its
+    size is fixed, whatever the data).  No rows when ``daily`` is empty.
+    """
+    one = total.select(F.col(total.columns[0]).alias("_total"))
+    return (
+        daily.crossJoin(F.broadcast(one))
+        .select(
+            "date",
+            "number_active_users",
+            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
+        )
+        .orderBy(F.asc_nulls_last("date"))
+    )
+
+
 def join_qualified_users(user_days: DataFrame, users: DataFrame) -> DataFrame:
     """Keep the user-days of the given users (a semi join: no column is added).
 

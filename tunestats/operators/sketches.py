@@ -21,9 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestats.functions import percent_of_total
 from tunestats.functions.time import listen_date, on_day
-from tunestats.operators.activity import qualified_user_days
+from tunestats.operators.activity import qualified_user_days, with_share_of_total
 
 # Target relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
@@ -78,16 +77,7 @@ def approx_daily_active_users(
         .groupBy(F.col("listen_date").alias("date"))
         .agg(F.approx_count_distinct("user_name", rsd).cast("long").alias("number_active_users"))
     )
-    total = approx_total_users(listens, rsd).select(F.col("total_users_estimate").alias("_total"))
-    return (
-        daily.crossJoin(F.broadcast(total))
-        .select(
-            "date",
-            "number_active_users",
-            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
-        )
-        .orderBy(F.asc_nulls_last("date"))
-    )
+    return with_share_of_total(daily, approx_total_users(listens, rsd))
 
 
 def approx_top_users(listens: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:

@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunestats.functions import percent_of_total
 from tunestats.functions.time import listen_date, on_day
 from tunestats.operators.activity import (
     DUCKDB_DATE,
@@ -22,6 +21,7 @@ from tunestats.operators.activity import (
     listens_per_user_day,
     qualified_user_days,
     user_active_days,
+    with_share_of_total,
 )
 from tunestats.sources.tables import run_concurrently
 
@@ -123,19 +123,10 @@ def daily_active_users(listens: DataFrame, min_days: int = 7) -> DataFrame:
     daily = qualified_days.groupBy(F.col("listen_date").alias("date")).agg(
         F.count(F.lit(1)).alias("number_active_users")
     )
-    total = (
-        user_active_days(listens.where(F.col("user_name").isNotNull()))
-        .agg(F.count_distinct("user_name").alias("_total"))
-    )
-    return (
-        daily.crossJoin(F.broadcast(total))
-        .select(
-            "date",
-            "number_active_users",
-            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
-        )
-        .orderBy(F.asc_nulls_last("date"))
+    total = user_active_days(listens.where(F.col("user_name").isNotNull())).agg(
+        F.count_distinct("user_name")
     )
+    return with_share_of_total(daily, total)
 
 
 def daily_active_users_sql(min_days: int = 7) -> str:
