@@ -165,3 +165,43 @@ def test_join_qualified_users_is_a_semi_join(spark, listens):
     got = activity.join_qualified_users(days, users).collect()
     assert len(got) == 7 and {r.user_name for r in got} == {"ann"}
     assert activity.join_qualified_users(days, users).columns == days.columns
+
+
+def _sample_lines():
+    # Invented sample-shaped landing lines: ten listens by one user, one
+    # artist, three albums with 1, 6 and 3 tracks; nine listens on
+    # 2019-04-07 and the last line on 2019-03-01 at 05:00 UTC.
+    import json
+
+    albums = [("Album A", "alb-a")] * 1 + [("Album B", "alb-b")] * 6 + [("Album C", "alb-c")] * 3
+    lines = []
+    for i, (album, album_id) in enumerate(albums):
+        at = _t("2019-04-07", f"{10 + i:02d}:00:00") if i < 9 else _t("2019-03-01", "05:00:00")
+        lines.append(json.dumps({
+            "listened_at": at, "recording_msid": f"rec-{i}", "user_name": "ann",
+            "track_metadata": {"artist_name": "Artist", "track_name": f"Track {i}",
+                               "release_name": album,
+                               "additional_info": {"release_msid": album_id, "artist_msid": "art-1",
+                                                   "tags": [], "isrc": None}}}))
+    return lines
+
+
+def test_sample_shaped_load_and_reports(spark, tmp_path):
+    from tunestats.plans import etl
+    from tunestats.schemas import LANDING_LINES
+
+    rows = [("landing/sample.json", i + 1, line) for i, line in enumerate(_sample_lines())]
+    lines = spark.createDataFrame(rows, LANDING_LINES)
+    star = etl.load_landing_star_schema(lines, str(tmp_path / "star"), str(tmp_path / "s1"))
+    sizes = {name: spark.read.parquet(path).count() for name, path in star.tables.items()}
+    assert sizes == {"listens": 10, "users": 1, "artists": 1, "albums": 3, "tracks": 10}
+    album = etl.load_landing_album_model(lines, str(tmp_path / "album"), str(tmp_path / "s2"))
+    assert spark.read.parquet(album.tables["artists"]).count() == 3
+
+    listens = star.fact
+    assert [tuple(r) for r in reports.top_users(listens).collect()] == [("ann", 10)]
+    assert reports.listeners_on_date(listens, "2019-03-01").first()["listeners"] == 1
+    assert reports.first_song(listens).first()["first_song"] == "Track 9"
+    days = [(r.listen_date, r.number_of_listens) for r in reports.top_days_per_user(listens).collect()]
+    assert days == [(dt.date(2019, 4, 7), 9), (dt.date(2019, 3, 1), 1)]
+    assert reports.daily_active_users(listens).collect() == []
