@@ -6,7 +6,8 @@ array per group, partial sketches are merged after the shuffle, and no set
 of users or dates is ever materialised.
 
 Heavy hitters use the Misra-Gries frequent-items summary: each task reduces
-its rows to at most ``counters`` (user, lower-bound count) pairs, and the
+its rows (in Arrow batches) to at most ``counters`` (user, lower-bound count)
+pairs, and the
 partial summaries are added up per user after a shuffle.  A merged summary
 undercounts any user by at most N / (counters + 1), where N is the number of
 rows, so with the default 2,000 counters every estimate is within 0.05% of N.
@@ -15,9 +16,10 @@ rows, so with the default 2,000 counters every estimate is within 0.05% of N.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import heapq
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,27 +90,29 @@ def approx_top_users(listens: DataFrame, k: int = 10, counters: int = 2000) -> D
     true count and undercount by at most N / (counters + 1).
     """
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One task's Misra-Gries summary.  Batches of keys are counted and
-        # added to the running summary; whenever it holds more than
-        # ``counters`` keys, the (counters+1)-th largest count is subtracted
+    def summarize(batches):
+        # One task's Misra-Gries summary.  Each Arrow batch is counted in
+        # C++ (value_counts keeps NULL as a key of its own), the counts are
+        # added to the running summary, and whenever it holds more than
+        # ``counters`` keys the (counters+1)-th largest count is subtracted
         # from all and non-positive keys are dropped (the mergeable form).
-        # Keys are encoded as "0" for NULL and "1" + name otherwise, so NULL
-        # is a key of its own that no name can collide with.  Defined here so
-        # that it ships with the job: workers need only pandas.
-        summary = pd.Series(dtype="int64")
+        # Defined here so that it ships with the job: workers need only
+        # pyarrow.
+        summary: dict = {}
         for batch in batches:
-            raw = batch["key"]
-            keys = ("1" + raw.astype(object).fillna("")).where(raw.notna(), "0")
-            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
+            counted = pc.value_counts(batch.column(0))
+            keys = counted.field("values").to_pylist()
+            for key, n in zip(keys, counted.field("counts").to_pylist()):
+                summary[key] = summary.get(key, 0) + n
             if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        encoded = pd.Series(summary.index, dtype=object)
-        names = encoded.str.slice(1).where(encoded != "0", None)
-        yield pd.DataFrame({"key": names.values, "count": summary.values.astype("int64")})
-
-    partial = listens.select(F.col("user_name").alias("key")).mapInPandas(
+                cut = heapq.nlargest(counters + 1, summary.values())[-1]
+                summary = {k: n - cut for k, n in summary.items() if n > cut}
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(summary), pa.string()), pa.array(list(summary.values()), pa.int64())],
+            names=["key", "count"],
+        )
+
+    partial = listens.select(F.col("user_name").alias("key")).mapInArrow(
         summarize, "key string, count long"
     )
     return (
