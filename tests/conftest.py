@@ -8,18 +8,18 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    checkpoint = tmp_path_factory.mktemp("checkpoint")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tunestats-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
-        # A test session names no shared folder, so tests provide one.
-        .config("spark.checkpoint.dir", str(checkpoint))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        # No shared folder is configured for this session: use a test folder.
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoint")))
     yield session
     session.stop()
 

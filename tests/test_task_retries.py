@@ -29,10 +29,11 @@ SCRIPT = textwrap.dedent(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.checkpoint.dir", scratch + "/checkpoint")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("OFF")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch + "/checkpoint")
 
     from tunestats.operators import activity
     from tunestats.plans import etl, reports
