@@ -183,3 +183,19 @@ def test_landing_files_round_trip_exactly(spark, sf_small, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == sorted(map(tuple, table.collect()))
+
+
+def test_windows_line_endings_load_the_same(spark, tmp_path):
+    from tunestats.streaming import log_stream
+
+    # Invented landing file with CRLF line endings and a blank CRLF line.
+    folder = tmp_path / "crlf"
+    folder.mkdir()
+    (folder / "a.json").write_bytes(b'{"listened_at":1,"user_name":"a"}\r\n\r\n[{"listened_at":"2"}]\r\n')
+    batch = landing.classify_lines(landing.read_landing_lines(spark, str(folder)))
+    assert sorted((r.line_no, r.status, r.listen_count) for r in batch.collect()) == [
+        (1, "ok", 1), (2, "blank", 0), (3, "ok", 1)]
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    log_stream.run_to_end(
+        log_stream.incremental_landing_load(log_stream.read_landing_stream(spark, str(folder)), out, ck))
+    assert sorted(r.listened_at for r in log_stream.loaded_listens(spark, out).collect()) == [1, 2]
