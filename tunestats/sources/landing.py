@@ -71,6 +71,9 @@ def read_landing_lines(spark: SparkSession, path: str, base: str | None = None)
         Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # One row per file split.  Both sides come from the same scan plan in one
+    # query, so their row ids agree; adaptive execution broadcasts the split
+    # table when its measured size is small and shuffles the lines otherwise.
     name = F.col("_file")
     if base is not None:
         prefix = base.rstrip("/") + "/"
