@@ -234,11 +234,12 @@ def load_landing_with_quarantine(
     staged = stage_landing(lines, staging_dir)
     outputs = {"quarantine": staged_quarantine(staged)}
     outputs.update(star_schema_outputs(staged_listens(staged)))
-    paths, written = _store_if_absent(outputs, target_dir)
-    spark = lines.sparkSession
-    return LoadResult(
-        spark.read.parquet(paths["listens"]), paths, written, counts=line_counts(staged)
+    done = run_concurrently(
+        {"store": lambda: _store_if_absent(outputs, target_dir), "counts": lambda: line_counts(staged)}
     )
+    paths, written = done["store"]
+    spark = lines.sparkSession
+    return LoadResult(spark.read.parquet(paths["listens"]), paths, written, counts=done["counts"])
 
 
 def load_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) -> LoadResult:
