@@ -13,3 +13,13 @@ def test_run_writes_result(spark, sf_small, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["run", "top_users", "--data", sf_small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_run_with_parameters(spark, sf_small, tmp_path):
+    out = str(tmp_path / "top3")
+    assert main(["run", "top_users", "--data", sf_small, "--param", "k=3", "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 3
+    day = str(tmp_path / "day")
+    assert main(["run", "listeners_on_date", "--data", sf_small, "--param", "day=2023-05-01",
+                 "--out", day]) == 0
+    assert spark.read.parquet(day).first()["listeners"] > 0

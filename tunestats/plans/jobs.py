@@ -2,8 +2,9 @@
 
 Each job takes a session and a dataset folder holding the tables
 ``listens.parquet``, ``listen_log.parquet`` and ``listen_lines.parquet``,
-runs one operation with its default parameters over the whole tables, and
-returns the result as a DataFrame.  Jobs that store tables write them into a
+runs one operation over the whole tables, and returns the result as a
+DataFrame.  Report parameters (``k``, ``day``, ``min_days``, ...) are
+keyword-only with the reports' defaults.  Jobs that store tables write them into a
 fresh folder under the session's shared work folder (see
 ``tunestats.sources.tables.work_root``) and return what was stored.
 """
@@ -54,19 +55,19 @@ def active_days_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.active_days_per_user(_listens(spark, data_dir))
 
 
-def users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct qualified users (at least 7 active days) per date."""
-    return activity.users_per_day(_listens(spark, data_dir))
+def users_per_day(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
+    """Distinct qualified users (at least min_days active days) per date."""
+    return activity.users_per_day(_listens(spark, data_dir), min_days)
 
 
-def users_with_min_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users active on at least 7 distinct dates."""
-    return activity.users_with_min_days(_listens(spark, data_dir))
+def users_with_min_days(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
+    """Users active on at least min_days distinct dates."""
+    return activity.users_with_min_days(_listens(spark, data_dir), min_days)
 
 
-def qualified_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active days of users with at least 7 active days."""
-    return activity.qualified_user_days(_listens(spark, data_dir))
+def qualified_user_days(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
+    """The active days of users with at least min_days active days."""
+    return activity.qualified_user_days(_listens(spark, data_dir), min_days)
 
 
 def listen_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +80,14 @@ def rank_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rank_user_days(_listens(spark, data_dir))
 
 
-def moving_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct dates among each user-day and its six preceding ones."""
-    return activity.moving_active_days(_listens(spark, data_dir))
+def moving_active_days(spark: SparkSession, data_dir: str, *, rows: int = 7) -> DataFrame:
+    """Distinct dates among each user-day and its rows - 1 preceding ones."""
+    return activity.moving_active_days(_listens(spark, data_dir), rows)
 
 
-def filter_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listens on one UTC day (default 2019-03-01)."""
-    return activity.filter_on_date(_listens(spark, data_dir))
+def filter_on_date(spark: SparkSession, data_dir: str, *, day: str = "2019-03-01") -> DataFrame:
+    """Listens on one UTC day."""
+    return activity.filter_on_date(_listens(spark, data_dir), day)
 
 
 def listen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +104,14 @@ def concat_results(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users with the most listens."""
-    return reports.top_users(_listens(spark, data_dir))
+def top_users(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The k users with the most listens."""
+    return reports.top_users(_listens(spark, data_dir), k)
 
 
-def listeners_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listeners on one UTC day (default 2019-03-01)."""
-    return reports.listeners_on_date(_listens(spark, data_dir))
+def listeners_on_date(spark: SparkSession, data_dir: str, *, day: str = "2019-03-01") -> DataFrame:
+    """Distinct listeners on one UTC day."""
+    return reports.listeners_on_date(_listens(spark, data_dir), day)
 
 
 def first_song(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +119,14 @@ def first_song(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.first_song(_listens(spark, data_dir))
 
 
-def top_days_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's busiest days (rank at most 3, ties kept)."""
-    return reports.top_days_per_user(_listens(spark, data_dir))
+def top_days_per_user(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """Each user's busiest days (rank at most k, ties kept)."""
+    return reports.top_days_per_user(_listens(spark, data_dir), k)
 
 
-def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
     """Per date, qualified users who listened and their share of all users."""
-    return reports.daily_active_users(_listens(spark, data_dir))
+    return reports.daily_active_users(_listens(spark, data_dir), min_days)
 
 
 def daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,14 +134,14 @@ def daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_listeners(_listens(spark, data_dir))
 
 
-def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played recordings with plays and distinct listeners."""
-    return reports.top_tracks(_listens(spark, data_dir))
+def top_tracks(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The k most played recordings with plays and distinct listeners."""
+    return reports.top_tracks(_listens(spark, data_dir), k)
 
 
-def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played artists with plays and distinct listeners."""
-    return reports.top_artists(_listens(spark, data_dir))
+def top_artists(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The k most played artists with plays and distinct listeners."""
+    return reports.top_artists(_listens(spark, data_dir), k)
 
 
 def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,9 +149,9 @@ def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.user_engagement_summary(_listens(spark, data_dir))
 
 
-def rolling_7day_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing seven-day active users per date."""
-    return reports.rolling_active_users(_listens(spark, data_dir), days=7)
+def rolling_7day_active_users(spark: SparkSession, data_dir: str, *, days: int = 7) -> DataFrame:
+    """Trailing active users per date over a window of days."""
+    return reports.rolling_active_users(_listens(spark, data_dir), days=days)
 
 
 # Approximate counts.
@@ -171,19 +172,19 @@ def approx_active_days_per_user(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.approx_active_days_per_user(_listens(spark, data_dir))
 
 
-def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_active_users(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
     """Daily active users with estimated counts, exact qualification."""
-    return sketches.approx_daily_active_users(_listens(spark, data_dir))
+    return sketches.approx_daily_active_users(_listens(spark, data_dir), min_days)
 
 
-def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten heaviest users from merged Misra-Gries summaries."""
-    return sketches.approx_top_users(_listens(spark, data_dir))
+def approx_top_users(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The k heaviest users from merged Misra-Gries summaries."""
+    return sketches.approx_top_users(_listens(spark, data_dir), k)
 
 
-def approx_listeners_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_listeners_on_date(spark: SparkSession, data_dir: str, *, day: str = "2019-03-01") -> DataFrame:
     """Estimated distinct listeners on one UTC day."""
-    return sketches.approx_listeners_on_date(_listens(spark, data_dir))
+    return sketches.approx_listeners_on_date(_listens(spark, data_dir), day)
 
 
 # Received log.
@@ -247,9 +248,9 @@ def dedupe_log_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_log_resubmissions(_log(spark, data_dir))
 
 
-def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows that arrived more than a day after the play."""
-    return quality.late_arrivals(_log(spark, data_dir))
+def late_arrivals(spark: SparkSession, data_dir: str, *, max_delay_seconds: int = 86400) -> DataFrame:
+    """Log rows that arrived more than max_delay_seconds after the play."""
+    return quality.late_arrivals(_log(spark, data_dir), max_delay_seconds)
 
 
 def dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
