@@ -349,10 +349,21 @@ def write_fact_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.write_fact_by_date(listens, target)
 
 
-def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day: str = "2019-03-01",
+    top_k: int = 10,
+    days_k: int = 3,
+    min_days: int = 7,
+) -> DataFrame:
     """The five standard reports, each stored, stacked into one result."""
     out = f"{new_run_dir(spark, 'run_reports')}/reports"
-    return reports.run_reports(_listens(spark, data_dir), output_dir=out)
+    return reports.run_reports(
+        _listens(spark, data_dir), output_dir=out, day=day, top_k=top_k, days_k=days_k,
+        min_days=min_days,
+    )
 
 
 # Example caller statement for ``sql_over_model``: plays per user and album
@@ -496,13 +507,13 @@ def stream_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_stream.daily_listeners_state(spark, f"{run}/state")
 
 
-def stream_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_active_users(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
     """Daily active users kept current over the log read as a stream."""
     run = new_run_dir(spark, "stream_daily_active_users")
     log_stream.run_to_end(
         log_stream.user_days_stream(_log_stream(spark, data_dir), f"{run}/state", f"{run}/ck")
     )
-    return log_stream.daily_active_users_state(spark, f"{run}/state")
+    return log_stream.daily_active_users_state(spark, f"{run}/state", min_days)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,11 +525,15 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_stream.hourly_plays_state(spark, f"{run}/state")
 
 
-def stream_hourly_plays_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and listeners per play hour, rows later than one hour dropped."""
+def stream_hourly_plays_watermarked(
+    spark: SparkSession, data_dir: str, *, delay: str = "1 hour"
+) -> DataFrame:
+    """Plays and listeners per play hour, rows later than the watermark delay dropped."""
     run = new_run_dir(spark, "stream_hourly_plays_watermarked")
     log_stream.run_to_end(
-        log_stream.hourly_plays_watermarked(_log_stream(spark, data_dir), f"{run}/out", f"{run}/ck")
+        log_stream.hourly_plays_watermarked(
+            _log_stream(spark, data_dir), f"{run}/out", f"{run}/ck", delay=delay
+        )
     )
     return spark.read.parquet(f"{run}/out")
 
