@@ -177,6 +177,7 @@ def _store_if_absent(outputs: dict[str, DataFrame], target_dir: str) -> tuple[di
     if incomplete:
         raise IncompleteTargetError(f"targets left incomplete by an earlier run: {incomplete}")
     done = run_concurrently(
+        spark,
         {
             name: (lambda df=df, path=paths[name]: write_if_absent(df, path))
             for name, df in outputs.items()
@@ -192,6 +193,7 @@ def _store_new(outputs: dict[str, DataFrame], target_dir: str) -> tuple[dict, li
     if existing:
         raise TargetExistsError(f"targets already exist: {existing}")
     run_concurrently(
+        spark,
         {
             name: (lambda df=df, path=paths[name]: write_new_table(df, path))
             for name, df in outputs.items()
@@ -235,7 +237,8 @@ def load_landing_with_quarantine(
     outputs = {"quarantine": staged_quarantine(staged)}
     outputs.update(star_schema_outputs(staged_listens(staged)))
     done = run_concurrently(
-        {"store": lambda: _store_if_absent(outputs, target_dir), "counts": lambda: line_counts(staged)}
+        lines.sparkSession,
+        {"store": lambda: _store_if_absent(outputs, target_dir), "counts": lambda: line_counts(staged)},
     )
     paths, written = done["store"]
     spark = lines.sparkSession
@@ -265,7 +268,8 @@ def resume_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) ->
         flat = stage(flatten_log(log), _staging_path(staging_dir, "flat"))
         outputs = star_schema_outputs(flat)
         run_concurrently(
-            {name: (lambda df=outputs[name], path=paths[name]: write_version(df, path)) for name in todo}
+            spark,
+            {name: (lambda df=outputs[name], path=paths[name]: write_version(df, path)) for name in todo},
         )
     return LoadResult(read_versioned(spark, paths["listens"]), paths, todo, states=states)
 

@@ -276,6 +276,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "quarantine_bad_lines")
     staged = etl.stage_landing(_lines(spark, data_dir), f"{run}/staging")
     tables.run_concurrently(
+        spark,
         {
             "quarantine": lambda: etl.staged_quarantine(staged).write.parquet(f"{run}/quarantine"),
             "listens": lambda: etl.staged_listens(staged).write.parquet(f"{run}/listens"),
@@ -422,6 +423,7 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         return maintenance.merge_into_stored_dimension(dim_dir, new_flat, columns)
 
     merged = tables.run_concurrently(
+        spark,
         {
             name: (lambda n=name, c=columns: build_and_merge(n, c))
             for name, columns in DIMENSIONS.items()

@@ -313,6 +313,7 @@ def run_reports(
         spark = listens.sparkSession
         paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in reports}
         run_concurrently(
+            spark,
             {
                 name: (lambda df=df, path=paths[name]: df.write.mode("errorifexists").parquet(path))
                 for name, df in reports.items()

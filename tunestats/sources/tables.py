@@ -18,6 +18,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -117,17 +118,23 @@ def write_new_table(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
-def run_concurrently(actions: dict[str, Callable[[], object]]) -> dict[str, object]:
+def run_concurrently(
+    spark: SparkSession, actions: dict[str, Callable[[], object]]
+) -> dict[str, object]:
     """Run independent Spark actions at the same time, one thread each.
 
     Spark schedules jobs from several threads side by side, so independent
     writes (for example a fact and its dimensions) overlap instead of queuing.
+    Each thread inherits the caller's Spark local properties and job tags
+    (job group, scheduler pool), so cancelling the caller's jobs cancels them
+    too.
     The first failure is raised after all actions have finished.
     """
     if len(actions) <= 1:
         return {name: action() for name, action in actions.items()}
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = {name: pool.submit(action) for name, action in actions.items()}
+        futures = {name: pool.submit(inherit(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in futures.items()}
 
 
