@@ -157,3 +157,19 @@ def test_compacted_changelog_reads_snapshot_plus_tail(spark, tmp_path):
     log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
     assert _sorted(log_stream.listens_per_user_state(spark, state)) == _sorted(
         df.groupBy("user_name").count())
+
+
+def test_incremental_load_in_small_micro_batches(spark, tmp_path):
+    # Invented landing files, made up for this test; one file per batch.
+    landing = tmp_path / "landing"
+    for i in range(3):
+        path = landing / f"d{i}" / "f.json"
+        path.parent.mkdir(parents=True)
+        path.write_text("\n".join(f'{{"listened_at":{i * 10 + j},"user_name":"u{j}"}}' for j in range(4)))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    query = log_stream.incremental_landing_load(
+        log_stream.read_landing_stream(spark, str(landing), max_files_per_trigger=1), out, ck)
+    log_stream.run_to_end(query)
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 2
+    got = sorted(r.listened_at for r in log_stream.loaded_listens(spark, out).collect())
+    assert got == sorted(i * 10 + j for i in range(3) for j in range(4))
