@@ -173,3 +173,19 @@ def test_incremental_load_in_small_micro_batches(spark, tmp_path):
     assert query.lastProgress is not None and query.lastProgress["batchId"] >= 2
     got = sorted(r.listened_at for r in log_stream.loaded_listens(spark, out).collect())
     assert got == sorted(i * 10 + j for i in range(3) for j in range(4))
+
+
+def test_states_of_an_empty_log_are_empty(spark, tmp_path):
+    folder = tmp_path / "log"
+    folder.mkdir()
+    nothing, empty = str(tmp_path / "nothing"), str(tmp_path / "empty")
+    # No file has arrived yet: no batch runs and nothing is written.
+    log_stream.run_to_end(log_stream.user_days_stream(_stream(spark, str(folder)), nothing, str(tmp_path / "ck1")))
+    assert log_stream.daily_listeners_state(spark, nothing).count() == 0
+    assert log_stream.daily_active_users_state(spark, nothing).count() == 0
+    # A file with no rows arrives: the batch writes no changed rows.
+    spark.createDataFrame([], LISTEN_LOG).write.parquet(str(folder / "a"))
+    log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, str(folder)), empty, str(tmp_path / "ck2")))
+    assert log_stream.listens_per_user_state(spark, empty).count() == 0
+    log_stream.run_to_end(log_stream.first_song_stream(_stream(spark, str(folder)), empty + "-f", str(tmp_path / "ck3")))
+    assert log_stream.first_song_state(spark, empty + "-f").count() == 0

@@ -35,7 +35,7 @@ from tunestats.plans.reports import daily_active_users, first_song_key
 from tunestats.schemas import DIMENSIONS, IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTEN_LOG
 from tunestats.sources.landing import MALFORMED, OK, classify_lines
 from tunestats.sources.log import flatten_log, flatten_metadata
-from tunestats.sources.tables import current_version, write_version
+from tunestats.sources.tables import current_version, path_exists, write_version
 
 BATCH_COLUMN = "_batch"
 
@@ -118,28 +118,50 @@ def _reduce_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _state_with_batch(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def _read_rows(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    """Rows stored under ``path``; with a schema, an absent or empty folder is no rows."""
+    if schema is None:
+        return spark.read.parquet(path)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _state_with_batch(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
+) -> DataFrame:
     """Latest row per key, with the batch that wrote it.
 
     Reads the newest snapshot, if any, plus only the log partitions after
-    the batch it covers (partition pruning on the batch id).
+    the batch it covers (partition pruning on the batch id).  ``schema``
+    (the changelog's columns without the batch id) avoids inferring it from
+    the files and lets a stream that has written nothing yet read as empty.
     """
+    full = _with_batch(schema) if schema is not None else None
     snapshot = current_version(spark, f"{path}/{SNAPSHOTS}")
-    log = spark.read.parquet(f"{path}/{CHANGELOG}")
+    log = _read_rows(spark, f"{path}/{CHANGELOG}", full)
     if snapshot is None:
         return _reduce_latest(log, keys)
-    base = spark.read.parquet(snapshot)
+    base = _read_rows(spark, snapshot, full)
     covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
     tail = log.where(F.col(BATCH_COLUMN) > F.lit(covered if covered is not None else -1))
     return _reduce_latest(base.unionByName(tail), keys)
 
 
-def changelog_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def changelog_state(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
+) -> DataFrame:
     """Latest row per key of a changelog folder (NULL keys are values)."""
-    return _state_with_batch(spark, path, keys).drop(BATCH_COLUMN)
+    return _state_with_batch(spark, path, keys, schema).drop(BATCH_COLUMN)
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> str:
+def compact_changelog(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
+) -> str:
     """Write the current state as a new snapshot version and return its path.
 
     Later reads start from the snapshot and read only newer log partitions,
@@ -147,7 +169,51 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> str:
     long the stream has run.  Older log partitions are no longer read and can
     be expired by the table's owner.
     """
-    return write_version(_state_with_batch(spark, path, keys), f"{path}/{SNAPSHOTS}")
+    return write_version(_state_with_batch(spark, path, keys, schema), f"{path}/{SNAPSHOTS}")
+
+
+# Columns of each running aggregate's changelog (keys first, then values).
+LISTENS_PER_USER_STATE = T.StructType(
+    [T.StructField("user_name", T.StringType()), T.StructField("number_of_listens", T.LongType())]
+)
+USER_DAYS_STATE = T.StructType(
+    [
+        T.StructField("listen_date", T.DateType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("_plays", T.LongType()),
+    ]
+)
+HOURLY_STATE = T.StructType(
+    [
+        T.StructField("_hour", T.LongType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("_plays", T.LongType()),
+    ]
+)
+DEDUPE_STATE = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField("listened_at", T.LongType()),
+        T.StructField("recording_msid", T.StringType()),
+        T.StructField("first_inserted_at", T.TimestampType()),
+    ]
+)
+FIRST_SONG_STATE = T.StructType(
+    [
+        T.StructField("user_name", T.StringType()),
+        T.StructField(
+            "_first",
+            T.StructType(
+                [
+                    T.StructField("t_null", T.BooleanType()),
+                    T.StructField("t", T.LongType()),
+                    T.StructField("n_null", T.BooleanType()),
+                    T.StructField("n", T.StringType()),
+                ]
+            ),
+        ),
+    ]
+)
 
 
 # Append-only jobs.
@@ -206,7 +272,7 @@ def listens_per_user_stream(stream: DataFrame, state_dir: str, checkpoint: str,
 
 
 def listens_per_user_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return changelog_state(spark, state_dir, ["user_name"])
+    return changelog_state(spark, state_dir, ["user_name"], LISTENS_PER_USER_STATE)
 
 
 def _user_day_counts(stream: DataFrame) -> DataFrame:
@@ -225,7 +291,7 @@ def user_days_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger
 
 
 def daily_listeners_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    days = changelog_state(spark, state_dir, ["listen_date", "user_name"])
+    days = changelog_state(spark, state_dir, ["listen_date", "user_name"], USER_DAYS_STATE)
     return (
         days.where(F.col("listen_date").isNotNull() & F.col("user_name").isNotNull())
         .groupBy("listen_date")
@@ -241,7 +307,7 @@ def daily_active_users_state(
     One row per user-day, with a time on that day, keeps every date and every
     user, which is all the report reads.
     """
-    days = changelog_state(spark, state_dir, ["listen_date", "user_name"])
+    days = changelog_state(spark, state_dir, ["listen_date", "user_name"], USER_DAYS_STATE)
     as_listens = days.select(
         "user_name",
         (F.unix_date(F.col("listen_date")).cast("long") * F.lit(86400)).alias("listened_at"),
@@ -261,7 +327,7 @@ def hourly_plays_stream(stream: DataFrame, state_dir: str, checkpoint: str, trig
 
 
 def hourly_plays_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    pairs = changelog_state(spark, state_dir, ["_hour", "user_name"])
+    pairs = changelog_state(spark, state_dir, ["_hour", "user_name"], HOURLY_STATE)
     per_hour = pairs.groupBy("_hour").agg(
         F.sum("_plays").cast("long").alias("plays"), F.count("user_name").alias("listeners")
     )
@@ -282,7 +348,7 @@ def dedupe_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=No
 
 
 def dedupe_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return changelog_state(spark, state_dir, IDENTITY_COLUMNS)
+    return changelog_state(spark, state_dir, IDENTITY_COLUMNS, DEDUPE_STATE)
 
 
 def first_song_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
@@ -295,7 +361,7 @@ def first_song_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigge
 
 
 def first_song_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return changelog_state(spark, state_dir, ["user_name"]).select(
+    return changelog_state(spark, state_dir, ["user_name"], FIRST_SONG_STATE).select(
         "user_name", F.col("_first.n").alias("first_song")
     )
 
