@@ -68,7 +68,7 @@ SCRIPT = textwrap.dedent(
         b = rows(spark.read.parquet(second.tables[name]))
         assert a == b, name
 
-    stream = flaky(log_stream.read_log_stream(spark, data_dir, pattern="listen_log.parquet"), "user_name")
+    stream = flaky(log_stream.read_log_stream(spark, f"{data_dir}/listen_log.parquet*"), "user_name")
     log_stream.run_to_end(
         log_stream.user_days_stream(stream, scratch + "/state", scratch + "/ck"))
     assert rows(log_stream.daily_listeners_state(spark, scratch + "/state")) == rows(

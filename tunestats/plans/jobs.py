@@ -19,7 +19,7 @@ from tunestats.plans import etl, maintenance, reports
 from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS, LISTEN_COLUMNS
 from tunestats.sources import landing, tables
 from tunestats.sources import log as log_source
-from tunestats.sources.tables import new_run_dir, read_table
+from tunestats.sources.tables import new_run_dir, read_table, table_path
 from tunestats.streaming import log_stream
 
 
@@ -154,6 +154,11 @@ def rolling_7day_active_users(spark: SparkSession, data_dir: str, *, days: int =
     return reports.rolling_active_users(_listens(spark, data_dir), days=days)
 
 
+def monthly_active_users(spark: SparkSession, data_dir: str, *, days: int = 28) -> DataFrame:
+    """Trailing active users per date over four weeks."""
+    return reports.rolling_active_users(_listens(spark, data_dir), days=days)
+
+
 # Approximate counts.
 
 
@@ -198,6 +203,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listen_lines")
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of files that were checked on arrival, for loads that accept no bad line."""
+    return read_table(spark, data_dir, "archive_lines")
+
+
 def flatten_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The received log with names and ids lifted out of the metadata JSON."""
     return log_source.flatten_log(_log(spark, data_dir))
@@ -263,7 +273,7 @@ def dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lines read with the declared raw schema; fails on a malformed line."""
-    return landing.scan_ndjson(_lines(spark, data_dir))
+    return landing.scan_ndjson(_archive(spark, data_dir))
 
 
 def validate_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +299,7 @@ def etl_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lines into the fact and four dimensions; fails on a malformed line."""
     run = new_run_dir(spark, "etl_star_schema")
     return etl.load_landing_star_schema(
-        _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
+        _archive(spark, data_dir), f"{run}/tables", f"{run}/staging"
     ).fact
 
 
@@ -297,7 +307,7 @@ def etl_album_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing lines into the album-centred model; fails on a malformed line."""
     run = new_run_dir(spark, "etl_album_model")
     return etl.load_landing_album_model(
-        _lines(spark, data_dir), f"{run}/tables", f"{run}/staging"
+        _archive(spark, data_dir), f"{run}/tables", f"{run}/staging"
     ).fact
 
 
@@ -367,6 +377,31 @@ def run_reports(
     )
 
 
+def load_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    path: str | None = None,
+    target: str | None = None,
+    day: str = "2019-03-01",
+    top_k: int = 10,
+    days_k: int = 3,
+    min_days: int = 7,
+) -> DataFrame:
+    """Load landing files into a target folder, then run the five reports on what is stored.
+
+    ``path`` names a file or folder of newline-delimited JSON; without it the
+    dataset's ``archive_lines`` are loaded.  ``target`` is a new folder unless
+    given; complete tables in it stay as they are and are reported on.
+    """
+    run = new_run_dir(spark, "load_and_report")
+    lines = landing.read_landing_lines(spark, path) if path else _archive(spark, data_dir)
+    stored = etl.load_landing_star_schema(lines, target or f"{run}/tables", f"{run}/staging").fact
+    return reports.run_reports(
+        stored, output_dir=f"{run}/reports", day=day, top_k=top_k, days_k=days_k, min_days=min_days
+    )
+
+
 # Example caller statement for ``sql_over_model``: plays per user and album
 # for albums known to the album dimension, at least a bound number of plays.
 # The dimension is used as a filter (IN), not joined: one album id can have
@@ -380,8 +415,24 @@ HAVING count(*) >= :min_plays
 """
 
 
-def sql_over_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caller SQL with a bound parameter over the fact and the log's dimensions."""
+def sql_over_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql: str = MODEL_EXAMPLE_SQL,
+    args: dict | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Caller SQL with bound parameters over the fact and the dimensions.
+
+    ``target`` is a folder that a load has stored its tables in; without it the
+    model is the dataset's listens and the dimensions of its log.  The example
+    statement takes ``min_plays``, 5 unless given.
+    """
+    args = args if args is not None else {"min_plays": 5} if sql == MODEL_EXAMPLE_SQL else {}
+    if target:
+        stored = {name: spark.read.parquet(f"{target}/{name}") for name in ("listens", *DIMENSIONS)}
+        return maintenance.sql_over_model(spark, stored, sql, args)
     flat = log_source.flatten_log(_log(spark, data_dir))
     model = {
         "listens": _listens(spark, data_dir),
@@ -390,7 +441,7 @@ def sql_over_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "albums": dimensions.dim_albums(flat),
         "tracks": dimensions.dim_tracks(flat),
     }
-    return maintenance.sql_over_model(spark, model, MODEL_EXAMPLE_SQL, {"min_plays": 5})
+    return maintenance.sql_over_model(spark, model, sql, args)
 
 
 def _staged_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
@@ -475,7 +526,8 @@ def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_stream.read_log_stream(spark, data_dir, pattern="listen_log.parquet")
+    # The table is one file or a folder of files; the wildcard finds both.
+    return log_stream.read_log_stream(spark, f"{table_path(data_dir, 'listen_log')}*")
 
 
 def stream_flatten_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,6 @@ BINARY_FILE = T.StructType(
 def read_log_stream(
     spark: SparkSession,
     folder: str,
-    pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The received log as a stream of Parquet files arriving under ``folder``.
@@ -61,8 +60,6 @@ def read_log_stream(
     Files may arrive in sub-folders (for example one per arrival date).
     """
     reader = spark.readStream.schema(LISTEN_LOG).option("recursiveFileLookup", "true")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -402,14 +399,12 @@ def read_landing_stream(
         .schema(BINARY_FILE)
         .option("recursiveFileLookup", "true")
     )
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(folder)
     lines = files.select(
         F.col("path").alias("file_name"),
-        F.posexplode(F.split(F.decode(F.col("content"), "UTF-8"), "\n")).alias("_i", "line"),
+        F.posexplode(F.split(F.col("content").cast("string"), "\n")).alias("_i", "line"),
     )
     return lines.select(
         "file_name", (F.col("_i") + F.lit(1)).cast("long").alias("line_no"), "line"
