@@ -55,7 +55,7 @@ def duck_rows(data_dir: str, sql: str) -> list[tuple]:
     """Rows of a DuckDB statement over the dataset's tables, sorted."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for table in ("listens", "listen_log", "listen_lines"):
+    for table in ("listens", "listen_log", "listen_lines", "archive_lines"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
     rows = con.execute(sql).fetchall()
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)

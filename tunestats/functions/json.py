@@ -55,25 +55,32 @@ def with_parsed(df: DataFrame, parsed: Column, name: str, drop: tuple[str, ...]
     return df.select(*kept, F.explode(F.array(parsed)).alias(name))
 
 
-def is_bracketed(line: str | Column) -> Column:
-    """The text, without surrounding JSON white space, starts with "{" or "["
-    and ends with "}" or "]".
+def _only_value(text: Column, kind: T.DataType) -> Column:
+    """The one JSON value that makes up the whole text, NULL for anything else.
 
     The JSON reader stops after the first complete value and ignores what
-    follows; this check rejects such trailing text.  Plain string functions,
-    no regular expression: it runs on every line.
+    follows.  Inside brackets nothing can follow: the text is one valid value
+    exactly if the brackets hold an array of one element.
     """
-    trimmed = F.btrim(_col(line), F.lit(JSON_WHITESPACE))
-    return F.left(trimmed, F.lit(1)).isin("{", "[") & F.right(trimmed, F.lit(1)).isin("}", "]")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), JSON_OPTIONS)
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0]))[0]
 
 
 def parse_listen_array(line: str | Column) -> Column:
     """Parse a landing line into an array of raw listen structs.
 
     A single object becomes a one-element array; an array of objects keeps
-    its elements; anything else that is not valid JSON of that shape is NULL.
+    its elements; anything else, text after the first value included, is NULL.
     """
-    return F.from_json(_col(line), T.ArrayType(RAW_LISTEN), JSON_OPTIONS)
+    text = _col(line)
+    is_array = F.startswith(F.btrim(text, F.lit(JSON_WHITESPACE)), F.lit("["))
+    one = F.transform(F.array(_only_value(text, RAW_LISTEN)), lambda v: F.when(v.isNotNull(), F.array(v)))[0]
+    return F.when(is_array, _only_value(text, T.ArrayType(RAW_LISTEN))).otherwise(one)
+
+
+def json_text(value: Column) -> Column:
+    """A parsed value of any type as JSON text, NULL for a missing one or JSON null."""
+    return F.nullif(F.to_json(value), F.lit("null"))
 
 
 def valid_listen_time(text: Column) -> Column:
@@ -82,15 +89,8 @@ def valid_listen_time(text: Column) -> Column:
 
 
 def metadata_struct(track_metadata: str | Column) -> Column:
-    """Parsed metadata as one struct column (parse once, read many fields)."""
-    meta = F.from_json(_col(track_metadata), TRACK_METADATA, JSON_OPTIONS)
-    return meta
-
-
-def parsed_is_object(meta: Column) -> Column:
-    """True when a parsed metadata struct came from a JSON object.
+    """Parsed metadata as one struct column (parse once, read many fields).
 
-    The reader leaves the struct NULL for a JSON null and fills
-    ``_corrupt_record`` for invalid JSON and for non-object values.
+    NULL unless the whole text is one JSON object.
     """
-    return meta.isNotNull() & meta["_corrupt_record"].isNull()
+    return _only_value(_col(track_metadata), TRACK_METADATA)

@@ -58,37 +58,34 @@ LANDING_LINES = T.StructType(
     ]
 )
 
-# One listen object of a landing line.  Every leaf is declared as text: the
-# JSON reader then hands numbers over as their literal text and nested
-# documents as JSON text, and the type rules (integer times, numbers as names)
-# are applied by our own expressions in ``tunestats.functions.json``.
+# One listen object of a landing line.  Names and times are declared as text:
+# the JSON reader then hands numbers over as their literal text, and the type
+# rules (integer times, numbers as names) are applied by our own expressions in
+# ``tunestats.functions.json``.  The metadata keeps its JSON value of any type.
 RAW_LISTEN = T.StructType(
     [
         T.StructField("listened_at", _S),
         T.StructField("recording_msid", _S),
         T.StructField("user_name", _S),
-        T.StructField("track_metadata", _S),
+        T.StructField("track_metadata", T.VariantType()),
     ]
 )
 
-# The fields read from ``track_metadata``; ``additional_info`` stays text so
-# that a non-object value there nulls only the two ids, not the names.  The
-# reader fills ``_corrupt_record`` with the text when the document is not a
-# JSON object, so one parse also tells whether the metadata is an object.
-TRACK_METADATA = T.StructType(
+ADDITIONAL_INFO = T.StructType(
     [
-        T.StructField("artist_name", _S),
-        T.StructField("track_name", _S),
-        T.StructField("release_name", _S),
-        T.StructField("additional_info", _S),
-        T.StructField("_corrupt_record", _S),
+        T.StructField("release_msid", _S),
+        T.StructField("artist_msid", _S),
     ]
 )
 
-ADDITIONAL_INFO = T.StructType(
+# The fields read from ``track_metadata``.  An ``additional_info`` that is not
+# an object gives NULL ids and leaves the names as they are.
+TRACK_METADATA = T.StructType(
     [
-        T.StructField("release_msid", _S),
-        T.StructField("artist_msid", _S),
+        T.StructField("artist_name", _S),
+        T.StructField("track_name", _S),
+        T.StructField("release_name", _S),
+        T.StructField("additional_info", ADDITIONAL_INFO),
     ]
 )
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tunestats.functions.json import (
     BLANK,
-    is_bracketed,
+    json_text,
     parse_listen_array,
     valid_listen_time,
     with_parsed,
@@ -99,13 +99,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     parsed = with_parsed(lines, parse_listen_array(F.col("line")), "_arr")
     a = F.col("_arr")
     blank = F.col("line").rlike(BLANK)
-    bracketed = is_bracketed(F.col("line"))
     # One pass over the listens of a well-formed line; the finer reason is
     # worked out only for lines that fail it.
     all_valid = F.forall(a, lambda x: x.isNotNull() & valid_listen_time(x["listened_at"]))
     reason = (
         F.when(blank, F.lit(None))
-        .when(a.isNull() | ~bracketed,
+        .when(a.isNull(),
               F.when(F.try_parse_json(F.col("line")).isNull(), F.lit("invalid JSON"))
               .otherwise(F.lit("not a JSON object or array of objects")))
         .when(all_valid, F.lit(None))
@@ -142,7 +141,7 @@ def raw_listens(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("_l.listened_at").try_cast("long").alias("listened_at"),
         F.col("_l.recording_msid").alias("recording_msid"),
         F.col("_l.user_name").alias("user_name"),
-        F.col("_l.track_metadata").alias("track_metadata"),
+        json_text(F.col("_l.track_metadata")).alias("track_metadata"),
     )
 
 
@@ -181,7 +180,7 @@ def scan_ndjson(lines: DataFrame) -> DataFrame:
         F.col("_l.listened_at").try_cast("long").alias("listened_at"),
         F.col("_l.recording_msid").alias("recording_msid"),
         F.col("_l.user_name").alias("user_name"),
-        F.col("_l.track_metadata").alias("track_metadata"),
+        json_text(F.col("_l.track_metadata")).alias("track_metadata"),
     )
 
 
@@ -263,3 +262,6 @@ LANDING_FACT_SQL = f"""
 SELECT recording_msid, listened_at, user_name, album_msid, artist_msid, track_name
 FROM ({LANDING_FLAT_SQL})
 """
+
+# The same over the lines of checked files, in a view named ``archive_lines``.
+ARCHIVE_FACT_SQL = LANDING_FACT_SQL.replace("FROM listen_lines", "FROM archive_lines")

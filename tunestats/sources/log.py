@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestats.functions.json import JSON_OPTIONS, metadata_struct, parsed_is_object, with_parsed
-from tunestats.schemas import ADDITIONAL_INFO, FLAT_COLUMNS, LISTEN_COLUMNS
+from tunestats.functions.json import metadata_struct, with_parsed
+from tunestats.schemas import FLAT_COLUMNS, LISTEN_COLUMNS
 
 
 def flatten_metadata(
@@ -14,23 +14,19 @@ def flatten_metadata(
 ) -> DataFrame:
     """Replace a metadata JSON column by the five dimension fields.
 
-    The metadata document is parsed once per row into a struct, and the
-    nested ``additional_info`` text once more, so each row costs one parse
-    of each level whatever number of fields is read or filtered on.  With ``object_flag``
-    a boolean column of that name tells whether the document was a JSON
-    object, from the same parse.
+    The metadata document is parsed once per row into a struct, whatever
+    number of fields is read or filtered on.  With ``object_flag`` a boolean
+    column of that name tells whether the document was a JSON object, from the
+    same parse.
     """
     keep = [c for c in df.columns if c != metadata_col]
     parsed = with_parsed(df, metadata_struct(metadata_col), "_meta", drop=(metadata_col,))
-    with_info = with_parsed(
-        parsed, F.from_json(F.col("_meta.additional_info"), ADDITIONAL_INFO, JSON_OPTIONS), "_info"
-    )
-    flag = [parsed_is_object(F.col("_meta")).alias(object_flag)] if object_flag else []
-    return with_info.select(
+    flag = [F.col("_meta").isNotNull().alias(object_flag)] if object_flag else []
+    return parsed.select(
         *keep,
         *flag,
-        F.col("_info.release_msid").alias("album_msid"),
-        F.col("_info.artist_msid").alias("artist_msid"),
+        F.col("_meta.additional_info.release_msid").alias("album_msid"),
+        F.col("_meta.additional_info.artist_msid").alias("artist_msid"),
         F.col("_meta.artist_name").alias("artist_name"),
         F.col("_meta.track_name").alias("track_name"),
         F.col("_meta.release_name").alias("album_name"),
