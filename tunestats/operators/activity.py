@@ -329,19 +329,16 @@ def listen_sequence(listens: DataFrame, seed: int = 17) -> DataFrame:
     ends = local.groupBy("_pid").agg(
         F.min("_u").alias("_first"), F.max(F.struct("_u", "_local")).alias("_last")
     )
-    earlier = ends.select(
-        F.col("_pid").alias("_q"),
-        F.col("_last._u").alias("_last_u"),
-        F.col("_last._local").alias("_last_n"),
-    )
+    # Each partition asks for the count of its first user in all partitions
+    # before it; its own end comes after its question.
+    asks = ends.select(F.col("_first").alias("_u"), "_pid", F.lit(0).alias("_own"), F.lit(0).alias("_n"))
+    tells = ends.select("_last._u", "_pid", F.lit(1).alias("_own"), F.col("_last._local").alias("_n"))
+    so_far = Window.partitionBy("_u").orderBy("_pid", "_own").rowsBetween(Window.unboundedPreceding, 0)
     carry = (
-        ends.join(
-            earlier,
-            (earlier["_last_u"] == ends["_first"]) & (earlier["_q"] < ends["_pid"]),
-            "left",
-        )
-        .groupBy("_pid", "_first")
-        .agg(F.coalesce(F.sum("_last_n"), F.lit(0)).alias("_carry"))
+        asks.unionByName(tells)
+        .withColumn("_carry", F.sum("_n").over(so_far))
+        .where("_own = 0")
+        .select("_pid", F.col("_u").alias("_first"), "_carry")
     )
     carried = F.when(F.col("_u") == F.col("_first"), F.col("_carry")).otherwise(F.lit(0))
     return local.join(F.broadcast(carry), "_pid").select(

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import heapq
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +29,9 @@ from tunestats.operators.activity import qualified_user_days, with_share_of_tota
 
 # Target relative standard deviation of the HyperLogLog++ sketches.
 DISTINCT_RSD = 0.01
+# Sketches of one user's days have 2^12 registers at most and stay small, as
+# most users have few days.
+DAYS_LOG_REGISTERS = 12
 
 
 def approx_total_users(listens: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -47,10 +51,11 @@ def approx_listeners_per_day(listens: DataFrame, rsd: float = DISTINCT_RSD) -> D
     )
 
 
-def approx_active_days_per_user(listens: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_active_days_per_user(listens: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL active dates per user (NULL user included)."""
+    days = F.hll_sketch_agg(F.unix_date(listen_date()), F.lit(DAYS_LOG_REGISTERS))
     return listens.groupBy("user_name").agg(
-        F.approx_count_distinct(listen_date(), rsd).cast("long").alias("active_days_estimate")
+        F.coalesce(F.hll_sketch_estimate(days), F.lit(0)).cast("long").alias("active_days_estimate")
     )
 
 
@@ -95,7 +100,8 @@ def approx_top_users(listens: DataFrame, k: int = 10, counters: int = 2000) -> D
         # C++ (value_counts keeps NULL as a key of its own), the counts are
         # added to the running summary, and whenever it holds more than
         # ``counters`` keys the (counters+1)-th largest count is subtracted
-        # from all and non-positive keys are dropped (the mergeable form).
+        # from all (the mergeable form).  The largest ``counters`` keys stay,
+        # at count 0 if need be, so that there are always users to report.
         # Defined here so that it ships with the job: workers need only
         # pyarrow.
         summary: dict = {}
@@ -105,8 +111,8 @@ def approx_top_users(listens: DataFrame, k: int = 10, counters: int = 2000) -> D
             for key, n in zip(keys, counted.field("counts").to_pylist()):
                 summary[key] = summary.get(key, 0) + n
             if len(summary) > counters:
-                cut = heapq.nlargest(counters + 1, summary.values())[-1]
-                summary = {k: n - cut for k, n in summary.items() if n > cut}
+                *largest, (_, cut) = heapq.nlargest(counters + 1, summary.items(), key=itemgetter(1))
+                summary = {key: n - cut for key, n in largest}
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(summary), pa.string()), pa.array(list(summary.values()), pa.int64())],
             names=["key", "count"],

@@ -25,14 +25,15 @@ def write_fact_by_date(listens: DataFrame, target: str) -> DataFrame:
     Dynamic partition overwrite replaces exactly the date partitions present
     in ``listens`` (NULL dates have their own partition) and leaves every
     other date as it was, so rerunning a day's load never duplicates rows.
-    Each task sorts its own rows by date before writing, so it keeps one
-    file open at a time; there is no shuffle, so a busy day is spread over
-    all tasks instead of landing in one.  Returns the stored table read back.
+    Rows are rebalanced by date first, so a date is written by one task or, if
+    it is busy, by as many as its size asks for: the number of files follows
+    the data, not tasks times dates.  Returns the stored table read back.
     """
     spark = listens.sparkSession
     by_date = listens.select(*LISTEN_COLUMNS, listen_date().alias("listen_date"))
     (
-        by_date.sortWithinPartitions("listen_date")
+        by_date.hint("rebalance", "listen_date")
+        .sortWithinPartitions("listen_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("listen_date")
