@@ -115,11 +115,11 @@ def block_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
 def _placed(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """``sized`` with its sources' columns and ``start``, the words before it in its source."""
     rows = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("row"), F.lit(BUCKETS)))
+    rows = rows.withColumn("bucket", F.pmod("order", F.lit(BUCKETS)))
     totals = rows.groupBy("number", "bucket").agg(F.sum("size").alias("words"))
     before = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("number", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("number", "bucket").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("number", "bucket").orderBy("order", "row").rowsBetween(Window.unboundedPreceding, -1)
     return (
         rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(offsets, ["number", "bucket"])
@@ -156,10 +156,15 @@ def _taken(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
 
 
 def _sized(docs: DataFrame, text_col: str, source_col: str, *more: Column) -> DataFrame:
-    """A stored number, source and word count for each row, so that reruns of a step see the same."""
+    """A number, hash, source and word count for each row, stored so that later steps see the same.
+
+    Sources are put in the order of the hashes, which do not depend on how the
+    rows are dealt out.
+    """
     return staged(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
+            F.xxhash64(*(docs[c] for c in docs.columns)).alias("order"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             *more,
