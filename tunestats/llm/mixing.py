@@ -87,6 +87,9 @@ def block_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     short one at the end of its stream.  The last slot of a source takes only
     as many words as are still due.
     """
+    # A fixed number of parts, and below a merge join: the few rows here say
+    # nothing of how many slots they give.
+    parts = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words, blocks = F.col("source_size"), F.floor(F.col("source_size") / block_words)
     passes = (
         targets.withColumn("due", F.round("target").cast("long"))
@@ -97,7 +100,7 @@ def block_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     )
     chunks = passes.withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last"), F.lit(_SLOT_CHUNK).cast("long")))
-    ).repartition("number", "copy", "chunk")
+    ).repartition(parts, "number", "copy", "chunk")
     slots = chunks.withColumn(
         "slot", F.explode(F.sequence("chunk", F.least("last", F.col("chunk") + _SLOT_CHUNK - 1)))
     )
@@ -143,7 +146,7 @@ def _taken(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     )
     at = F.col("block") * block_words
     return (
-        pieces.join(slots, ["number", "block"])
+        pieces.join(slots.hint("merge"), ["number", "block"])
         .select(
             "row",
             "copy",
