@@ -13,7 +13,9 @@ is then judged where it lies.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -61,34 +63,47 @@ def different_words(text: str | None) -> set[str]:
     return words | {f"{word[:STEM_LETTERS]}-" for word in words if len(word) > STEM_LETTERS}
 
 
-def _related_words(texts: list[set[str]], truth: np.ndarray) -> list[str]:
-    """The words whose presence says most about the label, by the chi-squared statistic."""
-    numbers: dict[str, int] = {}
-    seen = [np.array([numbers.setdefault(w, len(numbers)) for w in sorted(words)], dtype=np.int64) for words in texts]
-    flat = np.concatenate([np.zeros(0, dtype=np.int64), *seen])
-    size, true = len(texts), truth.sum()
-    has = np.bincount(flat, minlength=len(numbers)).astype(float)
-    both = np.bincount(flat, weights=np.repeat(truth, [len(x) for x in seen]), minlength=len(numbers))
-    spread = has * (size - has) * true * (size - true)
-    related = np.where((has >= MIN_DOCUMENTS) & (spread > 0), (size * both - has * true) ** 2 / np.maximum(spread, 1), 0)
-    names = list(numbers)
-    return [names[i] for i in np.argsort(-related, kind="stable")[:MODEL_WORDS] if related[i] > 0]
-
-
-def _fit(texts: list[set[str]], earlier: np.ndarray, truth: np.ndarray) -> LinearModel:
-    """Ridge logistic regression by Newton's method."""
-    words = _related_words(texts, truth)
-    present = np.array([[word in text for word in words] for text in texts], dtype=float).reshape(len(texts), len(words))
-    rows = np.column_stack([present, earlier, np.ones(len(texts))])
-    weights = np.zeros(rows.shape[1])
-    ridge = np.full(len(weights), RIDGE)
-    ridge[-1] = 1e-3
-    for _ in range(12):
-        chance = 1 / (1 + np.exp(-rows @ weights))
-        slope = rows.T @ (truth - chance) - ridge * weights
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.diag(ridge)
-        weights = weights + np.linalg.solve(curve, slope)
-    return LinearModel(dict(zip(words, weights.tolist())), weights[len(words) : -1], float(weights[-1]))
+class _Sample:
+    """Labelled texts as numbers of their words, all in one array."""
+
+    def __init__(self, texts: pd.Series):
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        own = [np.fromiter(map(numbers.__getitem__, text.split()), np.int32) for text in texts]
+        self.word = np.concatenate([np.zeros(0, dtype=np.int32), *own])
+        self.text = np.repeat(np.arange(len(own)), [len(x) for x in own])
+        self.names = list(numbers)
+
+    def related_words(self, used: np.ndarray, truth: np.ndarray) -> np.ndarray:
+        """The words whose presence in the ``used`` texts says most about the label, by chi-squared."""
+        here = used[self.text]
+        word, label = self.word[here], truth[self.text[here]]
+        size, true = used.sum(), truth[used].sum()
+        has = np.bincount(word, minlength=len(self.names)).astype(float)
+        both = np.bincount(word, weights=label, minlength=len(self.names))
+        spread = has * (size - has) * true * (size - true)
+        related = np.where((has >= MIN_DOCUMENTS) & (spread > 0), (size * both - has * true) ** 2 / np.maximum(spread, 1), 0)
+        best = np.argsort(-related, kind="stable")[:MODEL_WORDS]
+        return best[related[best] > 0]
+
+    def fit(self, used: np.ndarray, earlier: np.ndarray, truth: np.ndarray) -> tuple[LinearModel, np.ndarray]:
+        """Ridge logistic regression on the ``used`` texts by Newton's method; also every text's probability."""
+        chosen = self.related_words(used, truth)
+        column = np.full(len(self.names), -1)
+        column[chosen] = np.arange(len(chosen))
+        here = np.flatnonzero(column[self.word] >= 0)
+        rows = np.zeros((len(truth), len(chosen) + earlier.shape[1] + 1))
+        rows[self.text[here], column[self.word[here]]] = 1
+        rows[:, len(chosen) : -1], rows[:, -1] = earlier, 1
+        known, weights, ridge = rows[used], np.zeros(rows.shape[1]), np.full(rows.shape[1], RIDGE)
+        ridge[-1] = 1e-3
+        for _ in range(12):
+            chance = 1 / (1 + np.exp(-known @ weights))
+            slope = known.T @ (truth[used] - chance) - ridge * weights
+            curve = (known * (chance * (1 - chance))[:, None]).T @ known + np.diag(ridge)
+            weights = weights + np.linalg.solve(curve, slope)
+        words = {self.names[i]: float(weight) for i, weight in zip(chosen, weights)}
+        model = LinearModel(words, weights[len(chosen) : -1], float(weights[-1]))
+        return model, 1 / (1 + np.exp(-rows @ weights))
 
 
 def _probability(model: LinearModel, texts: list[set[str]], earlier: np.ndarray) -> np.ndarray:
@@ -113,18 +128,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, order: tuple[str, ...]) -> Cla
     words = F.pandas_udf(worded, "string")(docs["text"]).alias("words")
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", words, *drawn.columns[1:])
     rows = sample.toPandas().sort_values(["doc_id", "words"])
-    texts = [set(text.split()) for text in rows["words"]]
-    fold = np.arange(len(texts)) % FOLDS
-    earlier = np.zeros((len(texts), 0))
+    known = _Sample(rows["words"])
+    fold = np.arange(len(rows)) % FOLDS
+    earlier = np.zeros((len(rows), 0))
     models = []
     for label in order:
         truth = rows[f"is_{label}"].to_numpy()
-        models.append(_fit(texts, earlier, truth))
-        unseen = np.zeros(len(texts))
+        models.append(known.fit(fold >= 0, earlier, truth)[0])
+        unseen = np.zeros(len(rows))
         for k in range(FOLDS if label != order[-1] else 0):
-            own, rest = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
-            model = _fit([texts[i] for i in rest], earlier[rest], truth[rest])
-            unseen[own] = _probability(model, [texts[i] for i in own], earlier[own])
+            unseen[fold == k] = known.fit(fold != k, earlier, truth)[1][fold == k]
         earlier = np.column_stack([earlier, unseen])
     return ClassifierChain(order, tuple(models))
 
