@@ -64,7 +64,7 @@ def test_json_is_parsed_once_per_row_even_under_filters(spark, sf_small):
     physical = validated._jdf.queryExecution().executedPlan().toString()
     assert physical.count("from_json") == 1
     filtered = log_source.flatten_log(log).where(F.col("artist_msid").isNotNull())
-    assert filtered._jdf.queryExecution().executedPlan().toString().count("from_json") == 2
+    assert filtered._jdf.queryExecution().executedPlan().toString().count("from_json") == 1
 
 
 USER_KEYED = [

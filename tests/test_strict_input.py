@@ -20,10 +20,10 @@ def _listen(user: str, at: int = 1551441600, **more) -> str:
 
 def test_more_than_one_value_on_a_line_is_malformed(spark):
     one = _listen("u")
-    texts = [one, f" [{one}] ", f"{one}{one}", f"{one},{one}", f"{one} x", f"[{one}],[{one}]", f"{one} }}", "[]"]
+    texts = [one, f" [{one}] ", f"{one}{one}", f"{one},{one}", f"{one} x", f"[{one}],[{one}]", f"{one} }}", "[]", f"{one}]", f"{one}] x}}", f"[{one}]]"]
     lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
     found = {r["line_no"]: r["status"] for r in landing.classify_lines(lines).collect()}
-    assert found == {0: "ok", 1: "ok", 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "malformed", 7: "ok"}
+    assert found == {0: "ok", 1: "ok", 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed", 6: "malformed", 7: "ok", 8: "malformed", 9: "malformed", 10: "malformed"}
 
 
 def test_metadata_keeps_its_json_type(spark):
@@ -38,9 +38,9 @@ def test_metadata_keeps_its_json_type(spark):
 
 
 def test_metadata_of_the_log_must_be_one_object(spark):
-    texts = ['{"artist_name":"A","additional_info":7}', '{"artist_name":"A"} more', '{"artist_name":"A"}{}', "[]", "7", "", None]
+    texts = ['{"artist_name":"A","additional_info":7}', '{"artist_name":"A"} more', '{"artist_name":"A"}{}', '{"artist_name":"A"}] x', "[]", "7", "", None]
     rows = spark.createDataFrame([(1, "r", "u", t) for t in texts], "listened_at long, recording_msid string, user_name string, track_metadata string")
-    assert [r["artist_name"] for r in log.flatten_log(rows).collect()] == ["A", *[None] * 6]
+    assert [r["artist_name"] for r in log.flatten_log(rows).collect()] == ["A", *[None] * 7]
 
 
 def test_streams_read_a_table_of_several_files(spark, data_root, tmp_path):

@@ -59,11 +59,12 @@ def _only_value(text: Column, kind: T.DataType) -> Column:
     """The one JSON value that makes up the whole text, NULL for anything else.
 
     The JSON reader stops after the first complete value and ignores what
-    follows.  Inside brackets nothing can follow: the text is one valid value
-    exactly if the brackets hold an array of one element.
+    follows.  So the text is read as the first field of an object, and counts
+    only if the field after it is found.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), JSON_OPTIONS)
-    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, v[0]))[0]
+    whole = T.StructType([T.StructField("value", kind), T.StructField("end", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), whole, JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda p: F.when(p["end"] == 1, p["value"]))[0]
 
 
 def parse_listen_array(line: str | Column) -> Column:
@@ -74,8 +75,9 @@ def parse_listen_array(line: str | Column) -> Column:
     """
     text = _col(line)
     is_array = F.startswith(F.btrim(text, F.lit(JSON_WHITESPACE)), F.lit("["))
-    one = F.transform(F.array(_only_value(text, RAW_LISTEN)), lambda v: F.when(v.isNotNull(), F.array(v)))[0]
-    return F.when(is_array, _only_value(text, T.ArrayType(RAW_LISTEN))).otherwise(one)
+    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    values = _only_value(listed, T.ArrayType(RAW_LISTEN))
+    return F.transform(F.array(values), lambda v: F.when(is_array | (F.size(v) == 1), v))[0]
 
 
 def json_text(value: Column) -> Column:
