@@ -89,7 +89,8 @@ def fit_centroids(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """Fit centroids on about ``SAMPLE_DOCUMENTS`` labelled documents.
 
     The sample is the same on every run: it is drawn by a hash of the text,
-    with an equal number for each language.  Rows without a language or
+    with an equal number for each language.  Copies of a text count once, or
+    one with very many could fill the sample.  Rows without a language or
     without a letter in their text are not learned from.  Without any other
     row the model has no language and rejects every text.
     """
@@ -98,7 +99,7 @@ def fit_centroids(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     each = max(1, SAMPLE_DOCUMENTS // max(1, len(sizes)))
     share = F.create_map(*(F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, each / n))))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    sample = rows.where(drawn < share[F.col("lang")]) if sizes else rows.limit(0)
+    sample = rows.where(drawn < share[F.col("lang")]).distinct() if sizes else rows.limit(0)
 
     def counted(texts: pd.Series) -> pd.Series:
         return pd.Series([ngram_counts(t).astype("<u4").tobytes() if _LETTER.search(t) else None for t in texts])
