@@ -40,10 +40,11 @@ def test_first_song_is_an_aggregate_not_a_window(listens):
     assert "partial_min" in plan
 
 
-def test_daily_active_users_attaches_total_by_broadcast(listens):
-    plan = _plan(reports.daily_active_users(listens))
-    assert "BroadcastNestedLoopJoin" in plan
-    assert "CartesianProduct" not in plan
+def test_daily_active_users_scans_once_without_a_join(listens):
+    df = reports.daily_active_users(listens)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "Join" not in plan and "CartesianProduct" not in plan
 
 
 def test_expressions_stay_in_generated_code(listens):

@@ -189,3 +189,45 @@ def test_states_of_an_empty_log_are_empty(spark, tmp_path):
     assert log_stream.listens_per_user_state(spark, empty).count() == 0
     log_stream.run_to_end(log_stream.first_song_stream(_stream(spark, str(folder)), empty + "-f", str(tmp_path / "ck3")))
     assert log_stream.first_song_state(spark, empty + "-f").count() == 0
+
+
+def test_listen_from_a_fast_clock_does_not_close_the_stream(spark, tmp_path):
+    # Invented log rows: the first claims to be played decades after it arrived.
+    day = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    start = int(day.timestamp())
+    folder, out, ck = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ck")
+    batches = [
+        [(4102444800, "r0", "ann", None, day)],
+        [(start + 60 * i, f"r{i}", "bob", None, day + dt.timedelta(minutes=i + 1)) for i in range(1, 5)],
+        [(start + 6 * 3600, "r9", "bob", None, day + dt.timedelta(hours=7))],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, LISTEN_LOG).coalesce(1).write.parquet(f"{folder}/{i}")
+        log_stream.run_to_end(log_stream.hourly_plays_watermarked(_stream(spark, folder), out, ck))
+    assert [(r.plays, r.listeners) for r in spark.read.parquet(out).collect()] == [(5, 2)]
+
+
+def test_snapshot_leaves_a_half_written_batch_to_its_replay(spark, tmp_path):
+    state = str(tmp_path / "state")
+
+    def write(rows, batch):
+        df = spark.createDataFrame(rows, log_stream.LISTENS_PER_USER_STATE)
+        df.selectExpr("*", f"{batch}L AS _batch").write.mode("append").partitionBy("_batch").parquet(f"{state}/log")
+
+    write([("ann", 1)], 0)
+    write([("ann", 2)], 1)  # the crash came before the batch's other rows
+    log_stream.compact_changelog(spark, state, ["user_name"], log_stream.LISTENS_PER_USER_STATE)
+    write([("ann", 2), ("bob", 1)], 1)
+    assert _sorted(log_stream.listens_per_user_state(spark, state)) == [("ann", 2), ("bob", 1)]
+
+
+def test_oversized_play_times_have_no_date_and_stop_nothing(spark):
+    # Invented rows: one time is in microseconds, one is the largest number.
+    day = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    times = [int(day.timestamp()) * 1_000_000, 2**63 - 1, -(2**62), 0]
+    log = spark.createDataFrame([(t, "r", "ann", "{}", day) for t in times], LISTEN_LOG)
+    assert sorted(r.listened_at for r in quality.late_arrivals(log).collect()) == [-(2**62), 0]
+    rules = {r.rule_name: r.violations for r in quality.validate_raw_log(log).collect()}
+    assert rules["arrived_before_play"] == 2 and rules["late_arrival"] == 2
+    daily = reports.daily_active_users(log, min_days=1).collect()
+    assert [(str(r.date), r.number_active_users) for r in daily] == [("1970-01-01", 1), ("None", 1)]

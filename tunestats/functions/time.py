@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# First and last second of the years 1 to 9999.
+_DATED_SECONDS = (-62135596800, 253402300799)
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -20,9 +22,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _dated(seconds: str | Column) -> Column:
+    """The value itself, or NULL outside the years 1 to 9999.
+
+    A listen can claim any time, for example in microseconds; such a time has
+    no date instead of stopping the job.
+    """
+    s = _col(seconds)
+    return F.when(s.between(*_DATED_SECONDS), s)
+
+
 def epoch_day(seconds: str | Column) -> Column:
     """Whole days since 1970-01-01 of an epoch-seconds value, rounding down."""
-    s = _col(seconds)
+    s = _dated(seconds)
     # s - pmod(s, 86400) is an exact multiple of a day, so the division is exact.
     return ((s - F.pmod(s, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)).cast("int")
 
@@ -34,7 +46,7 @@ def listen_date(seconds: str | Column = "listened_at") -> Column:
 
 def listen_timestamp(seconds: str | Column = "listened_at") -> Column:
     """The instant ``seconds`` after 1970-01-01 00:00:00 UTC."""
-    return F.timestamp_seconds(_col(seconds))
+    return F.timestamp_seconds(_dated(seconds))
 
 
 def to_day(day: str | dt.date) -> dt.date:
@@ -63,7 +75,10 @@ def whole_seconds_between(later: Column, earlier_seconds: Column) -> Column:
 
     Truncates toward zero, so a negative gap of -0.5 s gives 0.
     """
-    micros = F.unix_micros(later) - earlier_seconds * F.lit(1_000_000)
-    return F.when(micros >= 0, F.floor(micros / F.lit(1_000_000))).otherwise(
-        F.ceil(micros / F.lit(1_000_000))
-    ).cast("long")
+    seconds = F.try_subtract(F.unix_seconds(later), earlier_seconds)
+    return F.when((seconds < 0) & has_fraction(later), seconds + F.lit(1)).otherwise(seconds)
+
+
+def has_fraction(timestamp: Column) -> Column:
+    """Whether a timestamp lies between two whole seconds."""
+    return F.pmod(F.unix_micros(timestamp), F.lit(1_000_000)) > 0

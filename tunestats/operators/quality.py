@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestats.functions.time import epoch_day, whole_seconds_between
+from tunestats.functions.time import epoch_day, has_fraction, whole_seconds_between
 from tunestats.schemas import IDENTITY_COLUMNS
 from tunestats.sources.log import FLATTEN_LOG_SQL, flatten_metadata
 
@@ -24,38 +24,48 @@ LOG_RULES = (
 LATE_SECONDS = 86400
 
 
-def _micros_after_play(log_inserted: str = "inserted_at") -> F.Column:
-    """Microseconds from the play start to arrival (NULL when the time is NULL)."""
-    return F.unix_micros(F.col(log_inserted)) - F.col("listened_at") * F.lit(1_000_000)
+def _arrived_later_than(seconds: int) -> F.Column:
+    """Whether a row arrived more than ``seconds`` after its play started.
+
+    The play time is only compared, so one of any size is judged.
+    """
+    played, arrived = F.col("listened_at"), F.col("inserted_at")
+    latest = F.unix_seconds(arrived) - F.lit(seconds)
+    return (played < latest) | ((played == latest) & has_fraction(arrived))
 
 
 def validate_raw_log(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Rows of the received log breaking each rule, one row per rule.
 
-    One pass: the log is grouped by all its columns (combined map-side), so
-    each distinct row comes with its number of copies; every rule is then a
-    copy-weighted conditional sum over the distinct rows, and exact repeats
-    are the copies beyond the first.  The metadata is parsed once per
-    distinct row.
+    One pass: the metadata is parsed where it lies and only its digest and
+    what the rules ask of it are moved.  Equal rows are grouped (combined
+    map-side), so each distinct row comes with its number of copies; every
+    rule is then a copy-weighted conditional sum over the distinct rows, and
+    exact repeats are the copies beyond the first.
     """
-    distinct = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    flat = flatten_metadata(distinct, object_flag="_is_object")
-    gap = _micros_after_play()
+    flat = flatten_metadata(
+        log.withColumn("_digest", F.sha2("track_metadata", 256)), object_flag="_is_object"
+    )
+    no_ids = F.col("album_msid").isNull() | F.col("artist_msid").isNull()
+    keys = [c for c in log.columns if c != "track_metadata"]
+    distinct = (
+        flat.select(*keys, "_digest", "_is_object", (F.col("_is_object") & no_ids).alias("_no_ids"))
+        .groupBy(*keys, "_digest", "_is_object", "_no_ids")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
     copies = F.col("_copies")
 
     def weighted(cond: F.Column) -> F.Column:
         return F.coalesce(F.sum(F.when(cond, copies).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
-    rules = flat.agg(
+    rules = distinct.agg(
         weighted(F.col("user_name").isNull()).alias("null_user"),
         weighted(F.col("listened_at").isNull()).alias("null_time"),
         weighted(F.col("recording_msid").isNull()).alias("null_recording"),
         weighted(~F.col("_is_object")).alias("bad_metadata"),
-        weighted(
-            F.col("_is_object") & (F.col("album_msid").isNull() | F.col("artist_msid").isNull())
-        ).alias("missing_ids"),
-        weighted(gap < F.lit(0)).alias("arrived_before_play"),
-        weighted(gap > F.lit(late_seconds * 1_000_000)).alias("late_arrival"),
+        weighted(F.col("_no_ids")).alias("missing_ids"),
+        weighted(F.col("listened_at") > F.unix_seconds("inserted_at")).alias("arrived_before_play"),
+        weighted(_arrived_later_than(late_seconds)).alias("late_arrival"),
         F.coalesce(F.sum(copies - F.lit(1)), F.lit(0)).cast("long").alias("exact_repeat"),
     )
     return rules.unpivot([], list(LOG_RULES), "rule_name", "violations")
@@ -63,10 +73,7 @@ def validate_raw_log(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFr
 
 def late_arrivals(log: DataFrame, max_delay_seconds: int = LATE_SECONDS) -> DataFrame:
     """Log rows that arrived more than ``max_delay_seconds`` after the play."""
-    gap = _micros_after_play()
-    return log.where(
-        F.col("listened_at").isNotNull() & (gap > F.lit(max_delay_seconds * 1_000_000))
-    ).select(
+    return log.where(_arrived_later_than(max_delay_seconds)).select(
         "user_name",
         "recording_msid",
         "listened_at",

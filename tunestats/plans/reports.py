@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestats.functions import percent_of_total
 from tunestats.functions.time import listen_date, on_day
 from tunestats.operators.activity import (
     DUCKDB_DATE,
@@ -19,9 +20,7 @@ from tunestats.operators.activity import (
     concat_results,
     listens_per_user,
     listens_per_user_day,
-    qualified_user_days,
     user_active_days,
-    with_share_of_total,
 )
 from tunestats.sources.tables import run_concurrently
 
@@ -115,18 +114,32 @@ def daily_active_users(listens: DataFrame, min_days: int = 7) -> DataFrame:
     the whole history.  A date (NULL included) gets a row when a qualified
     user listened on it; the share is over all distinct non-NULL users.
 
-    Plan: distinct user-days (map-side combined), a per-user count window on
-    those, a count per date, and a one-row total attached by a broadcast
-    cross join.  The user-day exchange is shared by both branches.
+    Plan: one scan to distinct user-days (map-side combined) and a window on
+    those.  Each user is counted as new on one of their days, so the number of
+    all users is the sum of a second count over the dates.
     """
-    qualified_days = qualified_user_days(listens, min_days)
-    daily = qualified_days.groupBy(F.col("listen_date").alias("date")).agg(
-        F.count(F.lit(1)).alias("number_active_users")
+    user = Window.partitionBy("user_name")
+    every_date = Window.partitionBy()
+    days = (
+        user_active_days(listens.where(F.col("user_name").isNotNull()))
+        .withColumn("_days", F.count("listen_date").over(user))
+        .withColumn("_nth", F.row_number().over(user.orderBy("listen_date")))
     )
-    total = user_active_days(listens.where(F.col("user_name").isNotNull())).agg(
-        F.count_distinct("user_name")
+    return (
+        days.groupBy(F.col("listen_date").alias("date"))
+        .agg(
+            F.count(F.when(F.col("_days") >= F.lit(min_days), 1)).alias("number_active_users"),
+            F.count(F.when(F.col("_nth") == 1, 1)).alias("_new"),
+        )
+        .withColumn("_total", F.sum("_new").over(every_date))
+        .where("number_active_users > 0")
+        .select(
+            "date",
+            "number_active_users",
+            percent_of_total("number_active_users", "_total").alias("percentage_active_users"),
+        )
+        .orderBy(F.asc_nulls_last("date"))
     )
-    return with_share_of_total(daily, total)
 
 
 def daily_active_users_sql(min_days: int = 7) -> str:
@@ -244,10 +257,9 @@ def rolling_active_users(listens: DataFrame, days: int = 7) -> DataFrame:
     distinct and counted per window end.  Work is ``days`` times the
     user-days, combined map-side, never a per-date set of users.
     """
-    active = user_active_days(
-        listens.where(F.col("user_name").isNotNull() & F.col("listened_at").isNotNull())
-    )
-    last = active.agg(F.max("listen_date").alias("_last"))
+    known = listens.where(F.col("user_name").isNotNull() & listen_date().isNotNull())
+    active = user_active_days(known)
+    last = known.agg(F.max(listen_date()).alias("_last"))
     spread = active.select(
         "user_name",
         F.explode(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tunestats.functions.time import listen_date
+from tunestats.functions.time import listen_date, listen_timestamp
 from tunestats.operators.quality import late_arrivals
 from tunestats.plans.maintenance import merge_into_stored_dimension
 from tunestats.plans.reports import daily_active_users, first_song_key
@@ -129,7 +129,11 @@ def _read_rows(spark: SparkSession, path: str, schema: T.StructType | None) -> D
 
 
 def _state_with_batch(
-    spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    schema: T.StructType | None = None,
+    settled: bool = False,
 ) -> DataFrame:
     """Latest row per key, with the batch that wrote it.
 
@@ -137,10 +141,14 @@ def _state_with_batch(
     the batch it covers (partition pruning on the batch id).  ``schema``
     (the changelog's columns without the batch id) avoids inferring it from
     the files and lets a stream that has written nothing yet read as empty.
+    ``settled`` leaves out the newest batch, which may still be written again.
     """
     full = _with_batch(schema) if schema is not None else None
     snapshot = current_version(spark, f"{path}/{SNAPSHOTS}")
     log = _read_rows(spark, f"{path}/{CHANGELOG}", full)
+    if settled:
+        newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
+        log = log.where(F.col(BATCH_COLUMN) < F.lit(newest if newest is not None else 0))
     if snapshot is None:
         return _reduce_latest(log, keys)
     base = _read_rows(spark, snapshot, full)
@@ -159,14 +167,17 @@ def changelog_state(
 def compact_changelog(
     spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
 ) -> str:
-    """Write the current state as a new snapshot version and return its path.
+    """Write the state before the newest batch as a snapshot version and return its path.
+
+    A crash may have left the newest batch half written; its replay must still
+    be read after the snapshot.
 
     Later reads start from the snapshot and read only newer log partitions,
     so reading the state costs the state plus the recent batches, however
     long the stream has run.  Older log partitions are no longer read and can
     be expired by the table's owner.
     """
-    return write_version(_state_with_batch(spark, path, keys, schema), f"{path}/{SNAPSHOTS}")
+    return write_version(_state_with_batch(spark, path, keys, schema, settled=True), f"{path}/{SNAPSHOTS}")
 
 
 # Columns of each running aggregate's changelog (keys first, then values).
@@ -236,13 +247,15 @@ def hourly_plays_watermarked(
 ):
     """Plays and distinct listeners per event-time hour, late rows dropped.
 
-    Rows whose play time is more than ``delay`` behind the latest play time
-    seen are dropped; an hour is written once the watermark passes its end.
+    A listen cannot be played after it arrived, so one from a clock that runs
+    ahead counts at its arrival; otherwise it would move the watermark past
+    all that follows.  Rows more than ``delay`` behind the latest time seen
+    are dropped; an hour is written once the watermark passes its end.
     Listeners are counted exactly: per (hour, user) first, then per hour,
     both stages keyed by the closed window.
     """
     timed = stream.where(F.col("listened_at").isNotNull()).withColumn(
-        "_ts", F.timestamp_seconds("listened_at")
+        "_ts", F.least(listen_timestamp("listened_at"), F.col("inserted_at"))
     )
     per_user = (
         timed.withWatermark("_ts", delay)
@@ -329,8 +342,8 @@ def hourly_plays_state(spark: SparkSession, state_dir: str) -> DataFrame:
         F.sum("_plays").cast("long").alias("plays"), F.count("user_name").alias("listeners")
     )
     return per_hour.select(
-        F.timestamp_seconds("_hour").alias("window_start"),
-        F.timestamp_seconds(F.col("_hour") + F.lit(3600)).alias("window_end"),
+        listen_timestamp("_hour").alias("window_start"),
+        listen_timestamp(F.col("_hour") + F.lit(3600)).alias("window_end"),
         "plays",
         "listeners",
     )
