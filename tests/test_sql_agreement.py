@@ -9,7 +9,7 @@ import os
 import pytest
 
 from conftest import duck_rows, rows_of
-from tunestats.operators import activity, dimensions, quality
+from tunestats.operators import activity, dimensions, habits, quality
 from tunestats.plans import jobs, maintenance, reports
 from tunestats.sources import landing
 from tunestats.sources import log as log_source
@@ -72,6 +72,11 @@ CASES = [
     ("write_fact_by_date", maintenance.FACT_BY_DATE_SQL),
     ("run_reports", reports.RUN_REPORTS_SQL),
     ("concat_results", activity.CONCAT_RESULTS_SQL),
+    ("listening_sessions", habits.listening_sessions_sql()),
+    ("next_tracks", habits.next_tracks_sql()),
+    ("weekly_track_chart", habits.weekly_track_chart_sql()),
+    ("user_retention_by_first_month", habits.USER_RETENTION_SQL),
+    ("year_in_review", habits.YEAR_IN_REVIEW_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]

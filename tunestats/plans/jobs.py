@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestats.operators import activity, dimensions, quality, sketches
+from tunestats.operators import activity, dimensions, habits, quality, sketches
 from tunestats.plans import etl, maintenance, reports
 from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS, LISTEN_COLUMNS
 from tunestats.sources import landing, tables
@@ -268,6 +268,34 @@ def dedupe_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_listens(_listens(spark, data_dir))
 
 
+# Listening habits.
+
+
+def listening_sessions(spark: SparkSession, data_dir: str, *, gap: int = 1800) -> DataFrame:
+    """Each user's listens grouped into sessions, ended by a pause over gap seconds."""
+    return habits.listening_sessions(_listens(spark, data_dir), gap)
+
+
+def next_tracks(spark: SparkSession, data_dir: str, *, k: int = 5, gap: int = 1800) -> DataFrame:
+    """The k recordings most often played next after each recording."""
+    return habits.next_tracks(_listens(spark, data_dir), k, gap)
+
+
+def weekly_track_chart(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The k most played recordings of each week, with their history in the chart."""
+    return habits.weekly_track_chart(_listens(spark, data_dir), k)
+
+
+def user_retention_by_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users who began in a month that listened again in later ones."""
+    return habits.user_retention(_listens(spark, data_dir))
+
+
+def year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's year: listens, artists, favourites and longest streak."""
+    return habits.year_in_review(_listens(spark, data_dir))
+
+
 # Landing lines.
 
 
