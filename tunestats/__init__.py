@@ -8,8 +8,8 @@ day, each user's first song and busiest days, daily and rolling active users,
 and their approximate counterparts for very large data.
 
 Every operation is a function over Spark DataFrames.  Library code never
-creates a session and never collects rows to the driver; callers pass a
-session and paths.
+creates a session; callers pass a session and paths.  Only results of bounded
+size reach the driver, such as totals or the dates that an update touches.
 """
 
 __version__ = "0.1.0"
