@@ -272,17 +272,66 @@ def test_text_scores(docs, empty):
 
 
 def test_next_word_chances_add_up_to_one(docs):
-    learned = docs.select("text")
-    counts = ngram_model.count_words(learned)
-    model = ngram_model.fit_ngrams(learned, counts)
-    every = np.arange(len(model.counts))
-    for a, b in ((0, 1), (1, 2), (3, 3)):
-        before = np.array([[a, b, w] for w in every]).ravel()
-        chance = 10 ** ngram_model.token_scores(before, model)[1::3]
-        # What is left is the chance of words that were never seen.
+    rows = docs.select(F.lit(0).cast("long").alias("block"), F.lit(False).alias("held_out"), "text").coalesce(1)
+    vocabulary = ngram_model.fit_vocabulary(rows, common_words=30)
+    ngrams = ngram_model.block_ngrams(rows, vocabulary).toPandas().sort_values("key")
+    model = ngram_model.NgramModel.build(ngrams["key"].to_numpy(), ngrams["n"].to_numpy(), vocabulary)
+    every = np.arange(len(vocabulary.counts))
+    for before in every:
+        chance = 10 ** model.next_words(np.array([[before, word] for word in every]).ravel())[::2]
         assert 0.97 < chance.sum() < 1.03
 
 
+def test_pair_scores_match_their_formula(docs):
+    training = F.col("doc_id") % 3 != 1
+    found = ngram_model.score_texts(docs, training, common_words=20).collect()
+    single, pairs = collections.Counter(), collections.Counter()
+    texts = [(row[0], ["", *WORD.findall((row[1] or "").lower()), ""]) for row in _rows()]
+    for doc_id, words in texts:
+        if doc_id is None or doc_id % 3 != 1:
+            single.update(words[1:])
+    common = {w for w, _ in sorted(((w, n) for w, n in single.items() if w), key=lambda x: (-x[1], x[0]))[:20]} | {""}
+    group = lambda w: w if w in common else None
+    for doc_id, words in texts:
+        if doc_id is None or doc_id % 3 != 1:
+            pairs.update((group(a), group(b)) for a, b in zip(words, words[1:]))
+    unit = sum(single.values()) + 0.5 * (len(single) + 1)
+    chance = {w: (single[w] + 0.5) / unit for w in common}
+    chance[None] = 1 - sum(chance.values())
+    before = collections.Counter()
+    for (a, _), n in pairs.items():
+        before[a] += n
+
+    def after(a, b):
+        k = ngram_model.SMOOTHING
+        return (pairs[a, b] + k * chance[b]) / (before[a] + k)
+
+    for a in chance:
+        assert sum(after(a, b) for b in chance) == pytest.approx(1)
+    expected = {}
+    for doc_id, words in texts:
+        expected[doc_id] = sum(
+            math.log10(after(group(a), group(b)) * (1 if b in common else (single[b] + 0.5) / unit / chance[None]))
+            for a, b in zip(words, words[1:])
+        )
+    for r in found:
+        if r["doc_id"] is not None:
+            # Scores are held in one byte each.
+            assert r["score"] == pytest.approx(expected[r["doc_id"]], abs=0.02 * r["n_tokens"])
+
+
+def test_rising_sequences_are_searched_in_place():
+    rng = np.random.default_rng(5)
+    for size, top in ((0, 1), (1, 1), (9, 3), (70_000, 10**9), (200_000, 10**5)):
+        values = np.sort(rng.integers(0, top, size))
+        coded = elias_fano.EliasFano.code(values)
+        assert (coded.get(np.arange(size)) == values).all()
+        if size:
+            wanted = rng.integers(0, values[-1] + 1, 500)
+            at, equal = coded.successor(wanted)
+            assert (at == np.searchsorted(values, wanted)).all() and (equal == np.isin(wanted, values)).all()
+
+
 def test_segmentations_round_trip(docs, empty, vocabulary):
     found = segmentation.encode(docs, vocabulary, k=3)
     texts = collections.Counter((row[0], row[1]) for row in _rows())

@@ -14,6 +14,9 @@ import numpy as np
 #: Position of the n-th set bit of each byte.
 _BIT_PLACES = np.array([[*[i for i in range(8) if b >> i & 1], *[8] * 8][:8] for b in range(256)], dtype=np.uint8)
 
+#: Numbers whose bits are laid out at once.
+_PACKED = 1 << 16
+
 
 def _select(octets: np.ndarray, before: np.ndarray, nth: np.ndarray) -> np.ndarray:
     """Where the nth (from 0) set bit lies, given the number of set bits before each byte."""
@@ -37,8 +40,9 @@ class EliasFano:
         values = np.asarray(values, dtype=np.int64)
         size = max(1, len(values))
         low_bits = max(0, int(np.log2(max(1, int(values[-1]) // size if len(values) else 1))))
-        bits = (values[:, None] >> np.arange(low_bits)) & 1
-        low = np.packbits(bits.astype(np.uint8).ravel(), bitorder="little")
+        # A multiple of eight numbers fills whole bytes.
+        parts = (values[at : at + _PACKED, None] >> np.arange(low_bits) & 1 for at in range(0, size, _PACKED))
+        low = np.concatenate([np.packbits(bits.astype(np.uint8).ravel(), bitorder="little") for bits in parts])
         steps = np.zeros((int(values[-1]) >> low_bits if len(values) else 0) + len(values) + 2, dtype=np.uint8)
         steps[(values >> low_bits) + np.arange(len(values))] = 1
         high = np.packbits(steps, bitorder="little")

@@ -1,13 +1,16 @@
-"""Scoring texts by an n-gram language model in a compact trie.
-
-Words are counted over all training documents.  Pairs and triples are counted
-among the most common words of each level, so that a level holds about a
-million n-grams at most however large the corpus is; other words are judged by
-their own exact count.  The levels of the trie are Elias-Fano sequences: where
-the successors of each context begin, and the successors themselves, numbered
-relative to their context so that all of them rise.  Probabilities are smoothed
-by those of shorter contexts and quantised to one byte.  Each task maps the
-levels into memory from a file of its own.
+"""Scoring texts by an n-gram language model in compact tries.
+
+Every pair of neighbouring words is counted over all training documents, so the
+model grows with them.  No task holds it whole: documents are taken in blocks,
+each block asks for the n-grams that its texts hold, and a trie of just these is
+built where the block is scored.  The trie is made of Elias-Fano sequences:
+pointers to where the successors of each word begin, and the successors,
+numbered relative to their context so that all of them rise.  Probabilities are
+smoothed by those of single words and quantised to one byte; tasks map the
+sequences into memory from files of their own.
+
+In pairs, the words outside the most common ones stand as one class; each of them
+then has its share of the class by its own exact count.
 """
 
 from __future__ import annotations
@@ -19,23 +22,26 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestats.llm.elias_fano import EliasFano
 from tunestats.llm.staging import staged
 from tunestats.sources.tables import read_table
 
-#: Words whose counts every task knows; the counts of others are joined.
+#: Words with a number of their own in pairs; every task knows their counts.
 COMMON_WORDS = 1 << 16
-#: Most common words, and the end of a text, among which pairs and triples are counted.
-PAIR_WORDS = 1024
-TRIPLE_WORDS = 100
-#: Weight of the shorter context, in words seen after the longer one.
+#: Weight of single words' chances, in words seen after the context.
 SMOOTHING = 20.0
+#: Documents of a block, as a power of two.
+_BLOCK_BITS = 14
 _HASH_SEED = 42
-_BLOCK_TEXTS = 256
+_BATCH_TEXTS = 256
+#: Tokens after which a block's n-grams are added up.
+_PENDING_TOKENS = 1 << 20
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -46,14 +52,13 @@ def split_words(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Level:
-    """The n-grams of one length: successors of numbered contexts.
+    """Successors of numbered contexts, with their scores and the contexts' backoffs.
 
-    ``starts`` has the place of each context's first successor, and ``bases``
-    what is added to its successors' numbers so that all of them rise.
+    ``starts`` points to each context's first successor.  A successor is coded as
+    its number plus one more than the last code of the contexts before.
     """
 
     starts: EliasFano
-    bases: EliasFano
     successors: EliasFano
     scores: np.ndarray
     score_values: np.ndarray
@@ -68,20 +73,34 @@ class Level:
         largest = np.zeros(len(backoff), dtype=np.int64)
         full = counts > 0
         largest[full] = word[starts[1:][full] - 1] + 1
-        bases = np.concatenate([[0], np.cumsum(largest)])
+        bases = np.cumsum(largest) - largest
         return cls(
-            EliasFano.code(starts), EliasFano.code(bases), EliasFano.code(bases[context] + word),
-            *_quantised(score), *_quantised(backoff),
+            EliasFano.code(starts), EliasFano.code(bases[context] + word), *_quantised(score), *_quantised(backoff)
         )
 
     def find(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places of the n-grams (-1 if unseen), their scores, and the contexts' backoffs."""
-        base, end = self.bases.get(context), self.bases.get(context + 1)
-        place = np.full(len(context), -1)
-        inside = np.flatnonzero(base + word < end)
-        at, equal = self.successors.successor((base + word)[inside])
-        place[inside[equal]] = at[equal]
-        return place, self.score_values[self.scores[place]], self.backoff_values[self.backoffs[context]]
+        """Whether the n-grams are there, their scores if so, and the contexts' backoffs."""
+        start, stop = self.starts.get(context), self.starts.get(context + 1)
+        code = np.where(start > 0, self.successors.get(np.maximum(start - 1, 0)) + 1, 0) + word
+        inside = np.flatnonzero((start < stop) & (code <= self.successors.get(np.maximum(stop - 1, 0))))
+        at, equal = self.successors.successor(code[inside])
+        seen, score = np.zeros(len(context), dtype=bool), np.zeros(len(context))
+        seen[inside] = equal
+        score[seen] = self.score_values[self.scores[at[equal]]]
+        return seen, score, self.backoff_values[self.backoffs[context]]
+
+    def mapped(self) -> Level:
+        """The level with its arrays in memory-mapped files, which go when they do."""
+
+        def on_disk(value):
+            if isinstance(value, EliasFano):
+                return EliasFano(value.low_bits, *(on_disk(getattr(value, f.name)) for f in fields(EliasFano)[1:]))
+            with tempfile.TemporaryFile() as file:
+                file.write(value.tobytes())
+                file.flush()
+                return np.memmap(file, dtype=value.dtype, mode="r", shape=value.shape)
+
+        return Level(*(on_disk(getattr(self, f.name)) for f in fields(Level)))
 
 
 def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,38 +112,23 @@ def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """Counts of the common words, and the trie over them.  Word 0 is the end of a text."""
+class Vocabulary:
+    """Numbers and counts of the common words.
+
+    Word 0 is the end of a text, and the last number the class of all other words.
+    ``unit`` is what smoothed counts are divided by.
+    """
 
     numbers: dict[bytes, int]
     counts: np.ndarray
     tokens: int
     unit: float
-    pairs: Level
-    triples: Level
-
-    def log_chance(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of the smoothed share of words with these counts."""
-        return np.log10((counts + 0.5) / self.unit)
-
-
-def _mapped(level: Level) -> Level:
-    """The level with its arrays in a memory-mapped file, which goes when they do."""
-
-    def on_disk(value):
-        if isinstance(value, EliasFano):
-            return EliasFano(value.low_bits, *(on_disk(getattr(value, f.name)) for f in fields(EliasFano)[1:]))
-        with tempfile.TemporaryFile() as file:
-            file.write(value.tobytes())
-            file.flush()
-            return np.memmap(file, dtype=value.dtype, mode="r", shape=value.shape)
-
-    return Level(*(on_disk(getattr(level, f.name)) for f in fields(Level)))
 
-
-def _blocks(texts: pd.Series) -> Iterator[list[str]]:
-    for at in range(0, len(texts), _BLOCK_TEXTS):
-        yield texts.iloc[at : at + _BLOCK_TEXTS].tolist()
+    def chances(self) -> np.ndarray:
+        """Smoothed share of each number; the class has what the others leave."""
+        single = (self.counts + 0.5) / self.unit
+        single[-1] = max(1 - single[:-1].sum(), 0.5 / self.unit)
+        return single
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -132,187 +136,204 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for texts in _blocks(rows["text"]):
+            for at in range(0, len(rows), _BATCH_TEXTS):
                 found = Counter()
-                for text in texts:
+                for text in rows["text"].iloc[at : at + _BATCH_TEXTS]:
                     found.update(split_words(text))
                 yield pd.DataFrame({"word": list(found), "n": list(found.values())}).astype({"n": "int64"})
 
     return docs.select("text").mapInPandas(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _numbered(texts: list[str], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-    """Word numbers of all texts (-1 if not common), with an end before and after each; sizes; words."""
-    words = [split_words(text) for text in texts]
-    sizes = np.array([len(own) + 1 for own in words], dtype=np.int64)
-    flat = [0]
-    for own in words:
-        flat.extend([numbers.get(word, -1) for word in own])
+def fit_vocabulary(training: DataFrame, common_words: int = COMMON_WORDS) -> Vocabulary:
+    """Count the words of all ``training`` texts, and number the ``common_words`` most common."""
+    counts = staged(count_words(training), "word-counts")
+    ends = training.count()
+    total = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+    common = counts.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    own = common["n"].to_numpy(dtype=np.int64)
+    return Vocabulary(
+        {bytes(word): i + 1 for i, word in enumerate(common["word"])},
+        np.concatenate([[ends], own, [total["n"] - own.sum()]]).astype(np.int64),
+        int(total["n"] + ends),
+        float(total["n"] + ends + 0.5 * (total["words"] + (ends > 0) + 1)),
+    )
+
+
+def _numbered(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word numbers of all texts, with an end before and after each; sizes; keys of the words in the class."""
+    other = len(vocabulary.counts) - 1
+    flat, sizes, others = [0], [], []
+    for text in texts:
+        words = split_words(text)
+        numbers = [vocabulary.numbers.get(word, other) for word in words]
+        others.extend([xxhash.xxh64_intdigest(word, _HASH_SEED) for word, n in zip(words, numbers) if n == other])
+        flat.extend(numbers)
         flat.append(0)
-    return np.array(flat, dtype=np.int64), sizes, words
+        sizes.append(len(words) + 1)
+    # Keys of words are below zero, those of pairs are not.
+    keys = (np.array(others, dtype=np.uint64) | np.uint64(1 << 63)).view(np.int64)
+    return np.array(flat, dtype=np.int64), np.array(sizes, dtype=np.int64), keys
 
 
-def _count_ngrams(docs: DataFrame, numbers: dict[bytes, int]) -> pd.DataFrame:
-    """Counts of pairs and triples as cells: first * words + second, and so on."""
-    pair_words, triple_words = PAIR_WORDS + 1, TRIPLE_WORDS + 1
+def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    key, at = np.unique(np.concatenate([key for key, _ in parts]), return_inverse=True)
+    return key, np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(key))
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs, triples = np.zeros(pair_words**2, dtype=np.int64), np.zeros(triple_words**3, dtype=np.int64)
-        for rows in batches:
-            for texts in _blocks(rows["text"]):
-                word, sizes, _ = _numbered(texts, numbers)
-                a, b = word[:-1], word[1:]
-                both = (a >= 0) & (b >= 0) & (a < pair_words) & (b < pair_words)
-                pairs += np.bincount(a[both] * pair_words + b[both], minlength=len(pairs))
-                inner = np.ones(len(word) - 2, dtype=bool)
-                inner[np.cumsum(sizes)[:-1] - 1] = False
-                common = (word >= 0) & (word < triple_words)
-                all_three = common[:-2] & common[1:-1] & common[2:] & inner
-                a, b, c = (word[i : len(word) - 2 + i][all_three] for i in range(3))
-                triples += np.bincount((a * triple_words + b) * triple_words + c, minlength=len(triples))
-        for size, found in ((2, pairs), (3, triples)):
-            cell = np.flatnonzero(found)
-            yield pd.DataFrame({"size": np.full(len(cell), size), "cell": cell, "n": found[cell]})
-
-    found = docs.select("text").mapInPandas(counted, "size int, cell long, n long")
-    return found.groupBy("size", "cell").agg(F.sum("n").alias("n")).toPandas().sort_values(["size", "cell"])
-
-
-def fit_ngrams(training: DataFrame, counts: DataFrame) -> NgramModel:
-    """Fit a model on all ``training`` texts, whose ``counts`` are those of ``count_words``."""
-    ends = training.count()
-    total = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    numbers = {bytes(word): i + 1 for i, word in enumerate(common["word"])}
-    known = np.concatenate([[ends], common["n"].to_numpy(dtype=np.int64)])
-    tokens = total["n"] + ends
-    unit = max(tokens, 0) + 0.5 * (total["words"] + (ends > 0) + 1)
-    single = (known + 0.5) / unit
-    cells = _count_ngrams(training, numbers)
-
-    def smoothed(cell, n, words, shorter, share, contexts):
-        """Scores of seen successors, and backoffs: each context deals out ``share`` among the level's words."""
-        context, word = np.divmod(cell, words)
-        scale = share / (np.bincount(context, weights=n, minlength=contexts) + SMOOTHING * share)
-        return np.log10((n + SMOOTHING * shorter) * scale[context]), np.log10(SMOOTHING * scale)
-
-    of = [cells[cells["size"] == size] for size in (2, 3)]
-    (pair, pair_n), (triple, triple_n) = ((x["cell"].to_numpy(dtype=np.int64), x["n"].to_numpy(dtype=float)) for x in of)
-    words = PAIR_WORDS + 1
-    share = np.full(words, single[:words].sum())
-    score, backoff = smoothed(pair, pair_n, words, single[pair % words], share, words)
-    pairs = Level.build(pair // words, pair % words, score, backoff)
-
-    # Chances of the triples' words after each single word, seen or not.
-    few = TRIPLE_WORDS + 1
-    after = np.zeros((few, few))
-    after[:, : len(single)] = 10 ** backoff[:few, None] * single[None, :few]
-    seen = (pair // words < few) & (pair % words < few)
-    after[pair[seen] // words, pair[seen] % words] = 10 ** score[seen]
-    second = triple // few % few
-    score, by_pair = smoothed(triple, triple_n, few, after[second, triple % few], np.tile(after.sum(axis=1), few), few * few)
-    # Contexts of triples are the places of their first two words among the pairs.
-    place = np.searchsorted(pair, triple // few // few * words + second)
-    backoff = np.zeros(len(pair))
-    backoff[seen] = by_pair[pair[seen] // words * few + pair[seen] % words]
-    return NgramModel(numbers, known, int(tokens), float(unit), pairs, Level.build(place, triple % few, score, backoff))
-
-
-def token_scores(word: np.ndarray, model: NgramModel) -> np.ndarray:
-    """log10 probability of each word number after the first, given the two before it.
-
-    Numbers are those of one or more texts, with word 0 before and after each.
-    Words that are not common (-1) score 0 here.
+
+def block_ngrams(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """block, key and n: each n-gram of a block's texts, and its count in all training texts.
+
+    Each block adds up its own first, so an n-gram has one row a block at most,
+    however common it is.  Those that training texts do not hold are left out.
     """
-    last, now = word[:-1], word[1:]
-    score = np.where(now >= 0, model.log_chance(model.counts[now]), 0.0)
-    paired = np.flatnonzero((last >= 0) & (last <= PAIR_WORDS) & (now >= 0) & (now <= PAIR_WORDS))
-    place = np.full(len(now), -1)
-    place[paired], seen, backoff = model.pairs.find(last[paired], now[paired])
-    score[paired] = np.where(place[paired] >= 0, seen, score[paired] + backoff)
-    few = (word >= 0) & (word <= TRIPLE_WORDS)
-    # Two ends never stand before a word of the same text.
-    three = np.flatnonzero(few[:-2] & few[1:-1] & few[2:] & (word[1:-1] != 0)) + 1
-    three = three[place[three - 1] >= 0]
-    found, seen, backoff = model.triples.find(place[three - 1], now[three])
-    score[three] = np.where(found >= 0, seen, score[three] + backoff)
-    return score
-
-
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    words = len(vocabulary.counts)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, parts, pending, size = None, [], [], 0
+
+        def whole() -> pd.DataFrame:
+            key, n = _added_up([*parts, *pending])
+            return pd.DataFrame({"block": np.full(len(key), block), "key": key, "n": n.astype(np.int64)})
+
+        for batch in batches:
+            for own, texts in batch.groupby("block"):
+                if block is not None and own != block:
+                    yield whole()
+                    parts, pending, size = [], [], 0
+                block = own
+                for at in range(0, len(texts), _BATCH_TEXTS):
+                    some = texts.iloc[at : at + _BATCH_TEXTS]
+                    learned = ~some["held_out"].to_numpy(dtype=bool)
+                    number, sizes, others = _numbered(some["text"].tolist(), vocabulary)
+                    counts = np.repeat(learned, sizes).astype(float)
+                    pending.append((number[:-1] * words + number[1:], counts))
+                    pending.append((others, counts[number[1:] == words - 1]))
+                    size += len(number)
+                    if size > _PENDING_TOKENS:
+                        parts.append(_added_up(pending))
+                        pending, size = [], 0
+        if block is not None:
+            yield whole()
+
+    asked = rows.select("block", "held_out", "text").mapInPandas(counted, "block long, key long, n long")
+    everywhere = F.sum("n").over(Window.partitionBy("key"))
+    return asked.select("block", "key", everywhere.alias("n")).where("n > 0")
+
+
+@dataclass(frozen=True)
+class NgramModel:
+    """What is known of the n-grams of some texts: counts of their words in the class, and the trie of pairs."""
+
+    vocabulary: Vocabulary
+    chances: np.ndarray
+    other_keys: np.ndarray
+    other_counts: np.ndarray
+    pairs: Level
+
+    @classmethod
+    def build(cls, key: np.ndarray, n: np.ndarray, vocabulary: Vocabulary) -> NgramModel:
+        """A model from n-grams in the order of their keys."""
+        first = np.searchsorted(key, 0)
+        context, word = np.divmod(key[first:], len(vocabulary.counts))
+        chances, after = vocabulary.chances(), vocabulary.counts + SMOOTHING
+        score = np.log10((n[first:] + SMOOTHING * chances[word]) / after[context])
+        pairs = Level.build(context, word, score, np.log10(SMOOTHING / after))
+        return cls(vocabulary, np.log10(chances), key[:first], n[:first], pairs.mapped())
+
+    def next_words(self, number: np.ndarray) -> np.ndarray:
+        """log10 probability of each number after the first, given the one before it."""
+        seen, score, backoff = self.pairs.find(number[:-1], number[1:])
+        return np.where(seen, score, self.chances[number[1:]] + backoff)
+
+    def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
+        """Tokens, known tokens, and log10 probabilities by single words and by pairs, of each text."""
+        number, sizes, others = _numbered(texts, self.vocabulary)
+        now = number[1:]
+        count = self.vocabulary.counts[now]
+        if len(self.other_keys):
+            at = np.minimum(np.searchsorted(self.other_keys, others), len(self.other_keys) - 1)
+            own = np.where(self.other_keys[at] == others, self.other_counts[at], 0)
+        else:
+            own = np.zeros(len(others), dtype=np.int64)
+        in_class = now == len(self.vocabulary.counts) - 1
+        count[in_class] = own
+        base = np.log10((count + 0.5) / self.vocabulary.unit)
+        score = self.next_words(number) + np.where(in_class, base - self.chances[-1], 0.0)
+        first = np.cumsum(sizes) - sizes
+        return {
+            "n_tokens": sizes,
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
+            "base_score": np.add.reduceat(base, first),
+            "score": np.add.reduceat(score, first),
+        }
+
+
+def score_texts(
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", common_words: int = COMMON_WORDS
+) -> DataFrame:
     """Score whole texts by a model learned from those where ``training`` is true.
 
     Returns one row for each row of ``docs``: doc_id, held_out, n_tokens,
     n_known, train_tokens, base_score (by the words' own counts) and score (by
     the model).  Scores are log10 probabilities; the end of a text is a token.
 
+    ``docs`` is read more than once and its blocks follow the order of its rows,
+    so it has to be a stored table, or columns and filters over one.
+
     A null text counts as empty.  A null ``training`` counts as true.  Null ids
     and repeated rows are scored like any other.  Other columns are not read;
     an empty table gives none.
     """
     rows = docs.select(
-        F.col(id_col).alias("doc_id"), (~F.coalesce(training, F.lit(True))).alias("held_out"), F.col(text_col).alias("text")
+        F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS).alias("block"),
+        F.col(id_col).alias("doc_id"),
+        (~F.coalesce(training, F.lit(True))).alias("held_out"),
+        F.col(text_col).alias("text"),
+    )
+    vocabulary = fit_vocabulary(rows.where("NOT held_out").select("text"), common_words)
+    id_type = rows.schema["doc_id"].dataType
+    schema = T.StructType(
+        [T.StructField("doc_id", id_type), T.StructField("held_out", T.BooleanType())]
+        + [T.StructField(name, T.LongType()) for name in ("n_tokens", "n_known")]
+        + [T.StructField(name, T.DoubleType()) for name in ("base_score", "score")]
     )
-    learned = rows.where("NOT held_out")
-    counts = staged(count_words(learned), "word-counts")
-    model = fit_ngrams(learned, counts)
 
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        own = NgramModel(
-            model.numbers, model.counts, model.tokens, model.unit, _mapped(model.pairs), _mapped(model.triples)
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, keys, counts, model = None, [], [], None
+        for batch in batches:
+            own, is_text = batch["block"].to_numpy(), batch["key"].is_null().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((own[1:] != own[:-1]) | (is_text[1:] != is_text[:-1])) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(own)]):
+                if start == stop:
+                    continue
+                if own[start] != block:
+                    block, keys, counts, model = own[start], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], None
+                part = batch.slice(start, stop - start)
+                if not is_text[start]:
+                    keys.append(part["key"].to_numpy())
+                    counts.append(part["n"].to_numpy())
+                    continue
+                if model is None:
+                    model = NgramModel.build(np.concatenate(keys), np.concatenate(counts), vocabulary)
+                    keys, counts = [], []
+                for at in range(0, len(part), _BATCH_TEXTS):
+                    some = part.slice(at, _BATCH_TEXTS)
+                    found = model.score(some["text"].to_pylist())
+                    columns = {"doc_id": some["doc_id"], "held_out": some["held_out"]} | found
+                    yield pa.RecordBatch.from_pydict(columns)
+
+    # A block's n-grams come before its texts.
+    known = block_ngrams(rows, vocabulary)
+    return (
+        known.unionByName(rows, allowMissingColumns=True)
+        .repartition("block")
+        .sortWithinPartitions("block", F.asc_nulls_last("key"))
+        .mapInArrow(scored, schema)
+        .select(
+            "doc_id", "held_out", "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
+            "base_score", "score",
         )
-        for series in batches:
-            parts = []
-            for texts in _blocks(series):
-                word, sizes, words = _numbered(texts, own.numbers)
-                now = word[1:]
-                first = np.cumsum(sizes) - sizes
-                base = np.where(now >= 0, own.log_chance(own.counts[now]), 0.0)
-                known = (now >= 0) & (own.counts[now] > 0)
-                rare = np.split(now < 0, first[1:])
-                parts.append(
-                    pd.DataFrame(
-                        {
-                            "n_tokens": sizes,
-                            "n_known": np.add.reduceat(known.astype(np.int64), first),
-                            "base": np.add.reduceat(base, first),
-                            "score": np.add.reduceat(token_scores(word, own), first),
-                            "rare": [
-                                np.array(
-                                    [xxhash.xxh64_intdigest(text[i], _HASH_SEED) for i in np.flatnonzero(at)], dtype=np.uint64
-                                ).view(np.int64)
-                                for text, at in zip(words, rare)
-                            ],
-                        }
-                    )
-                )
-            yield pd.concat(parts) if parts else pd.DataFrame(columns=["n_tokens", "n_known", "base", "score", "rare"])
-
-    found = F.pandas_udf(scored, "n_tokens long, n_known long, base double, score double, rare array<long>")("text")
-    local = staged(
-        rows.select("doc_id", "held_out", F.monotonically_increasing_id().alias("row"), found.alias("s")).select(
-            "doc_id", "held_out", "row", "s.*"
-        ),
-        "scores",
-    )
-    # Counts of the words that tasks do not know, found by hash.
-    others = counts.select(F.xxhash64("word").alias("hash"), "n")
-    seen = F.coalesce("n", F.lit(0))
-    rest = (
-        local.select("row", F.explode("rare").alias("hash"))
-        .join(others, "hash", "left")
-        .groupBy("row")
-        .agg(F.count("n").alias("more_known"), F.sum(F.log10((seen + 0.5) / model.unit)).alias("more"))
-    )
-    more = F.coalesce("more", F.lit(0.0))
-    return local.join(rest, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
     )
 
 
