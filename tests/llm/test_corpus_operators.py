@@ -239,7 +239,7 @@ def test_url_rules_and_model(spark):
 
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(4)
-    for values in ([], [0], [5], [0, 0, 7, 7, 7, 9], np.sort(rng.integers(0, 10**6, 3000)), np.arange(50)):
+    for values in ([], [0], [5], [0, 0, 7, 7, 7, 9], np.sort(rng.integers(0, 10**6, 3000)), np.arange(50), np.sort(rng.integers(0, 10**9, 70_000))):
         values = np.asarray(values, dtype=np.int64)
         coded = elias_fano.EliasFano.code(values)
         assert coded.get(np.arange(len(values))).tolist() == values.tolist()
@@ -272,13 +272,15 @@ def test_text_scores(docs, empty):
 
 
 def test_next_word_chances_add_up_to_one(docs):
-    rows = docs.select(F.lit(0).cast("long").alias("block"), F.lit(False).alias("held_out"), "text").coalesce(1)
+    rows = docs.select(F.lit(0).cast("long").alias("block"), F.lit(False).alias("held_out"), "text")
     vocabulary = ngram_model.fit_vocabulary(rows, common_words=30)
-    ngrams = ngram_model.block_ngrams(rows, vocabulary).toPandas().sort_values("key")
+    asked = rows.union(rows.withColumn("held_out", F.lit(True))).coalesce(1)
+    ngrams = ngram_model.block_ngrams(asked, vocabulary).toPandas().sort_values("key")
     model = ngram_model.NgramModel.build(ngrams["key"].to_numpy(), ngrams["n"].to_numpy(), vocabulary)
     every = np.arange(len(vocabulary.counts))
     for before in every:
-        chance = 10 ** model.next_words(np.array([[before, word] for word in every]).ravel())[::2]
+        number = np.array([[before, word] for word in every]).ravel()
+        chance = 10 ** model.next_words(number, np.zeros(len(number) - 1))[::2]
         assert 0.97 < chance.sum() < 1.03
 
 
@@ -320,18 +322,6 @@ def test_pair_scores_match_their_formula(docs):
             assert r["score"] == pytest.approx(expected[r["doc_id"]], abs=0.02 * r["n_tokens"])
 
 
-def test_rising_sequences_are_searched_in_place():
-    rng = np.random.default_rng(5)
-    for size, top in ((0, 1), (1, 1), (9, 3), (70_000, 10**9), (200_000, 10**5)):
-        values = np.sort(rng.integers(0, top, size))
-        coded = elias_fano.EliasFano.code(values)
-        assert (coded.get(np.arange(size)) == values).all()
-        if size:
-            wanted = rng.integers(0, values[-1] + 1, 500)
-            at, equal = coded.successor(wanted)
-            assert (at == np.searchsorted(values, wanted)).all() and (equal == np.isin(wanted, values)).all()
-
-
 def test_segmentations_round_trip(docs, empty, vocabulary):
     found = segmentation.encode(docs, vocabulary, k=3)
     texts = collections.Counter((row[0], row[1]) for row in _rows())

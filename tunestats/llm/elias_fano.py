@@ -72,12 +72,15 @@ class EliasFano:
         at = np.where(step > 0, _select(inverse, self.zeros, np.maximum(step - 1, 0)) + 1 - step, 0)
         stop = _select(inverse, self.zeros, step) - step
         want = values & ((1 << self.low_bits) - 1)
-        equal = np.zeros(len(values), dtype=bool)
-        left = np.flatnonzero(at < stop)
+        # Numbers with the same high bits rise by their low bits, so halving finds the place.
+        end = stop.copy()
+        left = np.flatnonzero(at < end)
         while len(left):
-            low = self._low(at[left])
-            equal[left] = low == want[left]
-            left = left[low < want[left]]
-            at[left] += 1
-            left = left[at[left] < stop[left]]
+            middle = (at[left] + end[left]) // 2
+            below = self._low(middle) < want[left]
+            at[left[below]] = middle[below] + 1
+            end[left[~below]] = middle[~below]
+            left = left[at[left] < end[left]]
+        equal = at < stop
+        equal[equal] = self._low(at[equal]) == want[equal]
         return at, equal

@@ -176,16 +176,19 @@ def _numbered(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.ndarr
     return np.array(flat, dtype=np.int64), np.array(sizes, dtype=np.int64), keys
 
 
-def _added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    key, at = np.unique(np.concatenate([key for key, _ in parts]), return_inverse=True)
-    return key, np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(key))
+def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of the columns beside them."""
+    keys, *columns = zip(*parts)
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, *(np.bincount(at, weights=np.concatenate(n), minlength=len(key)).astype(np.int32) for n in columns)
 
 
 def block_ngrams(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """block, key and n: each n-gram of a block's texts, and its count in all training texts.
 
     Each block adds up its own first, so an n-gram has one row a block at most,
-    however common it is.  Those that training texts do not hold are left out.
+    however common it is.  Counts that go without saying are left out: 0, and 1
+    where only training texts of the block hold the n-gram.
     """
     words = len(vocabulary.counts)
 
@@ -193,8 +196,8 @@ def block_ngrams(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         block, parts, pending, size = None, [], [], 0
 
         def whole() -> pd.DataFrame:
-            key, n = _added_up([*parts, *pending])
-            return pd.DataFrame({"block": np.full(len(key), block), "key": key, "n": n.astype(np.int64)})
+            key, n, held = _added_up([*parts, *pending])
+            return pd.DataFrame({"block": np.full(len(key), block), "key": key, "n": n, "held": held > 0})
 
         for batch in batches:
             for own, texts in batch.groupby("block"):
@@ -206,9 +209,10 @@ def block_ngrams(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     some = texts.iloc[at : at + _BATCH_TEXTS]
                     learned = ~some["held_out"].to_numpy(dtype=bool)
                     number, sizes, others = _numbered(some["text"].tolist(), vocabulary)
-                    counts = np.repeat(learned, sizes).astype(float)
-                    pending.append((number[:-1] * words + number[1:], counts))
-                    pending.append((others, counts[number[1:] == words - 1]))
+                    counts = np.repeat(learned, sizes)
+                    pending.append((number[:-1] * words + number[1:], counts, ~counts))
+                    counts = counts[number[1:] == words - 1]
+                    pending.append((others, counts, ~counts))
                     size += len(number)
                     if size > _PENDING_TOKENS:
                         parts.append(_added_up(pending))
@@ -216,9 +220,10 @@ def block_ngrams(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         if block is not None:
             yield whole()
 
-    asked = rows.select("block", "held_out", "text").mapInPandas(counted, "block long, key long, n long")
+    asked = rows.select("block", "held_out", "text").mapInPandas(counted, "block long, key long, n int, held boolean")
     everywhere = F.sum("n").over(Window.partitionBy("key"))
-    return asked.select("block", "key", everywhere.alias("n")).where("n > 0")
+    found = asked.select("block", "key", everywhere.alias("n"), "held")
+    return found.where("n > 1 OR (held AND n > 0)").drop("held")
 
 
 @dataclass(frozen=True)
@@ -239,27 +244,33 @@ class NgramModel:
         chances, after = vocabulary.chances(), vocabulary.counts + SMOOTHING
         score = np.log10((n[first:] + SMOOTHING * chances[word]) / after[context])
         pairs = Level.build(context, word, score, np.log10(SMOOTHING / after))
-        return cls(vocabulary, np.log10(chances), key[:first], n[:first], pairs.mapped())
+        return cls(vocabulary, chances, key[:first].copy(), n[:first].copy(), pairs.mapped())
 
-    def next_words(self, number: np.ndarray) -> np.ndarray:
-        """log10 probability of each number after the first, given the one before it."""
+    def next_words(self, number: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """log10 probability of each number after the first, given the one before it.
+
+        ``least`` has the counts of pairs that the trie does not hold.
+        """
         seen, score, backoff = self.pairs.find(number[:-1], number[1:])
-        return np.where(seen, score, self.chances[number[1:]] + backoff)
+        return np.where(seen, score, np.log10(self.chances[number[1:]] + least / SMOOTHING) + backoff)
+
+    def score(self, texts: list[str | None], learned: np.ndarray) -> dict[str, np.ndarray]:
+        """Tokens, known tokens, and log10 probabilities by single words and by pairs, of each text.
 
-    def score(self, texts: list[str | None]) -> dict[str, np.ndarray]:
-        """Tokens, known tokens, and log10 probabilities by single words and by pairs, of each text."""
+        What a ``learned`` text holds was seen once at least.
+        """
         number, sizes, others = _numbered(texts, self.vocabulary)
         now = number[1:]
         count = self.vocabulary.counts[now]
+        least = np.repeat(learned, sizes).astype(np.int64)
+        in_class = now == len(self.vocabulary.counts) - 1
+        count[in_class] = least[in_class]
         if len(self.other_keys):
             at = np.minimum(np.searchsorted(self.other_keys, others), len(self.other_keys) - 1)
-            own = np.where(self.other_keys[at] == others, self.other_counts[at], 0)
-        else:
-            own = np.zeros(len(others), dtype=np.int64)
-        in_class = now == len(self.vocabulary.counts) - 1
-        count[in_class] = own
+            found = self.other_keys[at] == others
+            count[np.flatnonzero(in_class)[found]] = self.other_counts[at[found]]
         base = np.log10((count + 0.5) / self.vocabulary.unit)
-        score = self.next_words(number) + np.where(in_class, base - self.chances[-1], 0.0)
+        score = self.next_words(number, least) + np.where(in_class, base - np.log10(self.chances[-1]), 0.0)
         first = np.cumsum(sizes) - sizes
         return {
             "n_tokens": sizes,
@@ -311,15 +322,16 @@ def score_texts(
                     block, keys, counts, model = own[start], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], None
                 part = batch.slice(start, stop - start)
                 if not is_text[start]:
-                    keys.append(part["key"].to_numpy())
-                    counts.append(part["n"].to_numpy())
+                    keys.append(part["key"].to_numpy().copy())
+                    counts.append(part["n"].to_numpy().copy())
                     continue
                 if model is None:
                     model = NgramModel.build(np.concatenate(keys), np.concatenate(counts), vocabulary)
                     keys, counts = [], []
                 for at in range(0, len(part), _BATCH_TEXTS):
                     some = part.slice(at, _BATCH_TEXTS)
-                    found = model.score(some["text"].to_pylist())
+                    learned = ~some["held_out"].to_numpy(zero_copy_only=False)
+                    found = model.score(some["text"].to_pylist(), learned)
                     columns = {"doc_id": some["doc_id"], "held_out": some["held_out"]} | found
                     yield pa.RecordBatch.from_pydict(columns)
 
