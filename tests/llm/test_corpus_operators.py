@@ -185,6 +185,18 @@ def test_outliers_are_rejected_within_their_kind(spark):
     assert {r["doc_id"] for r in found.where("NOT kept").collect()} == set(range(1000, 1008))
 
 
+def test_moderate_outliers_are_rejected_too(spark):
+    # Made-up texts: symbols behind four of five words, or two fifths of the words repeated.
+    rng = np.random.default_rng(4)
+    plain = [[f"{'v' * rng.integers(2, 9)}{rng.integers(9999)}" for _ in range(100)] for _ in range(200)]
+    texts = plain + [[w + "#" * (i % 5 < 4) for i, w in enumerate(words)] for words in plain[:6]]
+    texts += [words[:80] + words[:20] for words in plain[6:12]]
+    rows = [(i, " ".join(words), "en", "s") for i, words in enumerate(texts)]
+    found = outliers.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert found.where("base_failed").count() == 0
+    assert {r["doc_id"] for r in found.where("NOT kept").collect()} == set(range(200, 212))
+
+
 def test_repeated_lines_are_cut_once(spark, docs, empty):
     long = " ".join(f"word{i}" for i in range(25))
     other = " ".join(f"other{i}" for i in range(25))

@@ -23,8 +23,8 @@ MAX_REPEAT_PERCENT = 50
 #: Share of a group's documents that the estimates rest on.
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 4
-#: Squared distances above this are rejected: a normal document passes it once in 10 million.
-MAX_DISTANCE = 37.3
+#: Squared distances above this are rejected: a normal document passes it once in 100.
+MAX_DISTANCE = 13.28
 #: Half of all squared distances in four dimensions are below this if documents are normal.
 MEDIAN_DISTANCE = 3.357
 #: Smallest standard deviation of each statistic.  Most documents have no
