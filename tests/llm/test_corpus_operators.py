@@ -4,6 +4,7 @@ Every table holds odd rows: null and empty texts, repeated rows, ties, null ids
 and sources, a very long text, and extra columns with names that operators use.
 """
 
+import base64
 import collections
 import itertools
 import math
@@ -142,6 +143,20 @@ def test_language_of_held_out_texts(spark, docs, empty):
     assert language.fit_centroids(empty).languages == []
 
 
+def test_unknown_languages_and_encoded_texts_are_rejected(spark):
+    rng = np.random.default_rng(6)
+    labelled = [("of", "en")]
+    for lang, text in (("en", ENGLISH), ("de", GERMAN)):
+        labelled += [(" ".join(rng.choice(text.split(), rng.integers(8, 90))), lang) for _ in range(150)]
+    model = language.fit_centroids(spark.createDataFrame(labelled, "text string, lang string"))
+    # Made-up texts: Finnish, and random bytes in base64 and as hex digits.
+    finnish = "kaikki ihmiset kulkevat aamulla vanhan joen yli ja palaavat illalla kotiin hiljaisen kylän läpi "
+    strange = [finnish, finnish * 5, base64.b64encode(rng.bytes(300)).decode(), rng.bytes(300).hex()]
+    rows = [(text, True) for text in strange] + [(ENGLISH, False), (GERMAN * 3, False)]
+    for r in language.identify(spark.createDataFrame(rows, "text string, odd boolean"), model).collect():
+        assert r["rejected"] == r["odd"], r
+
+
 @pytest.mark.parametrize("block", [7, 1024])
 def test_mix_meets_its_targets(docs, empty, block):
     found = mixing.mix_report(docs, block_words=block).collect()

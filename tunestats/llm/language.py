@@ -4,14 +4,15 @@ A text is a normalised TF-IDF vector of its character n-grams.  Each language
 has several centroids, found by spherical k-means over a bounded sample of
 labelled documents, so that its different kinds of text each have one near.
 A text takes the language of the centroid with the largest cosine, and is
-rejected if even that one is too far away.
+rejected if that cosine is unusually small for texts of this language that have
+about as many letters: short texts are less like their language than long ones.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,16 @@ NGRAMS = (1, 2, 3)
 #: Labelled documents that a model is fitted on, shared out over the languages.
 SAMPLE_DOCUMENTS = 3000
 CENTROIDS = 4
-#: A text is rejected if it is less similar than this share of the least
-#: similarity found among the sample.
-REJECT_SHARE = 0.25
+#: Share of a language's sample that a centroid stands for at least; odd texts get none.
+LEAST_CLUSTER = 0.01
+#: Texts are compared with the similarity that this share of their language's
+#: sample stays below, among texts and beginnings of texts of about their size.
+REJECT_QUANTILE = 0.01
+#: What is left of that similarity as the limit: texts outside a sample are less like it.
+OUTSIDE_SHARE = 0.8
+#: Sample texts are also cut to 1, 2, 4, ... characters, up to this power of two.
+LONGEST_CUT = 12
+SIZE_CLASSES = LONGEST_CUT + 1
 
 _LETTER = re.compile(r"[^\W\d_]")
 _BLOCK = 256
@@ -39,12 +47,16 @@ _LETTER_BYTES = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in ran
 
 @dataclass(frozen=True)
 class CentroidModel:
-    """Centroids (unit rows) of ``languages`` over hashed n-grams."""
+    """Centroids (unit rows) of ``languages`` over hashed n-grams.
+
+    ``least_similarity`` has a row for each centroid and a column for each size
+    of text, as ``_size_class`` numbers them.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     idf: np.ndarray
-    least_similarity: float
+    least_similarity: np.ndarray
 
 
 def ngram_counts(text: str) -> np.ndarray:
@@ -65,13 +77,25 @@ def ngram_counts(text: str) -> np.ndarray:
     return counts
 
 
-def _vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors, a row for each text."""
-    counts = np.array([ngram_counts(text) for text in texts], dtype=np.float32).reshape(-1, DIMENSIONS)
+def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Unit TF-IDF vectors of rows of n-gram counts."""
     weighted = np.sqrt(counts) * idf
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
 
+def _size_class(counts: np.ndarray) -> np.ndarray:
+    """The binary logarithm of each row's number of n-grams, rounded down."""
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int).clip(0, SIZE_CLASSES - 1)
+
+
+def _nearest(texts: list[str], model: CentroidModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest centroid of each text, the cosine to it, and the text's size class."""
+    counts = np.array([ngram_counts(text) for text in texts], dtype=np.float32).reshape(-1, DIMENSIONS)
+    cosines = _vectors(counts, model.idf) @ model.centroids.T
+    best = cosines.argmax(axis=1)
+    return best, cosines[np.arange(len(best)), best].astype(float).clip(0, 1), _size_class(counts)
+
+
 def _spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     """At most k unit centroids, started from vectors far from each other."""
     centroids = [vectors.mean(axis=0)]
@@ -82,7 +106,40 @@ def _spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarr
         nearest = (vectors @ found.T).argmax(axis=1)
         found = np.array([vectors[nearest == i].mean(axis=0) for i in np.unique(nearest)])
         found /= np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
-    return found
+    sizes = np.bincount((vectors @ found.T).argmax(axis=1), minlength=len(found))
+    return found[sizes >= LEAST_CLUSTER * len(vectors)]
+
+
+def _least_similarities(sample: DataFrame, model: CentroidModel) -> np.ndarray:
+    """The model's ``least_similarity``, from the whole texts of ``sample`` and their beginnings.
+
+    A size that a language has no text of takes the limit of the next smaller one.
+    """
+
+    def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for at in range(0, len(texts), _BLOCK):
+                some = texts.iloc[at : at + _BLOCK]
+                _, score, size = _nearest(some.tolist(), model)
+                readable = [bool(_LETTER.search(text)) for text in some]
+                yield pd.DataFrame({"score": score, "size": np.where(readable, size, -1)})
+
+    lengths = F.array(*(F.lit(1 << k) for k in range(LONGEST_CUT + 1)), F.length("text"))
+    cuts = F.array_distinct(F.transform(lengths, lambda n: F.substring(F.col("text"), F.lit(1), n)))
+    limits = (
+        sample.select("lang", F.explode(cuts).alias("text"))
+        .select("lang", F.pandas_udf(measured, "score double, size int")("text").alias("m"))
+        .where("m.size >= 0")
+        .groupBy("lang", "m.size")
+        .agg(F.percentile_approx("m.score", F.lit(REJECT_QUANTILE)).alias("least"))
+        .collect()
+    )
+    least = {(row["lang"], row["size"]): OUTSIDE_SHARE * row["least"] for row in limits}
+    table = np.zeros((len(model.languages), SIZE_CLASSES))
+    for i, lang in enumerate(model.languages):
+        for size in range(SIZE_CLASSES):
+            table[i, size] = least.get((lang, size), table[i, size - 1] if size else 0.0)
+    return table
 
 
 def fit_centroids(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> CentroidModel:
@@ -111,11 +168,10 @@ def fit_centroids(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         .sort_values(["lang", "counts"])
     )
     if found.empty:
-        return CentroidModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), 1.0)
+        return CentroidModel([], np.zeros((0, DIMENSIONS)), np.ones(DIMENSIONS), np.zeros((0, SIZE_CLASSES)))
     counts = np.frombuffer(b"".join(found["counts"]), dtype="<u4").reshape(-1, DIMENSIONS).astype(np.float32)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors = np.sqrt(counts) * idf
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    vectors = _vectors(counts, idf)
     languages: list[str] = []
     centroids = []
     for lang in found["lang"].unique():
@@ -123,14 +179,16 @@ def fit_centroids(labelled: DataFrame, text_col: str = "text", lang_col: str = "
         languages += [lang] * len(own)
         centroids.append(own)
     every = np.concatenate(centroids).astype(np.float32)
-    return CentroidModel(languages, every, idf, REJECT_SHARE * float((vectors @ every.T).max(axis=1).min()))
+    model = CentroidModel(languages, every, idf, np.zeros((len(every), SIZE_CLASSES)))
+    return replace(model, least_similarity=_least_similarities(sample, model))
 
 
 def identify(docs: DataFrame, model: CentroidModel, text_col: str = "text") -> DataFrame:
     """``docs`` with the columns lang_pred, score and rejected added.
 
     lang_pred is the language of the nearest centroid and score the cosine to
-    it.  rejected is true if that cosine is below the model's least similarity.
+    it.  rejected is true if that cosine is below the model's least similarity for
+    the language and the size of the text.
     A text that is null, empty or without a letter is ``und`` with score 0 and
     rejected, and so is every text if the model has no language.  Columns of
     ``docs`` with the added names are replaced.
@@ -143,12 +201,10 @@ def identify(docs: DataFrame, model: CentroidModel, text_col: str = "text") -> D
             rows = np.flatnonzero(readable) if model.languages else np.array([], dtype=int)
             for at in range(0, len(rows), _BLOCK):
                 block = rows[at : at + _BLOCK]
-                cosines = _vectors([texts.iat[i] for i in block], model.idf) @ model.centroids.T
-                best = cosines.argmax(axis=1)
-                score = cosines[np.arange(len(block)), best].astype(float).clip(0, 1)
+                best, score, size = _nearest([texts.iat[i] for i in block], model)
                 out.iloc[block, 0] = [model.languages[i] for i in best]
                 out.iloc[block, 1] = score
-                out.iloc[block, 2] = score < model.least_similarity
+                out.iloc[block, 2] = score < model.least_similarity[best, size]
             yield out
 
     found = F.pandas_udf(nearest, "lang string, score double, rejected boolean")(F.col(text_col))
