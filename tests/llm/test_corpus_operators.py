@@ -225,6 +225,19 @@ def test_repeated_lines_are_cut_once(spark, docs, empty):
     assert lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeats_inside_lines_and_over_short_lines_are_cut(spark):
+    passage = " ".join(f"Part {i} of it has six words." for i in range(8))
+    verse = "".join(f"verse {i} is short\n" for i in range(7))
+    notice = "All rights stay with us. Thank you."
+    rows = [(1, f"One begins. {passage} One ends."), (2, f"Two begins here. {passage} Two ends."), (3, f"three\n{verse}end"), (4, f"four\n{verse}last")]
+    rows += [(10 + i, f"own{i}\n{notice}\nmore{i}") for i in range(10)] + [(30, "Again. " * 50), (31, "Rare but short line here."), (32, "Rare but short line here.")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = {r["doc_id"]: r["text"] for r in found}
+    changed = {2: "Two begins here. Two ends.", 4: "four\nlast", 30: "Again. " * 20}
+    changed |= {10 + i: f"own{i}\nmore{i}" for i in range(1, 10)}
+    assert texts == dict(rows) | changed
+
+
 def test_classifier_chain_on_held_out_rows(spark, docs, empty):
     # Made-up labels: "zork" marks bad texts, and "grumf" toxic ones among them.
     rng = np.random.default_rng(2)
