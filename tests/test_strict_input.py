@@ -5,11 +5,12 @@ All listens are made up for the tests.
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
 from tunestats.operators import sketches
-from tunestats.plans import jobs
+from tunestats.plans import etl, jobs
 from tunestats.sources import landing, log
 
 
@@ -43,6 +44,72 @@ def test_metadata_of_the_log_must_be_one_object(spark):
     assert [r["artist_name"] for r in log.flatten_log(rows).collect()] == ["A", *[None] * 7]
 
 
+# Metadata that is not one JSON object, or that repeats a key, with the artist it gives.
+ODD_METADATA = [
+    ('{"artist_name":"A"}', "A"),
+    ('"{\\"artist_name\\":\\"A\\"}"', None),
+    ('{"artist_name":"A","artist_name":"B"}', "B"),
+    ('{"artist_name":"A","additional_info":[1]}', "A"),
+    ('[{"artist_name":"A"}]', None),
+    ('{"artist_name":12345678901234567890123}', "12345678901234567890123"),
+    ("7", None),
+    ("null", None),
+]
+
+
+def _odd_lines(spark):
+    rows = [
+        ("f", i, f'{{"listened_at":1551441600,"recording_msid":"{i}","user_name":"u","track_metadata":{text}}}')
+        for i, (text, _) in enumerate(ODD_METADATA)
+    ]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+def _artists(df) -> dict:
+    return {int(r["recording_msid"]): r["artist_name"] for r in df.collect()}
+
+
+def test_odd_metadata_gives_the_same_through_every_load(spark, tmp_path):
+    expected = {i: artist for i, (_, artist) in enumerate(ODD_METADATA)}
+    lines = _odd_lines(spark)
+    assert _artists(landing.flat_listens(landing.classify_lines(lines))) == expected
+    for strict in (False, True):
+        assert _artists(etl.staged_listens(etl.stage_landing(lines, str(tmp_path), strict))) == expected
+    stored = etl.load_landing_star_schema(lines, f"{tmp_path}/star", str(tmp_path)).tables
+    names = {r["artist_name"] for r in spark.read.parquet(stored["artists"]).collect()}
+    assert names == set(expected.values())
+    log_rows = spark.createDataFrame(
+        [(1, str(i), "u", text) for i, (text, _) in enumerate(ODD_METADATA)],
+        "listened_at long, recording_msid string, user_name string, track_metadata string",
+    )
+    assert _artists(log.flatten_log(log_rows)) == expected
+    scanned = {int(r["recording_msid"]): r["track_metadata"] for r in landing.scan_ndjson(lines).collect()}
+    assert {i: t and json.loads(t) for i, t in scanned.items()} == {
+        i: json.loads(text) for i, (text, _) in enumerate(ODD_METADATA)
+    }
+
+
+def test_text_cut_from_a_larger_object_is_refused(spark):
+    """A sender that cuts one piece too many leaves keys of the outer object behind."""
+    rest = [',"foo":1', '],"x":[2', '],[{}', ']],"x":[[1', '],[{}]]', '],[{"_end":"1"}]]']
+    rows = spark.createDataFrame(
+        [(1, "r", "u", f'{{"artist_name":"A"}}{r}') for r in rest],
+        "listened_at long, recording_msid string, user_name string, track_metadata string",
+    )
+    assert {r["artist_name"] for r in log.flatten_log(rows).collect()} == {None}
+    texts = [start + r for r in rest for start in (_listen("u"), f"[{_listen('u')}]")]
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_name string, line_no long, line string")
+    assert {r["status"] for r in landing.classify_lines(lines).collect()} == {"malformed"}
+
+
+def test_a_malformed_line_stops_a_strict_load_before_anything_is_stored(spark, tmp_path):
+    lines = _odd_lines(spark).union(spark.createDataFrame([("g", 5, "{'listened_at': 1}")], "a string, b long, c string"))
+    for load in (etl.load_landing_star_schema, etl.load_landing_album_model):
+        with pytest.raises(landing.MalformedInputError, match="^malformed landing line g:5: invalid JSON"):
+            load(lines, f"{tmp_path}/tables", f"{tmp_path}/staging")
+    assert not (tmp_path / "tables").exists()
+
+
 def test_streams_read_a_table_of_several_files(spark, data_root, tmp_path):
     table = spark.read.parquet(f"{data_root}/sf0.001/listen_log.parquet")
     table.repartition(3).write.parquet(f"{tmp_path}/listen_log.parquet")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestats.schemas import RAW_LISTEN, TRACK_METADATA
 
 # Options for every JSON parse in the package.  PERMISSIVE turns an invalid
 # document into NULL instead of failing the task; validation decides later
@@ -35,49 +34,63 @@ JSON_WHITESPACE = " \t\n\r"
 
 BLANK = r"^\s*$"
 
+# Field that marks the end of a wrapped text; see ``with_objects``.
+END_MARK = "_end"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_parsed(df: DataFrame, parsed: Column, name: str, drop: tuple[str, ...] = ()) -> DataFrame:
-    """Add a parsed value as column ``name``, computed exactly once per row.
-
-    Catalyst pushes filters down through projections by substituting the
-    projected expression into the predicate, so a filter on anything
-    derived from a parsed column would repeat the parse once per reference.
-    Produced as the output of a one-element ``explode``, the value is a
-    generator output: filters stay above it and the parse runs once.
-    Columns in ``drop`` (such as the parsed text) are left out in the same
-    step, so they are not carried through the generator.
+def with_objects(
+    df: DataFrame,
+    text: str | Column,
+    kind: T.StructType,
+    name: str,
+    allow_array: bool = False,
+    drop: tuple[str, ...] = (),
+) -> DataFrame:
+    """Add column ``name``: the JSON objects that make up a whole text, as structs of ``kind``.
+
+    One object gives an array of one; with ``allow_array`` an array of objects
+    gives its elements.  Anything else is NULL, and so is an object that other
+    text follows: the JSON reader stops after the first complete value, so the
+    text is read as the first of two inner arrays, and counts only if there are
+    exactly two and the second holds a hash of the text.
+
+    The parse runs once per row.  Catalyst pushes filters down through
+    projections by substituting the projected expression, which would repeat
+    the parse for each reference; filters stay above the output of ``explode``.
+    Columns in ``drop`` (such as the parsed text) are not carried through it.
     """
     kept = [c for c in df.columns if c not in drop]
-    return df.select(*kept, F.explode(F.array(parsed)).alias(name))
-
-
-def _only_value(text: Column, kind: T.DataType) -> Column:
-    """The one JSON value that makes up the whole text, NULL for anything else.
-
-    The JSON reader stops after the first complete value and ignores what
-    follows.  So the text is read as the first field of an object, and counts
-    only if the field after it is found.
-    """
-    whole = T.StructType([T.StructField("value", kind), T.StructField("end", T.IntegerType())])
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), whole, JSON_OPTIONS)
-    return F.transform(F.array(parsed), lambda p: F.when(p["end"] == 1, p["value"]))[0]
-
-
-def parse_listen_array(line: str | Column) -> Column:
-    """Parse a landing line into an array of raw listen structs.
-
-    A single object becomes a one-element array; an array of objects keeps
-    its elements; anything else, text after the first value included, is NULL.
-    """
-    text = _col(line)
-    is_array = F.startswith(F.btrim(text, F.lit(JSON_WHITESPACE)), F.lit("["))
-    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    values = _only_value(listed, T.ArrayType(RAW_LISTEN))
-    return F.transform(F.array(values), lambda v: F.when(is_array | (F.size(v) == 1), v))[0]
+    text = _col(text)
+    mark = F.xxhash64(text).cast("string")
+    listed = F.lit(False)
+    if allow_array:
+        listed = F.startswith(F.btrim(text, F.lit(JSON_WHITESPACE)), F.lit("["))
+    inner = F.when(listed, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    marked = T.StructType([*kind.fields, T.StructField(END_MARK, T.StringType())])
+    parsed = F.from_json(
+        F.concat(F.lit("["), inner, F.lit(f',[{{"{END_MARK}":"'), mark, F.lit('"}]]')),
+        T.ArrayType(T.ArrayType(marked)),
+        JSON_OPTIONS,
+    )
+    once = df.select(
+        *kept,
+        F.explode(
+            F.array(F.struct(parsed.alias("parts"), mark.alias("mark"), listed.alias("listed")))
+        ).alias(name),
+    )
+    parts = F.col(name)["parts"]
+    values = F.get(parts, F.lit(0))
+    end = F.get(F.get(parts, F.lit(1)), F.lit(0))[END_MARK]
+    whole = (
+        (F.size(parts) == 2)
+        & (F.col(name)["listed"] | (F.size(values) == 1))
+        & (end == F.col(name)["mark"])
+    )
+    return once.select(*kept, F.when(whole, values).alias(name))
 
 
 def json_text(value: Column) -> Column:
@@ -88,11 +101,3 @@ def json_text(value: Column) -> Column:
 def valid_listen_time(text: Column) -> Column:
     """Raw ``listened_at`` text is NULL or an integer that fits a bigint."""
     return text.isNull() | (text.rlike(INTEGER_TEXT) & text.try_cast("long").isNotNull())
-
-
-def metadata_struct(track_metadata: str | Column) -> Column:
-    """Parsed metadata as one struct column (parse once, read many fields).
-
-    NULL unless the whole text is one JSON object.
-    """
-    return _only_value(_col(track_metadata), TRACK_METADATA)

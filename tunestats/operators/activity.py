@@ -176,7 +176,7 @@ def join_qualified_users(user_days: DataFrame, users: DataFrame) -> DataFrame:
 
 def qualified_user_days(listens: DataFrame, min_days: int = 7) -> DataFrame:
     """The active days (NULL date included) of qualified users only."""
-    return _qualified_days(listens, min_days)
+    return join_qualified_users(user_active_days(listens), users_with_min_days(listens, min_days))
 
 
 def qualified_user_days_sql(min_days: int = 7) -> str:

@@ -18,9 +18,11 @@ Target semantics:
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,16 @@ from tunestats.schemas import (
     FLAT_COLUMNS,
     LISTEN_COLUMNS,
 )
-from tunestats.sources.landing import MALFORMED, OK, MalformedInputError, classify_lines
-from tunestats.sources.log import flatten_log, flatten_metadata
+from tunestats.sources.landing import (
+    MALFORMED,
+    MALFORMED_LINE,
+    OK,
+    MalformedInputError,
+    classify_lines,
+    listen_fields,
+    refuse_malformed,
+)
+from tunestats.sources.log import flatten_log
 from tunestats.sources.tables import (
     IncompleteTargetError,
     TargetExistsError,
@@ -68,14 +78,17 @@ def _table_paths(target_dir: str, names) -> dict[str, str]:
     return {name: f"{target_dir.rstrip('/')}/{name}" for name in names}
 
 
-def stage_landing(lines: DataFrame, staging_dir: str) -> DataFrame:
+def stage_landing(lines: DataFrame, staging_dir: str, strict: bool = False) -> DataFrame:
     """Classify, explode and flatten landing lines once; store and read back.
 
     One row per listen of a well-formed line (``_pos`` its index in the
     line), one row per well-formed empty array (``_pos`` NULL), and one row
-    per malformed line carrying its text and reason.
+    per malformed line carrying its text and reason.  With ``strict`` the
+    first malformed line stops the write and raises ``MalformedInputError``.
     """
     classified = classify_lines(lines).where(F.col("status") != F.lit("blank"))
+    if strict:
+        classified = refuse_malformed(classified)
     exploded = classified.select(
         "file_name",
         "line_no",
@@ -85,20 +98,17 @@ def stage_landing(lines: DataFrame, staging_dir: str) -> DataFrame:
         "listen_count",
         F.posexplode_outer("listens").alias("_pos", "_l"),
     )
-    raw = exploded.select(
-        "file_name",
-        "line_no",
-        "status",
-        "reason",
-        "line",
-        "listen_count",
-        "_pos",
-        F.col("_l.listened_at").try_cast("long").alias("listened_at"),
-        F.col("_l.recording_msid").alias("recording_msid"),
-        F.col("_l.user_name").alias("user_name"),
-        F.col("_l.track_metadata").alias("track_metadata"),
+    flat = exploded.select(
+        "file_name", "line_no", "status", "reason", "line", "listen_count", "_pos",
+        *listen_fields(F.col("_l")),
     )
-    return stage(flatten_metadata(raw), _staging_path(staging_dir, "landing"))
+    try:
+        return stage(flat, _staging_path(staging_dir, "landing"))
+    except PySparkException as error:
+        found = re.search(f"{MALFORMED_LINE} .*", str(error))
+        if found is None:
+            raise
+        raise MalformedInputError(found.group()) from error
 
 
 def staged_listens(staged: DataFrame) -> DataFrame:
@@ -144,16 +154,6 @@ def line_counts(staged: DataFrame) -> dict[str, int]:
     return {"loaded_lines": int(row["loaded"] or 0), "quarantined_lines": int(row["quarantined"] or 0)}
 
 
-def _raise_if_malformed(staged: DataFrame) -> None:
-    bad = staged.where(F.col("status") == F.lit(MALFORMED)).select(
-        "file_name", "line_no", "reason"
-    ).first()
-    if bad is not None:
-        raise MalformedInputError(
-            f"malformed landing line {bad['file_name']}:{bad['line_no']}: {bad['reason']}"
-        )
-
-
 def star_schema_outputs(flat: DataFrame) -> dict[str, DataFrame]:
     """The fact and the four dimensions of flattened listens."""
     outputs = {"listens": flat.select(*LISTEN_COLUMNS)}
@@ -207,8 +207,7 @@ def load_landing_star_schema(lines: DataFrame, target_dir: str, staging_dir: str
 
     Nothing is written to the targets when a line is malformed.
     """
-    staged = stage_landing(lines, staging_dir)
-    _raise_if_malformed(staged)
+    staged = stage_landing(lines, staging_dir, strict=True)
     paths, written = _store_if_absent(star_schema_outputs(staged_listens(staged)), target_dir)
     spark = lines.sparkSession
     return LoadResult(spark.read.parquet(paths["listens"]), paths, written)
@@ -217,8 +216,7 @@ def load_landing_star_schema(lines: DataFrame, target_dir: str, staging_dir: str
 def load_landing_album_model(lines: DataFrame, target_dir: str, staging_dir: str) -> LoadResult:
     """Landing lines to the album-centred model; fails on a malformed line or
     on any existing target."""
-    staged = stage_landing(lines, staging_dir)
-    _raise_if_malformed(staged)
+    staged = stage_landing(lines, staging_dir, strict=True)
     paths, written = _store_new(album_model_outputs(staged_listens(staged)), target_dir)
     spark = lines.sparkSession
     return LoadResult(spark.read.parquet(paths["listens"]), paths, written)

@@ -58,19 +58,6 @@ LANDING_LINES = T.StructType(
     ]
 )
 
-# One listen object of a landing line.  Names and times are declared as text:
-# the JSON reader then hands numbers over as their literal text, and the type
-# rules (integer times, numbers as names) are applied by our own expressions in
-# ``tunestats.functions.json``.  The metadata keeps its JSON value of any type.
-RAW_LISTEN = T.StructType(
-    [
-        T.StructField("listened_at", _S),
-        T.StructField("recording_msid", _S),
-        T.StructField("user_name", _S),
-        T.StructField("track_metadata", T.VariantType()),
-    ]
-)
-
 ADDITIONAL_INFO = T.StructType(
     [
         T.StructField("release_msid", _S),
@@ -89,6 +76,24 @@ TRACK_METADATA = T.StructType(
     ]
 )
 
+# One listen object of a landing line.  Names and times are declared as text:
+# the JSON reader then hands numbers over as their literal text, and the type
+# rules (integer times, numbers as names) are applied by our own expressions in
+# ``tunestats.functions.json``.
+RAW_LISTEN = T.StructType(
+    [
+        T.StructField("listened_at", _S),
+        T.StructField("recording_msid", _S),
+        T.StructField("user_name", _S),
+        T.StructField("track_metadata", TRACK_METADATA),
+    ]
+)
+
+# The same with the metadata kept as a document: a JSON value of any type.
+LISTEN_DOCUMENT = T.StructType(
+    [*RAW_LISTEN.fields[:3], T.StructField("track_metadata", T.VariantType())]
+)
+
 # Dimension tables by name, with their columns.
 DIMENSIONS = {
     "users": ["user_name"],

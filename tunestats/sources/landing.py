@@ -20,23 +20,21 @@ keys, top-level names included, are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tunestats.functions.json import (
-    BLANK,
-    json_text,
-    parse_listen_array,
-    valid_listen_time,
-    with_parsed,
-)
-from tunestats.schemas import FLAT_COLUMNS
-from tunestats.sources.log import flatten_metadata
+from tunestats.functions.json import BLANK, json_text, valid_listen_time, with_objects
+from tunestats.schemas import FLAT_COLUMNS, LISTEN_DOCUMENT, RAW_LISTEN
+from tunestats.sources.log import metadata_fields
 
 OK = "ok"
 MALFORMED = "malformed"
 QUARANTINED = "quarantined"
 
+# How the message about a malformed line begins.
+MALFORMED_LINE = "malformed landing line"
+
 
 class MalformedInputError(ValueError):
     """Raised by fail-fast loads when a landing line is malformed."""
@@ -87,16 +85,16 @@ def read_landing_lines(spark: SparkSession, path: str, base: str | None = None)
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, listen: T.StructType = RAW_LISTEN) -> DataFrame:
     """Parse every line once and label it.
 
     Adds ``status`` ('blank', 'ok' or 'malformed'), ``reason`` (NULL unless
-    malformed), ``listens`` (the parsed array, NULL unless ok) and
+    malformed), ``listens`` (an array of ``listen`` structs, NULL unless ok) and
     ``listen_count``.  The reason's extra validity check runs only on lines
     already found malformed, and the parse runs once per line however the
     result is filtered afterwards.
     """
-    parsed = with_parsed(lines, parse_listen_array(F.col("line")), "_arr")
+    parsed = with_objects(lines, "line", listen, "_arr", allow_array=True)
     a = F.col("_arr")
     blank = F.col("line").rlike(BLANK)
     # One pass over the listens of a well-formed line; the finer reason is
@@ -127,29 +125,49 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_listens(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One raw listen per listen object of the well-formed lines.
+def refuse_malformed(classified: DataFrame) -> DataFrame:
+    """Classified lines whose ``listens`` raise for a malformed line.
 
-    Columns: ``keep`` (for example file_name, line_no), ``listened_at``
-    (bigint), ``recording_msid``, ``user_name``, ``track_metadata`` (JSON text).
+    The check is part of the array, so it runs wherever the listens are read,
+    however the result is filtered or projected later, and the job stops as
+    soon as any task meets a bad line, with no separate pass.
     """
-    ok = classified.where(F.col("status") == F.lit(OK))
-    exploded = ok.select(*keep, F.posexplode("listens").alias("_pos", "_l"))
-    return exploded.select(
-        *keep,
-        *(["_pos"] if keep else []),
-        F.col("_l.listened_at").try_cast("long").alias("listened_at"),
-        F.col("_l.recording_msid").alias("recording_msid"),
-        F.col("_l.user_name").alias("user_name"),
-        json_text(F.col("_l.track_metadata")).alias("track_metadata"),
+    message = F.concat(
+        F.lit(f"{MALFORMED_LINE} "),
+        F.col("file_name"),
+        F.lit(":"),
+        F.col("line_no").cast("string"),
+        F.lit(": "),
+        F.col("reason"),
+    )
+    return classified.withColumn(
+        "listens",
+        F.when(F.col("status") == F.lit(MALFORMED), F.raise_error(message)).otherwise(
+            F.col("listens")
+        ),
     )
 
 
+def listen_fields(listen: Column) -> list[Column]:
+    """The eight flat columns of a parsed listen struct."""
+    return [
+        listen["listened_at"].try_cast("long").alias("listened_at"),
+        listen["recording_msid"].alias("recording_msid"),
+        listen["user_name"].alias("user_name"),
+        *metadata_fields(listen["track_metadata"]),
+    ]
+
+
 def flat_listens(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Flattened listens (eight columns, plus ``keep``) of the well-formed lines."""
-    raw = raw_listens(classified, keep)
-    extra = [*keep, "_pos"] if keep else []
-    return flatten_metadata(raw).select(*extra, *FLAT_COLUMNS)
+    """Flattened listens of the well-formed lines: eight columns.
+
+    With ``keep`` (for example file_name, line_no) these columns come first,
+    then ``_pos``, the listen's index in its line.
+    """
+    ok = classified.where(F.col("status") == F.lit(OK))
+    listens = ok.select(*keep, F.posexplode("listens").alias("_pos", "_l"))
+    flat = listens.select(*keep, "_pos", *listen_fields(F.col("_l")))
+    return flat.select(*([*keep, "_pos"] if keep else []), *FLAT_COLUMNS)
 
 
 def scan_ndjson(lines: DataFrame) -> DataFrame:
@@ -158,29 +176,25 @@ def scan_ndjson(lines: DataFrame) -> DataFrame:
     One row per listen: listened_at, recording_msid, user_name and
     track_metadata as JSON text.  Repeats are kept.
 
-    The check is part of the array that the explode consumes: a malformed
-    line raises instead of yielding its array, so the check runs for every
-    line however the result is filtered or projected later, and the job
-    fails as soon as any task meets a bad line, with no separate pass.
+    Spark's type for a JSON value of any kind refuses an object that repeats a
+    key.  Lines with a listen that seems to have no metadata are therefore read
+    again with the metadata as text, in which such an object stays whole.
     """
-    classified = classify_lines(lines)
-    message = F.concat(
-        F.lit("malformed landing line "),
-        F.col("file_name"),
-        F.lit(":"),
-        F.col("line_no").cast("string"),
-        F.lit(": "),
-        F.col("reason"),
-    )
-    checked = F.when(F.col("status") == F.lit(MALFORMED), F.raise_error(message)).otherwise(
-        F.col("listens")
+    checked = refuse_malformed(classify_lines(lines, LISTEN_DOCUMENT))
+    missing = F.exists("listens", lambda x: x["track_metadata"].isNull())
+    as_text = T.StructType([T.StructField("track_metadata", T.StringType())])
+    both = with_objects(
+        checked.withColumn("_again", F.when(missing, F.col("line"))),
+        "_again", as_text, "_texts", allow_array=True, drop=("line", "_again"),
     )
-    exploded = classified.select(F.explode(checked).alias("_l"))
+    exploded = both.select("_texts", F.posexplode("listens").alias("_pos", "_l"))
     return exploded.select(
         F.col("_l.listened_at").try_cast("long").alias("listened_at"),
         F.col("_l.recording_msid").alias("recording_msid"),
         F.col("_l.user_name").alias("user_name"),
-        json_text(F.col("_l.track_metadata")).alias("track_metadata"),
+        F.coalesce(
+            json_text(F.col("_l.track_metadata")), F.get("_texts", F.col("_pos"))["track_metadata"]
+        ).alias("track_metadata"),
     )
 
 

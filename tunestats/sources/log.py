@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunestats.functions.json import metadata_struct, with_parsed
-from tunestats.schemas import FLAT_COLUMNS, LISTEN_COLUMNS
+from tunestats.functions.json import with_objects
+from tunestats.schemas import FLAT_COLUMNS, LISTEN_COLUMNS, TRACK_METADATA
+
+
+def metadata_fields(metadata: Column) -> list[Column]:
+    """The five dimension fields of a parsed metadata struct."""
+    return [
+        metadata["additional_info"]["release_msid"].alias("album_msid"),
+        metadata["additional_info"]["artist_msid"].alias("artist_msid"),
+        metadata["artist_name"].alias("artist_name"),
+        metadata["track_name"].alias("track_name"),
+        metadata["release_name"].alias("album_name"),
+    ]
 
 
 def flatten_metadata(
@@ -20,17 +31,9 @@ def flatten_metadata(
     same parse.
     """
     keep = [c for c in df.columns if c != metadata_col]
-    parsed = with_parsed(df, metadata_struct(metadata_col), "_meta", drop=(metadata_col,))
+    parsed = with_objects(df, metadata_col, TRACK_METADATA, "_meta", drop=(metadata_col,))
     flag = [F.col("_meta").isNotNull().alias(object_flag)] if object_flag else []
-    return parsed.select(
-        *keep,
-        *flag,
-        F.col("_meta.additional_info.release_msid").alias("album_msid"),
-        F.col("_meta.additional_info.artist_msid").alias("artist_msid"),
-        F.col("_meta.artist_name").alias("artist_name"),
-        F.col("_meta.track_name").alias("track_name"),
-        F.col("_meta.release_name").alias("album_name"),
-    )
+    return parsed.select(*keep, *flag, *metadata_fields(F.get("_meta", F.lit(0))))
 
 
 def flatten_log(log: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ from tunestats.operators.quality import late_arrivals
 from tunestats.plans.maintenance import merge_into_stored_dimension
 from tunestats.plans.reports import daily_active_users, first_song_key
 from tunestats.schemas import DIMENSIONS, IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTEN_LOG
-from tunestats.sources.landing import MALFORMED, OK, classify_lines
-from tunestats.sources.log import flatten_log, flatten_metadata
+from tunestats.sources.landing import MALFORMED, OK, classify_lines, listen_fields
+from tunestats.sources.log import flatten_log
 from tunestats.sources.tables import current_version, path_exists, write_version
 
 BATCH_COLUMN = "_batch"
@@ -443,19 +443,15 @@ def incremental_landing_load(
         F.when(F.col("status") == F.lit(MALFORMED), F.col("line")).alias("line"),
         F.explode_outer(F.when(F.col("status") == F.lit(OK), F.col("listens"))).alias("_l"),
     )
-    raw = exploded.where(
+    flat = exploded.where(
         (F.col("status") == F.lit(MALFORMED)) | F.col("_l").isNotNull()
     ).select(
         F.when(F.col("status") == F.lit(OK), F.lit("listen")).otherwise(F.lit("quarantine")).alias(
             LOADED_KIND
         ),
         "file_name", "line_no", "line", "reason",
-        F.col("_l.listened_at").try_cast("long").alias("listened_at"),
-        F.col("_l.recording_msid").alias("recording_msid"),
-        F.col("_l.user_name").alias("user_name"),
-        F.col("_l.track_metadata").alias("track_metadata"),
+        *listen_fields(F.col("_l")),
     )
-    flat = flatten_metadata(raw)
     out = flat.select(LOADED_KIND, "file_name", "line_no", "line", "reason", *LISTEN_COLUMNS)
     return _append_files(out, out_dir, checkpoint, trigger, partition_by=[LOADED_KIND])
 
