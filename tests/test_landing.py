@@ -102,6 +102,7 @@ def test_quarantine_load(spark, lines, tmp_path):
     result = etl.load_landing_with_quarantine(
         lines, str(tmp_path / "tables"), str(tmp_path / "staging"))
     assert result.counts == {"loaded_lines": 6, "quarantined_lines": 7}
+    assert spark.read.parquet(result.tables["line_counts"]).first().asDict() == result.counts
     assert result.fact.count() == 6
     quarantine = spark.read.parquet(result.tables["quarantine"])
     assert {r.line_no for r in quarantine.collect()} == MALFORMED

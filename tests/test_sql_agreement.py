@@ -10,7 +10,7 @@ import pytest
 
 from conftest import duck_rows, rows_of
 from tunestats.operators import activity, dimensions, habits, quality
-from tunestats.plans import jobs, maintenance, reports
+from tunestats.plans import constrained, etl, jobs, maintenance, reports
 from tunestats.sources import landing
 from tunestats.sources import log as log_source
 from tunestats.sources import tables
@@ -53,6 +53,8 @@ CASES = [
     ("quarantine_bad_lines", landing.LANDING_STATUS_SQL),
     ("etl_star_schema_quarantine", landing.LANDING_FACT_SQL),
     ("etl_from_log", log_source.FACT_FROM_LOG_SQL),
+    ("etl_constrained_model", constrained.CONSTRAINED_LISTENS_SQL),
+    ("erase_users", etl.erase_users_sql()),
     ("resume_interrupted_load", log_source.FACT_FROM_LOG_SQL),
     ("write_if_absent", tables.STORED_FACT_SQL),
     ("write_new_table", tables.STORED_FACT_SQL),

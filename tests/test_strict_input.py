@@ -126,6 +126,11 @@ def test_top_users_among_many_light_ones(spark):
     assert 5000 - 25000 / 2001 <= found[0]["estimated_listens"] <= 5000
 
 
+def test_more_top_users_than_the_usual_number_of_counters(spark):
+    users = spark.range(3000).coalesce(1).select(F.col("id").cast("string").alias("user_name"))
+    assert sketches.approx_top_users(users, k=2500).count() == 2500
+
+
 def test_load_files_by_path_then_report_and_query(spark, tmp_path):
     files = tmp_path / "files"
     files.mkdir()

@@ -92,8 +92,10 @@ def approx_top_users(listens: DataFrame, k: int = 10, counters: int = 2000) -> D
 
     Each task keeps at most ``counters`` candidates; summaries are summed per
     user after a shuffle and the top ``k`` taken.  Estimates never exceed the
-    true count and undercount by at most N / (counters + 1).
+    true count and undercount by at most N / (counters + 1).  With more than
+    ``counters`` users asked for, ``k`` candidates are kept.
     """
+    counters = max(counters, k)
 
     def summarize(batches):
         # One task's Misra-Gries summary.  Each Arrow batch is counted in

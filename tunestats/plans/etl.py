@@ -43,11 +43,12 @@ from tunestats.sources.landing import (
     listen_fields,
     refuse_malformed,
 )
-from tunestats.sources.log import flatten_log
+from tunestats.sources.log import FACT_FROM_LOG_SQL, flatten_log
 from tunestats.sources.tables import (
     IncompleteTargetError,
     TargetExistsError,
     read_versioned,
+    remove_staged,
     run_concurrently,
     stage,
     target_state,
@@ -142,16 +143,15 @@ def staged_status(staged: DataFrame) -> DataFrame:
     )
 
 
-def line_counts(staged: DataFrame) -> dict[str, int]:
-    """Numbers of loaded and quarantined lines (one small aggregate)."""
+def line_counts(staged: DataFrame) -> DataFrame:
+    """One row with the numbers of loaded and quarantined lines."""
     first_row_of_ok_line = (F.col("status") == F.lit(OK)) & (
         F.coalesce(F.col("_pos"), F.lit(0)) == F.lit(0)
     )
-    row = staged.agg(
-        F.sum(F.when(first_row_of_ok_line, 1).otherwise(0)).alias("loaded"),
-        F.sum(F.when(F.col("status") == F.lit(MALFORMED), 1).otherwise(0)).alias("quarantined"),
-    ).first()
-    return {"loaded_lines": int(row["loaded"] or 0), "quarantined_lines": int(row["quarantined"] or 0)}
+    return staged.agg(
+        F.count_if(first_row_of_ok_line).alias("loaded_lines"),
+        F.count_if(F.col("status") == F.lit(MALFORMED)).alias("quarantined_lines"),
+    )
 
 
 def star_schema_outputs(flat: DataFrame) -> dict[str, DataFrame]:
@@ -228,28 +228,67 @@ def load_landing_with_quarantine(
     """Landing lines to the star schema, setting malformed lines aside.
 
     Malformed lines go to the ``quarantine`` table with file, line number,
-    text and reason; all others load.  ``counts`` reports loaded and
-    quarantined lines.
+    text and reason; all others load.  The one-row table ``line_counts``, also
+    returned as ``counts``, reports loaded and quarantined lines.
     """
     staged = stage_landing(lines, staging_dir)
-    outputs = {"quarantine": staged_quarantine(staged)}
+    outputs = {"quarantine": staged_quarantine(staged), "line_counts": line_counts(staged)}
     outputs.update(star_schema_outputs(staged_listens(staged)))
-    done = run_concurrently(
-        lines.sparkSession,
-        {"store": lambda: _store_if_absent(outputs, target_dir), "counts": lambda: line_counts(staged)},
-    )
-    paths, written = done["store"]
+    paths, written = _store_if_absent(outputs, target_dir)
     spark = lines.sparkSession
-    return LoadResult(spark.read.parquet(paths["listens"]), paths, written, counts=done["counts"])
+    counts = spark.read.parquet(paths["line_counts"]).first().asDict()
+    return LoadResult(spark.read.parquet(paths["listens"]), paths, written, counts=counts)
 
 
 def load_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) -> LoadResult:
-    """The received log to the star schema, parsing the metadata once."""
-    flat = stage(flatten_log(log), _staging_path(staging_dir, "flat"))
-    paths, written = _store_if_absent(star_schema_outputs(flat), target_dir)
+    """The received log to the star schema, parsing the metadata once.
+
+    The staged copy of the log is removed once the tables are stored.
+    """
+    staging = _staging_path(staging_dir, "flat")
+    paths, written = _store_if_absent(star_schema_outputs(stage(flatten_log(log), staging)), target_dir)
+    remove_staged(log.sparkSession, staging)
     return LoadResult(log.sparkSession.read.parquet(paths["listens"]), paths, written)
 
 
+def erase_users(log: DataFrame, target_dir: str, staging_dir: str, users: list[str]) -> LoadResult:
+    """Erase accounts from the tables that ``load_log_star_schema`` stored.
+
+    Names are compared exactly, and listens without a user stay.  Listens and
+    users are the stored rows without those of the accounts.  The fact holds no
+    artist or album names, so which dimension rows only the accounts had is
+    read from the log without their listens.  Every table with something to
+    erase is written anew, so its files keep no trace; nothing is written if no
+    listed account has a listen.
+
+    A crash can leave a table half written, without Spark's commit marker.
+    The next run then builds it from the log.
+    """
+    spark = log.sparkSession
+    paths = _table_paths(target_dir, ["listens", *DIMENSIONS])
+    stays = F.coalesce(~F.col("user_name").isin(list(users)), F.lit(True))
+    complete = {name for name, path in paths.items() if target_state(spark, path) == "complete"}
+    if complete == set(paths):
+        stored_users = spark.read.parquet(paths["users"])
+        if stored_users.where(~stays).isEmpty() and spark.read.parquet(paths["listens"]).where(~stays).isEmpty():
+            return LoadResult(spark.read.parquet(paths["listens"]), paths)
+    staging = _staging_path(staging_dir, "kept")
+    flat = stage(flatten_log(log.where(stays)), f"{staging}/flat")
+    outputs = star_schema_outputs(flat)
+    # A table can't be overwritten while it is read, so its kept rows are staged.
+    for name in sorted({"listens", "users"} & complete):
+        outputs[name] = stage(spark.read.parquet(paths[name]).where(stays), f"{staging}/{name}")
+    run_concurrently(
+        spark,
+        {
+            name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
+            for name, df in outputs.items()
+        },
+    )
+    remove_staged(spark, staging)
+    return LoadResult(spark.read.parquet(paths["listens"]), paths, list(outputs))
+
+
 def resume_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) -> LoadResult:
     """Run or rerun the log load so every table ends complete, none doubled.
 
@@ -275,3 +314,9 @@ def resume_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) ->
 def read_model(spark, target_dir: str, names=("listens", *DIMENSIONS)) -> dict[str, DataFrame]:
     """Read stored tables of a load (plain folders) by name."""
     return {name: spark.read.parquet(path) for name, path in _table_paths(target_dir, names).items()}
+
+
+def erase_users_sql(users: tuple[str, ...] = ("loopwell_radio",)) -> str:
+    """DuckDB statement of the fact that ``erase_users`` leaves of ``listen_log``."""
+    names = ", ".join("'" + name.replace("'", "''") + "'" for name in users)
+    return f"SELECT * FROM ({FACT_FROM_LOG_SQL}) WHERE user_name IS NULL OR user_name NOT IN ({names})"

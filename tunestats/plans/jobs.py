@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestats.operators import activity, dimensions, habits, quality, sketches
-from tunestats.plans import etl, maintenance, reports
+from tunestats.plans import constrained, etl, maintenance, reports
 from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS, LISTEN_COLUMNS
 from tunestats.sources import landing, tables
 from tunestats.sources import log as log_source
@@ -353,6 +353,23 @@ def etl_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.load_log_star_schema(_log(spark, data_dir), f"{run}/tables", f"{run}/staging").fact
 
 
+def etl_constrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received log as a star schema with checked keys; every listen with its names."""
+    run = new_run_dir(spark, "etl_constrained_model")
+    stored = constrained.load_constrained_model(_log(spark, data_dir), f"{run}/tables", f"{run}/staging")
+    return constrained.with_names(stored)
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, *, users: tuple[str, ...] = ("loopwell_radio",)
+) -> DataFrame:
+    """Load the log, then erase accounts from all stored tables, as after a deletion request."""
+    run = new_run_dir(spark, "erase_users")
+    log = _log(spark, data_dir)
+    etl.load_log_star_schema(log, f"{run}/tables", f"{run}/staging")
+    return etl.erase_users(log, f"{run}/tables", f"{run}/staging", list(users)).fact
+
+
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log, then run the load again as a restart would: nothing doubles."""
     run = new_run_dir(spark, "resume_interrupted_load")
@@ -554,8 +571,10 @@ def upsert_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The table is one file or a folder of files; the wildcard finds both.
-    return log_stream.read_log_stream(spark, f"{table_path(data_dir, 'listen_log')}*")
+    # The table is one file or a folder of files.  File streams take a single file
+    # only by a pattern, so the last letter becomes one that matches just itself.
+    path = table_path(data_dir, "listen_log")
+    return log_stream.read_log_stream(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_flatten_log(spark: SparkSession, data_dir: str) -> DataFrame:

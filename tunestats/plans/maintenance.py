@@ -85,7 +85,8 @@ def upsert_into_fact_by_date(
 ) -> DataFrame:
     """Merge ``updates`` into a date-partitioned stored fact, rewriting only touched dates.
 
-    Stored rows are one per identity.  Only the date partitions that the
+    Stored rows are one per identity.  The updates are staged first, so that
+    finding their dates does not compute them twice.  Only the date partitions that the
     updates touch are read (partition pruning on their dates, a list bounded
     by the calendar), merged with the updates by identity (new values win,
     the last update by ``updates_order`` wins among updates), staged, and
@@ -93,9 +94,9 @@ def upsert_into_fact_by_date(
     it was.  Returns the stored fact read back.
     """
     spark = updates.sparkSession
-    dated = updates.withColumn("listen_date", listen_date())
     if path_exists(spark, fact_dir):
-        dates = [r[0] for r in dated.select("listen_date").distinct().collect()]
+        updates = stage(updates, f"{staging_dir.rstrip('/')}/updates-{uuid.uuid4().hex}")
+        dates = [r[0] for r in updates.select(listen_date()).distinct().collect()]
         known = [d for d in dates if d is not None]
         touched = F.col("listen_date").isin(known) if known else F.lit(False)
         if len(known) < len(dates):

@@ -149,6 +149,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the same run made with ``stage``."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 # Versioned tables.
 #
 # A versioned table is a folder whose children are complete or abandoned
