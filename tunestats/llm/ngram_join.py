@@ -8,14 +8,16 @@ without a look at the sets:
 
 - length: neither set may be so much larger that the similarity is out of reach;
 - position: from a shared shingle on, each set must hold enough more shingles;
-- suffix: what follows the shared shingle falls into classes, and the sets can't
-  share more of a class than the smaller count.
+- suffix: what follows the shared shingle is summed up in bits, each telling whether
+  a class of shingles is odd in number; every bit that differs is a shingle that only
+  one of the sets has.
 
 Each pair that is left is compared on whole sets once.
 
-A shingle that only one set has comes first in its order and joins nothing.  That
-alone dismisses every document of which more than ``100 - percent`` of a hundred
-shingles are its own.
+Counting all shingles of a large corpus would be most of the work, and most documents
+resemble no other.  So a screen comes first: of any two similar sets, the shingles with
+the lowest hashes have several in common, and a set whose lowest ones are hardly found
+elsewhere is left out.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -25,7 +27,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,8 +38,8 @@ from tunestats.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-#: Classes of shingles in the suffix filter.
-CLASSES = 8
+#: Bits of the suffix filter, in words of 64.
+SUFFIX_WORDS = 8
 #: Shingles that a task hands over at once.
 BATCH_SHINGLES = 1 << 18
 
@@ -69,20 +70,48 @@ def _set_id(shingles: np.ndarray) -> int:
     return value - (value >> 63 << 64)
 
 
-def document_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """id, n (distinct shingles) and set (equal for equal sets, null for an empty one)."""
+def _least_shared(n: int, percent: int) -> int:
+    """How many of its ``n`` shingles a set shares at least with a similar one."""
+    return -(-percent * n // 100)
 
-    def described(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(text, shingle_words) for text in texts]
-        return pd.DataFrame(
-            {
-                "n": pd.Series([len(s) for s in sets], dtype="int64"),
-                "set": pd.Series([_set_id(s) if len(s) else None for s in sets], dtype="Int64"),
-            }
-        )
 
-    made = F.pandas_udf(described, "n long, set long")(F.col(text_col))
-    return docs.select(F.col(id_col).alias("id"), made.alias("made")).select("id", "made.*")
+def _screen_shared(n: int) -> int:
+    """How many shingles similar sets of ``n`` or more have in common in their screens."""
+    return 1 + n // 10
+
+
+def document_sets(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
+    """id, text_hash, n (distinct shingles), set and screen of each document.
+
+    ``set`` is equal for equal sets and null for an empty one.  ``screen`` holds the
+    shingles with the lowest hashes, null for copies that the task has met before.
+    """
+
+    def described(batches):
+        seen = {None}
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), shingle_words) for text in batch.column(2)]
+            names = [_set_id(s) if len(s) else None for s in sets]
+            screens = []
+            for name, shingles in zip(names, sets):
+                n = len(shingles)
+                new = name not in seen
+                seen.add(name)
+                screens.append(shingles[: n - _least_shared(n, percent) + _screen_shared(n)] if new else None)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *batch.columns[:2],
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(names, pa.int64()),
+                    pa.array(screens, pa.list_(pa.int64())),
+                ],
+                ["id", "text_hash", "n", "set", "screen"],
+            )
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col).mapInArrow(
+        described, f"id {id_type}, text_hash long, n long, set long, screen array<long>"
+    )
 
 
 def set_shingles(docs: DataFrame, text_col: str, shingle_words: int) -> DataFrame:
@@ -120,24 +149,53 @@ def set_shingles(docs: DataFrame, text_col: str, shingle_words: int) -> DataFram
     return docs.select(text_col).mapInArrow(listed, "shingle long, set long, n int")
 
 
-def shared_shingles(shingles: DataFrame, percent: int) -> DataFrame:
-    """set, n and shared: the shingles that other sets have too, rare ones first.
+def found_elsewhere(shingles: DataFrame) -> DataFrame:
+    """set, n, sets and shingle: the shingles that several ``sets`` have, once for each.
 
-    Only sets that share enough of their shingles to be similar to another.  All rows
-    of a shingle meet in one task; as a set names a shingle once, even one that every
-    set has is a small share of all rows.
+    All rows of a shingle meet in one task; as a set names a shingle once, even one that
+    every set has is a small share of all rows.
     """
     of_shingle = Window.partitionBy("shingle")
     by_set = of_shingle.orderBy("set")
-    counted = (
+    return (
         shingles.withColumn("at", F.dense_rank().over(by_set))
         .withColumn("before", F.lag("set").over(by_set))
         .withColumn("sets", F.max("at").over(of_shingle))
         .where((F.col("sets") > 1) & ~F.col("before").eqNullSafe(F.col("set")))
         .select("set", "n", "sets", "shingle")
     )
+
+
+def screened(docs: DataFrame, described: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """One document for each set whose screen leaves a similar one possible."""
+    screens = described.where("screen IS NOT NULL").select("set", "n", F.explode("screen").alias("shingle"))
+    possible = (
+        found_elsewhere(screens)
+        .groupBy("set", "n")
+        .agg(F.count("*").alias("found"))
+        .where(F.col("found") >= F.expr(f"1 + ceil({percent} * n / 100) div 10"))
+    )
+    chosen = staged(
+        described.join(possible.select("set"), "set")
+        .groupBy("set")
+        .agg(F.min(F.struct("id", "text_hash")).alias("one"))
+        .select("one.*"),
+        "ngram-screened",
+    )
+    # By id, copies of one text are spread over all tasks.
+    return docs.join(
+        chosen, docs[id_col].eqNullSafe(chosen["id"]) & (F.xxhash64(docs[text_col]) == chosen["text_hash"]), "left_semi"
+    )
+
+
+def shared_shingles(shingles: DataFrame, percent: int) -> DataFrame:
+    """set, n and shared: the shingles that other sets have too, rare ones first.
+
+    Only sets that share enough of their shingles to be similar to another.
+    """
     return (
-        counted.withColumn("found", F.count("*").over(Window.partitionBy("set")))
+        found_elsewhere(shingles)
+        .withColumn("found", F.count("*").over(Window.partitionBy("set")))
         .where(F.col("found") * 100 >= F.col("n") * percent)
         .groupBy("set", "n")
         .agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
@@ -148,8 +206,9 @@ def shared_shingles(shingles: DataFrame, percent: int) -> DataFrame:
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The prefix of each set: one row for each shingle in it that others have.
 
-    ``later`` is the number of shingles that follow it, ``classes`` their number by
-    class, and ``band`` grows with the set's size: similar sets are at most one apart.
+    ``later`` is the number of shingles that follow it, ``odd`` tells which classes of
+    them are odd in number, and ``band`` grows with the set's size: similar sets are at
+    most one apart.
     """
 
     def listed(batches):
@@ -158,26 +217,24 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
             for name, n, shared in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
                 shingles = shared.values.to_numpy()
                 # The shingles that no other set has come before these.
-                size = n + 1 - -(-percent * n // 100) - (n - len(shingles))
+                size = n - _least_shared(n, percent) + 1 - (n - len(shingles))
                 if size <= 0:
                     continue
-                member = (shingles[:, None] >> 61) + CLASSES // 2 == np.arange(CLASSES)
-                later = np.flip(np.cumsum(np.flip(member, 0), 0, dtype=np.int32), 0)[:size] - member[:size]
+                bits = np.zeros((len(shingles) + 1, SUFFIX_WORDS), np.int64)
+                places = np.arange(len(shingles)), shingles >> 6 & (SUFFIX_WORDS - 1)
+                bits[places] = np.left_shift(np.int64(1), shingles & 63)
+                odd = np.flip(np.bitwise_xor.accumulate(np.flip(bits, 0), 0), 0)[1 : size + 1]
                 band = int(math.log(n) / -math.log(percent / 100 - 0.001))
-                columns[0].append(shingles[:size])
-                columns[5].append(later)
-                for column, value in zip(columns[1:5], (name, n, None, band)):
-                    column.append(np.full(size, value) if value is not None else later.sum(axis=1))
+                later = len(shingles) - 1 - np.arange(size)
+                for column, values in zip(columns, (shingles[:size], name, n, later, band, odd)):
+                    column.append(values if isinstance(values, np.ndarray) else np.full(size, values))
             if columns[0]:
                 flat = [pa.array(np.concatenate(c)) for c in columns[:5]]
-                classes = pa.array(np.concatenate(columns[5]).ravel().astype(np.int32))
-                starts = pa.array(np.arange(len(flat[0]) + 1, dtype=np.int32) * CLASSES)
-                yield pa.RecordBatch.from_arrays(
-                    [*flat, pa.ListArray.from_arrays(starts, classes)],
-                    ["shingle", "set", "n", "later", "band", "classes"],
-                )
-
-    schema = "shingle long, set long, n long, later long, band long, classes array<int>"
+                starts = pa.array(np.arange(len(flat[0]) + 1, dtype=np.int32) * SUFFIX_WORDS)
+                odd = pa.ListArray.from_arrays(starts, pa.array(np.concatenate(columns[5]).ravel()))
+                yield pa.RecordBatch.from_arrays([*flat, odd], ["shingle", "set", "n", "later", "band", "odd"])
+
+    schema = "shingle long, set long, n long, later long, band long, odd array<long>"
     return sets.select("set", F.col("n").cast("long"), "shared").mapInArrow(listed, schema)
 
 
@@ -191,13 +248,13 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     def of(name: str) -> tuple[Column, Column]:
         return F.col(f"{x}.{name}"), F.col(f"{y}.{name}")
 
-    least = percent * (of("n")[0] + of("n")[1])  # of (100 + percent) times the shared shingles
-    a, b = of("classes")
-    common = sum((F.least(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in range(CLASSES)), F.lit(1))
+    least = percent * sum(of("n"))  # of (100 + percent) times the shared shingles
+    a, b = of("odd")
+    differ = sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SUFFIX_WORDS))
     return (
         (F.least(*of("n")) * 100 >= F.greatest(*of("n")) * percent)
         & ((F.least(*of("later")) + 1) * (100 + percent) >= least)
-        & (common * (100 + percent) >= least)
+        & ((sum(of("later")) + 2 - differ) * (100 + percent) >= 2 * least)
     )
 
 
@@ -226,7 +283,7 @@ def similar_sets(docs: DataFrame, text_col: str, shingle_words: int, percent: in
     sets = staged(shared_shingles(set_shingles(docs, text_col, shingle_words), percent), "ngram-sets")
     rows = staged(prefixes(sets, percent), "ngram-prefixes")
 
-    first = rows.groupBy("shingle", "band").agg(F.min(F.struct("n", "set", "later", "classes")).alias("y"))
+    first = rows.groupBy("shingle", "band").agg(F.min(F.struct("n", "set", "later", "odd")).alias("y"))
     near = (
         rows.alias("x")
         .join(first.select("shingle", "band", "y.*").alias("y"), ["shingle", "band"])
@@ -285,9 +342,10 @@ def similar_documents(
     where a group has no other id.  Repeated rows stay repeated.  Other columns are not
     read; an empty table gives no rows.
     """
-    described = staged(document_sets(docs, id_col, text_col, shingle_words), "ngram-documents")
+    described = staged(document_sets(docs, id_col, text_col, shingle_words, percent), "ngram-documents")
     classes = described.where("set IS NOT NULL").groupBy("set").agg(F.min("id").alias("least"))
-    linked = connected_components(similar_sets(docs, text_col, shingle_words, percent))
+    chosen = screened(docs, described, id_col, text_col, percent)
+    linked = connected_components(similar_sets(chosen, text_col, shingle_words, percent))
     members = staged(
         classes.join(linked, classes["set"] == linked["node"], "left").select(
             "set", F.coalesce("component", "set").alias("component"), "least"
