@@ -150,7 +150,13 @@ def fit_vocabulary(training: DataFrame, common_words: int = COMMON_WORDS) -> Voc
     counts = staged(count_words(training), "word-counts")
     ends = training.count()
     total = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(common_words).toPandas()
+    # The counts that common words have, highest first; each stands for a word at least.
+    levels = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).limit(common_words).toPandas()
+    last = levels["n"][levels["words"].cumsum() >= common_words].max()
+    able = counts if np.isnan(last) else counts.where(F.col("n") >= int(last))
+    # Stored first, so that the driver gets these words alone and not those of every task.
+    common = staged(able.orderBy(F.desc("n"), "word").limit(common_words), "common-words").toPandas()
+    common = common.sort_values(["n", "word"], ascending=[False, True])
     own = common["n"].to_numpy(dtype=np.int64)
     return Vocabulary(
         {bytes(word): i + 1 for i, word in enumerate(common["word"])},
@@ -251,7 +257,9 @@ class NgramModel:
 
         ``least`` has the counts of pairs that the trie does not hold.
         """
-        seen, score, backoff = self.pairs.find(number[:-1], number[1:])
+        words = len(self.vocabulary.counts)
+        pairs, at = np.unique(number[:-1] * words + number[1:], return_inverse=True)
+        seen, score, backoff = (found[at] for found in self.pairs.find(*np.divmod(pairs, words)))
         return np.where(seen, score, np.log10(self.chances[number[1:]] + least / SMOOTHING) + backoff)
 
     def score(self, texts: list[str | None], learned: np.ndarray) -> dict[str, np.ndarray]:
