@@ -386,3 +386,8 @@ def test_samples_follow_their_probabilities(vocabulary):
     chance = {tuple(s[0].tolist()): (math.exp(s[1]), s[3]) for samples in found for s in samples}
     for pieces, (p, _) in chance.items():
         assert abs(first[pieces] / n - p) < 4 * math.sqrt(p * (1 - p) / n) + 1e-3
+
+
+def test_number_signs_are_no_letters(spark):
+    texts = ["½ ²", "٣ 12 _", None, "½ a", "ß", "日"]
+    assert [language.has_letter(t) for t in texts] == [False, False, False, True, True, True]

@@ -38,7 +38,8 @@ OUTSIDE_SHARE = 0.8
 LONGEST_CUT = 12
 SIZE_CLASSES = LONGEST_CUT + 1
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numbers such as ½ that are no decimal digits.
+_LETTERS = re.compile(r"[^\W\d_]+")
 _BLOCK = 256
 #: Bytes of lower-case text: ASCII letters and all bytes of other characters
 #: stay, the rest becomes a blank.
@@ -59,6 +60,10 @@ class CentroidModel:
     least_similarity: np.ndarray
 
 
+def has_letter(text: str | None) -> bool:
+    return any(any(map(str.isalpha, found.group())) for found in _LETTERS.finditer(text or ""))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """Counts of the text's hashed letter n-grams; runs of other characters are one blank."""
     raw = _LETTER_BYTES[np.frombuffer(text.lower().encode(), dtype=np.uint8)]
@@ -121,7 +126,7 @@ def _least_similarities(sample: DataFrame, model: CentroidModel) -> np.ndarray:
             for at in range(0, len(texts), _BLOCK):
                 some = texts.iloc[at : at + _BLOCK]
                 _, score, size = _nearest(some.tolist(), model)
-                readable = [bool(_LETTER.search(text)) for text in some]
+                readable = [has_letter(text) for text in some]
                 yield pd.DataFrame({"score": score, "size": np.where(readable, size, -1)})
 
     lengths = F.array(*(F.lit(1 << k) for k in range(LONGEST_CUT + 1)), F.length("text"))
@@ -159,7 +164,7 @@ def fit_centroids(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     sample = rows.where(drawn < share[F.col("lang")]).distinct() if sizes else rows.limit(0)
 
     def counted(texts: pd.Series) -> pd.Series:
-        return pd.Series([ngram_counts(t).astype("<u4").tobytes() if _LETTER.search(t) else None for t in texts])
+        return pd.Series([ngram_counts(t).astype("<u4").tobytes() if has_letter(t) else None for t in texts])
 
     found = (
         sample.select("lang", F.pandas_udf(counted, "binary")("text").alias("counts"))
@@ -196,7 +201,7 @@ def identify(docs: DataFrame, model: CentroidModel, text_col: str = "text") -> D
 
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            readable = np.array([bool(t and _LETTER.search(t)) for t in texts], dtype=bool)
+            readable = np.array([has_letter(t) for t in texts], dtype=bool)
             out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": True}, index=texts.index)
             rows = np.flatnonzero(readable) if model.languages else np.array([], dtype=int)
             for at in range(0, len(rows), _BLOCK):
