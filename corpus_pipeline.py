@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without letters, and those unlike any known language."""
     whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
     judged = language.identify(whole, language.fit_centroids(docs))
-    return judged.where("NOT rejected").select("doc.*")
+    return staged(judged.where("NOT rejected").select("doc.*"), "known-languages", whole_texts=True)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +40,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents so that sources get their weights."""
+    """Repeat, cut or leave out documents so that sources get their weights.
+
+    ``n_chars``, where the table has it, follows the text.
+    """
     mixed = mixing.mix_documents(docs)
+    if "n_chars" not in docs.columns:
+        return mixed
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text by sampled segmentations into SentencePiece ids."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE)
-    return segmentation.encode(docs, segmentation.load_vocabulary(model_file))
+    encoded = segmentation.encode(docs, segmentation.load_vocabulary(model_file))
+    return staged(encoded, "encoded", whole_texts=True)
 
 
 STAGES = [
