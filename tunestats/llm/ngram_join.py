@@ -40,6 +40,10 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Bits of the suffix filter, in words of 64.
 SUFFIX_WORDS = 8
+#: Sets that the others with a prefix shingle are compared with first.
+HUBS = 4
+#: Up to so many screened documents (16 bytes each) are sent to every task that reads texts.
+BROADCAST_DOCUMENTS = 1_000_000
 #: Shingles that a task hands over at once.
 BATCH_SHINGLES = 1 << 18
 
@@ -182,7 +186,9 @@ def screened(docs: DataFrame, described: DataFrame, id_col: str, text_col: str,
         .select("one.*"),
         "ngram-screened",
     )
-    # By id, copies of one text are spread over all tasks.
+    if chosen.count() <= BROADCAST_DOCUMENTS:
+        chosen = F.broadcast(chosen)
+    # Beyond that, texts are dealt out by id, which spreads copies of one over all tasks.
     return docs.join(
         chosen, docs[id_col].eqNullSafe(chosen["id"]) & (F.xxhash64(docs[text_col]) == chosen["text_hash"]), "left_semi"
     )
@@ -277,16 +283,18 @@ def similar_sets(docs: DataFrame, text_col: str, shingle_words: int, percent: in
     """Links (a, b) between similar sets that connect all that are similar.
 
     A family of thousands of near copies has millions of similar pairs.  So each set is
-    first compared with the smallest one of its size that it shares a prefix shingle
-    with.  Then only pairs between groups that this did not connect are compared.
+    first compared with a few, drawn by hash, of about its size that it shares a prefix
+    shingle with.  Then only pairs between groups that this did not connect are compared.
     """
     sets = staged(shared_shingles(set_shingles(docs, text_col, shingle_words), percent), "ngram-sets")
     rows = staged(prefixes(sets, percent), "ngram-prefixes")
 
-    first = rows.groupBy("shingle", "band").agg(F.min(F.struct("n", "set", "later", "odd")).alias("y"))
+    member = F.struct("n", "set", "later", "odd")
+    drawn = F.array_distinct(F.array(*(F.min_by(member, F.xxhash64(F.lit(i), "set")) for i in range(HUBS))))
+    hubs = rows.groupBy("shingle", "band").agg(drawn.alias("hubs")).select("shingle", "band", F.explode("hubs").alias("y"))
     near = (
         rows.alias("x")
-        .join(first.select("shingle", "band", "y.*").alias("y"), ["shingle", "band"])
+        .join(hubs.select("shingle", "band", "y.*").alias("y"), ["shingle", "band"])
         .where((F.col("x.set") != F.col("y.set")) & _may_be_similar("x", "y", percent))
         .select(F.col("x.set").alias("a"), F.col("y.set").alias("b"))
     )
