@@ -9,7 +9,7 @@ import os
 import pytest
 
 from conftest import duck_rows, rows_of
-from tunestats.operators import activity, dimensions, habits, quality
+from tunestats.operators import activity, dimensions, habits, quality, taste
 from tunestats.plans import constrained, etl, jobs, maintenance, reports
 from tunestats.sources import landing
 from tunestats.sources import log as log_source
@@ -79,6 +79,9 @@ CASES = [
     ("weekly_track_chart", habits.weekly_track_chart_sql()),
     ("user_retention_by_first_month", habits.USER_RETENTION_SQL),
     ("year_in_review", habits.YEAR_IN_REVIEW_SQL),
+    ("listener_overlap", taste.LISTENER_OVERLAP_SQL),
+    ("recommend_artists", taste.RECOMMEND_ARTISTS_SQL),
+    ("unusual_accounts", taste.UNUSUAL_ACCOUNTS_SQL),
 ]
 
 DATASETS = ["sf0.01", "odd"]

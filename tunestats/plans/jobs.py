@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestats.operators import activity, dimensions, habits, quality, sketches
+from tunestats.operators import activity, dimensions, habits, quality, sketches, taste
 from tunestats.plans import constrained, etl, maintenance, reports
 from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS, LISTEN_COLUMNS
 from tunestats.sources import landing, tables
@@ -296,6 +296,23 @@ def year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.year_in_review(_listens(spark, data_dir))
 
 
+def listener_overlap(
+    spark: SparkSession, data_dir: str, *, min_shared: int = 2, min_similarity: float = 0.2
+) -> DataFrame:
+    """Pairs of artists that share many of their listeners."""
+    return taste.listener_overlap(_listens(spark, data_dir), min_shared, min_similarity)
+
+
+def recommend_artists(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """Artists that each user may like, by whom the listeners of theirs also hear."""
+    return taste.recommend_artists(_listens(spark, data_dir), k)
+
+
+def unusual_accounts(spark: SparkSession, data_dir: str, *, limit: float = 5) -> DataFrame:
+    """Accounts whose busiest 24 hours point to automated listening."""
+    return taste.unusual_accounts(_listens(spark, data_dir), limit)
+
+
 # Landing lines.
 
 
