@@ -60,8 +60,8 @@ def _log(spark):
 def test_resume_rebuilds_incomplete_and_keeps_complete(spark, tmp_path):
     target = tmp_path / "tables"
     log = _log(spark)
-    # A crash left users with an abandoned write and no complete version.
-    abandoned = target / "users" / "v-00000000T000000000000-crashed"
+    # A crash left users with files and no commit marker.
+    abandoned = target / "users"
     abandoned.mkdir(parents=True)
     (abandoned / "part-00000.parquet").write_bytes(b"")
     first = etl.resume_log_star_schema(log, str(target), str(tmp_path / "staging-1"))
@@ -70,7 +70,7 @@ def test_resume_rebuilds_incomplete_and_keeps_complete(spark, tmp_path):
     second = etl.resume_log_star_schema(log, str(target), str(tmp_path / "staging-2"))
     assert second.written == []
     assert second.fact.count() == 4
-    users = tables.read_versioned(spark, str(target / "users"))
+    users = spark.read.parquet(str(target / "users"))
     assert sorted(users.collect(), key=str) == sorted(
         [(u,) for u in ["ann", None, "bob"]], key=str)
 

@@ -145,20 +145,6 @@ def test_running_counts_continue_from_checkpointed_state(spark, tmp_path):
     assert _sorted(log_stream.listens_per_user_state(spark, state)) == _sorted(expected)
 
 
-def test_compacted_changelog_reads_snapshot_plus_tail(spark, tmp_path):
-    folder, state, ck = str(tmp_path / "log"), str(tmp_path / "state"), str(tmp_path / "ck")
-    df = spark.createDataFrame(_rows(), LISTEN_LOG)
-    df.where("pmod(hash(recording_msid), 2) = 0").coalesce(1).write.parquet(f"{folder}/a")
-    log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
-    before = _sorted(log_stream.listens_per_user_state(spark, state))
-    log_stream.compact_changelog(spark, state, ["user_name"])
-    assert _sorted(log_stream.listens_per_user_state(spark, state)) == before
-    df.where("pmod(hash(recording_msid), 2) = 1").coalesce(1).write.parquet(f"{folder}/b")
-    log_stream.run_to_end(log_stream.listens_per_user_stream(_stream(spark, folder), state, ck))
-    assert _sorted(log_stream.listens_per_user_state(spark, state)) == _sorted(
-        df.groupBy("user_name").count())
-
-
 def test_incremental_load_in_small_micro_batches(spark, tmp_path):
     # Invented landing files, made up for this test; one file per batch.
     landing = tmp_path / "landing"
@@ -207,18 +193,30 @@ def test_listen_from_a_fast_clock_does_not_close_the_stream(spark, tmp_path):
     assert [(r.plays, r.listeners) for r in spark.read.parquet(out).collect()] == [(5, 2)]
 
 
-def test_snapshot_leaves_a_half_written_batch_to_its_replay(spark, tmp_path):
-    state = str(tmp_path / "state")
-
-    def write(rows, batch):
-        df = spark.createDataFrame(rows, log_stream.LISTENS_PER_USER_STATE)
-        df.selectExpr("*", f"{batch}L AS _batch").write.mode("append").partitionBy("_batch").parquet(f"{state}/log")
-
-    write([("ann", 1)], 0)
-    write([("ann", 2)], 1)  # the crash came before the batch's other rows
-    log_stream.compact_changelog(spark, state, ["user_name"], log_stream.LISTENS_PER_USER_STATE)
-    write([("ann", 2), ("bob", 1)], 1)
-    assert _sorted(log_stream.listens_per_user_state(spark, state)) == [("ann", 2), ("bob", 1)]
+STATES = {
+    "listens_per_user_stream": log_stream.listens_per_user_state,
+    "user_days_stream": log_stream.daily_listeners_state,
+    "hourly_plays_stream": log_stream.hourly_plays_state,
+    "dedupe_stream": log_stream.dedupe_state,
+    "first_song_stream": log_stream.first_song_state,
+}
+
+
+@pytest.mark.parametrize("name", sorted(STATES))
+def test_a_batch_replayed_after_a_crash_counts_once(spark, log_folder, tmp_path, name):
+    state, ck = str(tmp_path / "state"), tmp_path / "ck"
+    start = getattr(log_stream, name)
+    log_stream.run_to_end(start(_stream(spark, log_folder), state, str(ck)))
+    once = _sorted(STATES[name](spark, state))
+    assert once
+    # Without its commit record, the last batch has to run again.
+    commits = [p for p in (ck / "commits").iterdir() if p.name.isdigit()]
+    last = max(commits, key=lambda p: int(p.name))
+    assert len(commits) == 4
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    log_stream.run_to_end(start(_stream(spark, log_folder), state, str(ck)))
+    assert last.exists() and _sorted(STATES[name](spark, state)) == once
 
 
 def test_oversized_play_times_have_no_date_and_stop_nothing(spark):

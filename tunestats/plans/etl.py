@@ -11,9 +11,8 @@ Target semantics:
 - star-schema loads store each table only if it is absent; a complete table
   is left untouched and a table left incomplete by a crash fails the load;
 - the album-centred load fails if any target exists;
-- the resumable load keeps complete tables, and rebuilds absent or
-  incomplete ones as new versions (see ``tunestats.sources.tables``), so no
-  row is ever written twice.
+- the resumable load keeps complete tables and writes absent or incomplete ones
+  as a whole, so no row is ever stored twice.
 """
 
 from __future__ import annotations
@@ -47,15 +46,12 @@ from tunestats.sources.log import FACT_FROM_LOG_SQL, flatten_log
 from tunestats.sources.tables import (
     IncompleteTargetError,
     TargetExistsError,
-    read_versioned,
     remove_staged,
     run_concurrently,
     stage,
     target_state,
-    versioned_state,
     write_if_absent,
     write_new_table,
-    write_version,
 )
 
 
@@ -202,6 +198,16 @@ def _store_new(outputs: dict[str, DataFrame], target_dir: str) -> tuple[dict, li
     return paths, list(outputs)
 
 
+def _overwrite(outputs: dict[str, DataFrame], paths: dict[str, str]) -> None:
+    run_concurrently(
+        next(iter(outputs.values())).sparkSession,
+        {
+            name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
+            for name, df in outputs.items()
+        },
+    )
+
+
 def load_landing_star_schema(lines: DataFrame, target_dir: str, staging_dir: str) -> LoadResult:
     """Landing lines to the star schema; any malformed line fails the load.
 
@@ -278,13 +284,7 @@ def erase_users(log: DataFrame, target_dir: str, staging_dir: str, users: list[s
     # A table can't be overwritten while it is read, so its kept rows are staged.
     for name in sorted({"listens", "users"} & complete):
         outputs[name] = stage(spark.read.parquet(paths[name]).where(stays), f"{staging}/{name}")
-    run_concurrently(
-        spark,
-        {
-            name: (lambda df=df, path=paths[name]: df.write.mode("overwrite").parquet(path))
-            for name, df in outputs.items()
-        },
-    )
+    _overwrite(outputs, paths)
     remove_staged(spark, staging)
     return LoadResult(spark.read.parquet(paths["listens"]), paths, list(outputs))
 
@@ -292,23 +292,20 @@ def erase_users(log: DataFrame, target_dir: str, staging_dir: str, users: list[s
 def resume_log_star_schema(log: DataFrame, target_dir: str, staging_dir: str) -> LoadResult:
     """Run or rerun the log load so every table ends complete, none doubled.
 
-    Tables are versioned folders.  A table with a complete version is kept
-    as it is; an absent table, or one holding only abandoned writes from a
-    crash, gets a new complete version.  The log is parsed only when some
-    table needs building.
+    A complete table is kept as it is.  An absent one, or one that a crash left
+    without Spark's commit marker, is written as a whole.  The log is parsed only
+    when some table needs building.
     """
     spark = log.sparkSession
     paths = _table_paths(target_dir, ["listens", *DIMENSIONS])
-    states = {name: versioned_state(spark, path) for name, path in paths.items()}
+    states = {name: target_state(spark, path) for name, path in paths.items()}
     todo = [name for name, state in states.items() if state != "complete"]
     if todo:
-        flat = stage(flatten_log(log), _staging_path(staging_dir, "flat"))
-        outputs = star_schema_outputs(flat)
-        run_concurrently(
-            spark,
-            {name: (lambda df=outputs[name], path=paths[name]: write_version(df, path)) for name in todo},
-        )
-    return LoadResult(read_versioned(spark, paths["listens"]), paths, todo, states=states)
+        staging = _staging_path(staging_dir, "flat")
+        outputs = star_schema_outputs(stage(flatten_log(log), staging))
+        _overwrite({name: outputs[name] for name in todo}, paths)
+        remove_staged(spark, staging)
+    return LoadResult(spark.read.parquet(paths["listens"]), paths, todo, states=states)
 
 
 def read_model(spark, target_dir: str, names=("listens", *DIMENSIONS)) -> dict[str, DataFrame]:

@@ -12,7 +12,6 @@ SQL warehouse folder.  Nothing here uses a machine-local temporary folder.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -153,59 +152,3 @@ def remove_staged(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that the same run made with ``stage``."""
     fs, hpath, _ = _fs_and_path(spark, path)
     fs.delete(hpath, True)
-
-
-# Versioned tables.
-#
-# A versioned table is a folder whose children are complete or abandoned
-# writes ("versions", named v-<UTC time>-<random>).  Each version is written
-# by Spark into its own new folder and counts only once Spark's commit marker
-# is in it, so a crash mid-write never exposes a partial table and a rerun
-# never has to delete anything: it writes a new version.  Readers take the
-# newest complete version.
-
-VERSION_PREFIX = "v-"
-
-
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath, _ = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return sorted(
-        str(status.getPath().getName()) for status in fs.listStatus(hpath) if status.isDirectory()
-    )
-
-
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version of a versioned table, or None."""
-    versions = [v for v in list_children(spark, table_dir) if v.startswith(VERSION_PREFIX)]
-    for name in reversed(versions):
-        path = f"{table_dir.rstrip('/')}/{name}"
-        if is_complete(spark, path):
-            return path
-    return None
-
-
-def versioned_state(spark: SparkSession, table_dir: str) -> str:
-    """'absent' (no versions), 'complete' or 'incomplete' (only abandoned writes)."""
-    versions = [v for v in list_children(spark, table_dir) if v.startswith(VERSION_PREFIX)]
-    if not versions:
-        return "absent"
-    return "complete" if current_version(spark, table_dir) else "incomplete"
-
-
-def write_version(df: DataFrame, table_dir: str) -> str:
-    """Write ``df`` as a new version of a versioned table and return its path."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
-def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Read the newest complete version of a versioned table."""
-    path = current_version(spark, table_dir)
-    if path is None:
-        raise FileNotFoundError(f"{table_dir} has no complete version")
-    return spark.read.parquet(path)

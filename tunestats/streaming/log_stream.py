@@ -12,30 +12,30 @@ Two kinds of sink are used:
 - append-only results (flattened fact, late arrivals, closed hourly windows,
   incremental landing loads) go to Spark's Parquet file sink, which records
   committed files in its own log, so a replayed batch never duplicates rows;
-- running aggregates run in update mode, keeping their state in the
-  checkpoint, and append each batch's changed rows, partitioned by batch
-  id, to a changelog folder.  The current state is the latest row per key
-  (``changelog_state``); a batch replayed after a crash appends rows equal
-  to the ones it already wrote, which the per-key reduction absorbs.
-  ``compact_changelog`` writes the state as a snapshot so that later reads
-  skip the older batches.
+- running aggregates store what each batch adds up to, one partition of a plain
+  Parquet table for each batch, and a read combines them.  A batch that is replayed
+  after a crash overwrites its own partition, so nothing counts twice.  The stream
+  itself keeps no state, however many users and days it has seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tunestats.functions.time import listen_date, listen_timestamp
+from tunestats.functions.time import listen_timestamp
+from tunestats.operators.activity import listens_per_user, user_active_days
 from tunestats.operators.quality import late_arrivals
 from tunestats.plans.maintenance import merge_into_stored_dimension
 from tunestats.plans.reports import daily_active_users, first_song_key
 from tunestats.schemas import DIMENSIONS, IDENTITY_COLUMNS, LISTEN_COLUMNS, LISTEN_LOG
 from tunestats.sources.landing import MALFORMED, OK, classify_lines, listen_fields
 from tunestats.sources.log import flatten_log
-from tunestats.sources.tables import current_version, path_exists, write_version
+from tunestats.sources.tables import path_exists
 
 BATCH_COLUMN = "_batch"
 
@@ -84,111 +84,39 @@ def _append_files(df: DataFrame, path: str, checkpoint: str, trigger, partition_
     return _start(writer, checkpoint, trigger)
 
 
-def _changelog(df: DataFrame, path: str, checkpoint: str, trigger) -> StreamingQuery:
+def _store_partials(
+    stream: DataFrame, partial: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, trigger
+) -> StreamingQuery:
+    """Store ``partial`` of each batch as the batch's own partition of a table."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
-            .write.mode("append")
+            partial(batch)
+            .withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
-            .parquet(f"{path}/{CHANGELOG}")
+            .parquet(path)
         )
 
-    return _start(df.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, trigger)
-
-
-# Layout of a changelog folder: ``log`` holds each batch's changed rows,
-# partitioned by batch id; ``snapshots`` holds versions of the whole state
-# written by ``compact_changelog``, each tagged with the last batch it covers.
-CHANGELOG = "log"
-SNAPSHOTS = "snapshots"
-
-
-def _reduce_latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values, F.col(BATCH_COLUMN)), F.col(BATCH_COLUMN)).alias("_v")
-    )
-    return latest.select(
-        *keys,
-        *[F.col(f"_v.{c}").alias(c) for c in values],
-        F.col(f"_v.{BATCH_COLUMN}").alias(BATCH_COLUMN),
-    )
-
-
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def _read_rows(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    """Rows stored under ``path``; with a schema, an absent or empty folder is no rows."""
-    if schema is None:
-        return spark.read.parquet(path)
+def _partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored partial results of all batches; a stream that has written nothing has none."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _state_with_batch(
-    spark: SparkSession,
-    path: str,
-    keys: list[str],
-    schema: T.StructType | None = None,
-    settled: bool = False,
-) -> DataFrame:
-    """Latest row per key, with the batch that wrote it.
-
-    Reads the newest snapshot, if any, plus only the log partitions after
-    the batch it covers (partition pruning on the batch id).  ``schema``
-    (the changelog's columns without the batch id) avoids inferring it from
-    the files and lets a stream that has written nothing yet read as empty.
-    ``settled`` leaves out the newest batch, which may still be written again.
-    """
-    full = _with_batch(schema) if schema is not None else None
-    snapshot = current_version(spark, f"{path}/{SNAPSHOTS}")
-    log = _read_rows(spark, f"{path}/{CHANGELOG}", full)
-    if settled:
-        newest = log.agg(F.max(BATCH_COLUMN)).first()[0]
-        log = log.where(F.col(BATCH_COLUMN) < F.lit(newest if newest is not None else 0))
-    if snapshot is None:
-        return _reduce_latest(log, keys)
-    base = _read_rows(spark, snapshot, full)
-    covered = base.agg(F.max(BATCH_COLUMN)).first()[0]
-    tail = log.where(F.col(BATCH_COLUMN) > F.lit(covered if covered is not None else -1))
-    return _reduce_latest(base.unionByName(tail), keys)
-
-
-def changelog_state(
-    spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
-) -> DataFrame:
-    """Latest row per key of a changelog folder (NULL keys are values)."""
-    return _state_with_batch(spark, path, keys, schema).drop(BATCH_COLUMN)
-
-
-def compact_changelog(
-    spark: SparkSession, path: str, keys: list[str], schema: T.StructType | None = None
-) -> str:
-    """Write the state before the newest batch as a snapshot version and return its path.
-
-    A crash may have left the newest batch half written; its replay must still
-    be read after the snapshot.
-
-    Later reads start from the snapshot and read only newer log partitions,
-    so reading the state costs the state plus the recent batches, however
-    long the stream has run.  Older log partitions are no longer read and can
-    be expired by the table's owner.
-    """
-    return write_version(_state_with_batch(spark, path, keys, schema, settled=True), f"{path}/{SNAPSHOTS}")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-# Columns of each running aggregate's changelog (keys first, then values).
+# Columns of each running aggregate's partial results (keys first, then values).
 LISTENS_PER_USER_STATE = T.StructType(
     [T.StructField("user_name", T.StringType()), T.StructField("number_of_listens", T.LongType())]
 )
 USER_DAYS_STATE = T.StructType(
     [
-        T.StructField("listen_date", T.DateType()),
         T.StructField("user_name", T.StringType()),
-        T.StructField("_plays", T.LongType()),
+        T.StructField("listen_date", T.DateType()),
     ]
 )
 HOURLY_STATE = T.StructType(
@@ -272,38 +200,36 @@ def hourly_plays_watermarked(
     return _append_files(out, out_dir, checkpoint, trigger)
 
 
-# Running aggregates (update mode, changelog sink).
+# Running aggregates: partial results by batch, combined on read.
 
 
 def listens_per_user_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
-    """Running listen count per user; state survives restarts via the checkpoint."""
-    counts = stream.groupBy("user_name").agg(F.count(F.lit(1)).alias("number_of_listens"))
-    return _changelog(counts, state_dir, checkpoint, trigger)
+    """Listen counts per user of each arriving batch."""
+    return _store_partials(stream, listens_per_user, state_dir, checkpoint, trigger)
 
 
 def listens_per_user_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return changelog_state(spark, state_dir, ["user_name"], LISTENS_PER_USER_STATE)
-
-
-def _user_day_counts(stream: DataFrame) -> DataFrame:
-    return stream.groupBy(listen_date().alias("listen_date"), "user_name").agg(
-        F.count(F.lit(1)).alias("_plays")
-    )
+    """Listen count per user over all batches so far."""
+    counts = _partials(spark, state_dir, LISTENS_PER_USER_STATE)
+    return counts.groupBy("user_name").agg(F.sum("number_of_listens").alias("number_of_listens"))
 
 
 def user_days_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
-    """Running (date, user) listen counts, late rows included.
+    """The days on which each arriving batch has listens of a user, late rows included.
 
-    Feeds daily listeners and daily active users: the state grows with
-    user-days, not with listens.
+    Feeds daily listeners and daily active users.
     """
-    return _changelog(_user_day_counts(stream), state_dir, checkpoint, trigger)
+    return _store_partials(stream, user_active_days, state_dir, checkpoint, trigger)
+
+
+def _user_days(spark: SparkSession, state_dir: str) -> DataFrame:
+    return _partials(spark, state_dir, USER_DAYS_STATE).distinct()
 
 
 def daily_listeners_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    days = changelog_state(spark, state_dir, ["listen_date", "user_name"], USER_DAYS_STATE)
     return (
-        days.where(F.col("listen_date").isNotNull() & F.col("user_name").isNotNull())
+        _user_days(spark, state_dir)
+        .where(F.col("listen_date").isNotNull() & F.col("user_name").isNotNull())
         .groupBy("listen_date")
         .agg(F.count(F.lit(1)).alias("listeners"))
     )
@@ -312,13 +238,12 @@ def daily_listeners_state(spark: SparkSession, state_dir: str) -> DataFrame:
 def daily_active_users_state(
     spark: SparkSession, state_dir: str, min_days: int = 7
 ) -> DataFrame:
-    """Daily active users over the current user-day state (the batch report).
+    """Daily active users over the user-days so far (the batch report).
 
     One row per user-day, with a time on that day, keeps every date and every
     user, which is all the report reads.
     """
-    days = changelog_state(spark, state_dir, ["listen_date", "user_name"], USER_DAYS_STATE)
-    as_listens = days.select(
+    as_listens = _user_days(spark, state_dir).select(
         "user_name",
         (F.unix_date(F.col("listen_date")).cast("long") * F.lit(86400)).alias("listened_at"),
     )
@@ -326,18 +251,21 @@ def daily_active_users_state(
 
 
 def hourly_plays_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
-    """Running plays per (UTC hour, user) by play time, no lateness limit."""
+    """Plays per (UTC hour, user) of each arriving batch by play time, no lateness limit."""
     hour = F.floor(F.col("listened_at") / F.lit(3600)) * F.lit(3600)
-    counts = (
-        stream.where(F.col("listened_at").isNotNull())
-        .groupBy(hour.cast("long").alias("_hour"), "user_name")
-        .agg(F.count(F.lit(1)).alias("_plays"))
-    )
-    return _changelog(counts, state_dir, checkpoint, trigger)
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return (
+            batch.where(F.col("listened_at").isNotNull())
+            .groupBy(hour.cast("long").alias("_hour"), "user_name")
+            .agg(F.count(F.lit(1)).alias("_plays"))
+        )
+
+    return _store_partials(stream, partial, state_dir, checkpoint, trigger)
 
 
 def hourly_plays_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    pairs = changelog_state(spark, state_dir, ["_hour", "user_name"], HOURLY_STATE)
+    pairs = _partials(spark, state_dir, HOURLY_STATE).groupBy("_hour", "user_name").agg(F.sum("_plays").alias("_plays"))
     per_hour = pairs.groupBy("_hour").agg(
         F.sum("_plays").cast("long").alias("plays"), F.count("user_name").alias("listeners")
     )
@@ -349,31 +277,34 @@ def hourly_plays_state(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def _first_arrivals(rows: DataFrame, arrival: str) -> DataFrame:
+    return rows.groupBy(*IDENTITY_COLUMNS).agg(F.min(arrival).alias("first_inserted_at"))
+
+
 def dedupe_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
-    """One row per listen identity with its first arrival, kept current."""
-    firsts = stream.groupBy(*IDENTITY_COLUMNS).agg(
-        F.min("inserted_at").alias("first_inserted_at")
+    """One row per listen identity of each arriving batch, with its first arrival there."""
+    return _store_partials(
+        stream, lambda batch: _first_arrivals(batch, "inserted_at"), state_dir, checkpoint, trigger
     )
-    return _changelog(firsts, state_dir, checkpoint, trigger)
 
 
 def dedupe_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return changelog_state(spark, state_dir, IDENTITY_COLUMNS, DEDUPE_STATE)
+    """One row per listen identity with its first arrival over all batches so far."""
+    return _first_arrivals(_partials(spark, state_dir, DEDUPE_STATE), "first_inserted_at")
 
 
 def first_song_stream(stream: DataFrame, state_dir: str, checkpoint: str, trigger=None):
-    """Each user's earliest track, kept current as (possibly late) rows arrive."""
-    flat = flatten_log(stream)
-    firsts = flat.groupBy("user_name").agg(
-        F.min(first_song_key()).alias("_first")
-    )
-    return _changelog(firsts, state_dir, checkpoint, trigger)
+    """Each user's earliest track among the (possibly late) rows of each arriving batch."""
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return flatten_log(batch).groupBy("user_name").agg(F.min(first_song_key()).alias("_first"))
+
+    return _store_partials(stream, partial, state_dir, checkpoint, trigger)
 
 
 def first_song_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    return changelog_state(spark, state_dir, ["user_name"], FIRST_SONG_STATE).select(
-        "user_name", F.col("_first.n").alias("first_song")
-    )
+    firsts = _partials(spark, state_dir, FIRST_SONG_STATE).groupBy("user_name").agg(F.min("_first").alias("_first"))
+    return firsts.select("user_name", F.col("_first.n").alias("first_song"))
 
 
 # Per-batch merge into a stored dimension.
