@@ -40,7 +40,8 @@ FIRST_BYTE = 0xF0000
 #: Paths with less than this share of a node's probability are never followed.
 NEVER = 1e-12
 
-_BLOCK_CHARS = 1_500_000
+#: Characters of the texts that are segmented together; memory grows with them.
+BLOCK_CHARS = 1_500_000
 #: Prefixes are hashed by this odd factor, and found by their first 20 bits.
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_SHIFT = np.uint64(44)
@@ -354,7 +355,12 @@ def _arrow_samples(samples: list[list[tuple] | None]) -> pa.Array:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", k: int = SAMPLES
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    k: int = SAMPLES,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """doc_id and ``samples``, the k sampled segmentations of each whole text.
 
@@ -375,7 +381,7 @@ def encode(
         for batch in batches:
             texts = batch.column(2).to_pylist()
             keys = batch.column(1).to_numpy().view(np.uint64)
-            blocks = np.cumsum([len(text or "") for text in texts]) // _BLOCK_CHARS
+            blocks = np.cumsum([len(text or "") for text in texts]) // block_chars
             edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
             for start, stop in zip(edges, edges[1:]):
                 found = _arrow_samples(sample_segmentations(texts[start:stop], keys[start:stop], vocabulary, k))
