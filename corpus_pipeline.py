@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text by sampled segmentations into SentencePiece ids."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE)
-    encoded = segmentation.encode(docs, segmentation.load_vocabulary(model_file))
-    return staged(encoded, "encoded", whole_texts=True)
+    vocabulary = segmentation.load_vocabulary(model_file)
+    return staged(segmentation.encode(docs, vocabulary, block_chars=400_000), "encoded", whole_texts=True)
 
 
 STAGES = [
