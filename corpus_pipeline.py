@@ -54,7 +54,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Encode every text by sampled segmentations into SentencePiece ids."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE)
     vocabulary = segmentation.load_vocabulary(model_file)
-    return staged(segmentation.encode(docs, vocabulary, block_chars=400_000), "encoded", whole_texts=True)
+    return segmentation.encode(docs, vocabulary, block_chars=400_000)
 
 
 STAGES = [
