@@ -391,3 +391,36 @@ def test_samples_follow_their_probabilities(vocabulary):
 def test_number_signs_are_no_letters(spark):
     texts = ["½ ²", "٣ 12 _", None, "½ a", "ß", "日"]
     assert [language.has_letter(t) for t in texts] == [False, False, False, True, True, True]
+
+
+def _without_repeats(rows, min_words):
+    """Texts as ``remove_repeated_lines`` leaves them, by comparing normalised passages one by one."""
+    places = collections.defaultdict(list)
+    for doc_id, text in rows:
+        for start, end, kind, *_ in lines.hashed_passages(text, min_words):
+            places[" ".join(text[start:end].lower().split())].append((doc_id, start, end, kind))
+    gone = collections.defaultdict(set)
+    for found in places.values():
+        documents = {p[0] for p in found}
+        if len(found) > 1 and (found[0][3] == 0 or len(documents) >= lines.COMMON_DOCUMENTS):
+            first = min(found)
+            for doc_id, start, end, _ in found:
+                if (doc_id, start, end) != first[:3]:
+                    gone[doc_id].update(range(max(start, first[2]) if doc_id == first[0] else start, end))
+    return {doc_id: "".join(c for i, c in enumerate(text) if i not in gone[doc_id]) for doc_id, text in rows}
+
+
+@pytest.mark.parametrize("most", [0, lines.BROADCAST_CUTS])
+def test_repeats_equal_those_found_one_by_one(spark, monkeypatch, most):
+    monkeypatch.setattr(lines, "BROADCAST_CUTS", most)
+    rng = np.random.default_rng(11)
+    sentences = [" ".join(rng.choice(ENGLISH.split(), rng.integers(1, 9))) + "." for _ in range(40)]
+    rows = []
+    for i in range(60):
+        start = rng.integers(0, 30)
+        own = [f"Own {i} {j}." for j in range(3)]
+        parts = [*own[:1], *sentences[start : start + rng.integers(1, 10)], *own[1:], *rng.choice(sentences, 2)]
+        rows.append((i, "".join(p + rng.choice([" ", "\n", " \n\n"]) for p in parts)))
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_words=12).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == _without_repeats(rows, 12)
+    assert sum(r["n_removed"] for r in found) > 20

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestats.llm.staging import staged
@@ -27,12 +28,14 @@ MIN_WORDS = 20
 #: A single sentence or line of this many words is cut if it stands in ``COMMON_DOCUMENTS``.
 MIN_COMMON_WORDS = 5
 COMMON_DOCUMENTS = 10
+#: Up to so many cuts (about 40 bytes each) are sent to every task that reads texts.
+BROADCAST_CUTS = 1_000_000
 
 _BREAK = re.compile(r"(?<=[.!?])\s+|\n")
 
 
-def hashed_passages(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, bytes]]:
-    """Start, end, kind and digest of the text's passages.
+def hashed_passages(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[int, int, int, int, int]]:
+    """Start, end and kind of the text's passages, with their digest as a key and a check.
 
     Kind 0 is a shortest run of sentences with at least ``min_words`` words from
     its first sentence on, or back from its last.  Kind 1 is a shorter single
@@ -68,19 +71,28 @@ def hashed_passages(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[
         if sentences[last][3] - sentences[first][2] >= min_words:
             runs.add((first, last))
 
-    def digest(first: int, last: int) -> bytes:
-        return hashlib.blake2b(" ".join(words[sentences[first][2] : sentences[last][3]]).encode(), digest_size=16).digest()
+    def digest(first: int, last: int) -> tuple[int, int]:
+        passage = " ".join(words[sentences[first][2] : sentences[last][3]])
+        return struct.unpack("<qi", hashlib.blake2b(passage.encode(), digest_size=12).digest())
 
-    found = [(sentences[i][0], sentences[j][1], 0, digest(i, j)) for i, j in sorted(runs)]
+    found = [(sentences[i][0], sentences[j][1], 0, *digest(i, j)) for i, j in sorted(runs)]
     seen = set()
     for i, j in sorted(units):
         if MIN_COMMON_WORDS <= sentences[j][3] - sentences[i][2] < min_words:
-            key = digest(i, j)
-            found.append((sentences[i][0], sentences[j][1], 2 if key in seen else 1, key))
-            seen.add(key)
+            hashed = digest(i, j)
+            found.append((sentences[i][0], sentences[j][1], 2 if hashed in seen else 1, *hashed))
+            seen.add(hashed)
     return found
 
 
+def _repeated(passages: DataFrame, keys: tuple[str, ...], *more: Column) -> DataFrame:
+    """The digests that occur twice, or in enough documents if the passage is short."""
+    counted = passages.groupBy(*keys).agg(
+        F.count_if(F.col("kind") == 0).alias("n_long"), F.count_if(F.col("kind") == 1).alias("n_docs"), *more
+    )
+    return counted.where((F.col("n_long") > 1) | (F.col("n_docs") >= COMMON_DOCUMENTS)).drop("n_long", "n_docs")
+
+
 def remove_repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS
 ) -> DataFrame:
@@ -103,19 +115,17 @@ def remove_repeated_lines(
     def hashed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: hashed_passages(text, min_words))
 
-    units = F.pandas_udf(hashed, "array<struct<start:int,end:int,kind:tinyint,digest:binary>>")("text")
-    passages = staged(rows.select("doc_id", "row", F.inline(units)), "passages")
+    fields = "array<struct<start:int,end:int,kind:tinyint,key:bigint,check:int>>"
+    passages = staged(rows.select("doc_id", "row", F.inline(F.pandas_udf(hashed, fields)("text"))), "passages")
+    # Most passages occur once.  Keys alone tell which, so that only the others are
+    # grouped with their places.
+    again = staged(passages.join(_repeated(passages, ("key",)), "key", "left_semi"), "repeated-passages")
     place = F.struct("doc_id", "row", "start", "end")
-    first = (
-        passages.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("kind").alias("kind"), F.count_if(F.col("kind") == 1).alias("n_docs"))
-        .where((F.col("n") > 1) & ((F.col("kind") == 0) | (F.col("n_docs") >= COMMON_DOCUMENTS)))
-        .select("digest", "first")
-    )
+    first = _repeated(again, ("key", "check"), F.min(place).alias("first"))
     # A run that overlaps its own first occurrence is cut from the end of that on.
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row") == F.col("first.row"))
     repeats = (
-        passages.join(first, "digest")
+        again.join(first, ["key", "check"])
         .where(~place.eqNullSafe(F.col("first")))
         .select(
             "row",
@@ -127,14 +137,17 @@ def remove_repeated_lines(
     )
     in_order = Window.partitionBy("row").orderBy("start", "end")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    cuts = (
+    cuts = staged(
         repeats.withColumn("apart", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int"))
         .withColumn("cut", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("row", "cut")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("removed"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("removed")),
+        "cuts",
     )
+    if (cuts.agg(F.sum(F.size("removed"))).first()[0] or 0) <= BROADCAST_CUTS:
+        cuts = F.broadcast(cuts)
     begins = F.concat(F.array(F.lit(0)), F.col("removed.end"))
     ends = F.concat(F.col("removed.start"), F.array(F.length("text")))
     left = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(F.col("text"), a + 1, b - a)), "")
