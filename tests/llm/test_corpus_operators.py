@@ -175,6 +175,29 @@ def test_mix_meets_its_targets(docs, empty, block):
     assert mixing.mix_report(empty).count() == 0
 
 
+def test_sources_are_drawn_for_every_shard(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 100)
+    rows = [(i, " ".join(["word"] * (5 + i % 7)), f"s{i % 3}") for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix_report(table, block_words=4).collect()
+    drawn = collections.Counter()
+    for r in found:
+        assert sum(s["words"] for s in r["shards"] or []) == r["taken"]
+        for shard in r["shards"] or []:
+            drawn[rows[r["doc_id"]][2], shard["shard"]] += shard["words"]
+    shards = math.ceil(sum(r["size"] for r in found) / 400)
+    targets = {rows[r["doc_id"]][2]: r["target"] for r in found}
+    assert len(drawn) == 3 * shards
+    # Blocks fall on shards independently: counts spread around their mean like a multinomial draw.
+    spread = sum((n / 4 - targets[s] / 4 / shards) ** 2 / (targets[s] / 4 / shards) for (s, _), n in drawn.items())
+    assert 0.3 < spread / (3 * (shards - 1)) < 2
+    more = table.withColumn("shard", F.create_map(F.lit("a"), F.rand()))
+    assert sorted(map(str, mixing.mix_report(more, block_words=4).collect())) == sorted(map(str, found))
+    mixed = mixing.mix_documents(more.drop("shard"), block_words=4, shard_col="shard")
+    first = {r["doc_id"]: {s["shard"] for s in r["shards"] or []} for r in found}
+    assert all(r["shard"] in first[r["doc_id"]] for r in mixed.collect())
+
+
 def test_block_order_is_a_permutation(spark):
     for size in (1, 2, 9, 100):
         order = spark.range(size).select(mixing._permuted(F.col("id"), F.lit(size), F.lit(5)).alias("at")).collect()

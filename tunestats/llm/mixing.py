@@ -158,16 +158,16 @@ def _taken(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _sized(docs: DataFrame, text_col: str, source_col: str, *more: Column) -> DataFrame:
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, *more: Column) -> DataFrame:
     """A number, hash, source and word count for each row, stored so that later steps see the same.
 
-    Sources are put in the order of the hashes, which do not depend on how the
-    rows are dealt out.
+    Sources are put in the order of the hashes of id and text, which depend neither
+    on how the rows are dealt out nor on other columns.
     """
     return staged(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
-            F.xxhash64(*(docs[c] for c in docs.columns)).alias("order"),
+            F.xxhash64(id_col, text_col).alias("order"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             *more,
@@ -187,44 +187,56 @@ def mix_report(
     """How many words of each document the mix takes, repeats counted.
 
     Returns one row for each row of ``docs``: doc_id, size, source_size,
-    target, taken.  The taken words of a source add up to its target, rounded.
+    target, taken, and ``shards`` with the words that each output shard takes of it.
+    The taken words of a source add up to its target, rounded.
 
     A null text has no words and nothing is taken of it.  Documents without a
     source form one, ordered last.  Repeated rows and null ids are rows of
     their own.  Other columns are not read; an empty table gives none.
     """
-    rows = _sized(docs, text_col, source_col, F.col(id_col).alias("doc_id"))
+    rows = _sized(docs, id_col, text_col, source_col, F.col(id_col).alias("doc_id"))
     targets = staged(source_targets(rows, weights), "mix-targets")
     placed = staged(_placed(rows, targets), "mix-placed")
     taken = _taken(placed, block_slots(targets, block_words), block_words)
-    words = taken.groupBy("row").agg(F.sum(F.col("upto") - F.col("from")).alias("taken"))
+    words = (
+        taken.groupBy("row", "shard")
+        .agg(F.sum(F.col("upto") - F.col("from")).alias("words"))
+        .groupBy("row")
+        .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("shard", "words"))).alias("shards"))
+    )
     return placed.join(words, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shards"
     )
 
 
 def mix_documents(
     docs: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
     weights: tuple[int, ...] = WEIGHTS,
     block_words: int = BLOCK_WORDS,
+    shard_col: str | None = None,
 ) -> DataFrame:
     """The mix itself: rows with the columns of ``docs`` and the words taken as text.
 
+    With ``shard_col``, a column of that name tells which output shard each row
+    belongs to, that of the first block that takes words of it; write the mix
+    partitioned by it to get the shards as folders.
+
     A document that the mix takes several times gives a row for each, one that
     it leaves out gives none.  Of a document that is taken in part, the words
     and the white space after them are kept in order; whole texts stay as they
     are.  Odd rows are treated as in ``mix_report``; a document without words
     gives no row.
     """
-    rows = _sized(docs, text_col, source_col, F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
+    rows = _sized(docs, id_col, text_col, source_col, F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
     targets = staged(source_targets(rows, weights), "mix-targets")
     placed = _placed(rows.drop("doc"), targets)
     taken = _taken(placed, block_slots(targets, block_words), block_words)
     ranges = taken.groupBy("row", "copy").agg(
         F.sum(F.col("upto") - F.col("from")).alias("words"),
-        F.sort_array(F.collect_list(F.struct("from", "upto"))).alias("ranges"),
+        F.sort_array(F.collect_list(F.struct("from", "upto", "shard"))).alias("ranges"),
     )
     text = F.col(f"doc.`{text_col}`")
     blank = r"[\x20\x09-\x0D]"
@@ -243,7 +255,8 @@ def mix_documents(
     )[0]
     mixed = F.when(F.col("words") == F.col("size"), text).otherwise(parts)
     return rows.join(ranges, "row").select(
-        *(mixed.alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns)
+        *(mixed.alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns),
+        *([F.col("ranges")[0]["shard"].alias(shard_col)] if shard_col else []),
     )
 
 
