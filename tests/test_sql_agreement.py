@@ -51,6 +51,8 @@ CASES = [
     ("dedupe_log_resubmissions", quality.DEDUPE_LOG_RESUBMISSIONS_SQL),
     ("dedupe_listens", quality.DEDUPE_LISTENS_SQL),
     ("quarantine_bad_lines", landing.LANDING_STATUS_SQL),
+    ("landing_file_report", landing.LANDING_FILE_REPORT_SQL),
+    ("export_ndjson", log_source.FLATTEN_LOG_SQL),
     ("etl_star_schema_quarantine", landing.LANDING_FACT_SQL),
     ("etl_from_log", log_source.FACT_FROM_LOG_SQL),
     ("etl_constrained_model", constrained.CONSTRAINED_LISTENS_SQL),

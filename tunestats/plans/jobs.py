@@ -326,6 +326,16 @@ def validate_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.validate_ndjson(_lines(spark, data_dir))
 
 
+def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, bad lines, listens and those already received, for each landing file."""
+    return landing.landing_file_report(_lines(spark, data_dir), _log(spark, data_dir))
+
+
+def export_ndjson(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
+    """Write the received log as landing files to a new folder, and return what they hold."""
+    return landing.export_ndjson(_log(spark, data_dir), path or new_run_dir(spark, "export_ndjson"))
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write quarantined lines and good listens, return the per-line status."""
     run = new_run_dir(spark, "quarantine_bad_lines")

@@ -24,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestats.functions.json import BLANK, json_text, valid_listen_time, with_objects
-from tunestats.schemas import FLAT_COLUMNS, LISTEN_DOCUMENT, RAW_LISTEN
-from tunestats.sources.log import metadata_fields
+from tunestats.functions.json import BLANK, JSON_OPTIONS, json_text, valid_listen_time, with_objects
+from tunestats.schemas import FLAT_COLUMNS, IDENTITY_COLUMNS, LISTEN_DOCUMENT, RAW_LISTEN
+from tunestats.sources.log import FLATTEN_LOG_SQL, flatten_log, metadata_fields
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -208,6 +208,34 @@ def read_ndjson(spark: SparkSession, path: str, base: str | None = None) -> Data
     return scan_ndjson(read_landing_lines(spark, path, base))
 
 
+def ndjson_lines(log: DataFrame) -> DataFrame:
+    """Received listens as landing lines, one JSON object each, in a column ``value``.
+
+    The metadata is put in as it was stored, not as a text that holds it, so no
+    key of it is lost; text that is not valid JSON gives null.  Line breaks
+    between its tokens become spaces (within JSON strings they are escaped).
+    """
+    text = F.col("track_metadata")
+    # The text is one whole JSON value if it is the first of exactly two in a list.
+    mark = F.concat(F.lit('{"_end":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", JSON_OPTIONS)
+    whole = (F.size(values) == 2) & (F.get(values, F.lit(1)) == mark)
+    document = F.coalesce(F.when(whole, F.translate(text, "\r\n", "  ")), F.lit("null"))
+    rest = F.to_json(F.struct("listened_at", "recording_msid", "user_name"), {"ignoreNullFields": "false"})
+    return log.select(
+        F.concat(F.lit('{"track_metadata":'), document, F.lit(","), F.substr(rest, F.lit(2))).alias("value")
+    )
+
+
+def export_ndjson(log: DataFrame, path: str) -> DataFrame:
+    """Write received listens as landing files to the new folder ``path``; return them read back, flattened."""
+    ndjson_lines(log).write.text(path)
+    lines = log.sparkSession.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")
+    )
+    return flat_listens(refuse_malformed(classify_lines(lines)))
+
+
 def validate_ndjson(lines: DataFrame) -> DataFrame:
     """Every malformed line with its location, text and a reason."""
     return (
@@ -217,6 +245,54 @@ def validate_ndjson(lines: DataFrame) -> DataFrame:
     )
 
 
+def landing_file_report(lines: DataFrame, log: DataFrame) -> DataFrame:
+    """What a load of each landing file would bring, compared with the received log.
+
+    Counts lines, blank and malformed ones, listens, ``known_listens`` that the
+    log has already, and ``changed_listens``: known ones whose names and ids differ
+    from every row that the log has of them.
+
+    Equal listens of a file, and equal rows of the log, become one row before
+    they meet, so a listen that is sent over and over costs no more than another.
+    """
+    lines_and_listens = classify_lines(lines).select(
+        "file_name", "status", F.posexplode_outer("listens").alias("_pos", "_l")
+    )
+    counted = (
+        lines_and_listens.select(
+            "file_name",
+            "status",
+            (F.coalesce("_pos", F.lit(0)) == 0).alias("begins_line"),
+            F.col("_l").isNotNull().alias("is_listen"),
+            *listen_fields(F.col("_l")),
+        )
+        .groupBy("file_name", "status", "begins_line", "is_listen", *FLAT_COLUMNS)
+        .agg(F.count("*").alias("n"))
+    )
+
+    def marked(found: DataFrame, received: DataFrame, flag: str) -> DataFrame:
+        same = [found[c].eqNullSafe(received[c]) for c in received.columns]
+        return found.join(received.withColumn(flag, F.lit(True)), same, "left").select(
+            *(found[c] for c in found.columns), flag
+        )
+
+    met = marked(counted, log.select(*IDENTITY_COLUMNS).distinct(), "known")
+    met = marked(met, flatten_log(log).distinct(), "unchanged")
+    known = F.col("is_listen") & F.col("known")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0))
+
+    return met.groupBy("file_name").agg(
+        total(F.col("begins_line")).alias("lines"),
+        total(F.col("status") == "blank").alias("blank_lines"),
+        total(F.col("status") == MALFORMED).alias("malformed_lines"),
+        total(F.col("is_listen")).alias("listens"),
+        total(known).alias("known_listens"),
+        total(known & F.col("unchanged").isNull()).alias("changed_listens"),
+    )
+
+
 def quarantine_status(lines: DataFrame) -> DataFrame:
     """Per non-blank line: 'ok' with its listen count, or 'quarantined' with 0."""
     return (
@@ -279,3 +355,24 @@ FROM ({LANDING_FLAT_SQL})
 
 # The same over the lines of checked files, in a view named ``archive_lines``.
 ARCHIVE_FACT_SQL = LANDING_FACT_SQL.replace("FROM listen_lines", "FROM archive_lines")
+
+LANDING_FILE_REPORT_SQL = f"""
+WITH landed AS (SELECT file_name, listened_at, recording_msid, user_name,
+                       row(album_msid, artist_msid, artist_name, track_name, album_name) AS fields
+                FROM ({LANDING_FLAT_SQL})),
+log_fields AS (SELECT listened_at, recording_msid, user_name,
+                      list(row(album_msid, artist_msid, artist_name, track_name, album_name)) AS versions
+               FROM ({FLATTEN_LOG_SQL}) GROUP BY ALL),
+met AS (SELECT file_name, count(*) AS listens, count(versions) AS known_listens,
+               count(*) FILTER (versions IS NOT NULL
+                                AND len(list_filter(versions, lambda v: v IS NOT DISTINCT FROM fields)) = 0) AS changed_listens
+        FROM landed a LEFT JOIN log_fields b
+          ON a.user_name IS NOT DISTINCT FROM b.user_name AND a.listened_at IS NOT DISTINCT FROM b.listened_at
+         AND a.recording_msid IS NOT DISTINCT FROM b.recording_msid
+        GROUP BY 1)
+SELECT file_name, count(*) AS lines, count(*) FILTER (status IS NULL) AS blank_lines,
+       count(*) FILTER (status = 'quarantined') AS malformed_lines, coalesce(any_value(listens), 0) AS listens,
+       coalesce(any_value(known_listens), 0) AS known_listens, coalesce(any_value(changed_listens), 0) AS changed_listens
+FROM listen_lines LEFT JOIN ({LANDING_STATUS_SQL}) USING (file_name, line_no) LEFT JOIN met USING (file_name)
+GROUP BY file_name
+"""
