@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestats.operators import activity, dimensions, habits, quality, sketches, taste
+from tunestats.operators import activity, artist_names, dimensions, habits, quality, sketches, taste
 from tunestats.plans import constrained, etl, maintenance, reports
 from tunestats.schemas import DIMENSIONS, FLAT_COLUMNS, LISTEN_COLUMNS
 from tunestats.sources import landing, tables
@@ -248,6 +248,16 @@ def artist_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.artist_spelling_variants(log_source.flatten_log(_log(spark, data_dir)))
 
 
+def unify_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist id with the one id that stands for the artist."""
+    return artist_names.unify_artists(log_source.flatten_log(_log(spark, data_dir)))
+
+
+def similar_artist_names(spark: SparkSession, data_dir: str, *, max_share: float = 0.2) -> DataFrame:
+    """Pairs of artist names spelled almost alike, as likely typing errors."""
+    return artist_names.similar_artist_names(log_source.flatten_log(_log(spark, data_dir)), max_share)
+
+
 def validate_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the received log breaking each data-quality rule."""
     return quality.validate_raw_log(_log(spark, data_dir))
