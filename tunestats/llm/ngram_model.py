@@ -19,6 +19,7 @@ import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,8 @@ SMOOTHING = 20.0
 #: Documents of a block, as a power of two.
 _BLOCK_BITS = 14
 _HASH_SEED = 42
+#: Stands for the end of a text among its words, none of which is empty.
+_END = b""
 _BATCH_TEXTS = 256
 #: Tokens after which a block's n-grams are added up.
 _PENDING_TOKENS = 1 << 20
@@ -98,7 +101,8 @@ class Level:
             with tempfile.TemporaryFile() as file:
                 file.write(value.tobytes())
                 file.flush()
-                return np.memmap(file, dtype=value.dtype, mode="r", shape=value.shape)
+                # As a plain array over the mapped file, which is quicker to index.
+                return np.asarray(np.memmap(file, dtype=value.dtype, mode="r", shape=value.shape))
 
         return Level(*(on_disk(getattr(self, f.name)) for f in fields(Level)))
 
@@ -115,7 +119,7 @@ def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Vocabulary:
     """Numbers and counts of the common words.
 
-    Word 0 is the end of a text, and the last number the class of all other words.
+    Word 0 is the end of a text, as an empty word, and the last number the class of all other words.
     ``unit`` is what smoothed counts are divided by.
     """
 
@@ -159,7 +163,7 @@ def fit_vocabulary(training: DataFrame, common_words: int = COMMON_WORDS) -> Voc
     common = common.sort_values(["n", "word"], ascending=[False, True])
     own = common["n"].to_numpy(dtype=np.int64)
     return Vocabulary(
-        {bytes(word): i + 1 for i, word in enumerate(common["word"])},
+        {_END: 0} | {bytes(word): i + 1 for i, word in enumerate(common["word"])},
         np.concatenate([[ends], own, [total["n"] - own.sum()]]).astype(np.int64),
         int(total["n"] + ends),
         float(total["n"] + ends + 0.5 * (total["words"] + (ends > 0) + 1)),
@@ -169,17 +173,17 @@ def fit_vocabulary(training: DataFrame, common_words: int = COMMON_WORDS) -> Voc
 def _numbered(texts: list[str | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word numbers of all texts, with an end before and after each; sizes; keys of the words in the class."""
     other = len(vocabulary.counts) - 1
-    flat, sizes, others = [0], [], []
+    flat, sizes = [_END], []
     for text in texts:
         words = split_words(text)
-        numbers = [vocabulary.numbers.get(word, other) for word in words]
-        others.extend([xxhash.xxh64_intdigest(word, _HASH_SEED) for word, n in zip(words, numbers) if n == other])
-        flat.extend(numbers)
-        flat.append(0)
+        flat += words
+        flat.append(_END)
         sizes.append(len(words) + 1)
+    number = np.fromiter(map(vocabulary.numbers.get, flat, repeat(other)), dtype=np.int64, count=len(flat))
+    others = [xxhash.xxh64_intdigest(flat[at], _HASH_SEED) for at in np.flatnonzero(number == other).tolist()]
     # Keys of words are below zero, those of pairs are not.
     keys = (np.array(others, dtype=np.uint64) | np.uint64(1 << 63)).view(np.int64)
-    return np.array(flat, dtype=np.int64), np.array(sizes, dtype=np.int64), keys
+    return number, np.array(sizes, dtype=np.int64), keys
 
 
 def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
