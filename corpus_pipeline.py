@@ -32,11 +32,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Rows without an id stay, as nothing tells them apart.
+    Rows are told apart by id and text, so ids may repeat or be null (those come last).
+    Rows equal in both stay or go together; the stage before leaves none.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("digest"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc"))
+    return rows.join(dropped, "key", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_one_document_of_each_near_copy_group_stays(spark, docs):
     assert len(ids & set(range(120))) == 120
 
 
+def test_near_copies_are_told_apart_where_ids_repeat(spark):
+    text, other = (" ".join(np.random.default_rng(seed).choice(ENGLISH, 900)) for seed in (1, 2))
+    rows = [(1, text), (2, text + " "), (2, other), (2, text), (None, text), (None, other + "  "), (None, "a b c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = _stage("SimHash near-dedup")(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, text), (2, other), (None, "a b c d")], key=str)
+
+
 def test_mixed_sources_get_their_shares(spark, docs):
     mixed = _stage("mixing sources")(spark, docs, "").collect()
     assert all(r["n_chars"] == len(r["text"]) for r in mixed if r["text"] is not None)
