@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunestats.sources.tables import new_run_dir, stage
@@ -12,68 +15,105 @@ from tunestats.sources.tables import new_run_dir, stage
 DAY = 86400
 
 
-def _heard(listens: DataFrame) -> DataFrame:
-    """Each artist with each of its listeners once, stored, as it is read several times."""
-    heard = listens.select("artist_msid", "user_name").dropna().distinct()
-    return stage(heard, f"{new_run_dir(listens.sparkSession, 'heard-artists')}/pairs")
+#: Listeners and artists are compared in tiles of up to so many (artist, listener) pairs.
+TILE = 4_000_000
 
 
-def _overlap(heard: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
-    share = Fraction(str(min_similarity))
+def _numbered(names: DataFrame, path: str) -> DataFrame:
+    """Distinct names with numbers that are in the order of the names, stored so that they hold."""
+    (name,) = names.columns
+    return stage(names.distinct().orderBy(name).withColumn("number", F.monotonically_increasing_id()), path)
 
-    def least_shared(size: Column, of: int) -> Column:
-        """Listeners that artists must share, given ``size``, a sum over ``of`` (1 or 2) artists."""
-        parts = share.denominator + (share.numerator if of == 2 else 0)
-        return F.greatest(F.lit(min_shared), F.ceil(size * share.numerator / parts - 1e-9))
-
-    # Listeners are ordered by how many artists they hear, and counted by that number, so
-    # an artist is a few rows however popular it is.  Similar artists share a listener that
-    # comes before the last ``least_shared - 1`` ones of each, which leaves out accounts
-    # that hear nearly everything.
-    active = heard.join(heard.groupBy("user_name").agg(F.count("*").alias("activity")), "user_name")
-    levels = active.groupBy("artist_msid", "activity").agg(F.count("*").alias("listeners"))
-    by_artist = Window.partitionBy("artist_msid")
-    upwards = by_artist.orderBy("activity").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    prefixes = (
-        levels.withColumn("size", F.sum("listeners").over(by_artist))
-        .withColumn("left", F.sum("listeners").over(upwards))
-        .where(F.col("left") >= least_shared(F.col("size"), 1))
-        .drop("listeners")
-    )
-    rows = active.join(prefixes, ["artist_msid", "activity"]).drop("activity")
-    a, b = rows.alias("a"), rows.alias("b")
-    sizes = F.col("a.size") + F.col("b.size")
-    pairs = (
-        a.join(
-            b,
-            (F.col("a.user_name") == F.col("b.user_name"))
-            & (F.col("a.artist_msid") < F.col("b.artist_msid"))
-            & (F.least("a.size", "b.size") >= least_shared(F.greatest("a.size", "b.size"), 1))
-            & (F.least("a.left", "b.left") >= least_shared(sizes, 2)),
-        )
-        .select(
-            F.col("a.artist_msid").alias("artist_msid"), F.col("b.artist_msid").alias("other_artist_msid"),
-            sizes.alias("sizes"), (F.col("a.size") <= F.col("b.size")).alias("first_is_smaller"),
-        )
-        .distinct()
-    )
-    # Each pair left is counted over the listeners of its smaller artist.
-    smaller = F.when(F.col("first_is_smaller"), F.col("artist_msid")).otherwise(F.col("other_artist_msid"))
-    larger = F.when(F.col("first_is_smaller"), F.col("other_artist_msid")).otherwise(F.col("artist_msid"))
-    of_smaller = heard.select(F.col("artist_msid").alias("smaller"), "user_name")
-    of_larger = heard.select(F.col("artist_msid").alias("larger"), "user_name")
-    shared = (
-        pairs.select("artist_msid", "other_artist_msid", "sizes", smaller.alias("smaller"), larger.alias("larger"))
-        .join(of_smaller, "smaller")
-        .join(of_larger, ["larger", "user_name"], "left_semi")
-        .groupBy("artist_msid", "other_artist_msid", "sizes")
-        .agg(F.count("*").alias("shared_listeners"))
+
+def _heard(listens: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each artist with each of its listeners once, by numbers, and the names of both."""
+    pairs = stage(listens.select("artist_msid", "user_name").dropna().distinct(), f"{run}/pairs")
+    artists = _numbered(pairs.select("artist_msid"), f"{run}/artists")
+    users = _numbered(pairs.select("user_name"), f"{run}/users")
+    heard = (
+        pairs.join(artists.withColumnRenamed("number", "artist"), "artist_msid")
+        .join(users.withColumnRenamed("number", "user"), "user_name")
+        .select("artist", "user")
     )
-    return shared.where(F.col("shared_listeners") >= least_shared(F.col("sizes"), 2)).select(
-        "artist_msid",
-        "other_artist_msid",
-        "shared_listeners",
-        (F.col("shared_listeners") / (F.col("sizes") - F.col("shared_listeners"))).alias("similarity"),
+    return stage(heard, f"{run}/heard"), artists, users
+
+
+def _tiles(rows: int) -> int:
+    """Enough tiles to keep a cluster busy, and more where they would get too large."""
+    return max(1, min(12, rows // 50_000), -(-rows // TILE))
+
+
+def _lookup() -> Callable:
+    """A function that finds the rows of many keys at once; made here, so that it ships with the job."""
+
+    def lookup(keys: np.ndarray, step: int = 4_000_000) -> tuple[np.ndarray, Callable]:
+        """The order that sorts ``keys``, and a function from wanted keys to places in that order."""
+        order = np.argsort(keys, kind="stable")
+        known, starts = np.unique(keys[order], return_index=True)
+        ends = np.append(starts[1:], len(keys))
+
+        def places(wanted: np.ndarray) -> Iterator[np.ndarray]:
+            """Places of all rows with these keys, about ``step`` at a time."""
+            at = np.searchsorted(known, wanted)
+            at = at[known[np.minimum(at, len(known) - 1)] == wanted]
+            counts = ends[at] - starts[at]
+            total = np.cumsum(counts)
+            cuts = np.searchsorted(total, np.arange(step, total[-1] if len(total) else 0, step))
+            for some, n in zip(np.split(at, cuts), np.split(counts, cuts)):
+                yield np.repeat(starts[some] - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+        return order, places
+
+    return lookup
+
+
+def _overlap(heard: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
+    """Pairs of artist numbers, the first one smaller, that reach both limits.
+
+    Artists are dealt to tiles, and each two tiles are compared by one task: for an
+    artist of the one, the artists of the other are counted over its listeners.  So
+    only pairs that qualify leave a task, and each artist is sent once for each tile.
+    """
+    share = Fraction(str(min_similarity))
+    part, whole = float(share.numerator), float(share.denominator + share.numerator)
+    tiles = _tiles(heard.count())
+    lookup = _lookup()
+
+    def compared(key: tuple, rows: pa.Table) -> pa.Table:
+        first, second = (k.as_py() for k in key)
+        lists = rows["listeners"].combine_chunks()
+        artists, which = np.unique(rows["artist"].to_numpy(), return_inverse=True)
+        which = np.repeat(which, lists.value_lengths().to_numpy())
+        users = lists.flatten().to_numpy()
+        sizes = np.bincount(which, minlength=len(artists))
+        there = artists[which] % tiles == second
+        order, listened = lookup(users[there])
+        others = which[there][order]
+        by_artist = np.argsort(which, kind="stable")
+        found = [np.empty((3, 0), "int64")]
+        ends = np.cumsum(sizes)
+        for a in np.flatnonzero((artists % tiles == first) & (sizes >= min_shared)):
+            shared = np.zeros(len(artists), "int64")
+            for places in listened(users[by_artist[ends[a] - sizes[a] : ends[a]]]):
+                shared += np.bincount(others[places], minlength=len(artists))
+            if first == second:
+                shared[: a + 1] = 0
+            b = np.flatnonzero(shared >= max(min_shared, 1))
+            b = b[(b != a) & (shared[b] >= np.ceil((sizes[a] + sizes[b]) * part / whole - 1e-9))]
+            found.append(np.stack([np.full(len(b), a), b, shared[b]]))
+        a, b, shared = np.concatenate(found, axis=1)
+        return pa.table({
+            "artist": artists[np.minimum(a, b)], "other": artists[np.maximum(a, b)],
+            "shared_listeners": shared, "similarity": shared / (sizes[a] + sizes[b] - shared),
+        })
+
+    # A list holds up to 2^20 listeners, however popular the artist is.
+    lists = heard.groupBy("artist", F.shiftright("user", 20)).agg(F.collect_list("user").alias("listeners"))
+    tile = F.col("artist") % tiles
+    return (
+        lists.select("artist", "listeners", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("with"))
+        .groupBy(F.least(tile, "with").alias("first"), F.greatest(tile, "with").alias("second"))
+        .applyInArrow(compared, "artist long, other long, shared_listeners long, similarity double")
     )
 
 
@@ -81,9 +121,14 @@ def listener_overlap(listens: DataFrame, min_shared: int = 2, min_similarity: fl
     """Pairs of artists with their shared listeners, as a share of the listeners of either.
 
     Every listener counts, however active, and repeated listens change nothing.
-    Only pairs that can reach both limits are ever formed.
     """
-    return _overlap(_heard(listens), min_shared, min_similarity)
+    heard, artists, _ = _heard(listens, new_run_dir(listens.sparkSession, "heard-artists"))
+    return (
+        _overlap(heard, min_shared, min_similarity)
+        .join(artists.withColumnRenamed("number", "artist"), "artist")
+        .join(artists.select(F.col("number").alias("other"), F.col("artist_msid").alias("other_artist_msid")), "other")
+        .select("artist_msid", "other_artist_msid", "shared_listeners", "similarity")
+    )
 
 
 def recommend_artists(
@@ -94,21 +139,23 @@ def recommend_artists(
     An artist's score is the sum of its similarities (``listener_overlap``) to the
     artists that the user has heard; ties go to the id that comes first.
     """
-    heard = _heard(listens)
     run = new_run_dir(listens.sparkSession, "related-artists")
-    pairs = stage(_overlap(heard, min_shared, min_similarity), f"{run}/pairs")
-    there = pairs.select("artist_msid", F.col("other_artist_msid").alias("other"), "similarity")
-    back = pairs.select(F.col("other_artist_msid").alias("artist_msid"), F.col("artist_msid").alias("other"), "similarity")
+    heard, artists, users = _heard(listens, run)
+    pairs = stage(_overlap(heard, min_shared, min_similarity), f"{run}/related")
+    there = pairs.select("artist", "other", "similarity")
+    back = pairs.select(F.col("other").alias("artist"), F.col("artist").alias("other"), "similarity")
     scored = (
-        heard.join(there.unionByName(back), "artist_msid")
-        .groupBy("user_name", F.col("other").alias("artist_msid"))
+        heard.join(there.unionByName(back), "artist")
+        .groupBy("user", F.col("other").alias("artist"))
         .agg(F.round(F.sum("similarity"), 9).alias("score"))
-        .join(heard, ["user_name", "artist_msid"], "left_anti")
+        .join(heard, ["user", "artist"], "left_anti")
     )
-    best_first = Window.partitionBy("user_name").orderBy(F.desc("score"), "artist_msid")
+    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "artist")
     return (
         scored.withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= k)
+        .join(users.withColumnRenamed("number", "user"), "user")
+        .join(artists.withColumnRenamed("number", "artist"), "artist")
         .select("user_name", F.col("position").cast("long").alias("position"), "artist_msid", "score")
     )
 
