@@ -44,3 +44,32 @@ def test_only_similar_artists_are_shuffled(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert joins and not any("user" in line for line in joins)
+
+
+@pytest.mark.parametrize("tiles, k", [(1, 3), (3, 5)])
+def test_recommendations_are_those_of_all_pairs(spark, monkeypatch, tiles, k):
+    monkeypatch.setattr(taste, "_tiles", lambda rows: tiles)
+    monkeypatch.setattr(taste, "TILE", 60)
+    rows = _listens(tiles)
+    heard: dict[str, set] = {}
+    for user, artist in rows:
+        if user and artist:
+            heard.setdefault(user, set()).add(artist)
+    scores: dict[tuple, float] = {}
+    for (a, b), (_, similarity) in _pairs(rows, 2, 0.2).items():
+        for user, own in heard.items():
+            for known, new in ((a, b), (b, a)):
+                if known in own and new not in own:
+                    scores[user, new] = scores.get((user, new), 0) + similarity
+    expected = []
+    for user in heard:
+        best = sorted((-round(s, 9), a) for (u, a), s in scores.items() if u == user)[:k]
+        expected += [(user, i, a, pytest.approx(-s)) for i, (s, a) in enumerate(best, 1)]
+    found = taste.recommend_artists(spark.createDataFrame(rows, LISTENS).repartition(3), k)
+    assert expected and sorted(tuple(r) for r in found.collect()) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_scores_are_added_up_before_they_are_shuffled(spark):
+    """Else there is a row for each user, artist heard and artist related to it."""
+    found = taste.recommend_artists(spark.createDataFrame(_listens(2), LISTENS))
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()

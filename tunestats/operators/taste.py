@@ -7,7 +7,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tunestats.sources.tables import new_run_dir, stage
@@ -138,21 +138,54 @@ def recommend_artists(
 
     An artist's score is the sum of its similarities (``listener_overlap``) to the
     artists that the user has heard; ties go to the id that comes first.
+
+    Users and related artists are dealt to tiles, and a task adds up the scores of one
+    tile of users for one of artists, so that only the best of them are shuffled.
     """
     run = new_run_dir(listens.sparkSession, "related-artists")
     heard, artists, users = _heard(listens, run)
     pairs = stage(_overlap(heard, min_shared, min_similarity), f"{run}/related")
-    there = pairs.select("artist", "other", "similarity")
-    back = pairs.select(F.col("other").alias("artist"), F.col("artist").alias("other"), "similarity")
-    scored = (
-        heard.join(there.unionByName(back), "artist")
-        .groupBy("user", F.col("other").alias("artist"))
-        .agg(F.round(F.sum("similarity"), 9).alias("score"))
-        .join(heard, ["user", "artist"], "left_anti")
+    related = pairs.select("artist", "other", "similarity").unionByName(
+        pairs.select(F.col("other").alias("artist"), F.col("artist").alias("other"), "similarity")
+    )
+    user_tiles, artist_tiles = _tiles(heard.count()) * 4, -(-2 * pairs.count() // TILE) or 1
+    lookup = _lookup()
+
+    def scored(heard: pa.Table, related: pa.Table) -> pa.Table:
+        found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
+        if heard.num_rows and related.num_rows:
+            order, relations = lookup(related["artist"].to_numpy())
+            others, which = np.unique(related["other"].to_numpy()[order], return_inverse=True)
+            similarity = related["similarity"].to_numpy()[order]
+            by_user = np.argsort(heard["user"].to_numpy(), kind="stable")
+            names, starts = np.unique(heard["user"].to_numpy()[by_user], return_index=True)
+            for user, own in zip(names, np.split(heard["artist"].to_numpy()[by_user], starts[1:])):
+                scores = np.zeros(len(others))
+                for places in relations(own):
+                    scores += np.bincount(which[places], similarity[places], len(others))
+                scores[np.isin(others, own)] = 0
+                best = np.flatnonzero(scores)
+                if len(best) > k > 0:
+                    # Scores that may be equal once rounded stay, to be ordered by id.
+                    best = best[scores[best] >= np.partition(scores[best], -k)[-k] - 2e-9]
+                found.append((np.full(len(best), user), others[best], scores[best]))
+        return pa.table(dict(zip(("user", "artist", "score"), map(np.concatenate, zip(*found)))))
+
+    def dealt(df: DataFrame, by: str, tiles: int, to: str, copies: int) -> GroupedData:
+        every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(to)
+        return df.select("*", (F.col(by) % tiles).cast("int").alias(f"{by}_tile"), every).groupBy(
+            *sorted([f"{by}_tile", to], reverse=True)
+        )
+
+    scores = (
+        dealt(heard, "user", user_tiles, "other_tile", artist_tiles)
+        .cogroup(dealt(related, "other", artist_tiles, "user_tile", user_tiles))
+        .applyInArrow(scored, "user long, artist long, score double")
+        .withColumn("score", F.round("score", 9))
     )
     best_first = Window.partitionBy("user").orderBy(F.desc("score"), "artist")
     return (
-        scored.withColumn("position", F.row_number().over(best_first))
+        scores.withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= k)
         .join(users.withColumnRenamed("number", "user"), "user")
         .join(artists.withColumnRenamed("number", "artist"), "artist")
