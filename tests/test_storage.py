@@ -100,6 +100,17 @@ def test_write_fact_by_date_replaces_only_touched_dates(spark, tmp_path):
     assert by_date[None] == ["r2"]
 
 
+def test_fact_by_date_keeps_every_id_and_shuffles_usual_ones_as_bytes(spark, tmp_path):
+    """Made-up ids, some of them only nearly in the usual form."""
+    uuid = "0a1b2c3d-0000-4e5f-8a9b-00ffeeddccbb"
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid[:-1], uuid.replace("-", ""), "", None, " " + uuid, "é"]
+    rows = [(i, 1551441600, "ann", ids[n - 1], ids[n - 2], "T") for n, i in enumerate(ids)]
+    stored = maintenance.write_fact_by_date(_fact(spark, rows), str(tmp_path / "ids"))
+    assert sorted((tuple(r)[:6] for r in stored.collect()), key=str) == sorted(rows, key=str)
+    packed = maintenance._pack_ids(_fact(spark, rows[:1])).first()
+    assert packed["recording_msid"] is None and len(packed["_recording_msid"]) == 16
+
+
 def test_upsert_new_wins_and_last_wins_within_side(spark):
     old = spark.createDataFrame(
         [("r1", 1, "ann", "a-old", "x", "T", 1), ("r1", 1, "ann", "a-later", "x", "T", 2),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,9 +16,31 @@ from tunestats.sources.landing import LANDING_FLAT_SQL
 from tunestats.sources.log import FLATTEN_LOG_SQL
 from tunestats.sources.tables import path_exists, stage
 
+#: The usual form of an id; ids are not validated, so others occur.
+UUID = r"^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}\z"
+ID_COLUMNS = [c for c in LISTEN_COLUMNS if c.endswith("_msid")]
+
 FACT_BY_DATE = T.StructType([*LISTENS.fields, T.StructField("listen_date", T.DateType())])
 
 
+def _pack_ids(listens: DataFrame) -> DataFrame:
+    """Each id in the usual form as its 16 bytes, in a column of its own; other ids stay text."""
+    usual = {c: F.col(c).rlike(UUID) for c in ID_COLUMNS}
+    return listens.withColumns(
+        {f"_{c}": F.when(usual[c], F.unhex(F.replace(F.col(c), F.lit("-")))) for c in ID_COLUMNS}
+        | {c: F.when(~usual[c], F.col(c)) for c in ID_COLUMNS}
+    )
+
+
+def _unpack_ids(packed: DataFrame) -> DataFrame:
+    def text(c: str) -> Column:
+        digits = F.lower(F.hex(f"_{c}"))
+        parts = [F.substring(digits, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+        return F.coalesce(F.col(c), F.concat(*[x for p in parts for x in (F.lit("-"), p)][1:]))
+
+    return packed.withColumns({c: text(c) for c in ID_COLUMNS}).drop(*[f"_{c}" for c in ID_COLUMNS])
+
+
 def write_fact_by_date(listens: DataFrame, target: str) -> DataFrame:
     """Store the fact partitioned by UTC listen date; rewrite only touched dates.
 
@@ -27,12 +49,13 @@ def write_fact_by_date(listens: DataFrame, target: str) -> DataFrame:
     other date as it was, so rerunning a day's load never duplicates rows.
     Rows are rebalanced by date first, so a date is written by one task or, if
     it is busy, by as many as its size asks for: the number of files follows
-    the data, not tasks times dates.  Returns the stored table read back.
+    the data, not tasks times dates.  Ids, most of a row, travel as bytes.
+    Returns the stored table read back.
     """
     spark = listens.sparkSession
     by_date = listens.select(*LISTEN_COLUMNS, listen_date().alias("listen_date"))
     (
-        by_date.hint("rebalance", "listen_date")
+        _unpack_ids(_pack_ids(by_date).hint("rebalance", "listen_date"))
         .sortWithinPartitions("listen_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
