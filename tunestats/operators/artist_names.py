@@ -20,6 +20,9 @@ from tunestats.sources.tables import new_run_dir, stage
 #: What Unicode calls white space, as a set of a regular expression.
 WHITE_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"
 
+#: Forms up to this length are compared where they meet; of longer ones, so many characters are.
+SHORT = 32
+
 
 def name_form(name: Column) -> Column:
     """The form by which names are compared; NULL for NULL and for white space alone."""
@@ -71,6 +74,11 @@ def similar_artist_names(flat: DataFrame, max_share: float = 0.2) -> DataFrame:
     at least stands unchanged in the other form, about as far from both of its ends.
     Only forms that share such a piece are compared.  The pieces of a form grow
     with its length, not with its square.
+
+    Many forms share a piece and little else, so a pair is kept only if it passes a
+    comparison made while joining.  Take the last piece with at least as many edits
+    before it as pieces: it is unchanged, the edits before it are exactly as many as
+    the pieces, and the next few pieces, however many, hold no more edits than pieces.
     """
     share = Fraction(str(max_share))
     if not 0 <= share < 1:
@@ -93,24 +101,35 @@ def similar_artist_names(flat: DataFrame, max_share: float = 0.2) -> DataFrame:
     )
     # Stored, so that the numbers hold.
     forms = stage(forms, f"{new_run_dir(flat.sparkSession, 'similar-names')}/forms")
+    # Few bytes, but much to compare: left to their size, they would all be in one task.
+    tasks = int(flat.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = forms.repartition(tasks)
 
     cut = f"({edits('size')} + 1)"
     pieces = (
-        forms.where(f"{edits('size')} > 0")
+        spread.where(f"{edits('size')} > 0")
         .selectExpr(
-            "id", "size", f"{edits('size')} AS edits", f"{scale('size')} AS scale",
+            "id", "size", "form", f"{edits('size')} AS edits", f"{scale('size')} AS scale",
+            # As many of the pieces that follow as surely fit into SHORT characters.
             f"""inline(transform(sequence(0L, {edits('size')}), i -> struct(
-                i * size DIV {cut} AS at,
-                substring(form, int(i * size DIV {cut}) + 1, int((i + 1) * size DIV {cut} - i * size DIV {cut})) AS piece)))""",
+                i AS place, i * size DIV {cut} AS at, (i + 1) * size DIV {cut} AS end,
+                least({edits('size')} - i, {SHORT} DIV (size DIV {cut} + 1)) AS following)))""",
+        )
+        .selectExpr(
+            "id", "size", "edits", "place", "at",
+            "xxhash64(scale, shiftright(at, scale), substring(form, int(at) + 1, int(end - at))) AS key",
+            f"""if(size <= {SHORT}, form,
+                substring(form, int(end) + 1, int((place + 1 + following) * size DIV (edits + 1) - end))) AS text""",
+            # Both texts end after as many characters, which can cost as many edits again.
+            f"int(if(size <= {SHORT}, edits, 2 * following)) AS most",
         )
-        .withColumn("area", F.expr("shiftright(at, scale)"))
     )
 
     # The sizes that longer forms can have, and so those of their pieces.
     longest = f"(size * {share.denominator}L DIV {share.denominator - share.numerator}L)"
     longer = f"filter(sequence(size, {longest}), s -> {edits('s')} > 0)"
     parts = (
-        forms.selectExpr(
+        spread.selectExpr(
             "id", "size", "form", f"{edits(longest)} AS reach",
             f"""explode(array_distinct(flatten(transform({longer}, s -> array(
                 struct({scale('s')} AS scale, int(s DIV ({edits('s')} + 1)) AS width),
@@ -119,20 +138,30 @@ def similar_artist_names(flat: DataFrame, max_share: float = 0.2) -> DataFrame:
         .where("cut.width <= size")
         .selectExpr(
             "id", "size", "reach", "cut.scale AS scale",
-            """inline(transform(sequence(0L, size - cut.width), i -> struct(
-                i AS at, substring(form, int(i) + 1, cut.width) AS piece)))""",
+            "cut.width AS width", "form", "explode(sequence(0L, size - cut.width)) AS at",
         )
         .selectExpr(
-            "id", "size", "at", "scale", "piece",
-            "explode(sequence(shiftright(greatest(at - reach, 0L), scale), shiftright(at + reach, scale))) AS area",
+            "id", "size", "at", "scale", "substring(form, int(at) + 1, width) AS piece",
+            f"if(size <= {SHORT}, form, substring(form, int(at) + width + 1, {SHORT})) AS text",
+            f"if(size <= {SHORT}, int(at) + width, 0) AS skipped",
+            # A piece can stand further on in the longer form by all edits, further back by half of them.
+            "explode(sequence(shiftright(greatest(at - reach DIV 2, 0L), scale), shiftright(at + reach, scale))) AS area",
         )
+        .selectExpr("id", "size", "at", "text", "skipped", "xxhash64(scale, area, piece) AS key")
     )
     near = (
+        # Shuffled, as the pieces are many times the size of the forms that the planner sees.
         pieces.alias("a")
-        .join(parts.alias("b"), ["scale", "area", "piece"])
+        .join(parts.hint("merge").alias("b"), "key")
         .where("a.size > b.size OR (a.size = b.size AND a.id > b.id)")
-        .where("abs(a.at - b.at) + abs((a.size - a.at) - (b.size - b.at)) <= a.edits")
+        .where("abs(a.at - b.at) <= a.place")
+        .where("abs((a.size - a.at) - (b.size - b.at)) <= a.edits - a.place")
+        .where(
+            f"""levenshtein(a.text, if(a.size <= {SHORT}, b.text,
+                substring(b.text, b.skipped + 1, length(a.text))), a.most) >= 0"""
+        )
         .selectExpr("a.id AS longer", "b.id AS shorter", "a.edits AS most")
+        .repartition(tasks, "longer", "shorter")
         .distinct()
     )
     a = forms.selectExpr("id AS longer", "form AS a", "listens AS a_listens")
