@@ -73,3 +73,40 @@ def test_scores_are_added_up_before_they_are_shuffled(spark):
     """Else there is a row for each user, artist heard and artist related to it."""
     found = taste.recommend_artists(spark.createDataFrame(_listens(2), LISTENS))
     assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+PLAYS = "user_name string, listened_at long, recording_msid string"
+
+
+def test_busiest_days_are_those_of_all_listens(spark):
+    """Made-up listens around the ends of spans and before 1970, with repeats and NULLs."""
+    draw = random.Random(5)
+    span, day = 1 << taste.SPAN_BITS, taste.DAY
+    rows = [
+        (draw.choice(["ann", "Ann", "bob", None]), at, draw.choice(["r1", "r2", None]))
+        for at in (
+            draw.randrange(-2, 3) * span + draw.choice([-day, 0, day]) + draw.choice([-1, 0, 1, draw.randrange(day)])
+            for _ in range(300)
+        )
+    ]
+    rows += rows[:50] + [("ann", None, "r1"), ("old", -(2**63) + 1, "r1"), ("odd", 2**62, None), ("odd", 2**62, None)]
+    plays: dict[str, list] = {}
+    for user, at, _ in {r for r in rows if r[0] is not None and r[1] is not None}:
+        plays.setdefault(user, []).append(at)
+    expected = []
+    for user, times in plays.items():
+        count, start = max((sum(t <= other < t + day for other in times), -t) for t in times)
+        expected.append((user, -start, count))
+    found = taste._busiest_days(spark.createDataFrame(rows, PLAYS).repartition(3))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
+def test_listens_are_shuffled_twice_for_busiest_days(spark):
+    """Once to drop repeats and once by account and span; the last shuffle has a row for each account."""
+    found = taste._busiest_days(spark.createDataFrame([], PLAYS))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
+def test_no_account_is_unusual_without_listens(spark):
+    rows = [(None, 5, "r1"), ("ann", None, "r1")]
+    assert taste.unusual_accounts(spark.createDataFrame(rows, PLAYS)).collect() == []

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tunestats.sources.tables import new_run_dir, stage
 
 DAY = 86400
+#: An account's listens are counted by spans of 2^18 seconds, about three days.
+SPAN_BITS = 18
 
 
 #: Listeners and artists are compared in tiles of up to so many (artist, listener) pairs.
@@ -193,35 +195,42 @@ def recommend_artists(
     )
 
 
+def _busiest_days(listens: DataFrame) -> DataFrame:
+    """Each account's largest number of different listens within 24 hours, and when they first begin.
+
+    Listens are counted by spans of time, so an account is never ordered as a whole.
+    """
+    at = F.col("listened_at")
+    span = F.shiftright(at, SPAN_BITS)
+    # A span also needs the first day of the next one, which starts no count in it.
+    near_start = at.bitwiseAND((1 << SPAN_BITS) - 1) < DAY
+    spans = F.when(near_start, F.array(span, span - 1)).otherwise(F.array(span))
+    in_span = Window.partitionBy("user_name", "span").orderBy("listened_at")
+    # Both counts run on from row to row; one over the 24 hours alone starts again at each.
+    until = F.count("*").over(in_span.rangeBetween(Window.unboundedPreceding, DAY - 1))
+    before = F.count("*").over(in_span.rangeBetween(Window.unboundedPreceding, -1))
+    return (
+        listens.where("user_name IS NOT NULL AND listened_at IS NOT NULL")
+        .select("user_name", "listened_at", "recording_msid")
+        .distinct()
+        .select("user_name", "listened_at", F.explode(spans).alias("span"))
+        .withColumn("count", until - before)
+        .where(F.col("span") == span)
+        .groupBy("user_name")
+        .agg(F.max(F.struct("count", -at)).alias("peak"))
+        .select("user_name", (-F.col("peak.col2")).alias("peak_start"), F.col("peak.count").alias("peak_listens"))
+    )
+
+
 def unusual_accounts(listens: DataFrame, limit: float = 5) -> DataFrame:
     """Accounts whose busiest 24 hours hold far more listens than is usual.
 
     ``typical_listens`` is the median of all accounts' peaks; an account is unusual
     if its own exceeds that by more than ``limit`` times the median distance from it.
     A resent listen counts once.
-
-    Each listen is counted forward within its day and the next, so an account is
-    cut by days and never ordered as a whole.
     """
-    known = listens.where("user_name IS NOT NULL AND listened_at IS NOT NULL")
-    seconds = (
-        known.select("user_name", "listened_at", "recording_msid")
-        .distinct()
-        .groupBy("user_name", "listened_at")
-        .agg(F.count("*").alias("n"))
-    )
-    day = F.floor(F.col("listened_at") / DAY)
-    # A day also needs the seconds of the next one, which start no count in it.
-    dealt = seconds.select("*", F.posexplode(F.array(day, day - 1)).alias("helps", "day"))
-    ahead = Window.partitionBy("user_name", "day").orderBy("listened_at").rangeBetween(0, DAY - 1)
-    peaks = (
-        dealt.withColumn("count", F.sum("n").over(ahead))
-        .where("helps = 0")
-        .groupBy("user_name")
-        .agg(F.max(F.struct("count", -F.col("listened_at"))).alias("peak"))
-        .select("user_name", (-F.col("peak.col2")).alias("peak_start"), F.col("peak.count").alias("peak_listens"))
-    )
-    peaks = stage(peaks, f"{new_run_dir(listens.sparkSession, 'busiest-days')}/peaks")
+    run = new_run_dir(listens.sparkSession, "busiest-days")
+    peaks = stage(_busiest_days(listens), f"{run}/peaks")
     # Medians add up equal values first, and peaks are small whole numbers.
     typical = peaks.agg(F.median("peak_listens")).first()[0]
     if typical is None:
