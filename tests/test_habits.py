@@ -47,3 +47,13 @@ def test_habits_match_sql(spark, tmp_path, name, seed):
     expected = [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
     got = [tuple(_norm(v) for v in r) for r in build(spark.read.parquet(path)).collect()]
     assert expected and sorted(got, key=_sort_key) == sorted(expected, key=_sort_key)
+
+
+def test_a_repeated_listen_counts_in_its_session_alone(spark):
+    """Invented listens over midnight; repeats and NULL recordings change only the number of listens."""
+    rows = [(r, DAY + at, "ann", None, None, None) for r, at in [("r1", -60), ("r1", -60), (None, 0), ("r1", 1740), ("r2", 3541)]]
+    rows += [("r1", None, "ann", None, None, None), ("r1", DAY, None, None, None, None)]
+    found = habits.listening_sessions(spark.createDataFrame(rows, LISTENS))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("ann", DAY - 60, DAY + 1740, 4, 1), ("ann", DAY + 3541, DAY + 3541, 1, 1),
+    ]

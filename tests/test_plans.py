@@ -2,7 +2,7 @@
 
 import pytest
 
-from tunestats.operators import activity
+from tunestats.operators import activity, habits
 from tunestats.plans import reports
 
 
@@ -110,3 +110,10 @@ def test_raw_user_window_is_caught(listens):
         Window.partitionBy("user_name").orderBy("listened_at")))
     with pytest.raises(AssertionError):
         _user_shuffles_are_aggregated(raw)
+
+
+def test_sessions_shuffle_recordings_by_day_and_by_session_alone(listens):
+    # Repeats need no shuffle of their own, and days are ordered by times without recordings.
+    plan = habits.listening_sessions(listens)._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert sum("recording_msid" in line for line in plan if "FileScan" in line) == 1
+    assert not any("listened_at" in line for line in plan if "Exchange hashpartitioning" in line)

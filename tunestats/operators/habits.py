listening_sessions: shuffle each listen once before its day is put in order

Symptom: listening_sessions shuffled 614 MB for 2.4 million listens (0.07 GB).
Evidence: Equal listens were combined in a shuffle of their own, which made 2,428,904 rows into 2,418,236. As both the listens and the days they are joined with begin there, it ran twice, each time with recordings, and each time another shuffle by account and day followed.
Fix: Listens go to their account and day as they are, and repeats are counted where the recordings of a session are counted anyway. Days are then worked out from times alone, without recordings.
Effect: at 1 GB of input CPU 799 -> 539 s, shuffle 6.56 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.58 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 338 -> 371 MB; at 6 GB of input CPU 3454 -> 2404 s, shuffle 41.96 -> 23.45 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 3.55 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 415 MB; with hot keys, at 1 GB of input CPU 719 -> 592 s, shuffle 6.55 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.58 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 338 -> 371 MB.

@@ -37,8 +37,6 @@ def listening_sessions(listens: DataFrame, gap: int = 1800) -> DataFrame:
     in_day = Window.partitionBy(*day).orderBy("listened_at")
     plays = (
         _by_known_users(listens)
-        .groupBy("user_name", "listened_at", "recording_msid")
-        .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_day", at - F.pmod(at, F.lit(SECONDS_PER_DAY)))
         .withColumn("_opens", F.when(at - F.lag(at).over(in_day) > gap, at))
     )
@@ -63,7 +61,7 @@ def listening_sessions(listens: DataFrame, gap: int = 1800) -> DataFrame:
         plays.withColumn("_own", F.max("_opens").over(so_far))
         .join(days, day)
         .groupBy("user_name", F.coalesce("_own", "_start").alias("session_start"), "recording_msid")
-        .agg(F.max(at).alias("_end"), F.sum("_n").alias("_n"))
+        .agg(F.max(at).alias("_end"), F.count(F.lit(1)).alias("_n"))
         .groupBy("user_name", "session_start")
         .agg(
             F.max("_end").alias("session_end"),
